@@ -7,7 +7,7 @@ from pyspark.sql.types import ArrayType, DataType, StructType
 from orderlake.functions.extended_json import to_document
 from orderlake.functions.hashing import fingerprint
 from orderlake.functions.money import repair_sign, round_money, sum_or_zero
-from orderlake.functions.text import names_where
+from orderlake.functions.conditions import names_where
 from orderlake.operators.versions import compare_by_key
 from orderlake.orders.documents import ORDER, ORDER_FIELDS, current_orders, decode_orders, is_paid
 

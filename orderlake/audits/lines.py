@@ -1,14 +1,12 @@
 """Audits of staged cart lines."""
 
 from collections.abc import Sequence
-from functools import reduce
-from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderlake.functions.money import round_money, sum_or_zero
-from orderlake.functions.text import names_where
+from orderlake.functions.conditions import any_of, names_where
 from orderlake.operators.checks import check_unique
 from orderlake.orders.sales import PLACE, sale_period
 from orderlake.sources.scratch import save
@@ -39,7 +37,7 @@ def repeated_keys(rows: DataFrame, key: str) -> DataFrame:
 def rows_with_nulls(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Each row once for each of ``columns`` that is null in it, named in ``failed_column``."""
     is_null = {column: F.col(column).isNull() for column in columns}
-    offenders = rows.where(reduce(or_, is_null.values()))
+    offenders = rows.where(any_of(is_null.values()))
     return offenders.select(F.explode(names_where(is_null)).alias("failed_column"), "*")
 
 

@@ -2,11 +2,12 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderlake.operators.joins import join_on
 from orderlake.operators.running import greatest, row_count, running
+from orderlake.operators.topk import top_k
 
 
 def _newest_first(recency: Sequence[str]) -> list[Column]:
@@ -14,13 +15,8 @@ def _newest_first(recency: Sequence[str]) -> list[Column]:
 
 
 def dedupe_latest(rows: DataFrame, keys: Sequence[str], recency: Sequence[str]) -> DataFrame:
-    """The whole row with the greatest ``recency`` for each key. Null keys form one group.
-
-    Spark applies the rank limit before the shuffle as well, so a key with any number of
-    versions sends one row from each task.
-    """
-    rank = F.row_number().over(Window.partitionBy(*keys).orderBy(*_newest_first(recency)))
-    return rows.withColumn("_rank", rank).where("_rank = 1").drop("_rank")
+    """The whole row with the greatest ``recency`` for each key. Null keys form one group."""
+    return top_k(rows, keys, _newest_first(recency), 1, "_rank").drop("_rank")
 
 
 def rank_versions(rows: DataFrame, keys: Sequence[str], recency: Sequence[str]) -> DataFrame:

@@ -17,6 +17,7 @@ from orderlake.functions.extended_json import (
     to_document,
     wrapped,
 )
+from orderlake.functions.money import repair_sign
 from orderlake.functions.periods import clock_time
 from orderlake.operators.versions import dedupe_latest
 
@@ -129,6 +130,17 @@ def wrap_raw(documents: DataFrame, loaded_at: datetime) -> DataFrame:
     )
 
 
+def cart_value() -> Column:
+    """The value of a typed ``cart`` before discounts, signs repaired. Incomplete lines count 0."""
+    exact = "decimal(32,2)"
+
+    def add_line(so_far: Column, line: Column) -> Column:
+        gross = repair_sign(line["unit_price"] * line["quantity"])
+        return (so_far + F.coalesce(gross, F.lit(0))).cast(exact)
+
+    return F.aggregate("cart.financials", F.lit(0).cast(exact), add_line)
+
+
 def current_orders(documents: DataFrame, *columns: Column | str) -> DataFrame:
     """``transaction_id`` and ``columns`` of each order's last inserted typed document.
 

@@ -1,6 +1,6 @@
 """From silver to gold: the sales measures over cart lines, and the mart that holds them."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,14 +12,14 @@ PLACE = ("shipping_city", "shipping_state")
 MART_KEYS = ("sale_date", *PLACE)
 
 
-def line_gross() -> Column:
+def line_gross(field: Callable[[str], Column] = F.col) -> Column:
     """A line's value before its discount; null without a price or quantity."""
-    return F.col("unit_price") * F.col("quantity")
+    return field("unit_price") * field("quantity")
 
 
-def line_net() -> Column:
+def line_net(field: Callable[[str], Column] = F.col) -> Column:
     """A line's exact value after its discount; null without a price, quantity or discount."""
-    return line_gross() * (1 - F.col("discount_applied"))
+    return line_gross(field) * (1 - field("discount_applied"))
 
 
 def net_total() -> Column:

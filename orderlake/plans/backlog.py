@@ -1,0 +1,108 @@
+"""What each run of the daily job would leave stored, for a whole backlog of loads in one pass.
+
+The runs are numbered, and every document version gets the set of runs that see it, as the bits
+of ``runs``. So bronze is read and parsed once, not once for each load.
+"""
+
+from collections.abc import Sequence
+from datetime import datetime
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from orderlake.functions.money import round_money, sum_or_zero
+from orderlake.functions.periods import clock_time
+from orderlake.functions.conditions import any_of
+from orderlake.operators.versions import dedupe_latest
+from orderlake.orders.documents import ORDER_FIELDS, is_paid, read_export_fields, read_fields
+from orderlake.orders.faults import gate_faults, typing_faults
+from orderlake.orders.sales import MART_KEYS, PLACE, line_net, with_sale_date
+from orderlake.orders.staging import DOCUMENT_RECENCY, extract_item_fields, extract_order_fields
+from orderlake.sources.scratch import save
+
+MAX_RUNS = 62
+
+
+def preview_runs(bronze: DataFrame, lines: DataFrame, loads: Sequence[datetime]) -> DataFrame:
+    """For the ``run`` after each of ``loads``, its outcome and the figures of what it would build.
+
+    ``lines`` are the export lines of those loads, which are all newer than any in ``bronze``.
+    """
+    if not 0 < len(loads) <= MAX_RUNS:
+        raise ValueError(f"One pass takes 1 to {MAX_RUNS} loads")
+    versions = save(_versions(bronze, lines, loads))
+    orders = _where_latest(versions, "transaction_id", DOCUMENT_RECENCY).where("paid")
+    cells = with_sale_date(orders).groupBy("runs", *MART_KEYS).agg(*_order_totals())
+    cells = _each_run(cells, len(loads)).groupBy("run", *MART_KEYS).agg(*_order_totals())
+    documents = _each_run(versions.groupBy("runs", "load").count(), len(loads))
+    every_run = bronze.sparkSession.range(len(loads), numPartitions=1).toDF("run")
+
+    figures = every_run.unionByName(documents, True).unionByName(cells, True)
+    outcome = F.when(F.bool_or("untyped"), "failed").when(F.bool_or("incomplete"), "blocked")
+    return figures.groupBy("run").agg(
+        outcome.otherwise("published").alias("outcome"),
+        sum_or_zero(F.when(F.col("load") == F.col("run"), F.col("count"))).alias("documents_loaded"),
+        sum_or_zero(F.col("count")).alias("bronze_rows"),
+        sum_or_zero(F.col("lines")).alias("silver_rows"),
+        F.count_if(F.col("lines") > 0).alias("mart_rows"),
+        round_money(F.sum(round_money(F.col("net")))).alias("mart_net_revenue"),
+    )
+
+
+def _versions(bronze: DataFrame, lines: DataFrame, loads: Sequence[datetime]) -> DataFrame:
+    """A summary of each text that a document has in any run. Stored ones come from load -1."""
+    stored = read_fields(bronze, *ORDER_FIELDS).withColumns({"load": F.lit(-1), "line_id": F.lit(0)})
+    load = F.array_position(F.array(*map(clock_time, loads)), F.col("exported_at")).cast("int") - 1
+    sent = read_export_fields(lines, "_id", *ORDER_FIELDS).dropna(subset="_id")
+    sent = sent.withColumns({"load": load, "ingested_at": F.col("exported_at")})
+    from_load_on = F.lit(2 ** len(loads)) - F.expr("shiftleft(1L, greatest(load, 0))")
+    versions = _summarize(stored.unionByName(sent, True)).withColumn("runs", from_load_on)
+    return _where_latest(versions, "_id", ["load", "line_id"])
+
+
+def _summarize(documents: DataFrame) -> DataFrame:
+    """What staging, the tests and the mart would make of each document, were it an order's latest.
+
+    Staged lines always have distinct keys and paid statuses; only the not-null tests can fail.
+    """
+    judged = documents.withColumn("untyped", any_of(typing_faults().values()))
+    typed, fields = ~F.col("untyped"), extract_order_fields()
+
+    def add_line(so_far: Column, item: Column) -> Column:
+        net = line_net(extract_item_fields(item).get)
+        return F.when(so_far.isNull(), net).otherwise(so_far + F.coalesce(net, F.lit(0)))
+
+    return judged.select(
+        "transaction_id",
+        *DOCUMENT_RECENCY,
+        "load",
+        "line_id",
+        "untyped",
+        any_of(gate_faults().values()).alias("incomplete"),
+        is_paid(F.col("payment.status")).alias("paid"),
+        *(F.when(typed, fields[name]).alias(name) for name in ("processed_at", *PLACE)),
+        F.array_size("cart").alias("lines"),
+        F.when(typed, F.aggregate("cart", F.lit(None).cast("decimal(38,6)"), add_line)).alias("net"),
+    )
+
+
+def _where_latest(versions: DataFrame, key: str, recency: Sequence[str]) -> DataFrame:
+    """Narrow each version's ``runs`` to those in which its key has no more recent version."""
+    # Of versions that are seen by the same runs only one can win, which bounds the window.
+    contenders = dedupe_latest(versions, [key, "runs"], recency)
+    newer = Window.partitionBy(key).orderBy(*map(F.desc, recency))
+    hidden = F.bit_or("runs").over(newer.rowsBetween(Window.unboundedPreceding, -1))
+    visible = F.col("runs").bitwiseAND(F.bitwise_not(F.coalesce(hidden, F.lit(0))))
+    return contenders.withColumn("runs", visible).where("runs != 0")
+
+
+def _each_run(rows: DataFrame, run_count: int) -> DataFrame:
+    runs = rows.withColumn("run", F.explode(F.sequence(F.lit(0), F.lit(run_count - 1))))
+    return runs.where(F.bit_get("runs", "run") == 1)
+
+
+def _order_totals() -> list[Column]:
+    return [
+        *(F.sum(name).alias(name) for name in ("lines", "net")),
+        *(F.bool_or(name).alias(name) for name in ("untyped", "incomplete")),
+    ]

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderlake.functions.text import names_where
+from orderlake.functions.conditions import names_where
 from orderlake.orders.documents import ORDER_FIELDS, read_export_fields
 from orderlake.orders.faults import gate_faults, typing_faults
 from orderlake.sources import files

@@ -3,29 +3,22 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderlake.functions.money import repair_sign, round_money, sum_or_zero
+from orderlake.functions.money import round_money, sum_or_zero
 from orderlake.functions.periods import minutes
 from orderlake.operators.running import greatest, least, row_count, running, total
 from orderlake.operators.sessions import sessionize
-from orderlake.orders.documents import current_orders, is_paid
+from orderlake.orders.documents import cart_value, current_orders, is_paid
 from orderlake.orders.sales import sale_period
 
 
 def payment_conversion(documents: DataFrame) -> DataFrame:
     """How each week's attempts ended for each payment method, and the cart value lost."""
-    cart_value = F.aggregate(
-        "cart.financials",
-        F.lit(0).cast("decimal(30,2)"),
-        lambda so_far, line: (
-            so_far + F.coalesce(repair_sign(line["unit_price"] * line["quantity"]), F.lit(0))
-        ).cast("decimal(30,2)"),
-    )
     orders = current_orders(
         documents,
         sale_period("week").alias("week_start"),
         F.col("payment.method").alias("payment_method"),
         "payment.status",
-        F.when(F.col("payment.status") == "FAILED", cart_value).alias("lost_value"),
+        F.when(F.col("payment.status") == "FAILED", cart_value()).alias("lost_value"),
     )
     attempts = F.count("*")
     completed, refunded, failed = (

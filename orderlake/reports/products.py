@@ -1,10 +1,11 @@
 """How each product sells, from cart lines."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderlake.functions.money import round_money, sum_or_zero
 from orderlake.operators.running import row_count, running, total
+from orderlake.operators.topk import top_k
 from orderlake.orders.sales import line_gross, net_total
 
 
@@ -15,10 +16,8 @@ def top_products(items: DataFrame, count: int = 5) -> DataFrame:
         sum_or_zero(F.col("quantity")).alias("items_sold"),
         F.count_distinct("transaction_id").alias("total_orders"),
     )
-    best_first = Window.partitionBy("shipping_city").orderBy(F.desc("net_revenue"), "sku")
-    rank = F.row_number().over(best_first).alias("product_rank")
-    ranked = sales.select("shipping_city", rank, "sku", "net_revenue", "items_sold", "total_orders")
-    return ranked.where(F.col("product_rank") <= count)
+    best = top_k(sales, ["shipping_city"], [F.desc("net_revenue"), "sku"], count, "product_rank")
+    return best.select("shipping_city", "product_rank", *sales.columns[1:])
 
 
 def product_performance(items: DataFrame) -> DataFrame:

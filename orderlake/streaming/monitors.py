@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from orderlake.functions.casts import decode_date
 from orderlake.functions.periods import minutes, slot_start
-from orderlake.functions.text import names_where
+from orderlake.functions.conditions import any_of
 from orderlake.operators.joins import join_on
 from orderlake.orders.documents import read_export_fields
 from orderlake.orders.faults import any_line, gate_faults
@@ -20,7 +20,7 @@ PAYMENT_WINDOWS = TableSpec("payment_windows", "ops", by_month("window_start"))
 def monitor_quality(feed: ExportFeed) -> None:
     """Keep each load's counts of the known kinds of dirt current in `LOAD_QUALITY`."""
     lines = read_export_fields(feed.lines(), "transaction_id", "customer", "cart", "payment")
-    gate_risks = F.count_if(F.array_size(names_where(gate_faults())) > 0)
+    gate_risks = F.count_if(any_of(gate_faults().values()))
     counts = lines.groupBy("exported_at").agg(
         F.count("*").alias("lines_read"),
         F.count_if(~F.col("readable")).alias("unreadable"),
