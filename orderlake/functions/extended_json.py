@@ -19,6 +19,7 @@ from pyspark.sql.types import (
 )
 
 _STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_END_MARKER = '{"$end":"here"}'
 
 
 def parse_json(text: Column, schema: DataType | str) -> Column:
@@ -43,11 +44,31 @@ def is_json_object(text: Column) -> Column:
     Spark stops reading at the end of the first value and would overlook whatever follows. So
     the text is put into an array ahead of an end marker, which is reached only if all is well.
     """
-    marked = F.concat(F.lit("["), text, F.lit(',{"$end":"here"}]'))
+    marked = F.concat(F.lit("["), text, F.lit(f",{_END_MARKER}]"))
     expected = F.expr("array(named_struct('$end', string(null)), named_struct('$end', 'here'))")
     return parse_json(marked, "array<struct<`$end`:string>>").eqNullSafe(expected)
 
 
+def parse_json_object(text: Column, schema: StructType) -> Column:
+    """`parse_json` for a text that `is_json_object`, and null for any other.
+
+    One pass does both, unless it meets trouble. Spark reads on after a field of the wrong shape
+    and after bad syntax within a field alike, so only then a second pass has to tell them apart.
+    """
+    element = StructType([*schema, StructField("$end", StringType())])
+    envelope = StructType().add("values", ArrayType(element)).add("trouble", StringType())
+    marked = F.concat(F.lit('{"values":['), text, F.lit(f",{_END_MARKER}]}}"))
+    options = {**_STANDARD_JSON, "columnNameOfCorruptRecord": "trouble"}
+
+    def if_whole(parsed: Column) -> Column:
+        reached_end = parsed["values"]["$end"].eqNullSafe(F.lit([None, "here"]))
+        is_whole = F.when(parsed["trouble"].isNull(), reached_end).otherwise(is_json_object(text))
+        return F.when(is_whole, F.get(parsed["values"], 0))
+
+    # As the argument of a lambda, the parse runs once however often it is referred to.
+    return F.get(F.transform(F.array(F.from_json(marked, envelope, options)), if_whole), 0)
+
+
 def object_id(value: Column) -> Column:
     """The id in a variant that is ``{"$oid": "..."}`` or a bare string; else null."""
     bare = F.coalesce(F.try_variant_get(value, "$['$oid']", "variant"), value)
@@ -86,10 +107,10 @@ def date_text(time: Column) -> Column:
 
     ``date_format`` would pass through the session's zone and move times that do not exist there.
     """
-    to_the_second = F.replace(F.substring_index(time.cast("string"), ".", 1), F.lit(" "), F.lit("T"))
+    text = F.replace(time.cast("string"), F.lit(" "), F.lit("T"))
     millis = F.floor(F.extract(F.lit("SECOND"), time) * 1000) % 1000
     fraction = F.when(millis > 0, F.concat(F.lit("."), F.lpad(millis.cast("string"), 3, "0")))
-    return F.concat(to_the_second, fraction.otherwise(""), F.lit("Z"))
+    return F.concat(F.substring_index(text, ".", 1), fraction.otherwise(""), F.lit("Z"))
 
 
 def wrapped(tag: str, text: Column) -> Column:

@@ -26,6 +26,11 @@ def truncate_time(time: Column, grain: str) -> Column:
     return period_start(time, grain).cast("timestamp_ntz")
 
 
+def days_between(start: Column, end: Column) -> Column:
+    """The number of calendar days from one time to another."""
+    return F.datediff(end.cast("date"), start.cast("date"))
+
+
 def minutes(count: Column | int) -> Column:
     """An interval to add to or subtract from a time."""
     return F.make_dt_interval(mins=F.lit(count))

@@ -1,99 +1,118 @@
 """Orders that are unlike the others, found without a rule for what a fault looks like."""
 
-from functools import reduce
-from operator import add
+import math
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderlake.operators.versions import dedupe_latest
-from orderlake.orders.documents import cart_value
+from orderlake.orders.documents import FULL_ZIP_CODE
+from orderlake.orders.sales import line_gross, line_net
 from orderlake.sources.scratch import save
 
+_ORDER_KEYS = ["_id", "transaction_id"]
+# The histogram bin of a missing value, beyond the bins of all numbers that a document can hold.
+_NO_VALUE = 1000
+
 
 def unusual_orders(documents: DataFrame) -> DataFrame:
-    """Each order's ``unusual_score``, with the aspect that adds most to it and what was seen there.
+    """Each order's ``unusual_score``, with the aspect that adds most to it and its value there.
 
-    Each aspect of an order falls into one of a few coarse classes. A class's surprise is the
-    logarithm of how much rarer it is than the aspect's most common one, and the score adds up
-    each aspect's greatest surprise (histogram-based outlier scoring, Goldstein and Dengel, 2012).
+    Each aspect of an order is a number, and gets a histogram with bins that double in width. A
+    bin's surprise is the logarithm of how much rarer it is than the fullest one, and the score
+    adds up an order's surprises (histogram-based outlier scoring, Goldstein and Dengel, 2012).
     An order is its transaction's last document; a document without a transaction stands alone.
     """
-    orders = save(_orders(documents))
-    line_aspects, order_aspects = _line_aspects(), _order_aspects()
-    lines = _with_usual(orders.select("_id", "transaction_id", F.inline("lines")), "sku", "unit_price")
-    buyers = _with_usual(_with_usual(orders, "customer_id", "age"), "city", "state")
-    findings = _classify(lines, line_aspects).union(_classify(buyers, order_aspects))
-
-    most_common = F.max("count").over(Window.partitionBy("aspect"))
-    surprises = findings.groupBy("aspect", "seen").count().withColumn("surprise", F.log(most_common / F.col("count")))
-    surprise_in = (
-        F.max(F.when(F.col("aspect") == aspect, F.col("surprise")).otherwise(0.0))
-        for aspect in (*line_aspects, *order_aspects)
-    )
-    main = F.max(F.when(F.col("surprise") > 0, F.struct("surprise", "aspect", "seen")))
-    # Classes are a few words or powers of two, so there are some hundreds at most.
-    return findings.join(F.broadcast(surprises), ["aspect", "seen"]).groupBy("_id", "transaction_id").agg(
-        F.round(reduce(add, surprise_in), 6).alias("unusual_score"),
+    orders = save(_aspects(save(_latest_orders(documents))))
+    aspects = [column for column in orders.columns if column not in _ORDER_KEYS]
+    findings = [
+        F.struct(surprise.alias("surprise"), F.lit(name).alias("aspect"), F.col(name).alias("value"))
+        for name, surprise in zip(aspects, _surprises(orders, aspects))
+    ]
+    score = F.aggregate("findings.surprise", F.lit(0.0), lambda total, one: total + one)
+    main = F.when(score > 0, F.array_max("findings"))
+    return orders.withColumn("findings", F.array(*findings)).select(
+        *_ORDER_KEYS,
+        F.round(score, 6).alias("unusual_score"),
         main["aspect"].alias("main_aspect"),
-        main["seen"].alias("main_finding"),
+        main["value"].alias("main_value"),
     )
 
 
-def _orders(documents: DataFrame) -> DataFrame:
-    lines = F.transform("cart", lambda line: line["financials"].withField("sku", line["sku"]))
+def _latest_orders(documents: DataFrame) -> DataFrame:
     orders = documents.select(
-        "_id",
-        "transaction_id",
+        *_ORDER_KEYS,
         F.when(F.isnull("transaction_id"), F.col("_id")).alias("lone_id"),
         "customer.customer_id",
         "customer.profile.age",
         "customer.shipping_address.*",
-        lines.alias("lines"),
-        cart_value().alias("value"),
+        F.arrays_zip("cart.sku", "cart.financials").alias("cart"),
     )
     return dedupe_latest(orders, ["transaction_id", "lone_id"], ["_id"])
 
 
-def _with_usual(rows: DataFrame, key: str, column: str) -> DataFrame:
-    """Add ``usual_<column>``: the value that most rows of the key have, if there is such a value."""
-    counts = rows.dropna(subset=[key, column]).groupBy(key, column).count()
-    usual = F.when(F.max("count") * 2 > F.sum("count"), F.max_by(column, "count"))
-    return rows.join(save(counts.groupBy(key).agg(usual.alias(f"usual_{column}"))), key, "left")
+def _aspects(orders: DataFrame) -> DataFrame:
+    """Prices, ages and states are set against those usual for the product, customer and city."""
+    of_buyer = {
+        "age": F.col("age"),
+        "years_from_usual_age": F.abs(F.col("age").cast("long") - F.coalesce("usual_age", "age")),
+        "state_not_the_citys": F.col("state") != F.coalesce("usual_state", "state"),
+        "zip_code_malformed": ~F.col("zip_code").rlike(FULL_ZIP_CODE),
+        "cart_lines": F.array_size("cart"),
+    }
+    usual_price = F.abs(F.coalesce("usual_unit_price", "unit_price")).cast("double")
+    price_percent = F.try_divide("unit_price", usual_price) * 100
+    of_cart = {
+        "lowest_percent_of_usual_price": F.min(price_percent),
+        "highest_percent_of_usual_price": F.max(price_percent),
+        "lowest_quantity": F.min("quantity"),
+        "highest_quantity": F.max("quantity"),
+        "lowest_discount_percent": F.min("discount_applied") * 100,
+        "highest_discount_percent": F.max("discount_applied") * 100,
+        "incomplete_lines": F.count_if(line_net().isNull()),
+        "cart_value": F.sum(F.abs(line_gross())),
+    }
 
+    def as_numbers(aspects: dict[str, Column]) -> list[Column]:
+        return [value.cast("double").alias(name) for name, value in aspects.items()]
+
+    sold = orders.select(F.inline("cart")).select("sku", "financials.unit_price")
+    return (
+        orders.join(_usual(orders, "customer_id", "age"), "customer_id", "left")
+        .join(_usual(orders, "city", "state"), "city", "left")
+        .select(*_ORDER_KEYS, *as_numbers(of_buyer), "cart")
+        .select(*_ORDER_KEYS, *of_buyer, F.inline_outer("cart"))
+        .join(_usual(sold, "sku", "unit_price"), "sku", "left")
+        .select("*", "financials.*")
+        .groupBy(*_ORDER_KEYS, *of_buyer)
+        .agg(*as_numbers(of_cart))
+    )
 
-def _line_aspects() -> dict[str, Column]:
-    price, discount = F.col("unit_price"), F.col("discount_applied")
-    ratio = F.coalesce(F.try_divide(price, F.abs("usual_unit_price")), F.lit(1))
-    steps = F.round(F.pow(2, F.round(F.log2(ratio) * 2) / 2), 2)
-    return {
-        "price": F.when(price <= 0, "not positive").when(price > 0, F.format_string("%s times the usual", steps)),
-        "quantity": _magnitude(F.col("quantity")),
-        "discount": F.when(discount.between(0, 1), _magnitude(F.ceil(discount * 10) * 10)).when(discount.isNotNull(), "out of range"),
-    }
+
+def _usual(rows: DataFrame, key: str, column: str) -> DataFrame:
+    """``usual_<column>`` for each key: the value that most of its rows have, if there is one."""
+    counts = rows.dropna(subset=[key, column]).groupBy(key, column).count()
+    usual = F.when(F.max("count") * 2 > F.sum("count"), F.max_by(column, "count"))
+    return save(counts.groupBy(key).agg(usual.alias(f"usual_{column}")))
 
 
-def _order_aspects() -> dict[str, Column]:
-    age, zip_code = F.col("age"), F.col("zip_code")
-    other_state = F.col("state") != F.col("usual_state")
-    return {
-        "cart_size": _magnitude(F.array_size("lines")),
-        "cart_value": _magnitude(F.col("value")),
-        "age": F.when(age.between(0, 129), F.format_string("%ds", F.floor(age / 10) * 10)).otherwise(_magnitude(age)),
-        "age_change": _magnitude(F.coalesce(F.abs(age.cast("long") - F.col("usual_age")), F.lit(0))),
-        "state": F.when(other_state, "not the city's").when(F.isnotnull("state"), "usual"),
-        "zip_code": F.when(zip_code.rlike(r"\A[0-9]{5}-[0-9]{3}\z"), "usual").when(zip_code.isNotNull(), "malformed"),
-    }
+def _surprises(orders: DataFrame, aspects: Sequence[str]) -> list[Column]:
+    """For each aspect, the surprise of an order's bin. An aspect has some 150 bins at most."""
+    bins = [_bin(F.col(aspect)) for aspect in aspects]
+    binned = orders.select(F.posexplode(F.array(*bins)).alias("aspect", "bin"))
+    histograms: list[dict[int, int]] = [{} for _ in aspects]
+    for aspect, number, count in binned.groupBy("aspect", "bin").count().collect():
+        histograms[aspect][number] = count
 
+    def surprise(number: Column, histogram: dict[int, int]) -> Column:
+        fullest = max(histogram.values(), default=1)
+        pairs = ", ".join(f"{at}, {math.log(fullest / count)}D" for at, count in histogram.items())
+        return F.try_element_at(F.expr(f"map({pairs})").cast("map<bigint,double>"), number)
 
-def _magnitude(number: Column) -> Column:
-    bound = F.pow(2, F.ceil(F.log2(F.greatest(number, F.lit(1)))))
-    return F.when(number < 0, "negative").when(number == 0, "zero").when(number > 0, F.format_string("up to %.0f", bound))
+    return list(map(surprise, bins, histograms))
 
 
-def _classify(rows: DataFrame, aspects: dict[str, Column]) -> DataFrame:
-    classes = (
-        F.struct(F.lit(aspect).alias("aspect"), F.coalesce(seen, F.lit("missing")).alias("seen"))
-        for aspect, seen in aspects.items()
-    )
-    return rows.select("_id", "transaction_id", F.inline(F.array(*classes)))
+def _bin(number: Column) -> Column:
+    doublings = F.ceil(F.log2(F.abs(number) + 1))
+    return F.coalesce(F.when(number < 0, -doublings).otherwise(doublings), F.lit(_NO_VALUE))

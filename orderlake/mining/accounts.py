@@ -4,18 +4,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderlake.operators.components import linked_groups
+from orderlake.orders.documents import FULL_ZIP_CODE
 from orderlake.sources.scratch import save
 
-_FULL_ZIP_CODE = r"\A[0-9]{5}-[0-9]{3}\z"
-
 
 def linked_accounts(documents: DataFrame) -> DataFrame:
     """Each account's group: all accounts chained by orders with the same age and full zip code."""
     age, zip_code = F.col("customer.profile.age"), F.col("customer.shipping_address.zip_code")
-    identity = F.when(age.isNotNull() & zip_code.rlike(_FULL_ZIP_CODE), F.concat_ws(" ", zip_code, age))
+    is_telling = age.isNotNull() & zip_code.rlike(FULL_ZIP_CODE)
+    identity = F.when(is_telling, F.concat_ws(" ", zip_code, age))
     links = documents.select(F.col("customer.customer_id").alias("node"), identity.alias("key"))
     members = save(linked_groups(links))
-    groups = members.groupBy("component").agg(F.min("node").alias("first"), F.count("*").alias("size"))
+    groups = members.groupBy("component").agg(
+        F.min("node").alias("first"), F.count("*").alias("size")
+    )
     accounts = links.select("node").dropna().distinct()
     return accounts.join(members.join(save(groups), "component"), "node", "left").select(
         F.col("node").alias("customer_id"),

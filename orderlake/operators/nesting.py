@@ -6,6 +6,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
+def with_column_once(rows: DataFrame, name: str, costly: Column) -> DataFrame:
+    """Add a column that is computed once for each row, whatever is done with it later.
+
+    Spark copies a plain projection into every filter on its result, but not a generator.
+    """
+    return rows.withColumn(name, F.explode(F.array(costly)))
+
+
 def explode_with_ordinal(rows: DataFrame, array: Column) -> DataFrame:
     """One row for each element, as ``item`` and its 1-based ``item_index``. No element, no row."""
     exploded = rows.select("*", F.posexplode(array).alias("item_index", "item"))

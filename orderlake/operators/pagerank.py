@@ -1,59 +1,73 @@
 """PageRank of an undirected, weighted graph."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from orderlake.sources.scratch import cached, save
+from orderlake.sources.scratch import save
 
-# Up to this many nodes the scores are broadcast to the edges; beyond it, they are shuffled.
-BROADCAST_NODES = 200_000
 
-_STEPS_PER_SAVE = 8
-
-
-def pagerank(
-    edges: DataFrame,
-    damping: float = 0.85,
-    tolerance: float = 1e-9,
-    broadcast_nodes: int = BROADCAST_NODES,
-) -> DataFrame:
+def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-9) -> DataFrame:
     """Each ``node`` with its number of ``neighbours`` and its ``score``. Scores sum to 1.
 
     ``edges`` holds each pair of different nodes once, as ``node``, ``other`` and a positive
-    ``weight``. Steps go on until no score changes by more than ``tolerance`` of itself. They use
-    Chebyshev acceleration, which is valid as the graph is undirected and needs about a third as
-    many steps as plain power iteration.
+    ``weight``. No score is off by more than ``tolerance`` of itself.
+
+    The scores solve ``score - damping * inflow(score) = (1 - damping) / nodes``. In an undirected
+    graph that system is symmetric when each node is weighed by one over its strength. So conjugate
+    gradients solve it in a fraction of the steps of power iteration, here in the form of
+    Chronopoulos and Gear (1989), which takes one pass over the edges for each step.
     """
     reverse = F.struct(F.col("other").alias("node"), F.col("node").alias("other"))
     arcs = save(edges.select(F.inline(F.array(F.struct("node", "other"), reverse)), "weight"))
-    nodes = save(
-        arcs.groupBy("node").agg(F.sum("weight").alias("strength"), F.count("*").alias("neighbours"))
-    )
+    totals = F.count("*").alias("neighbours"), F.sum("weight").alias("strength")
+    nodes = save(arcs.groupBy("node").agg(*totals))
     node_count = nodes.count()
-    uniform = 1 / max(node_count, 1)
-    shares = arcs.join(nodes, "node").select("node", "other", (F.col("weight") / F.col("strength")).alias("share"))
-    # An empty arc from each node to itself hands its last two scores on to the next step.
-    shares = shares.union(nodes.select("node", "node", F.lit(0.0)))
-
-    def step(scores: DataFrame, links: DataFrame, boost: float) -> DataFrame:
-        is_own = F.col("node") == F.col("other")
-        last, before_last = (F.max(F.when(is_own, F.col(c))) for c in ("score", "previous"))
-        plain = (1 - damping) * uniform + damping * F.sum(F.col("share") * F.col("score"))
-        return (
-            links.join(F.broadcast(scores) if node_count <= broadcast_nodes else scores, "node")
-            .groupBy("other")
-            .agg(before_last + boost * (plain - before_last), last)
-            .toDF("node", "score", "previous")
-        )
-
-    scores = nodes.select("node", F.lit(uniform).alias("score"), F.lit(uniform).alias("previous"))
-    unsettled = F.abs(F.col("score") - F.col("previous")) > tolerance * F.col("score")
-    with cached(shares.repartition("other")) as links:
-        scores, boost = step(scores, links, 1.0), 2.0
-        while True:
-            for _ in range(_STEPS_PER_SAVE):
-                boost = 1 / (1 - damping**2 * boost / 4)
-                scores = step(scores, links, boost)
-            scores = save(scores)
-            if scores.where(unsettled).isEmpty():
-                return nodes.join(scores, "node").select("node", "neighbours", "score")
+    state = nodes.withColumns(dict.fromkeys(["score", "direction", "direction_image"], F.lit(0.0)))
+    if node_count:
+        jump = (1 - damping) / node_count
+        state = _solve(state.withColumn("residual", F.lit(jump)), arcs, damping, tolerance * jump)
+    return state.select("node", "neighbours", "score")
+
+
+def _solve(state: DataFrame, arcs: DataFrame, damping: float, max_residual: float) -> DataFrame:
+    state, sums = _apply_to_residual(state, arcs, damping)
+    stride, momentum = sums["norm"] / sums["curvature"], 0.0
+    while True:
+        direction = F.col("residual") + momentum * F.col("direction")
+        direction_image = F.col("residual_image") + momentum * F.col("direction_image")
+        step = {
+            "score": F.col("score") + stride * direction,
+            "residual": F.col("residual") - stride * direction_image,
+            "direction": direction,
+            "direction_image": direction_image,
+        }
+        norm_before = sums["norm"]
+        state, sums = _apply_to_residual(state.withColumns(step), arcs, damping)
+        if sums["largest"] <= max_residual:
+            return state
+        momentum = sums["norm"] / norm_before
+        stride = sums["norm"] / (sums["curvature"] - momentum * sums["norm"] / stride)
+
+
+def _apply_to_residual(
+    state: DataFrame, arcs: DataFrame, damping: float
+) -> tuple[DataFrame, dict[str, float]]:
+    """Save the state with the system's left side applied to ``residual``, and sum as it is written.
+
+    Spark knows the size of the saved state, and broadcasts it to the arcs only while it is small.
+    """
+    residual, strength = F.col("residual"), F.col("strength")
+    inflows = (
+        arcs.join(state.select("node", (residual / strength).alias("outflow")), "node")
+        .groupBy(F.col("other").alias("node"))
+        .agg(F.sum(F.col("weight") * F.col("outflow")).alias("inflow"))
+    )
+    image = residual - damping * F.col("inflow")
+    sums = Observation()
+    applied = state.join(inflows, "node").observe(
+        sums,
+        F.sum(residual * residual / strength).alias("norm"),
+        F.sum(residual * image / strength).alias("curvature"),
+        F.max(F.abs(residual)).alias("largest"),
+    )
+    return save(applied.withColumn("residual_image", image).drop("inflow")), sums.get

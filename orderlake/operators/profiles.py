@@ -2,6 +2,7 @@
 
 import json
 import math
+import sys
 from collections import Counter
 from collections.abc import Iterator, Sequence
 
@@ -62,29 +63,42 @@ def count_json_paths(rows: DataFrame, document: str, by: str) -> DataFrame:
     """How many documents hold each ``json_path`` with each ``json_type``, for each value of ``by``.
 
     The documents must be JSON objects. No built-in function descends to an unknown depth, so
-    each task walks its documents in Python and hands on only its counts.
+    each task reduces its documents to their shapes in Python, walks each distinct shape once, and
+    hands on only its counts.
     """
 
     # Defined in here, and using no other code of this package, so that it reaches any worker.
     def count_paths(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        kinds = {dict: "object", list: "array", str: "string", float: "number", bool: "boolean"}
-        decode = json.JSONDecoder(parse_int=float).decode
+        leaves = {str: "string", float: "number", bool: "boolean", type(None): "null"}
+        # Spark accepts documents that are nested a thousand levels deep.
+        sys.setrecursionlimit(max(sys.getrecursionlimit(), 5000))
 
-        def paths_in(text: str) -> set[tuple[str, str]]:
-            found, pending = set(), list(decode(text).items())
+        def shape_of(value):
+            if type(value) is list:
+                return frozenset(map(shape_of, value))
+            return leaves.get(type(value), value)
+
+        def object_shape(members: dict) -> tuple:
+            return tuple(zip(members, map(shape_of, members.values())))
+
+        def paths_in(shape: tuple) -> set[tuple[str, str]]:
+            found, pending = set(), list(shape)
             while pending:
-                path, value = pending.pop()
-                found.add((path, kinds.get(type(value), "null")))
-                if type(value) is dict:
-                    pending.extend((f"{path}.{key}", child) for key, child in value.items())
-                elif type(value) is list:
-                    pending.extend((f"{path}[]", child) for child in value)
+                path, inner = pending.pop()
+                found.add((path, {tuple: "object", frozenset: "array"}.get(type(inner), inner)))
+                if type(inner) is tuple:
+                    pending.extend((f"{path}.{key}", child) for key, child in inner)
+                elif type(inner) is frozenset:
+                    pending.extend((f"{path}[]", child) for child in inner)
             return found
 
+        read_shape = json.JSONDecoder(object_hook=object_shape, parse_int=float).decode
         for batch in batches:
             groups = batch[by].dictionary_encode(null_encoding="encode")
-            pairs = zip(groups.indices.to_pylist(), batch[document].to_pylist())
-            counts = Counter((group, *found) for group, text in pairs for found in paths_in(text))
+            shapes = zip(groups.indices.to_pylist(), map(read_shape, batch[document].to_pylist()))
+            counts = Counter()
+            for (group, shape), documents in Counter(shapes).items():
+                counts.update({(group, *found): documents for found in paths_in(shape)})
             if counts:
                 group, path, kind = zip(*counts)
                 # An escape may leave half a surrogate pair in a key, which UTF-8 cannot hold.

@@ -1,8 +1,9 @@
 """Order documents in their two forms, typed nested rows and JSON text."""
 
+from collections.abc import Callable, Sequence
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -10,20 +11,24 @@ from orderlake.functions.casts import conversion_error, lenient_cast, strict_cas
 from orderlake.functions.extended_json import (
     convert_leaves,
     date_text,
-    is_json_object,
     object_id,
     parse_json,
+    parse_json_object,
     text_schema,
     to_document,
     wrapped,
 )
 from orderlake.functions.money import repair_sign
 from orderlake.functions.periods import clock_time
+from orderlake.operators.nesting import with_column_once
 from orderlake.operators.versions import dedupe_latest
 
 # The payment statuses of orders that count as sales.
 PAID_STATUSES = ("COMPLETED", "REFUNDED")
 
+# A zip code in full, such as 12345-678.
+FULL_ZIP_CODE = r"\A[0-9]{5}-[0-9]{3}\z"
+
 TEXT = T.StringType()
 TIME = T.TimestampNTZType()
 INTEGER = T.IntegerType()
@@ -53,6 +58,7 @@ ORDER = _struct(
     payment=_struct(method=TEXT, status=TEXT),
 )
 ORDER_FIELDS = tuple(ORDER.names)
+COLLECTION = T.StructType([T.StructField("_id", TEXT), *ORDER])
 
 _AS_TEXT = T.StructType([T.StructField("_id", T.VariantType()), *text_schema(ORDER)])
 
@@ -62,26 +68,20 @@ def is_paid(status: Column) -> Column:
     return status.isin(*PAID_STATUSES)
 
 
+def read_collection(
+    spark: SparkSession, path: str | None, source_format: str = "parquet", **options: str
+) -> DataFrame:
+    """The whole typed collection, from files or through any connector that Spark has loaded."""
+    return spark.read.load(path, source_format, COLLECTION, **options)
+
+
 def read_fields(rows: DataFrame, *fields: str) -> DataFrame:
     """Add top-level fields of the JSON in ``document`` as columns, with text for every leaf.
 
     ``_id`` comes as the bare id. With ``cart`` comes ``bad_cart``, the text of a cart that is
     neither null nor an array.
     """
-    parsed = parse_json(F.col("document"), T.StructType([_AS_TEXT[name] for name in fields]))
-    # As a generator, the parse runs once. As a projection it would be copied into every filter.
-    rows = rows.drop(*fields).select("*", F.inline(F.array(parsed)))
-    if "_id" in fields:
-        rows = rows.withColumn("_id", object_id(F.col("_id")))
-    return _reread_odd_carts(rows) if "cart" in fields else rows
-
-
-def _reread_odd_carts(rows: DataFrame) -> DataFrame:
-    """A cart also parses as null if it is no array or has an element that is no object."""
-    raw = parse_json(F.col("document"), "cart variant")["cart"]
-    as_array = F.try_variant_get(raw, "$", _AS_TEXT["cart"].dataType.simpleString())
-    rows = rows.withColumn("cart", F.coalesce("cart", as_array))
-    return rows.withColumn("bad_cart", F.when(F.isnull("cart"), raw.cast("string")))
+    return _read(rows, fields, parse_json).drop("readable")
 
 
 def read_export_fields(lines: DataFrame, *fields: str) -> DataFrame:
@@ -89,11 +89,28 @@ def read_export_fields(lines: DataFrame, *fields: str) -> DataFrame:
 
     Adds ``readable``, true for one complete JSON object. The fields of other lines are null.
     """
-    judged = lines.select("*", F.explode(F.array(is_json_object(F.col("document")))).alias("readable"))
-    masked = judged.withColumns(
-        {"_verbatim": F.col("document"), "document": F.when(F.col("readable"), F.col("document"))}
-    )
-    return read_fields(masked, *fields).withColumn("document", F.col("_verbatim")).drop("_verbatim")
+    return _read(lines, fields, parse_json_object)
+
+
+def _read(
+    rows: DataFrame, fields: Sequence[str], parse: Callable[[Column, T.StructType], Column]
+) -> DataFrame:
+    document, parsed = F.col("document"), F.col("_parsed")
+    columns = {"readable": parsed.isNotNull(), **{name: parsed[name] for name in fields}}
+    if "_id" in fields:
+        columns["_id"] = object_id(parsed["_id"])
+    if "cart" in fields:
+        columns |= _cart_columns(parsed["cart"], F.when(parsed.isNotNull(), document))
+    schema = T.StructType([_AS_TEXT[name] for name in fields])
+    rows = with_column_once(rows, "_parsed", parse(document, schema))
+    return rows.withColumns(columns).drop("_parsed")
+
+
+def _cart_columns(cart: Column, document: Column) -> dict[str, Column]:
+    """A cart that parses as null is read again: it may be no array, or hold more than objects."""
+    raw = parse_json(document, "cart variant")["cart"]
+    cart = F.coalesce(cart, F.try_variant_get(raw, "$", _AS_TEXT["cart"].dataType.simpleString()))
+    return {"cart": cart, "bad_cart": F.when(cart.isNull(), raw.cast("string"))}
 
 
 def checked_cart() -> Column:
@@ -123,7 +140,7 @@ def order_json() -> Column:
 
 
 def wrap_raw(documents: DataFrame, loaded_at: datetime) -> DataFrame:
-    """Pair each untouched ``document`` with its id, null if it has none, and the time of the load."""
+    """Pair each untouched ``document`` with its id, null if it has none, and the load's time."""
     keyed = read_export_fields(documents, "_id", "transaction_id")
     return keyed.select(
         "_id", "document", clock_time(loaded_at).alias("ingested_at"), "transaction_id"

@@ -62,8 +62,12 @@ def damage_orders(documents: DataFrame, rates: DamageRates = DamageRates()) -> D
         price, quantity = line["financials"]["unit_price"], line["financials"]["quantity"]
         bad_price = F.when(hash_bucket("price", key) < rates.negated_price, -price)
         bad_quantity = F.when(hash_bucket("qty", key) < rates.nonpositive_quantity, -(position % 3))
-        line = line.withField("financials.unit_price", bad_price.otherwise(price))
-        return line.withField("financials.quantity", bad_quantity.otherwise(quantity))
+        financials = (
+            line["financials"]
+            .withField("unit_price", bad_price.otherwise(price))
+            .withField("quantity", bad_quantity.otherwise(quantity))
+        )
+        return line.withField("financials", financials)
 
     city, city_draw = F.col(f"customer.{_CITY}"), hash_bucket("city", document_id)
     respelled = (
@@ -86,7 +90,7 @@ def duplicate_orders(documents: DataFrame, percent: int = 5) -> DataFrame:
     """All documents, and copies of ``percent`` of them under ids that nothing else has."""
 
     def labelled(is_copy: bool) -> DataFrame:
-        return documents.select(F.col("_id").alias("source_id"), F.lit(is_copy).alias("is_copy"), "*")
+        return documents.selectExpr("_id AS source_id", f"{is_copy} AS is_copy", "*")
 
     chosen = labelled(True).where(hash_bucket("dup", F.col("_id")) < percent)
     # The first draw of ids is taken already if the documents went through this function before.

@@ -7,7 +7,7 @@ from orderlake.functions.conditions import names_where
 from orderlake.orders.documents import ORDER_FIELDS, read_export_fields
 from orderlake.orders.faults import gate_faults, typing_faults
 from orderlake.sources import files
-from orderlake.sources.exports import LINE_FORMAT, LINE_SCHEMA, land_lines
+from orderlake.sources.exports import LINE_SCHEMA
 
 
 def with_reasons(lines: DataFrame) -> DataFrame:
@@ -25,7 +25,7 @@ def with_reasons(lines: DataFrame) -> DataFrame:
 
 
 def screen_lines(lines: DataFrame, folder: str) -> str:
-    """Write each line under ``folder``, either as sound or as quarantined with its reasons.
+    """Write each line under the new ``folder``, as sound or as quarantined with its reasons.
 
     One job writes both kinds. Returns the landing folder of the sound lines.
     """
@@ -36,7 +36,7 @@ def screen_lines(lines: DataFrame, folder: str) -> str:
             "reasons": F.when(~sound, F.col("reasons")),
         }
     )
-    land_lines(judged, folder, split_by=["verdict"])
+    judged.write.partitionBy("verdict", "exported_at").json(folder)
     for verdict in ("sound", "quarantined"):
         files.make_folder(lines.sparkSession, f"{folder}/verdict={verdict}")
     return f"{folder}/verdict=sound"
@@ -44,5 +44,5 @@ def screen_lines(lines: DataFrame, folder: str) -> str:
 
 def read_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     """The lines that `screen_lines` held back, verbatim and with their ``reasons``."""
-    reader = spark.read.schema(f"{LINE_SCHEMA}, reasons array<string>")
-    return reader.options(recursiveFileLookup=True, **LINE_FORMAT).json(f"{folder}/verdict=quarantined")
+    schema = f"reasons array<string>, {LINE_SCHEMA}"
+    return spark.read.json(f"{folder}/verdict=quarantined", schema=schema, mode="FAILFAST")

@@ -5,20 +5,25 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderlake.functions.periods import clock_time
-from orderlake.orders.documents import read_fields
+from orderlake.orders.documents import read_collection, read_fields
 from orderlake.orders.sales import sales_performance
-from orderlake.plans.daily import catch_up, run_daily
-from orderlake.plans.incremental import backfill_mart, describe_changes, refresh_mart, refresh_silver
+from orderlake.plans.daily import run_daily
+from orderlake.plans.incremental import (
+    backfill_mart,
+    describe_changes,
+    refresh_mart,
+    refresh_silver,
+)
 from orderlake.plans.load import load_collection, load_new_exports
 from orderlake.plans.publish import publish_mart
 from orderlake.plans.quarantine import read_quarantine, screen_lines
+from orderlake.plans.run_log import catch_up
 from orderlake.plans.status_history import bronze_sightings, export_sightings, merge_sightings
 from orderlake.plans.tables import ORDER_ITEMS, RAW_ORDERS, SALES_MART, STATUS_HISTORY
 from orderlake.plans.transform import rebuild_mart, rebuild_silver, transform
-from orderlake.sources.datasets import read_table, table_path
 from orderlake.sources.database import Database
-from orderlake.sources.exports import land_lines
+from orderlake.sources.datasets import read_table, table_path
+from orderlake.sources.exports import land_lines, read_lines
 from orderlake.sources.scratch import scratch_folder
 from orderlake.sources.warehouse import Warehouse
 
@@ -48,12 +53,16 @@ def landed_exports(spark: SparkSession, data_dir: str) -> str:
     return landing
 
 
+def _collection(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_collection(spark, table_path(data_dir, "order_documents"))
+
+
 def daily_elt_run(
     spark: SparkSession, data_dir: str, loaded_at: datetime = SNAPSHOT_TIME
 ) -> DataFrame:
     """The mart that the daily job stores; no rows if a data test blocks it."""
     warehouse = bronze_warehouse(spark, data_dir, in_catalog=True)
-    run_daily(read_table(spark, data_dir, "order_documents"), warehouse, loaded_at)
+    run_daily(warehouse, _collection(spark, data_dir), loaded_at)
     return _mart_if_built(warehouse)
 
 
@@ -67,7 +76,7 @@ def load_bronze_from_collection(
 ) -> DataFrame:
     """Bronze after the whole collection is upserted, with a few fields read from each document."""
     warehouse = bronze_warehouse(spark, data_dir, in_catalog=True)
-    load_collection(warehouse, read_table(spark, data_dir, "order_documents"), loaded_at)
+    load_collection(warehouse, _collection(spark, data_dir), loaded_at)
     return read_fields(warehouse[RAW_ORDERS].read(), "transaction_id", "cart", "payment").select(
         "_id",
         "document",
@@ -81,7 +90,7 @@ def load_bronze_from_collection(
 def load_bronze_from_exports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bronze after all export files are loaded from a landing folder."""
     warehouse = bronze_warehouse(spark, data_dir)
-    load_new_exports(warehouse, landed_exports(spark, data_dir))
+    load_new_exports(warehouse, read_lines(spark, landed_exports(spark, data_dir)))
     return warehouse[RAW_ORDERS].read().select("_id", "document", "ingested_at")
 
 
@@ -101,12 +110,8 @@ def gated_mart_rebuild(
     spark: SparkSession, data_dir: str, first_run_on: date = date(2026, 6, 21)
 ) -> DataFrame:
     """The mart left by two gated runs: one over bronze as of an earlier day, one over all of it."""
-    warehouse = Warehouse.scratch(spark)
-    bronze = warehouse[RAW_ORDERS]
-    loaded_earlier = F.col("ingested_at") < clock_time(first_run_on)
-    bronze.replace(read_table(spark, data_dir, "bronze_orders").where(loaded_earlier))
-    transform(warehouse)
-    bronze.attach(table_path(data_dir, "bronze_orders"))
+    warehouse = bronze_warehouse(spark, data_dir)
+    transform(warehouse, loaded_before=first_run_on)
     second_run = transform(warehouse)
     return _mart_if_built(warehouse).withColumns(
         {
@@ -118,7 +123,7 @@ def gated_mart_rebuild(
 
 def daily_run_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The run log after one daily run for each export load: outcomes and what each left stored."""
-    return catch_up(bronze_warehouse(spark, data_dir), landed_exports(spark, data_dir))
+    return catch_up(bronze_warehouse(spark, data_dir), read_table(spark, data_dir, "order_exports"))
 
 
 def publish_mart_to_database(
@@ -134,7 +139,7 @@ def publish_mart_to_database(
 
 def quarantine_bad_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each export line that is held back from loading, once for each reason."""
-    folder = scratch_folder(spark, "screened")
+    folder = f"{scratch_folder(spark, 'screened')}/lines"
     screen_lines(read_table(spark, data_dir, "order_exports"), folder)
     held_back = read_quarantine(spark, folder)
     return held_back.select("line_id", F.explode("reasons").alias("reason"), "exported_at")
@@ -144,7 +149,7 @@ def incremental_silver_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Silver after the orders that the export loads touch are merged into it."""
     warehouse = bronze_warehouse(spark, data_dir)
     refresh_silver(warehouse)
-    load_new_exports(warehouse, landed_exports(spark, data_dir))
+    load_new_exports(warehouse, read_table(spark, data_dir, "order_exports"))
     refresh_silver(warehouse)
     return warehouse[ORDER_ITEMS].read()
 
@@ -156,13 +161,16 @@ def incremental_mart_refresh(
     warehouse = bronze_warehouse(spark, data_dir)
     rebuild_silver(warehouse)
     rebuild_mart(warehouse)
-    load_collection(warehouse, read_table(spark, data_dir, "order_documents"), loaded_at)
+    load_collection(warehouse, _collection(spark, data_dir), loaded_at)
     refresh_silver(warehouse, strict=True)
     return describe_changes(refresh_mart(warehouse))
 
 
 def backfill_mart_range(
-    spark: SparkSession, data_dir: str, start: date = date(2025, 11, 1), end: date = date(2025, 12, 1)
+    spark: SparkSession,
+    data_dir: str,
+    start: date = date(2025, 11, 1),
+    end: date = date(2025, 12, 1),
 ) -> DataFrame:
     """The whole mart after one range of days is rebuilt with the full list of city spellings."""
     warehouse = mart_warehouse(spark, data_dir)

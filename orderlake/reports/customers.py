@@ -112,11 +112,13 @@ def rfm_scores(items: DataFrame, levels: int = 5) -> DataFrame:
         "monetary_score": F.col("net_revenue"),
     }
     values = customers.select(F.posexplode(F.array(*merits.values())).alias("figure", "merit"))
-    level = F.expr(f"{levels} * rows_below DIV rows_total")
-    # The lowest value of each level of each figure: three times ``levels`` rows at most.
-    limits = value_ranks(values, ["figure"], "merit").groupBy("figure", level).agg(F.min("merit")).collect()
-    scores = {
-        name: sum(((merit >= lowest).cast("int") for figure, _, lowest in limits if figure == i), F.lit(0))
-        for i, (name, merit) in enumerate(merits.items())
-    }
-    return customers.withColumns(scores)
+    score = F.expr(f"int(1 + {levels} * rows_below DIV rows_total)").alias("score")
+    scored = value_ranks(values, ["figure"], "merit").groupBy("figure", score)
+    # The lowest value that earns each score: three times ``levels`` rows, fewer if ties skip one.
+    limits = scored.agg(F.min("merit")).collect()
+
+    def score_of(figure: int, merit: Column) -> Column:
+        earned = (F.when(merit >= lowest, score) for of, score, lowest in limits if of == figure)
+        return F.array_max(F.array(F.lit(1), *earned))
+
+    return customers.withColumns({name: score_of(i, merits[name]) for i, name in enumerate(merits)})

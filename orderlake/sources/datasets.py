@@ -16,3 +16,9 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
     """Scan several tables of a dataset."""
     return [read_table(spark, data_dir, name) for name in names]
+
+
+def stream_table(spark: SparkSession, data_dir: str, name: str, schema: str) -> DataFrame:
+    """One table of a dataset as a stream of its files."""
+    # A file stream takes a folder or a pattern, and the table may be a single file.
+    return spark.readStream.schema(schema).parquet(table_path(data_dir, f"{{{name}}}"))

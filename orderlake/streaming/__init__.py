@@ -1 +1 @@
-"""Jobs that follow a landing folder. Each start takes the files that are new, then stops."""
+"""Jobs that follow a stream of export lines. Each start takes what is new, then stops."""

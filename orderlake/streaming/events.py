@@ -1,27 +1,24 @@
 """Order events announced exactly once, however often the exports repeat them.
 
-An announcement is final, so loads must arrive in their order. The state is a streaming
-aggregation, which reduces an order's copies in each task before they are shuffled.
+An announcement is final, so a batch must not bring lines older than those of the batch before.
+The state is a streaming aggregation, which reduces an order's copies in each task before they
+are shuffled.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from orderlake.functions.periods import days_between
 from orderlake.orders.cities import clean_cities
 from orderlake.orders.documents import is_paid, read_export_fields
-from orderlake.sources.warehouse import TableSpec
-from orderlake.streaming.runner import ExportFeed, batch_time, once_per_batch, only_seen_now
+from orderlake.plans.tables import NEW_ORDERS, REFUNDS
+from orderlake.sources.warehouse import Table, Warehouse
+from orderlake.streaming.runner import batch_time, drain, once_per_batch, only_seen_now
 
-NEW_ORDERS = TableSpec("new_orders", "events")
-REFUNDS = TableSpec("refunds", "events")
 
-
-def _order_lines(feed: ExportFeed, *fields: str) -> DataFrame:
-    lines = read_export_fields(feed.lines(), "transaction_id", *fields)
-    return lines.dropna(subset="transaction_id").withColumn("seen_in", batch_time())
-
-
-def announce_new_orders(feed: ExportFeed, city_aliases: DataFrame) -> None:
+def announce_new_orders(
+    warehouse: Warehouse, lines: DataFrame, city_aliases: DataFrame | None = None
+) -> None:
     """Append each order to `NEW_ORDERS` as its first line shows it, with the city cleaned."""
     line = F.struct(
         F.col("exported_at").alias("first_seen_at"),
@@ -30,30 +27,37 @@ def announce_new_orders(feed: ExportFeed, city_aliases: DataFrame) -> None:
         F.col("payment.status").alias("payment_status"),
         F.col("customer.shipping_address.city").alias("shipping_city"),
     )
-    orders = _order_lines(feed, "customer", "payment").groupBy("transaction_id").agg(
-        F.min(line).alias("first_line"), only_seen_now(F.col("seen_in")).alias("is_new")
+    orders = (
+        _order_lines(lines, "customer", "payment")
+        .groupBy("transaction_id")
+        .agg(F.min(line).alias("first_line"), only_seen_now(F.col("seen_in")).alias("is_new"))
+        .where("is_new")
+        .select("transaction_id", "first_line.*")
     )
-    new_orders = orders.where("is_new").select("transaction_id", "first_line.*")
-    cleaned = clean_cities(new_orders, city_aliases).drop("line_id", "is_mapped")
-    table = feed.warehouse[NEW_ORDERS]
-    feed.drain(NEW_ORDERS.name, cleaned, once_per_batch(table, table.append))
+    if city_aliases is not None:
+        orders = clean_cities(orders, city_aliases)
+    _announce(orders.drop("line_id", "is_mapped"), warehouse[NEW_ORDERS])
 
 
-def match_refunds(feed: ExportFeed) -> None:
+def match_refunds(warehouse: Warehouse, lines: DataFrame) -> None:
     """Append to `REFUNDS` each order that is seen refunded in a later load than completed."""
     sighting = F.struct(F.col("payment.status").alias("status"), "exported_at", "seen_in")
-    paid = _order_lines(feed, "payment").where(is_paid(F.col("payment.status")))
+    paid = _order_lines(lines, "payment").where(is_paid(F.col("payment.status")))
     # An order has two sightings at most for each load in a batch, however many lines it has.
     orders = paid.groupBy("transaction_id").agg(F.collect_set(sighting).alias("sightings"))
     earlier = F.filter("sightings", lambda seen: seen["seen_in"] != batch_time())
-    matched = orders.select(
-        "transaction_id", _refund(F.col("sightings")).alias("now"), _refund(earlier).alias("before")
+    days = days_between(F.col("now.completed_seen_at"), F.col("now.refunded_seen_at"))
+    refunds = (
+        orders.withColumns({"now": _refund(F.col("sightings")), "before": _refund(earlier)})
+        .where(F.isnotnull("now.refunded_seen_at") & F.isnull("before.refunded_seen_at"))
+        .select("transaction_id", "now.*", days.alias("days_to_refund"))
     )
-    is_new = F.isnotnull("now.refunded_seen_at") & F.isnull("before.refunded_seen_at")
-    days = F.datediff(F.col("refunded_seen_at").cast("date"), F.col("completed_seen_at").cast("date"))
-    refunds = matched.where(is_new).select("transaction_id", "now.*").withColumn("days_to_refund", days)
-    table = feed.warehouse[REFUNDS]
-    feed.drain(REFUNDS.name, refunds, once_per_batch(table, table.append))
+    _announce(refunds, warehouse[REFUNDS])
+
+
+def _order_lines(lines: DataFrame, *fields: str) -> DataFrame:
+    lines = read_export_fields(lines, "transaction_id", *fields)
+    return lines.dropna(subset="transaction_id").withColumn("seen_in", batch_time())
 
 
 def _refund(sightings: Column) -> Column:
@@ -63,3 +67,7 @@ def _refund(sightings: Column) -> Column:
     completed = F.array_min(loads_with("COMPLETED"))
     refunded = F.array_min(F.filter(loads_with("REFUNDED"), lambda load: load > completed))
     return F.struct(completed.alias("completed_seen_at"), refunded.alias("refunded_seen_at"))
+
+
+def _announce(events: DataFrame, table: Table) -> None:
+    drain(events, table, once_per_batch(table, table.append))

@@ -8,20 +8,22 @@ from pyspark.sql import DataFrame
 
 from orderlake.plans.incremental import refresh_mart, refresh_silver
 from orderlake.plans.load import load_lines
-from orderlake.streaming.runner import ExportFeed
+from orderlake.plans.tables import RAW_ORDERS, SALES_MART
+from orderlake.sources.warehouse import Warehouse
+from orderlake.streaming.runner import drain
 
 
-def ingest_available(feed: ExportFeed) -> None:
-    """Upsert the export files that arrived since the last start into bronze."""
-    feed.drain("bronze", feed.lines(), lambda lines, _: load_lines(feed.warehouse, lines))
+def ingest_available(warehouse: Warehouse, lines: DataFrame) -> None:
+    """Upsert the export lines that arrived since the last start into bronze."""
+    drain(lines, warehouse[RAW_ORDERS], lambda batch, _: load_lines(warehouse, batch))
 
 
-def keep_mart_current(feed: ExportFeed) -> None:
+def keep_mart_current(warehouse: Warehouse, lines: DataFrame) -> None:
     """Take each batch through bronze and silver into the mart, restating what it touches."""
 
-    def apply(lines: DataFrame, _: int) -> None:
-        load_lines(feed.warehouse, lines)
-        refresh_silver(feed.warehouse)
-        refresh_mart(feed.warehouse)
+    def apply(batch: DataFrame, _: int) -> None:
+        load_lines(warehouse, batch)
+        refresh_silver(warehouse)
+        refresh_mart(warehouse)
 
-    feed.drain("sales_mart", feed.lines(), apply)
+    drain(lines, warehouse[SALES_MART], apply)

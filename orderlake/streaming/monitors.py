@@ -4,34 +4,37 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderlake.functions.casts import decode_date
-from orderlake.functions.periods import minutes, slot_start
 from orderlake.functions.conditions import any_of
+from orderlake.functions.periods import minutes, slot_start
 from orderlake.operators.joins import join_on
+from orderlake.operators.nesting import with_column_once
 from orderlake.orders.documents import read_export_fields
 from orderlake.orders.faults import any_line, gate_faults
+from orderlake.plans.tables import LOAD_QUALITY, PAYMENT_WINDOWS
 from orderlake.sources.scratch import save
-from orderlake.sources.warehouse import TableSpec, by_month
-from orderlake.streaming.runner import ExportFeed, batch_time, once_per_batch, only_seen_now
+from orderlake.sources.warehouse import Warehouse
+from orderlake.streaming.runner import batch_time, drain, once_per_batch, only_seen_now
 
-LOAD_QUALITY = TableSpec("load_quality", "ops")
-PAYMENT_WINDOWS = TableSpec("payment_windows", "ops", by_month("window_start"))
+_WINDOW_KEYS = ["window_start", "payment_method"]
 
 
-def monitor_quality(feed: ExportFeed) -> None:
+def monitor_quality(warehouse: Warehouse, lines: DataFrame) -> None:
     """Keep each load's counts of the known kinds of dirt current in `LOAD_QUALITY`."""
-    lines = read_export_fields(feed.lines(), "transaction_id", "customer", "cart", "payment")
+    lines = read_export_fields(lines, "transaction_id", "customer", "cart", "payment")
+    negative_price = any_line("unit_price", lambda text: _number(text) < 0)
+    nonpositive_quantity = any_line("quantity", lambda text: _number(text) <= 0)
     gate_risks = F.count_if(any_of(gate_faults().values()))
     counts = lines.groupBy("exported_at").agg(
         F.count("*").alias("lines_read"),
         F.count_if(~F.col("readable")).alias("unreadable"),
         F.count_if(F.col("readable") & F.isnull("payment.method")).alias("missing_method"),
-        F.count_if(any_line("unit_price", lambda text: _number(text) < 0)).alias("negative_price"),
-        F.count_if(any_line("quantity", lambda text: _number(text) <= 0)).alias("nonpositive_quantity"),
+        F.count_if(negative_price).alias("negative_price"),
+        F.count_if(nonpositive_quantity).alias("nonpositive_quantity"),
         gate_risks.alias("gate_risks"),
         (gate_risks > 0).alias("needs_attention"),
     )
-    table = feed.warehouse[LOAD_QUALITY]
-    feed.drain(LOAD_QUALITY.name, counts, lambda changed, _: table.merge(changed, ["exported_at"]))
+    table = warehouse[LOAD_QUALITY]
+    drain(counts, table, lambda changed, _: table.merge(changed, ["exported_at"]))
 
 
 def _number(text: Column) -> Column:
@@ -39,15 +42,16 @@ def _number(text: Column) -> Column:
     return F.when(text.rlike(r"[0-9.]\s*$"), text.try_cast("double"))
 
 
-def track_payment_failures(feed: ExportFeed, slide_minutes: int = 30, slides: int = 2) -> None:
+def track_payment_failures(
+    warehouse: Warehouse, lines: DataFrame, slide_minutes: int = 30, slides: int = 2
+) -> None:
     """Keep attempts and failures by method current in `PAYMENT_WINDOWS`.
 
     A window of order time starts every ``slide_minutes`` and lasts ``slides`` of them. The state
     remembers each order's part in each window, so a batch adds only what it is first to show.
     """
-    keys = ["window_start", "payment_method"]
-    lines = read_export_fields(feed.lines(), "transaction_id", "processed_at", "payment")
-    dated = lines.withColumn("at", F.explode(F.array(decode_date(F.col("processed_at.$date")))))
+    lines = read_export_fields(lines, "transaction_id", "processed_at", "payment")
+    dated = with_column_once(lines, "at", decode_date(F.col("processed_at.$date")))
     slot = slot_start(F.col("at"), slide_minutes)
     starts = F.array(*(slot - minutes(slide_minutes * back) for back in range(slides)))
     attempts = dated.dropna(subset=["transaction_id", "at"]).select(
@@ -57,24 +61,27 @@ def track_payment_failures(feed: ExportFeed, slide_minutes: int = 30, slides: in
         batch_time().alias("seen_in"),
         F.when(F.col("payment.status") == "FAILED", batch_time()).alias("failed_in"),
     )
-    news = attempts.groupBy(*keys, "transaction_id").agg(
+    news = attempts.groupBy(*_WINDOW_KEYS, "transaction_id").agg(
         only_seen_now(F.col("seen_in")).cast("long").alias("attempts"),
         only_seen_now(F.col("failed_in")).cast("long").alias("failed"),
     )
-    table = feed.warehouse[PAYMENT_WINDOWS]
-
-    def totals(counts: DataFrame) -> DataFrame:
-        return counts.groupBy(*keys).agg(
-            F.sum("attempts").alias("attempts"),
-            F.sum("failed").alias("failed"),
-            F.try_divide(F.sum("failed"), F.sum("attempts")).alias("failure_rate"),
-        )
+    table = warehouse[PAYMENT_WINDOWS]
 
     def add_to_windows(batch: DataFrame, **notes: int) -> None:
-        changed = totals(batch.where("attempts + failed > 0"))
+        changed = _window_totals(batch.where("attempts + failed > 0"))
         if table.exists:
-            changed = save(changed)
-            changed = totals(changed.union(join_on(table.read(near=changed), changed.select(keys), keys, "semi")))
-        table.merge(changed, keys, **notes)
+            added = save(changed)
+            stored = table.read(near=added)
+            before = join_on(stored, added.select(_WINDOW_KEYS), _WINDOW_KEYS, "semi")
+            changed = _window_totals(added.unionByName(before))
+        table.merge(changed, _WINDOW_KEYS, **notes)
 
-    feed.drain(PAYMENT_WINDOWS.name, news, once_per_batch(table, add_to_windows))
+    drain(news, table, once_per_batch(table, add_to_windows))
+
+
+def _window_totals(counts: DataFrame) -> DataFrame:
+    return counts.groupBy(_WINDOW_KEYS).agg(
+        F.sum("attempts").alias("attempts"),
+        F.sum("failed").alias("failed"),
+        F.try_divide(F.sum("failed"), F.sum("attempts")).alias("failure_rate"),
+    )

@@ -2,55 +2,56 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from orderlake.plans import tables
 from orderlake.plans.queries import landed_exports
-from orderlake.plans.tables import RAW_ORDERS, SALES_MART
-from orderlake.sources.datasets import read_table
+from orderlake.sources.datasets import read_table, stream_table
+from orderlake.sources.exports import LINE_SCHEMA, stream_lines
 from orderlake.sources.warehouse import Warehouse
 from orderlake.streaming import events, ingest, monitors
-from orderlake.streaming.runner import ExportFeed
 
 
-def _feed(spark: SparkSession, data_dir: str) -> ExportFeed:
-    return ExportFeed(Warehouse.scratch(spark), landed_exports(spark, data_dir))
+def _exports(spark: SparkSession, data_dir: str) -> DataFrame:
+    return stream_table(spark, data_dir, "order_exports", LINE_SCHEMA)
 
 
 def stream_ingest_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bronze as filled from export files as they arrive: the last line of each document id."""
-    feed = _feed(spark, data_dir)
-    ingest.ingest_available(feed)
-    return feed.warehouse[RAW_ORDERS].read().select("_id", "document", "ingested_at")
+    warehouse = Warehouse.scratch(spark)
+    ingest.ingest_available(warehouse, stream_lines(spark, landed_exports(spark, data_dir)))
+    return warehouse[tables.RAW_ORDERS].read().select("_id", "document", "ingested_at")
 
 
 def stream_sales_mart(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sales mart as kept current from the exports, with revised and failed orders retracted."""
-    feed = _feed(spark, data_dir)
-    ingest.keep_mart_current(feed)
-    return feed.warehouse[SALES_MART].read()
+    warehouse = Warehouse.scratch(spark)
+    ingest.keep_mart_current(warehouse, _exports(spark, data_dir))
+    return warehouse[tables.SALES_MART].read()
 
 
 def stream_new_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each order once, as it first appeared in the exports, with its city cleaned."""
-    feed = _feed(spark, data_dir)
-    events.announce_new_orders(feed, read_table(spark, data_dir, "city_aliases"))
-    return feed.warehouse[events.NEW_ORDERS].read()
+    warehouse = Warehouse.scratch(spark)
+    aliases = read_table(spark, data_dir, "city_aliases")
+    events.announce_new_orders(warehouse, _exports(spark, data_dir), aliases)
+    return warehouse[tables.NEW_ORDERS].read()
 
 
 def stream_refund_matching(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each refund in the exports, paired with the load that first showed the order completed."""
-    feed = _feed(spark, data_dir)
-    events.match_refunds(feed)
-    return feed.warehouse[events.REFUNDS].read()
+    warehouse = Warehouse.scratch(spark)
+    events.match_refunds(warehouse, _exports(spark, data_dir))
+    return warehouse[tables.REFUNDS].read()
 
 
 def stream_quality_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     """The known kinds of dirt in each load, and whether the load endangers the quality gate."""
-    feed = _feed(spark, data_dir)
-    monitors.monitor_quality(feed)
-    return feed.warehouse[monitors.LOAD_QUALITY].read()
+    warehouse = Warehouse.scratch(spark)
+    monitors.monitor_quality(warehouse, _exports(spark, data_dir))
+    return warehouse[tables.LOAD_QUALITY].read()
 
 
 def stream_payment_failure_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each payment method's failure rate in sliding hours of order time."""
-    feed = _feed(spark, data_dir)
-    monitors.track_payment_failures(feed)
-    return feed.warehouse[monitors.PAYMENT_WINDOWS].read()
+    warehouse = Warehouse.scratch(spark)
+    monitors.track_payment_failures(warehouse, _exports(spark, data_dir))
+    return warehouse[tables.PAYMENT_WINDOWS].read()

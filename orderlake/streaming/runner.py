@@ -1,54 +1,50 @@
 """What all streams share: their saved progress, and writes that a replayed batch cannot repeat."""
 
-from collections.abc import Callable
-from dataclasses import dataclass
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderlake.sources.exports import stream_lines
-from orderlake.sources.warehouse import Table, Warehouse
+from orderlake.sources.warehouse import Table
 
 _STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
-BatchWriter = Callable[[DataFrame, int], None]
-
-
-@dataclass(frozen=True)
-class ExportFeed:
-    """A landing folder that feeds a warehouse. Without a limit, a start is a single batch."""
-
-    warehouse: Warehouse
-    landing: str
-    files_per_batch: int | None = None
-
-    def lines(self) -> DataFrame:
-        """The export lines as a stream."""
-        return stream_lines(self.warehouse.spark, self.landing, self.files_per_batch)
-
-    def drain(self, name: str, stream: DataFrame, write: BatchWriter) -> None:
-        """Write what has arrived since the last start of the stream ``name``, then stop.
-
-        Progress and state lie in the warehouse, beside the tables that they describe. No line is
-        too late to count, so state has no expiry; unless the session says otherwise it is held
-        in RocksDB, on disk, rather than on the executors' heaps.
-        """
-        writer = (
-            stream.writeStream.foreachBatch(write)
-            .outputMode("update")
-            .option("checkpointLocation", f"{self.warehouse.root}/streams/{name}")
-            .trigger(availableNow=True)
-        )
-        settings = self.warehouse.spark.conf
-        chosen_store = settings.get(_STATE_STORE, None)
-        settings.set(_STATE_STORE, chosen_store or _ROCKSDB)
-        try:
-            query = writer.start()
-        finally:
-            if chosen_store is None:
-                settings.unset(_STATE_STORE)
-        query.awaitTermination()
+BatchWriter = Callable[[DataFrame, int], object]
+
+
+def drain(stream: DataFrame, into: Table, write: BatchWriter) -> None:
+    """Write what has arrived since the last start of the stream that feeds a table, then stop.
+
+    Progress and state lie beside the table that they describe. If nothing has ever arrived, the
+    table is created empty.
+    """
+    spark = stream.sparkSession
+    writer = (
+        stream.writeStream.foreachBatch(write)
+        .outputMode("update")
+        .option("checkpointLocation", f"{into.home}/stream")
+        .trigger(availableNow=True)
+    )
+    with _state_on_disk(spark):
+        query = writer.start()
+    query.awaitTermination()
+    if not into.exists:
+        write(spark.createDataFrame([], stream.schema).limit(0), -1)
+
+
+@contextmanager
+def _state_on_disk(spark: SparkSession) -> Iterator[None]:
+    """No line is too late to count, so state never expires and would outgrow the heap."""
+    if spark.conf.get(_STATE_STORE, None):
+        yield
+        return
+    spark.conf.set(_STATE_STORE, _ROCKSDB)
+    try:
+        yield
+    finally:
+        spark.conf.unset(_STATE_STORE)
 
 
 def once_per_batch(table: Table, write: Callable[..., object]) -> BatchWriter:
@@ -59,7 +55,8 @@ def once_per_batch(table: Table, write: Callable[..., object]) -> BatchWriter:
     """
 
     def guarded(rows: DataFrame, batch_id: int) -> None:
-        if batch_id > table.notes.get("last_batch", -1):
+        last_written = table.notes.get("last_batch")
+        if last_written is None or batch_id > last_written:
             write(rows, last_batch=batch_id)
         else:
             rows.write.format("noop").mode("append").save()
