@@ -4,22 +4,20 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, StructType
 
+from orderlake.functions.conditions import names_where
 from orderlake.functions.extended_json import to_document
 from orderlake.functions.hashing import fingerprint
 from orderlake.functions.money import repair_sign, round_money, sum_or_zero
-from orderlake.functions.conditions import names_where
 from orderlake.operators.versions import compare_by_key
 from orderlake.orders.documents import ORDER, ORDER_FIELDS, current_orders, decode_orders, is_paid
 
 
 def differences_from_bronze(documents: DataFrame, bronze: DataFrame) -> DataFrame:
     """The ids that only one side has, and those whose content differs, with the fields that do."""
-
-    def content(orders: DataFrame) -> DataFrame:
-        return orders.select("_id", *(_leaves(F.col(f.name), f.dataType).alias(f.name) for f in ORDER))
-
+    content = ["_id", *(_leaves(F.col(f.name), f.dataType).alias(f.name) for f in ORDER)]
+    decoded = decode_orders(bronze, strict=False)
+    differences = compare_by_key(decoded.select(content), documents.select(content), ["_id"])
     stored, source = F.col("old"), F.col("new")
-    differences = compare_by_key(content(decode_orders(bronze, strict=False)), content(documents), ["_id"])
     changed = names_where({name: ~stored[name].eqNullSafe(source[name]) for name in ORDER_FIELDS})
     one_sided = F.when(stored.isNull(), "only_source").when(source.isNull(), "only_bronze")
     return differences.select(
@@ -40,10 +38,10 @@ def _leaves(value: Column, data_type: DataType) -> Column:
 
 def duplicate_transactions(documents: DataFrame) -> DataFrame:
     """The transaction ids with several documents: copies, revisions or colliding orders."""
-    content = fingerprint(to_document({name: F.col(name) for name in ("customer", "cart", "payment")}))
+    content = to_document({name: F.col(name) for name in ("customer", "cart", "payment")})
     variants = (
         documents.dropna(subset="transaction_id")
-        .groupBy("transaction_id", "customer.customer_id", "processed_at", content)
+        .groupBy("transaction_id", "customer.customer_id", "processed_at", fingerprint(content))
         .agg(F.count("*").alias("documents"), F.max("_id").alias("_id"))
     )
     customers = F.count_distinct("customer_id")
@@ -60,10 +58,11 @@ def duplicate_transactions(documents: DataFrame) -> DataFrame:
 
 def sign_repairs(documents: DataFrame) -> DataFrame:
     """For each product, the paid lines with a wrong sign and the revenue that their repair adds."""
-    orders = current_orders(documents, F.when(is_paid(F.col("payment.status")), F.col("cart")).alias("cart"))
+    paid_cart = F.when(is_paid(F.col("payment.status")), F.col("cart"))
+    lines = current_orders(documents, paid_cart.alias("cart")).select(F.inline("cart"))
     price, quantity = F.col("financials.unit_price"), F.col("financials.quantity")
     raw, repaired = sum_or_zero(price * quantity), sum_or_zero(repair_sign(price * quantity))
-    return orders.select(F.inline("cart")).groupBy("sku").agg(
+    return lines.groupBy("sku").agg(
         F.count("*").alias("line_count"),
         F.count_if(price < 0).alias("negative_prices"),
         F.count_if(quantity < 0).alias("negative_quantities"),

@@ -5,8 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orderlake.functions.money import round_money, sum_or_zero
 from orderlake.functions.conditions import any_of, names_where
+from orderlake.functions.money import round_money, sum_or_zero
 from orderlake.operators.checks import check_unique
 from orderlake.orders.sales import PLACE, sale_period
 from orderlake.sources.scratch import save
@@ -30,8 +30,10 @@ def repeated_keys(rows: DataFrame, key: str) -> DataFrame:
     Offenders are found on the key alone; whole rows are compared only for them.
     """
     offenders = save(check_unique(rows, key))
-    variants = rows.join(offenders, key).distinct()
-    return variants.groupBy(key, "n_records").agg(F.count("*").alias("n_variants"))
+    # As one struct, the rows of a hot key spread out again instead of staying where they joined.
+    variants = rows.join(offenders, key).select(F.struct("*").alias("row")).distinct()
+    by_key = variants.groupBy(F.col("row")[key].alias(key), "row.n_records")
+    return by_key.agg(F.count("*").alias("n_variants"))
 
 
 def rows_with_nulls(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -46,7 +48,8 @@ def inconsistent_orders(items: DataFrame) -> DataFrame:
     variants = items.dropna(subset="transaction_id").groupBy("transaction_id", *ORDER_LEVEL_COLUMNS)
     # Inside a struct, null is a value like any other.
     differs = {c: F.min(F.struct(c)) != F.max(F.struct(c)) for c in ORDER_LEVEL_COLUMNS}
-    orders = variants.count().groupBy("transaction_id").agg(
+    by_order = variants.count().groupBy("transaction_id")
+    orders = by_order.agg(
         F.array_join(names_where(differs), ",").alias("conflicting_columns"),
         F.sum("count").alias("line_count"),
         F.count_distinct(F.struct(sale_period("day"), *PLACE)).alias("mart_rows"),
@@ -56,17 +59,17 @@ def inconsistent_orders(items: DataFrame) -> DataFrame:
 
 def catalog_differences(items: DataFrame, catalog: DataFrame) -> DataFrame:
     """For each product sold or listed, how often its lines depart from the catalog's entry."""
-    offers = items.dropna(subset="sku").groupBy("sku", "unit_price", "product_name").agg(
-        F.count("*").alias("lines"), F.sum("quantity").alias("quantity")
-    )
-    listed = catalog.selectExpr("sku", "product_name AS list_name", "base_price", "true AS is_listed")
+    by_offer = items.dropna(subset="sku").groupBy("sku", "unit_price", "product_name")
+    offers = by_offer.agg(F.count("*").alias("lines"), F.sum("quantity").alias("quantity"))
+    listed = catalog.selectExpr("sku", "product_name AS list_name", "base_price", "true AS listed")
     surcharge = F.col("unit_price") - F.col("base_price")
 
     def lines_where(condition: Column) -> Column:
         return sum_or_zero(F.when(condition, F.col("lines")))
 
-    status = F.when(F.count("is_listed") == 0, "unknown").when(F.count("lines") == 0, "unsold")
-    return offers.join(listed, "sku", "full").groupBy("sku").agg(
+    status = F.when(F.count("listed") == 0, "unknown").when(F.count("lines") == 0, "unsold")
+    by_product = offers.join(listed, "sku", "full").groupBy("sku")
+    return by_product.agg(
         status.otherwise("listed").alias("catalog_status"),
         sum_or_zero(F.col("lines")).alias("line_count"),
         lines_where(surcharge < 0).alias("below_list"),

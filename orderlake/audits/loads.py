@@ -48,7 +48,8 @@ def load_counts(lines: DataFrame, bronze: DataFrame) -> DataFrame:
 def schema_drift(lines: DataFrame) -> DataFrame:
     """Every JSON path and type in the export lines, with the first and last load that had it."""
     objects = lines.where(is_json_object(F.col("document")))
-    return count_json_paths(objects, "document", by="exported_at").groupBy("json_path", "json_type").agg(
+    paths = count_json_paths(objects, "document", by="exported_at")
+    return paths.groupBy("json_path", "json_type").agg(
         F.sum("documents").alias("line_count"),
         F.min("exported_at").alias("first_seen"),
         F.max("exported_at").alias("last_seen"),
@@ -74,7 +75,8 @@ def staging_outcomes(bronze: DataFrame) -> DataFrame:
         F.coalesce(F.array_size("cart"), F.lit(0)).alias("lines"),
     )
     paid, lines = F.col("paid"), F.col("lines")
-    latest = dedupe_latest(documents, ["transaction_id"], DOCUMENT_RECENCY).groupBy(_load_day()).agg(
+    orders = dedupe_latest(documents, ["transaction_id"], DOCUMENT_RECENCY)
+    latest = orders.groupBy(_load_day()).agg(
         F.count("*").alias("latest"),
         F.count_if(~paid).alias("unpaid"),
         F.count_if(paid & (lines == 0)).alias("without_lines"),

@@ -13,12 +13,13 @@ _LAST_PREFIX = 99_999
 
 
 def city_suggestions(items: DataFrame, aliases: DataFrame, max_edits: int = 2) -> DataFrame:
-    """The spellings that the alias table misses, each with the nearest known city if one is near."""
+    """The spellings that the alias table misses, each with the nearest city if one is near."""
     known = alias_lookup(aliases)
     unmapped = save(city_spellings(items).join(known, "city_key", "anti"))
     known = known.withColumnRenamed("city_key", "alias_key")
     nearest = F.min(F.struct("edit_distance", "known_city"))
-    suggestions = near_matches(unmapped, "city_key", known, "alias_key", max_edits).groupBy("city_key").agg(
+    matches = near_matches(unmapped, "city_key", known, "alias_key", max_edits)
+    suggestions = matches.groupBy("city_key").agg(
         nearest["known_city"].alias("suggested_city"),
         nearest["edit_distance"].alias("edit_distance"),
     )
@@ -31,8 +32,9 @@ def spelling_clusters(items: DataFrame, min_length: int = 6) -> DataFrame:
     Spellings shorter than ``min_length`` stay alone: one edit turns such a name into another.
     """
     spellings = save(city_spellings(items))
-    links = spellings.where(F.length("city_key") >= min_length).select(
-        F.col("city_key").alias("node"), F.explode(one_edit_patterns(F.col("city_key"))).alias("key")
+    spelling = F.col("city_key")
+    links = spellings.where(F.length(spelling) >= min_length).select(
+        spelling.alias("node"), F.explode(one_edit_patterns(spelling)).alias("key")
     )
     groups = linked_groups(links).withColumnRenamed("node", "city_key")
     grouped = spellings.join(groups, "city_key", "left")
@@ -67,7 +69,7 @@ def postal_verdicts(documents: DataFrame, ranges: DataFrame) -> DataFrame:
     address = F.col("customer.shipping_address")
     prefix = F.regexp_extract(F.trim(address["zip_code"]), _ZIP_CODE, 1)
     entered = documents.select(
-        "_id", address["state"].alias("state"), F.nullif(prefix, F.lit("")).cast("int").alias("zip_prefix")
+        "_id", address["state"].alias("state"), prefix.try_cast("int").alias("zip_prefix")
     )
     verdict = (
         F.when(F.isnull("zip_prefix"), "invalid_zip")
@@ -76,5 +78,6 @@ def postal_verdicts(documents: DataFrame, ranges: DataFrame) -> DataFrame:
         .when(F.col("state") != F.col("postal_state"), "state_differs")
         .otherwise("state_unknown")
     )
-    located = entered.join(F.broadcast(postal_places(ranges)), F.col("zip_prefix") == F.col("prefix"), "left")
+    places = F.broadcast(postal_places(ranges))
+    located = entered.join(places, F.col("zip_prefix") == F.col("prefix"), "left")
     return located.select("_id", "postal_city", "postal_state", verdict.alias("verdict"))

@@ -44,7 +44,8 @@ def staged_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def catalog_price_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Products that are unknown or unsold, and lines whose price or name is not the catalog's."""
-    return lines.catalog_differences(*read_tables(spark, data_dir, "staged_items", "product_catalog"))
+    tables = read_tables(spark, data_dir, "staged_items", "product_catalog")
+    return lines.catalog_differences(*tables)
 
 
 def load_counts(spark: SparkSession, data_dir: str) -> DataFrame:

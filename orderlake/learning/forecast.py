@@ -19,20 +19,23 @@ def forecast_revenue(
     the whole shop and shared out: the forecast is the shop's usual recent week, times the
     weekday's share of revenue, times the city's share. A city needs sales on ``min_days`` days.
     """
-    daily = save(net_by_period(items.dropna(subset="shipping_city"), "shipping_city", "day", "sale_day"))
+    placed = items.dropna(subset="shipping_city")
+    daily = save(net_by_period(placed, "shipping_city", "day", "sale_day"))
     history = daily.where(F.col("sale_day") < cutoff).withColumn("net", F.col("net").cast("double"))
     share = F.try_divide(F.sum("net"), F.lit(history.agg(F.sum("net")).first()[0] or 0.0))
     weekday = F.dayofweek("sale_day").alias("weekday")
-    weekdays = history.groupBy(weekday).agg(share.alias("weekday_share"))
-    cities = history.groupBy("shipping_city").agg(share.alias("city_share"), F.count("*").alias("days"))
+    seven_weekdays = history.groupBy(weekday).agg(share.alias("weekday_share"))
+    by_city = history.groupBy("shipping_city")
+    cities = by_city.agg(share.alias("city_share"), F.count("*").alias("days"))
 
     horizon = F.sequence(F.lit(cutoff), F.lit(cutoff + timedelta(days - 1)))
-    forecast = _usual_week(history, cutoff, level_weeks) * F.col("weekday_share") * F.col("city_share")
+    usual_week = _usual_week(history, cutoff, level_weeks)
+    forecast = usual_week * F.col("weekday_share") * F.col("city_share")
     return (
         cities.where(F.col("days") >= min_days)
         .withColumn("sale_day", F.explode(horizon))
         .select("*", weekday)
-        .join(F.broadcast(weekdays), "weekday", "left")
+        .join(F.broadcast(seven_weekdays), "weekday", "left")
         .join(daily.where(F.col("sale_day") >= cutoff), ["shipping_city", "sale_day"], "left")
         .select(
             "shipping_city",

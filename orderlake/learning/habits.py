@@ -12,6 +12,8 @@ from orderlake.operators.topk import top_k
 from orderlake.orders.documents import current_orders
 from orderlake.sources.scratch import save
 
+_PURCHASE = ["customer_id", "sku"]
+
 
 def likely_payment_methods(documents: DataFrame, cutoff: date) -> DataFrame:
     """The method that each order's customer used most before ``cutoff``, else the shop's favourite.
@@ -19,15 +21,16 @@ def likely_payment_methods(documents: DataFrame, cutoff: date) -> DataFrame:
     Returns the orders that were not learned from: those that lack a method, and the later or
     undated ones, whose ``actual_method`` shows how good the guess is.
     """
-    orders = save(current_orders(documents, "customer.customer_id", "processed_at", "payment.method"))
+    orders = current_orders(documents, "customer.customer_id", "processed_at", "payment.method")
+    orders = save(orders)
     is_known = F.isnotnull("method") & (F.col("processed_at") < clock_time(cutoff)).eqNullSafe(True)
     uses = orders.where(is_known).groupBy("customer_id", "method").agg(F.count("*").alias("uses"))
-    shop_uses = uses.groupBy("method").agg(F.sum("uses").alias("shop_uses"))
-    habits = uses.join(shop_uses, "method").groupBy("customer_id").agg(
-        F.max(F.struct("uses", "shop_uses", "method"))["method"].alias("habit")
-    )
+    shop_uses = save(orders.where(is_known).groupBy("method").agg(F.count("*").alias("shop_uses")))
+    habit = F.max(F.struct("uses", "shop_uses", "method"))["method"].alias("habit")
+    habits = save(uses.join(shop_uses, "method").groupBy("customer_id").agg(habit))
     favourite = shop_uses.agg(F.max(F.struct("shop_uses", "method"))["method"]).scalar()
-    return orders.where(~is_known).join(save(habits), "customer_id", "left").select(
+    unknown = orders.where(~is_known).join(habits, "customer_id", "left")
+    return unknown.select(
         "transaction_id",
         F.col("method").alias("actual_method"),
         F.coalesce("habit", favourite).alias("predicted_method"),
@@ -44,34 +47,41 @@ def recommend_products(
     from it by popularity. Then the best products lie among the first ``count`` that they do not
     own on each of their shelves, and scoring only those gives the exact top of the whole catalog.
     """
-    history = items.dropna(subset=["customer_id", "sku"]).where(F.col("processed_at") < clock_time(cutoff))
-    owned = save(history.select("customer_id", "sku").distinct())
+    history = items.dropna(subset=_PURCHASE).where(F.col("processed_at") < clock_time(cutoff))
+    owned = save(history.select(_PURCHASE).distinct())
     shelves = save(_shelves(history, owned))
 
-    visits = owned.join(shelves, "sku").groupBy("customer_id", "shelf").agg(F.count("*").alias("bought"))
-    within_reach = visits.withColumn("ahead", F.explode(F.sequence(F.lit(0), F.col("bought") + count - 1)))
-    brand_pull = F.when(F.isnotnull("shelf.brand"), F.col("bought") / F.col("shelf_buyers")).otherwise(0)
+    by_shelf = owned.join(shelves, "sku").groupBy("customer_id", "shelf")
+    visits = by_shelf.agg(F.count("*").alias("bought"))
+    within_reach = F.sequence(F.lit(0), F.col("bought") + count - 1)
+    brand_pull = F.when(F.col("shelf") != "", F.col("bought") / F.col("shelf_buyers")).otherwise(0)
     likelihood = F.col("buyers") * (brand_pull + shop_weight / max(owned.count(), 1))
     candidates = (
-        within_reach.join(shelves, ["shelf", "ahead"])
-        .groupBy("customer_id", "sku")
+        visits.withColumn("ahead", F.explode(within_reach))
+        .join(shelves, ["shelf", "ahead"])
+        .groupBy(_PURCHASE)
         .agg(F.max(likelihood).alias("likelihood"))
-        .join(owned, ["customer_id", "sku"], "anti")
+        .join(owned, _PURCHASE, "anti")
     )
-    best = top_k(candidates, ["customer_id"], [F.desc("likelihood"), "sku"], count, "recommendation_rank")
+    order = [F.desc("likelihood"), "sku"]
+    best = top_k(candidates, ["customer_id"], order, count, "recommendation_rank")
     return best.select("customer_id", "recommendation_rank", "sku")
 
 
 def _shelves(history: DataFrame, owned: DataFrame) -> DataFrame:
-    """Each product on the shop's shelf and on its brand's, with the more popular ones ``ahead``."""
+    """Each product on its brand's shelf and on the shop's, which has no name.
+
+    ``ahead`` counts the more popular products on the shelf.
+    """
     names = history.groupBy("sku", "product_name").agg(F.count("product_name").alias("lines"))
     usual_name = F.max(F.struct("lines", "product_name"))["product_name"]
     # A product's name opens with its brand.
-    brands = names.groupBy("sku").agg(F.substring_index(spelling_key(usual_name), " ", 1).alias("brand"))
-    products = owned.groupBy("sku").agg(F.count("*").alias("buyers")).join(brands, "sku")
-    on_shelves = products.withColumn("brand", F.explode(F.array_distinct(F.array(F.lit(None), "brand"))))
+    brand = F.substring_index(spelling_key(usual_name), " ", 1)
+    its_shelves = F.array_distinct(F.array_compact(F.array(F.lit(""), brand)))
+    placed = names.groupBy("sku").agg(its_shelves.alias("shelves"))
+    products = owned.groupBy("sku").agg(F.count("*").alias("buyers")).join(placed, "sku")
     return running(
-        on_shelves.select(F.struct("brand").alias("shelf"), "sku", "buyers"),
+        products.select(F.explode("shelves").alias("shelf"), "sku", "buyers"),
         ["shelf"],
         [F.desc("buyers"), "sku"],
         before={"ahead": row_count()},

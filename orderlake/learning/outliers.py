@@ -27,8 +27,8 @@ def unusual_orders(documents: DataFrame) -> DataFrame:
     orders = save(_aspects(save(_latest_orders(documents))))
     aspects = [column for column in orders.columns if column not in _ORDER_KEYS]
     findings = [
-        F.struct(surprise.alias("surprise"), F.lit(name).alias("aspect"), F.col(name).alias("value"))
-        for name, surprise in zip(aspects, _surprises(orders, aspects))
+        F.struct(amount.alias("surprise"), F.lit(name).alias("aspect"), F.col(name).alias("value"))
+        for name, amount in zip(aspects, _surprises(orders, aspects))
     ]
     score = F.aggregate("findings.surprise", F.lit(0.0), lambda total, one: total + one)
     main = F.when(score > 0, F.array_max("findings"))

@@ -17,7 +17,9 @@ def customer_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     return segments.segment_customers(read_table(spark, data_dir, "staged_items"))
 
 
-def refund_risk_scores(spark: SparkSession, data_dir: str, cutoff: date = ITEMS_CUTOFF) -> DataFrame:
+def refund_risk_scores(
+    spark: SparkSession, data_dir: str, cutoff: date = ITEMS_CUTOFF
+) -> DataFrame:
     """How likely each later order is to be refunded, and so which reported revenue is at risk."""
     return risk.refund_risks(read_table(spark, data_dir, "staged_items"), cutoff)
 

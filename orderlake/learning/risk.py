@@ -4,11 +4,11 @@ Both models see only what is known about an order at its checkout, so no outcome
 order and no later order can reach a score.
 """
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import FeatureHasher
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -17,10 +17,14 @@ from orderlake.orders.documents import cart_value, current_orders, is_paid
 from orderlake.orders.sales import line_gross
 from orderlake.sources.scratch import save
 
+# The most used payment methods get a weight each. Rare, missing and unseen ones share one.
+_NAMED_METHODS = 12
+
 
 def refund_risks(items: DataFrame, cutoff: date) -> DataFrame:
     """Each order from ``cutoff`` on, with whether it was refunded and how likely that was."""
-    orders = items.dropna(subset="transaction_id").groupBy("transaction_id").agg(
+    by_order = items.dropna(subset="transaction_id").groupBy("transaction_id")
+    orders = by_order.agg(
         F.bool_or(F.col("payment_status").eqNullSafe("REFUNDED")).alias("refunded"),
         F.min("processed_at").alias("processed_at"),
         F.min("payment_method").alias("method"),
@@ -28,7 +32,6 @@ def refund_risks(items: DataFrame, cutoff: date) -> DataFrame:
         F.max("is_premium").alias("is_premium"),
         F.count("*").alias("lines"),
         F.sum(line_gross()).alias("value"),
-        F.max("unit_price").alias("top_price"),
         F.max("discount_applied").alias("top_discount"),
     )
     return _score(orders, "refunded", "refund_probability", cutoff)
@@ -46,46 +49,52 @@ def failure_risks(documents: DataFrame, cutoff: date) -> DataFrame:
         "customer.profile.is_premium",
         F.array_size("cart").alias("lines"),
         cart_value().alias("value"),
-        F.array_max("cart.financials.unit_price").alias("top_price"),
         F.array_max("cart.financials.discount_applied").alias("top_discount"),
     )
     return _score(orders.dropna(subset="failed"), "failed", "failure_probability", cutoff)
 
 
-def _checkout_features() -> dict[str, Column]:
-    """Numbers are kept in a sane range, so that one absurd order cannot bend the fit."""
+def _score(orders: DataFrame, outcome: str, probability: str, cutoff: date) -> DataFrame:
+    orders = save(orders)
+    is_earlier = F.col("processed_at") < clock_time(cutoff)
+    history = orders.where(is_earlier)
+    uses = history.dropna(subset="method").groupBy("method").count()
+    methods = [row.method for row in uses.orderBy(F.desc("count"), "method").take(_NAMED_METHODS)]
+    estimate = _fit_logistic(history, _checkout_features(methods), F.col(outcome))
+    return orders.where(~is_earlier).select("transaction_id", outcome, estimate.alias(probability))
 
-    def within(number: Column, low: float, high: float) -> Column:
-        return F.when(number < low, low).when(number > high, high).otherwise(number)
 
-    numbers = {
-        "age": within(F.col("age") - 40.0, -40, 60),
-        "top_discount": within(F.col("top_discount"), 0, 1),
-        **{name: F.log1p(F.abs(name)) for name in ("lines", "value", "top_price")},
-    }
-    categories = {
-        "method": F.col("method"),
-        "premium": F.col("is_premium"),
-        "time_of_day": F.floor(F.hour("processed_at") / 3),
-        **{f"has_{name}": number.isNotNull() for name, number in numbers.items()},
-    }
-    return {f"{name}_number": number.cast("double") for name, number in numbers.items()} | {
-        f"{name}_category": category.cast("string") for name, category in categories.items()
-    }
+def _checkout_features(methods: Sequence[str]) -> list[Column]:
+    """Numbers move in coarse steps within a sane range, so that no absurd order bends the fit."""
 
+    def steps(number: Column, most: int) -> Column:
+        return F.least(F.greatest(F.floor(number), F.lit(0)), F.lit(most))
 
-def _score(orders: DataFrame, outcome: str, probability: str, cutoff: date) -> DataFrame:
-    features = _checkout_features()
-    # Hashing needs no list of the categories, and takes null and unseen values as they come.
-    hasher = FeatureHasher(inputCols=list(features), outputCol="features", numFeatures=4096)
-    orders = hasher.transform(save(orders).withColumns(features))
-    is_earlier = F.col("processed_at") < clock_time(cutoff)
-    history = orders.where(is_earlier).select("features", F.col(outcome).cast("double").alias("label"))
-    scored = orders.where(~is_earlier)
-
-    base_rate = history.agg(F.avg("label")).first()[0] or 0.0
-    estimate = F.lit(base_rate)
-    if 0 < base_rate < 1:
-        scored = LogisticRegression(regParam=0.001, tol=1e-5).fit(history).transform(scored)
-        estimate = vector_to_array("probability")[1]
-    return scored.select("transaction_id", outcome, estimate.alias(probability))
+    features = [
+        steps(F.col("age") / 5, 20),
+        steps(F.col("top_discount") * 20, 20),
+        steps(F.log2("lines"), 10),
+        steps(F.log2("value") * 2, 40),
+        *(F.isnull(name) for name in ("age", "top_discount", "value")),
+        F.col("is_premium").eqNullSafe(True),
+        *(F.col("method").eqNullSafe(method) for method in methods),
+        *(F.floor(F.hour("processed_at") / 6).eqNullSafe(quarter) for quarter in range(4)),
+    ]
+    return [feature.cast("double") for feature in features]
+
+
+def _fit_logistic(history: DataFrame, features: Sequence[Column], outcome: Column) -> Column:
+    """A logistic regression of ``outcome`` on ``features``, as an expression for its probability.
+
+    Orders with equal features are one weighted row of the fit. So the history is read once, and
+    the cost of an iteration stops growing with it.
+    """
+    label = outcome.cast("double").alias("label")
+    cells = save(history.groupBy(F.array(*features).alias("cell"), label).count())
+    labels = [row.label for row in cells.select("label").distinct().collect()]
+    if len(labels) < 2:
+        return F.lit(max(labels, default=0.0))
+    regression = LogisticRegression(regParam=0.001, tol=1e-5, weightCol="count")
+    model = regression.fit(cells.withColumn("features", array_to_vector("cell")))
+    terms = (feature * float(weight) for feature, weight in zip(features, model.coefficients))
+    return 1 / (1 + F.exp(-sum(terms, F.lit(model.intercept))))

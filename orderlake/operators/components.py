@@ -49,7 +49,8 @@ def _both_ways(edges: DataFrame) -> DataFrame:
 def _leaders(edges: DataFrame) -> DataFrame:
     def standing(degree: Column, node: str) -> Column:
         # Breaking ties by hash, not by name, keeps a chain of sorted names from moving in step.
-        return F.struct(degree.alias("degree"), F.xxhash64(node).alias("lot"), F.col(node).alias("id"))
+        lot = F.xxhash64(node).alias("lot")
+        return F.struct(degree.alias("degree"), lot, F.col(node).alias("id"))
 
     degrees = save(edges.groupBy("other").agg(F.count("*").alias("degree")))
     best_neighbour = F.max(standing(F.col("degree"), "other"))

@@ -22,10 +22,11 @@ def cooccurrence_counts(members: DataFrame, block_size: int = 64) -> DataFrame:
     """
     tiles = _tiles(members, block_size).groupBy("left", "right").agg(F.count("*").alias("baskets"))
     partners = F.coalesce("right", _after(F.col("left"), F.col("position")))
+    lesser, greater = F.least("one", "another"), F.greatest("one", "another")
     return (
         tiles.select("*", F.posexplode("left").alias("position", "one"))
         .select("baskets", "one", F.explode(partners).alias("another"))
-        .groupBy(F.least("one", "another").alias("item_a"), F.greatest("one", "another").alias("item_b"))
+        .groupBy(lesser.alias("item_a"), greater.alias("item_b"))
         .agg(F.sum("baskets").alias("baskets"))
     )
 
@@ -41,13 +42,15 @@ def _tiles(members: DataFrame, block_size: int) -> DataFrame:
         F.pmod(F.xxhash64("item"), blocks).alias("block"),
         F.explode(F.sequence(F.lit(0), blocks - 1)).alias("partner"),
     )
+
+    def items_where(condition: Column) -> Column:
+        return F.sort_array(F.collect_list(F.when(condition, F.col("item"))))
+
     is_left = F.col("block") <= F.col("partner")
-    tiles = placed.groupBy(
-        "basket", F.least("block", "partner").alias("low"), F.greatest("block", "partner").alias("high")
-    )
-    return tiles.agg(
-        F.sort_array(F.collect_list(F.when(is_left, F.col("item")))).alias("left"),
-        F.when(F.col("low") < F.col("high"), F.sort_array(F.collect_list(F.when(~is_left, F.col("item"))))).alias("right"),
+    low, high = F.least("block", "partner"), F.greatest("block", "partner")
+    return placed.groupBy("basket", low.alias("low"), high.alias("high")).agg(
+        items_where(is_left).alias("left"),
+        F.when(F.col("low") < F.col("high"), items_where(~is_left)).alias("right"),
     )
 
 

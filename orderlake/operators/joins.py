@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     """Like ``left.join(right, keys, how)``, except that null matches null, as it does in groups."""
     twins = {key: f"_right_{key}" for key in keys}
     matches = [F.col(key).eqNullSafe(F.col(twin)) for key, twin in twins.items()]

@@ -21,7 +21,8 @@ def profile_columns(rows: DataFrame) -> DataFrame:
         "int(id) AS position", "string(NULL) AS value", "0L AS count"
     )
     filled = F.when(F.isnotnull("value"), F.col("count")).otherwise(0)
-    profiles = counts.union(every_column).groupBy("position").agg(
+    by_column = counts.union(every_column).groupBy("position")
+    profiles = by_column.agg(
         F.sum("count").alias("row_count"),
         F.sum(F.col("count") - filled).alias("null_count"),
         F.count("value").alias("distinct_count"),
@@ -54,7 +55,8 @@ def heavy_hitters(rows: DataFrame, columns: Sequence[str], share: float, error:
         rows.agg(F.array(*summaries).alias("summaries"))
         .select(F.inline("summaries"))
         .select("*", F.inline("top").alias("heavy_value", "estimated_lines"))
-        .where(F.isnotnull("heavy_value") & (F.col("estimated_lines") >= threshold * F.col("filled_rows")))
+        .dropna(subset="heavy_value")
+        .where(F.col("estimated_lines") >= threshold * F.col("filled_rows"))
         .select("column_name", "heavy_value", "filled_rows", "estimated_lines")
     )
 

@@ -59,7 +59,8 @@ def running(
     folds = {**before, **(overall or {})}
     piece = ["_range", *keys]
     # Range bounds come from a sample. Saving fixes them for both of the readers below.
-    ranged = save(rows.repartitionByRange(*keys, *order).withColumn("_range", F.spark_partition_id()))
+    ranged = rows.repartitionByRange(*keys, *order)
+    ranged = save(ranged.withColumn("_range", F.spark_partition_id()))
 
     pieces = (
         _groups_across_ranges(ranged, keys)
@@ -92,7 +93,7 @@ def _groups_across_ranges(ranged: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def value_ranks(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
-    """Each group's distinct non-null values with ``rows_below``, ``rows_equal`` and ``rows_total``."""
+    """Each non-null value of a group, with ``rows_below``, ``rows_equal`` and ``rows_total``."""
     counts = rows.dropna(subset=value).groupBy(*keys, value).agg(F.count("*").alias("rows_equal"))
     count = total(F.col("rows_equal"))
     return running(counts, keys, [value], {"rows_below": count}, {"rows_total": count})

@@ -11,7 +11,8 @@ def fill_days(daily: DataFrame, keys: Sequence[str], day: str, value: str) -> Da
     next_day = F.lead(day).over(Window.partitionBy(*keys).orderBy(day))
     spans = daily.withColumn("_until", F.coalesce(F.date_sub(next_day, 1), day))
     days = spans.select(*keys, F.posexplode(F.sequence(day, "_until")).alias("_offset", day), value)
-    return days.select(*keys, day, F.when(F.col("_offset") == 0, F.col(value)).otherwise(0).alias(value))
+    filled = F.when(F.col("_offset") == 0, F.col(value)).otherwise(0)
+    return days.select(*keys, day, filled.alias(value))
 
 
 def rolling_distinct(
@@ -28,10 +29,10 @@ def rolling_distinct(
     events = sightings.withColumn("_seen_again", seen_again).select(
         *keys, F.posexplode(F.array(day, *leaves)).alias("_event", day)
     )
-    entering = F.count_if(F.col("_event") == 0)
+    entering, *leaving = (F.count_if(F.col("_event") == event) for event in range(len(spans) + 1))
     changes = events.groupBy(*keys, day).agg(
         entering.alias("_sightings"),
-        *((entering - F.count_if(F.col("_event") == i)).alias(name) for i, name in enumerate(spans, 1)),
+        *((entering - left).alias(name) for name, left in zip(spans, leaving)),
     )
     so_far = Window.partitionBy(*keys).orderBy(day)
     counts = changes.withColumns({name: F.sum(name).over(so_far) for name in spans})

@@ -7,7 +7,9 @@ from orderlake.functions.periods import minutes, slot_start
 from orderlake.operators.running import Fold, greatest, least
 
 
-def sessionize(events: DataFrame, key: str, time: str, gap_minutes: int, **folds: Fold) -> DataFrame:
+def sessionize(
+    events: DataFrame, key: str, time: str, gap_minutes: int, **folds: Fold
+) -> DataFrame:
     """One row for each session of a key, with ``started_at``, ``ended_at`` and the ``folds``.
 
     A pause of more than ``gap_minutes`` ends a session. Events within one slot of that length

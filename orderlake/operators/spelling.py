@@ -24,7 +24,9 @@ def one_edit_patterns(text: Column) -> Column:
     return F.concat(splits(0), splits(1))
 
 
-def near_matches(texts: DataFrame, text: str, known: DataFrame, target: str, edits: int) -> DataFrame:
+def near_matches(
+    texts: DataFrame, text: str, known: DataFrame, target: str, edits: int
+) -> DataFrame:
     """Join rows whose ``text`` and ``target`` are at most ``edits`` apart; adds ``edit_distance``.
 
     A target is cut into one segment more than there are edits, so a near text holds one of them

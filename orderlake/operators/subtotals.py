@@ -1,19 +1,20 @@
-"""Aggregates at several levels of detail in one result."""
+"""Aggregates at several levels of detail in one result.
+
+Levels are named sets of dimensions. In a result, the dimensions outside a row's level are null,
+and a column with the level's name tells those from real nulls.
+"""
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+Levels = Mapping[str, Sequence[str]]
 
-def subtotals(
-    rows: DataFrame, levels: Mapping[str, Sequence[str]], level_column: str, *measures: Column
-) -> DataFrame:
-    """Measures for each named set of dimensions in ``levels``.
 
-    Dimensions outside a level are null; ``level_column`` tells those from real nulls.
-    """
-    dimensions = list(dict.fromkeys(column for level in levels.values() for column in level))
+def subtotals(rows: DataFrame, levels: Levels, level_column: str, *measures: Column) -> DataFrame:
+    """The ``measures`` for each group at each level."""
+    dimensions = _dimensions(levels)
     name = F.lit(None)
     for label, level in levels.items():
         rolled_away = "".join("0" if column in level else "1" for column in dimensions)
@@ -21,3 +22,40 @@ def subtotals(
     grouped = rows.groupingSets([list(level) for level in levels.values()], *dimensions)
     result = grouped.agg(*measures, name.alias(level_column))
     return result.select(level_column, *result.columns[:-1])
+
+
+def distinct_subtotals(
+    rows: DataFrame, levels: Levels, level_column: str, counts: Mapping[str, str], amount: str
+) -> DataFrame:
+    """`subtotals` of the sum of ``amount`` and of exact distinct ``counts``, by name and column.
+
+    Left to itself, Spark copies every row for each level and again for each distinct count. But a
+    value that occurs in only one finest group, as nearly every order does, can be counted there
+    and added up. Only the other values are copied to the levels.
+    """
+    dimensions = _dimensions(levels)
+    values = F.posexplode(F.array(*counts.values())).alias("_counted", "_value")
+    summed = F.sum(amount).alias(amount)
+    placed = rows.select("*", values).groupBy(*dimensions, "_counted", "_value").agg(summed)
+    # A value has one row for each of its finest groups here, however often it occurs.
+    is_spread = F.count("*").over(Window.partitionBy("_counted", "_value")) > 1
+    reduced = (
+        placed.withColumn("_spread", F.when(is_spread, F.col("_value")))
+        .groupBy(*dimensions, "_counted", "_spread")
+        .agg(summed, (F.count("_value") - F.count("_spread")).alias("_confined"))
+    )
+    by_count = {label: [*level, "_counted"] for label, level in levels.items()}
+    distinct = (F.sum("_confined") + F.count_distinct("_spread")).alias("_distinct")
+    totals = subtotals(reduced, by_count, level_column, summed, distinct)
+
+    def of_count(position: int, column: str) -> Column:
+        return F.max(F.when(F.col("_counted") == position, F.col(column)))
+
+    return totals.groupBy(level_column, *dimensions).agg(
+        *(of_count(position, "_distinct").alias(name) for position, name in enumerate(counts)),
+        of_count(0, amount).alias(amount),
+    )
+
+
+def _dimensions(levels: Levels) -> list[str]:
+    return list(dict.fromkeys(column for level in levels.values() for column in level))

@@ -135,8 +135,10 @@ def decode_orders(bronze: DataFrame, strict: bool = True) -> DataFrame:
 
 def order_json() -> Column:
     """The JSON document of a typed order row."""
-    fields = {"_id": wrapped("$oid", F.col("_id")), **{name: F.col(name) for name in ORDER_FIELDS}}
-    return to_document(fields | {"processed_at": wrapped("$date", date_text(F.col("processed_at")))})
+    fields = {name: F.col(name) for name in COLLECTION.names}
+    fields["_id"] = wrapped("$oid", fields["_id"])
+    fields["processed_at"] = wrapped("$date", date_text(fields["processed_at"]))
+    return to_document(fields)
 
 
 def wrap_raw(documents: DataFrame, loaded_at: datetime) -> DataFrame:
@@ -147,6 +149,12 @@ def wrap_raw(documents: DataFrame, loaded_at: datetime) -> DataFrame:
     )
 
 
+def last_sent(lines: DataFrame) -> DataFrame:
+    """Of export lines with their ``_id`` read, each id's last, with its load as ``ingested_at``."""
+    accepted = lines.dropna(subset="_id").withColumnRenamed("exported_at", "ingested_at")
+    return dedupe_latest(accepted, ["_id"], ["ingested_at", "line_id"])
+
+
 def cart_value() -> Column:
     """The value of a typed ``cart`` before discounts, signs repaired. Incomplete lines count 0."""
     exact = "decimal(32,2)"

@@ -10,9 +10,9 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from orderlake.functions.conditions import any_of
 from orderlake.functions.money import round_money, sum_or_zero
 from orderlake.functions.periods import clock_time
-from orderlake.functions.conditions import any_of
 from orderlake.operators.versions import dedupe_latest
 from orderlake.orders.documents import ORDER_FIELDS, is_paid, read_export_fields, read_fields
 from orderlake.orders.faults import gate_faults, typing_faults
@@ -39,9 +39,10 @@ def preview_runs(bronze: DataFrame, lines: DataFrame, loads: Sequence[datetime])
 
     figures = every_run.unionByName(documents, True).unionByName(cells, True)
     outcome = F.when(F.bool_or("untyped"), "failed").when(F.bool_or("incomplete"), "blocked")
+    just_loaded = F.when(F.col("load") == F.col("run"), F.col("count"))
     return figures.groupBy("run").agg(
         outcome.otherwise("published").alias("outcome"),
-        sum_or_zero(F.when(F.col("load") == F.col("run"), F.col("count"))).alias("documents_loaded"),
+        sum_or_zero(just_loaded).alias("documents_loaded"),
         sum_or_zero(F.col("count")).alias("bronze_rows"),
         sum_or_zero(F.col("lines")).alias("silver_rows"),
         F.count_if(F.col("lines") > 0).alias("mart_rows"),
@@ -51,7 +52,8 @@ def preview_runs(bronze: DataFrame, lines: DataFrame, loads: Sequence[datetime])
 
 def _versions(bronze: DataFrame, lines: DataFrame, loads: Sequence[datetime]) -> DataFrame:
     """A summary of each text that a document has in any run. Stored ones come from load -1."""
-    stored = read_fields(bronze, *ORDER_FIELDS).withColumns({"load": F.lit(-1), "line_id": F.lit(0)})
+    stored = read_fields(bronze, *ORDER_FIELDS)
+    stored = stored.withColumns({"load": F.lit(-1), "line_id": F.lit(0)})
     load = F.array_position(F.array(*map(clock_time, loads)), F.col("exported_at")).cast("int") - 1
     sent = read_export_fields(lines, "_id", *ORDER_FIELDS).dropna(subset="_id")
     sent = sent.withColumns({"load": load, "ingested_at": F.col("exported_at")})
@@ -72,6 +74,7 @@ def _summarize(documents: DataFrame) -> DataFrame:
         net = line_net(extract_item_fields(item).get)
         return F.when(so_far.isNull(), net).otherwise(so_far + F.coalesce(net, F.lit(0)))
 
+    cart_net = F.aggregate("cart", F.lit(None).cast("decimal(38,6)"), add_line)
     return judged.select(
         "transaction_id",
         *DOCUMENT_RECENCY,
@@ -82,7 +85,7 @@ def _summarize(documents: DataFrame) -> DataFrame:
         is_paid(F.col("payment.status")).alias("paid"),
         *(F.when(typed, fields[name]).alias(name) for name in ("processed_at", *PLACE)),
         F.array_size("cart").alias("lines"),
-        F.when(typed, F.aggregate("cart", F.lit(None).cast("decimal(38,6)"), add_line)).alias("net"),
+        F.when(typed, cart_net).alias("net"),
     )
 
 

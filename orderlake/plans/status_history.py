@@ -17,7 +17,10 @@ from orderlake.sources.warehouse import Warehouse
 def bronze_sightings(bronze: DataFrame) -> DataFrame:
     """Each stored document's status. An export line of the same time takes precedence."""
     return read_fields(bronze, "payment").selectExpr(
-        "_id", "payment.status AS payment_status", "ingested_at AS seen_at", "bigint(NULL) AS line_id"
+        "_id",
+        "payment.status AS payment_status",
+        "ingested_at AS seen_at",
+        "bigint(NULL) AS line_id",
     )
 
 

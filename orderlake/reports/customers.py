@@ -21,7 +21,8 @@ def attributed(items: DataFrame) -> DataFrame:
 
 def order_facts(items: DataFrame) -> DataFrame:
     """One row for each order, with its totals and its place in the customer's history."""
-    orders = items.dropna(subset="transaction_id").groupBy("transaction_id").agg(
+    by_order = items.dropna(subset="transaction_id").groupBy("transaction_id")
+    orders = by_order.agg(
         F.min("processed_at").alias("processed_at"),
         F.min("customer_id").alias("customer_id"),
         F.count("*").alias("line_count"),
@@ -36,10 +37,11 @@ def order_facts(items: DataFrame) -> DataFrame:
         before={"earlier_orders": row_count(), "previous_day": greatest(sale_period("day"))},
     )
     has_place = F.isnotnull("customer_id") & F.isnotnull("processed_at")
+    pause = F.datediff(sale_period("day"), "previous_day")
     return placed.select(
         *orders.columns,
         F.when(has_place, F.col("earlier_orders") + 1).alias("order_no"),
-        F.when(has_place, F.datediff(sale_period("day"), "previous_day")).alias("days_since_previous"),
+        F.when(has_place, pause).alias("days_since_previous"),
     )
 
 
@@ -50,7 +52,8 @@ def customer_dimension(items: DataFrame) -> DataFrame:
         dated_value = F.when(F.isnotnull(attribute), F.struct("processed_at", attribute))
         return F.max(dated_value)[attribute].alias(attribute)
 
-    return items.dropna(subset="customer_id").groupBy("customer_id").agg(
+    by_customer = items.dropna(subset="customer_id").groupBy("customer_id")
+    return by_customer.agg(
         *map(last_known, ["customer_age", "is_premium", "shipping_city"]),
         F.min("processed_at").alias("first_order_at"),
         F.max("processed_at").alias("last_order_at"),
@@ -67,7 +70,7 @@ def active_customers(items: DataFrame) -> DataFrame:
 
 
 def cohort_retention(items: DataFrame) -> DataFrame:
-    """For the customers who first bought in each month: how many buy in later ones, and for what."""
+    """Of each month's new customers, how many buy in each later month, and for how much."""
     monthly = attributed(items).groupBy("customer_id", sale_period("month").alias("month"))
     first_month = F.min("month").over(Window.partitionBy("customer_id"))
     months_since = F.months_between("month", "cohort_month").cast("int").alias("months_since")
@@ -91,8 +94,9 @@ def cohort_retention(items: DataFrame) -> DataFrame:
 
 def rfm_figures(items: DataFrame) -> DataFrame:
     """Each customer's days since buying, as of the shop's last sale, orders and net revenue."""
+    by_customer = attributed(items).groupBy("customer_id")
     customers = save(
-        attributed(items).groupBy("customer_id").agg(
+        by_customer.agg(
             F.max(sale_period("day")).alias("last_day"),
             F.count_distinct("transaction_id").alias("total_orders"),
             round_money(net_total()).alias("net_revenue"),

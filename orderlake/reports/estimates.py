@@ -23,7 +23,8 @@ def _customer() -> Column:
 
 def daily_customer_sketches(items: DataFrame) -> DataFrame:
     """A HyperLogLog sketch of the customers of each day and city, 16 KB at most."""
-    return attributed(items).groupBy(sale_period("day").alias("sale_day"), "shipping_city").agg(
+    by_day = attributed(items).groupBy(sale_period("day").alias("sale_day"), "shipping_city")
+    return by_day.agg(
         F.count("*").alias("line_count"),
         F.hll_sketch_agg(_customer(), _SKETCH_BITS).alias("customers"),
     )
@@ -71,7 +72,7 @@ def ticket_percentiles(
     items: DataFrame, points: Sequence[int] = (25, 50, 75, 90, 99), accuracy: int = 1000
 ) -> DataFrame:
     """Each month's order values at the given percent points, within ``1 / accuracy`` of rank."""
-    tickets = order_tickets(items.dropna(subset="processed_at"), sale_period("month").alias("month_start"))
+    tickets = order_tickets(_dated_orders(items), sale_period("month").alias("month_start"))
     monthly = tickets.groupBy("month_start").agg(
         F.count("*").alias("total_orders"),
         F.percentile_approx("ticket", [point / 100 for point in points], accuracy).alias("tickets"),

@@ -36,8 +36,8 @@ def payment_conversion(documents: DataFrame) -> DataFrame:
 
 
 def _attempts(documents: DataFrame, *columns: str) -> DataFrame:
-    orders = current_orders(documents, "customer.customer_id", "processed_at", "payment.status", *columns)
-    return orders.dropna(subset=["customer_id", "processed_at"])
+    columns = ("customer.customer_id", "processed_at", "payment.status", *columns)
+    return current_orders(documents, *columns).dropna(subset=["customer_id", "processed_at"])
 
 
 def payment_recoveries(documents: DataFrame, within_hours: int = 24) -> DataFrame:

@@ -11,7 +11,8 @@ from orderlake.orders.sales import line_gross, net_total
 
 def top_products(items: DataFrame, count: int = 5) -> DataFrame:
     """The ``count`` products with the highest net revenue in each city."""
-    sales = items.dropna(subset="sku").groupBy("shipping_city", "sku").agg(
+    by_product = items.dropna(subset="sku").groupBy("shipping_city", "sku")
+    sales = by_product.agg(
         round_money(net_total()).alias("net_revenue"),
         sum_or_zero(F.col("quantity")).alias("items_sold"),
         F.count_distinct("transaction_id").alias("total_orders"),
@@ -23,9 +24,11 @@ def top_products(items: DataFrame, count: int = 5) -> DataFrame:
 def product_performance(items: DataFrame) -> DataFrame:
     """Each product's sales, its rank, and the share of all revenue made by it and better ones."""
     quantity, revenue = F.col("quantity"), F.col("net_revenue")
-    products = items.dropna(subset="sku").groupBy("sku").agg(
+    refunded = F.col("payment_status") == "REFUNDED"
+    by_product = items.dropna(subset="sku").groupBy("sku")
+    products = by_product.agg(
         sum_or_zero(quantity).alias("items_sold"),
-        sum_or_zero(F.when(F.col("payment_status") == "REFUNDED", quantity)).alias("items_refunded"),
+        sum_or_zero(F.when(refunded, quantity)).alias("items_refunded"),
         round_money(net_total()).alias("net_revenue"),
         round_money(sum_or_zero(line_gross() * F.col("discount_applied"))).alias("discount_given"),
     )
@@ -51,6 +54,6 @@ def discount_response(items: DataFrame, min_lines: int = 10) -> DataFrame:
         F.count("*").alias("line_count"),
         F.round(F.regr_intercept("quantity", "discount_applied"), 8).alias("base_quantity"),
         F.round(F.regr_slope("quantity", "discount_applied"), 8).alias("discount_slope"),
-        (F.min("discount_applied") < F.max("discount_applied")).alias("discount_varies"),
+        (F.min("discount_applied") < F.max("discount_applied")).alias("varies"),
     )
-    return fits.where(F.col("discount_varies") & (F.col("line_count") >= min_lines)).drop("discount_varies")
+    return fits.where(F.col("varies") & (F.col("line_count") >= min_lines)).drop("varies")

@@ -1,6 +1,6 @@
 """Revenue over time and place, taken from cart lines where the daily mart is too coarse."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from decimal import Decimal
 from itertools import combinations
 
@@ -10,26 +10,19 @@ from pyspark.sql import functions as F
 from orderlake.functions.money import money_per, round_money, sum_or_zero
 from orderlake.operators.running import value_ranks
 from orderlake.operators.series import fill_days
-from orderlake.operators.subtotals import subtotals
+from orderlake.operators.subtotals import Levels, distinct_subtotals
 from orderlake.orders.sales import line_net, net_total, sale_period
 
 
-def _sales_by_level(
-    items: DataFrame, levels: Mapping[str, Sequence[str]], level_column: str
-) -> DataFrame:
-    # Each level multiplies its input, so lines are reduced to orders first.
-    dimensions = max(levels.values(), key=len)
-    orders = items.groupBy(*dimensions, "transaction_id", "customer_id").agg(net_total().alias("net"))
-    order_count, net = F.count_distinct("transaction_id"), F.sum("net")
-    return subtotals(
-        orders,
-        levels,
-        level_column,
-        order_count.alias("total_orders"),
-        F.count_distinct("customer_id").alias("unique_customers"),
-        round_money(net).alias("net_revenue"),
-        money_per(net, order_count).alias("average_ticket"),
-    )
+def _sales_by_level(items: DataFrame, levels: Levels, level_column: str) -> DataFrame:
+    counts = {"total_orders": "transaction_id", "unique_customers": "customer_id"}
+    lines = items.withColumn("net", F.coalesce(line_net(), F.lit(0)))
+    money = {
+        "net_revenue": round_money(F.col("net")),
+        "average_ticket": money_per(F.col("net"), F.col("total_orders")),
+    }
+    totals = distinct_subtotals(lines, levels, level_column, counts, "net")
+    return totals.withColumns(money).drop("net")
 
 
 def sales_rollup(items: DataFrame) -> DataFrame:
@@ -40,7 +33,8 @@ def sales_rollup(items: DataFrame) -> DataFrame:
         "month": ["month_start"],
         "total": [],
     }
-    return _sales_by_level(items.withColumn("month_start", sale_period("month")), levels, "rollup_level")
+    monthly = items.withColumn("month_start", sale_period("month"))
+    return _sales_by_level(monthly, levels, "rollup_level")
 
 
 def sales_by_profile(items: DataFrame) -> DataFrame:
@@ -63,12 +57,13 @@ def daily_trend(items: DataFrame) -> DataFrame:
     daily = net_by_period(items, "shipping_state", "day", "sale_day")
     by_day = Window.partitionBy("shipping_state").orderBy("sale_day")
     last_week = by_day.rowsBetween(-6, 0)
+    week_average = money_per(F.sum("net").over(last_week), F.count("*").over(last_week))
     return fill_days(daily, ["shipping_state"], "sale_day", "net").select(
         "shipping_state",
         "sale_day",
         round_money(F.col("net")).alias("net_revenue"),
         round_money(F.sum("net").over(by_day)).alias("accumulated_revenue"),
-        money_per(F.sum("net").over(last_week), F.count("*").over(last_week)).alias("average_7_days"),
+        week_average.alias("average_7_days"),
         round_money(F.lag("net", 7).over(by_day)).alias("week_ago_revenue"),
     )
 
@@ -78,15 +73,16 @@ def peak_weeks(items: DataFrame, weeks: int = 8, factor: Decimal = Decimal("1.5"
 
     A city that did not sell in each of those weeks has no level to compare with.
     """
-    weekly = net_by_period(items.dropna(subset="shipping_city"), "shipping_city", "week", "week_start")
+    placed = items.dropna(subset="shipping_city")
+    weekly = net_by_period(placed, "shipping_city", "week", "week_start")
     by_date = Window.partitionBy("shipping_city").orderBy(F.unix_date("week_start"))
     earlier = by_date.rangeBetween(-7 * weeks, -7)
     net, earlier_net = F.col("net"), F.col("earlier_net")
     compared = weekly.withColumns(
-        {"earlier_net": F.sum(net).over(earlier), "selling_weeks": F.count_if(net > 0).over(earlier)}
+        {"earlier_net": F.sum(net).over(earlier), "sold_in": F.count_if(net > 0).over(earlier)}
     )
-    is_peak = (F.col("selling_weeks") == weeks) & (net * weeks >= earlier_net.cast("decimal(28,6)") * factor)
-    return compared.where(is_peak).select(
+    is_peak = net * weeks >= earlier_net.cast("decimal(28,6)") * factor
+    return compared.where((F.col("sold_in") == weeks) & is_peak).select(
         "shipping_city",
         "week_start",
         round_money(net).alias("net_revenue"),

@@ -6,7 +6,7 @@ from pyspark.sql import SparkSession
 
 
 def _locate(spark: SparkSession, path: str):
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
@@ -31,13 +31,19 @@ def make_temporary_folder(spark: SparkSession, parent: str, prefix: str) -> str:
     return path
 
 
-def list_names(spark: SparkSession, folder: str) -> list[str]:
-    """The sorted names in a folder, without hidden ones; none if the folder does not exist."""
-    file_system, location = _locate(spark, folder)
-    if not file_system.exists(location):
-        return []
-    names = (status.getPath().getName() for status in file_system.listStatus(location))
-    return sorted(name for name in names if not name.startswith(("_", ".")))
+def _matches(spark: SparkSession, pattern: str):
+    file_system, location = _locate(spark, pattern)
+    return file_system.globStatus(location) or []
+
+
+def find(spark: SparkSession, pattern: str) -> list[str]:
+    """The full paths that match a glob pattern, in order."""
+    return sorted(match.getPath().toString() for match in _matches(spark, pattern))
+
+
+def count(spark: SparkSession, pattern: str) -> int:
+    """How many paths match a glob pattern."""
+    return len(_matches(spark, pattern))
 
 
 def read_text(spark: SparkSession, path: str) -> str:
@@ -50,14 +56,14 @@ def read_text(spark: SparkSession, path: str) -> str:
         stream.close()
 
 
-def publish_text(spark: SparkSession, folder: str, name: str, text: str) -> None:
-    """Create a small text file that appears whole or not at all. The name must be free."""
-    file_system, target = _locate(spark, f"{folder}/{name}")
-    _, draft = _locate(spark, f"{folder}/_draft-{uuid4().hex}")
+def publish_text(spark: SparkSession, path: str, text: str) -> None:
+    """Create a small text file that appears whole or not at all. The path must be free."""
+    file_system, target = _locate(spark, path)
+    draft = target.suffix(f".draft-{uuid4().hex}")
     stream = file_system.create(draft, False)
     try:
         stream.write(text.encode())
     finally:
         stream.close()
     if file_system.exists(target) or not file_system.rename(draft, target):
-        raise FileExistsError(f"{folder}/{name} was written by someone else")
+        raise FileExistsError(f"{path} was written by someone else")

@@ -12,7 +12,7 @@ that it touches. A table takes one writer at a time, and nothing is ever deleted
 """
 
 import json
-from collections.abc import Callable, Collection, Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import asdict, dataclass, field
 from typing import Any
 from uuid import uuid4
@@ -27,6 +27,13 @@ from orderlake.sources.scratch import scratch_folder
 
 DEFAULT_LAYER = "silver"
 
+# How many tasks may share the writing of one partition, before Spark splits them further by size.
+_WRITERS_PER_PARTITION = 32
+
+# A little JSON, such as a job's progress. It is committed together with a table's rows and so can
+# never be ahead of them or behind.
+Notes = Mapping[str, Any]
+
 
 @dataclass(frozen=True)
 class Partitioning:
@@ -100,30 +107,25 @@ class Warehouse:
 
 
 class Table:
-    """One table of a warehouse.
-
-    Every change takes ``notes``: a little JSON, such as a job's progress, that is committed
-    together with the rows and so can never be ahead of them or behind.
-    """
+    """One table of a warehouse, with all its files under the folder ``home``."""
 
     def __init__(self, warehouse: Warehouse, spec: TableSpec):
         self._warehouse = warehouse
         self._spark = warehouse.spark
         self._spec = spec
-        self._home = f"{warehouse.root}/{spec.layer}/{spec.name}"
+        self.home = f"{warehouse.root}/{spec.layer}/{spec.name}"
 
     @property
     def version(self) -> int:
         """How many changes have been committed; 0 for a table that does not exist."""
-        names = files.list_names(self._spark, f"{self._home}/versions")
-        return int(names[-1].removesuffix(".json")) if names else 0
+        return files.count(self._spark, f"{self.home}/versions/*.json")
 
     @property
     def exists(self) -> bool:
         return self.version > 0
 
     @property
-    def notes(self) -> Mapping[str, Any]:
+    def notes(self) -> Notes:
         return self._load(self.version).notes
 
     def read(self, near: DataFrame | None = None) -> DataFrame:
@@ -134,37 +136,57 @@ class Table:
         """
         current = self._load(self.version)
         if not current.number:
-            raise FileNotFoundError(f"There is no table at {self._home}")
+            raise FileNotFoundError(f"There is no table at {self.home}")
         folders = current.folders if near is None else self._folders_near(current, near)
         return self._scan(folders, current.schema)
 
-    def changes_since(self, version: int | None) -> DataFrame | None:
+    def changes_since(self, version: int) -> DataFrame | None:
         """All rows added or removed after ``version``; None if only a full read can tell."""
-        if version is None:
+        if not version:
             return None
         versions = [self._load(number) for number in range(version, self.version + 1)]
         if any(later.changes is None for later in versions[1:]):
             return None
-        return self._scan([f for later in versions[1:] for f in later.changes], versions[-1].schema)
+        folders = [folder for later in versions[1:] for folder in later.changes]
+        return self._scan(folders, versions[-1].schema)
+
+    def unused_folders(self, versions_kept: int) -> list[str]:
+        """The data folders that none of the last versions needs, for the operator to expire."""
+        newest = self.version
+        kept = [self._load(n) for n in range(max(newest - versions_kept, 0) + 1, newest + 1)]
+        used = [folder for each in kept for folder in each.folders + (each.changes or [])]
+        writes = files.find(self._spark, f"{self.home}/data/*")
+        return [write for write in writes if not any(folder.startswith(write) for folder in used)]
 
     def attach(self, path: str) -> None:
         """Make existing Parquet files the table's content, without copying or changing them."""
         schema = self._spark.read.parquet(path).schema.jsonValue()
         self._commit(_Version(self.version + 1, schema, [files.qualified(self._spark, path)]))
 
-    def replace(self, rows: DataFrame, **notes: Any) -> None:
-        """Replace all rows and all notes."""
+    def replace(
+        self, rows: DataFrame, notes: Notes | None = None, partitioned: bool = True
+    ) -> None:
+        """Replace all rows and all notes.
+
+        Partitions cost a shuffle and pay off only in merges. Rows that are not ``partitioned``
+        now will be by the first merge.
+        """
         number = self.version + 1
-        self._commit(_Version(number, rows.schema.jsonValue(), self._write(rows), None, notes))
+        folders = self._write(rows, self._spec.partitioning if partitioned else None)
+        self._commit(_Version(number, rows.schema.jsonValue(), folders, None, dict(notes or {})))
 
-    def append(self, rows: DataFrame, **notes: Any) -> None:
+    def append(self, rows: DataFrame, notes: Notes | None = None) -> None:
         """Add rows."""
         current = self._load(self.version)
-        added = self._write(rows)
+        added = self._write(rows, self._spec.partitioning)
         self._advance(current, rows, current.folders + added, added, notes)
 
     def merge(
-        self, rows: DataFrame, keys: Sequence[str], replacing: DataFrame | None = None, **notes: Any
+        self,
+        rows: DataFrame,
+        keys: Sequence[str],
+        replacing: DataFrame | None = None,
+        notes: Notes | None = None,
     ) -> DataFrame:
         """Remove the stored rows that have one of the keys in ``replacing``, and add ``rows``.
 
@@ -172,7 +194,7 @@ class Table:
         each other. ``rows`` is computed once; the result scans the rows that were added.
         """
         current = self._load(self.version)
-        added = self._write(rows)
+        added = self._write(rows, self._spec.partitioning)
         added_rows = self._scan(added, rows.schema.jsonValue())
         outdated = (added_rows if replacing is None else replacing).select(*keys)
         touched = self._folders_holding(current, outdated) if added or replacing is not None else []
@@ -202,39 +224,39 @@ class Table:
         """Rewrite folders in one pass as the rows that stay and the rows with outdated keys."""
         marks = outdated.distinct().withColumn("outdated", F.lit(True))
         marked = join_on(self._scan(folders, version.schema), marks, outdated.columns, "left")
-        unpartitioned = any(_partition_of(folder) is None for folder in folders)
-        target = self._write_files(marked.fillna({"outdated": False}), unpartitioned, "outdated")
-        return self._leaves(f"{target}/outdated=false"), self._leaves(f"{target}/outdated=true")
-
-    def _write(self, rows: DataFrame) -> list[str]:
-        return self._leaves(self._write_files(rows, cluster=True))
+        marked = marked.fillna({"outdated": False})
+        gather = None in map(_partition_of, folders)
+        written = self._write(marked, self._spec.partitioning, ["outdated"], gather)
+        removed = [folder for folder in written if "/outdated=true" in folder]
+        return [folder for folder in written if folder not in removed], removed
 
-    def _write_files(self, rows: DataFrame, cluster: bool, *split_by: str) -> str:
-        partitioning = self._spec.partitioning
+    def _write(
+        self,
+        rows: DataFrame,
+        partitioning: Partitioning | None,
+        split_by: Sequence[str] = (),
+        gather: bool = True,
+    ) -> list[str]:
+        """Write rows under a new folder, and list the folders that hold their files."""
         if partitioning:
             rows = rows.withColumn("part", partitioning.number(F.col(partitioning.column)))
-            # Rebalancing gathers a partition into few files, yet splits a large one over tasks.
-            rows = rows.hint("rebalance", "part") if cluster else rows
-            split_by = (*split_by, "part")
-        target = f"{self._home}/data/{uuid4().hex}"
-        rows.write.partitionBy(*split_by).parquet(target)
-        return target
-
-    def _leaves(self, folder: str) -> list[str]:
-        names = files.list_names(self._spark, folder)
-        if self._spec.partitioning:
-            return [f"{folder}/{name}" for name in names]
-        return [folder] if names else []
+            rows = _gathered(rows, partitioning.column) if gather else rows
+            split_by = [*split_by, "part"]
+        target = f"{self.home}/data/{uuid4().hex}"
+        rows.write.parquet(target, partitionBy=list(split_by))
+        return files.find(self._spark, "/".join([target, *(f"{name}=*" for name in split_by)]))
 
     def _scan(self, folders: list[str], schema: dict[str, Any]) -> DataFrame:
         rows = self._spark.read.schema(StructType.fromJson(schema)).parquet(*folders)
         return self._spec.complete(rows) if self._spec.complete else rows
 
+    def _version_file(self, number: int) -> str:
+        return f"{self.home}/versions/{number:010d}.json"
+
     def _load(self, number: int) -> _Version:
         if not number:
             return _Version()
-        text = files.read_text(self._spark, f"{self._home}/versions/{number:010d}.json")
-        return _Version(**json.loads(text))
+        return _Version(**json.loads(files.read_text(self._spark, self._version_file(number))))
 
     def _advance(
         self,
@@ -242,22 +264,22 @@ class Table:
         rows: DataFrame,
         folders: list[str],
         changes: list[str],
-        notes: Mapping[str, Any],
+        notes: Notes | None,
     ) -> None:
         schema = rows.schema.jsonValue() if changes or not current.number else current.schema
-        notes = {**current.notes, **notes}
+        notes = {**current.notes, **(notes or {})}
         self._commit(_Version(current.number + 1, schema, folders, changes, notes))
 
     def _commit(self, version: _Version) -> None:
-        name = f"{version.number:010d}.json"
-        files.publish_text(self._spark, f"{self._home}/versions", name, json.dumps(asdict(version)))
+        text = json.dumps(asdict(version))
+        files.publish_text(self._spark, self._version_file(version.number), text)
         if self._warehouse.schema_prefix is not None:
             self._show_in_catalog(version)
 
     def _show_in_catalog(self, version: _Version) -> None:
         if len(version.folders) > 1:
-            choices = ",".join(folder.removeprefix(f"{self._home}/") for folder in version.folders)
-            query = f"SELECT * FROM parquet.`{self._home}/{{{choices}}}`"
+            choices = ",".join(folder.removeprefix(f"{self.home}/") for folder in version.folders)
+            query = f"SELECT * FROM parquet.`{self.home}/{{{choices}}}`"
         elif version.folders:
             query = f"SELECT * FROM parquet.`{version.folders[0]}`"
         else:
@@ -271,6 +293,12 @@ class Table:
         self._spark.sql(f"CREATE OR REPLACE VIEW {schema}.`{self._spec.name}` AS {query}")
 
 
+def _gathered(rows: DataFrame, column: str) -> DataFrame:
+    """Bring each partition into few files, yet keep a large one from falling to one task."""
+    writer = F.pmod(F.xxhash64(column), F.lit(_WRITERS_PER_PARTITION))
+    return rows.withColumn("_writer", writer).hint("rebalance", "part", "_writer").drop("_writer")
+
+
 def _partition_of(folder: str) -> int | None:
     name = folder.rpartition("/")[2]
     return int(name.removeprefix("part=")) if name.startswith("part=") else None

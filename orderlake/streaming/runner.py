@@ -6,7 +6,7 @@ from contextlib import contextmanager
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderlake.sources.warehouse import Table
+from orderlake.sources.warehouse import Notes, Table
 
 _STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -47,17 +47,17 @@ def _state_on_disk(spark: SparkSession) -> Iterator[None]:
         spark.conf.unset(_STATE_STORE)
 
 
-def once_per_batch(table: Table, write: Callable[..., object]) -> BatchWriter:
+def once_per_batch(table: Table, write: Callable[[DataFrame, Notes], object]) -> BatchWriter:
     """Guard a write to ``table`` that must not be repeated, such as an append.
 
-    ``write(rows, **notes)`` commits the batch's number with its rows. Spark delivers a batch again
+    ``write(rows, notes)`` commits the batch's number with its rows. Spark delivers a batch again
     after a stop between that commit and its own; it is then run for its state and not written.
     """
 
     def guarded(rows: DataFrame, batch_id: int) -> None:
         last_written = table.notes.get("last_batch")
         if last_written is None or batch_id > last_written:
-            write(rows, last_batch=batch_id)
+            write(rows, {"last_batch": batch_id})
         else:
             rows.write.format("noop").mode("append").save()
 
