@@ -4,13 +4,15 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderlake.functions.casts import decode_date
+from orderlake.functions.conditions import names_where
 from orderlake.functions.extended_json import is_json_object
 from orderlake.functions.hashing import fingerprint
 from orderlake.functions.money import sum_or_zero
 from orderlake.functions.periods import period_start
 from orderlake.operators.profiles import count_json_paths
 from orderlake.operators.versions import dedupe_latest, rank_versions
-from orderlake.orders.documents import is_paid, read_export_fields, read_fields
+from orderlake.orders.documents import ORDER_FIELDS, is_paid, read_export_fields, read_fields
+from orderlake.orders.faults import gate_faults, typing_faults
 from orderlake.orders.staging import DOCUMENT_RECENCY
 from orderlake.sources.scratch import save
 
@@ -89,6 +91,23 @@ def staging_outcomes(bronze: DataFrame) -> DataFrame:
     return days.withColumn("latest", superseded).withColumnRenamed("latest", "superseded")
 
 
+def blocking_documents(bronze: DataFrame) -> DataFrame:
+    """The documents that keep the daily job from publishing, once for each ``reason``.
+
+    A failed run names only the first faulty value, and a blocked run only counts lines. ``stops``
+    is the step that the document would fail, ``staging`` or ``tests``.
+    """
+    untyped = typing_faults()
+    reasons = F.when(is_paid(F.col("payment.status")), names_where(untyped | gate_faults()))
+    judged = read_fields(bronze, *ORDER_FIELDS).select(
+        "_id", "transaction_id", "ingested_at", reasons.alias("reasons")
+    )
+    latest = dedupe_latest(judged, ["transaction_id"], DOCUMENT_RECENCY)
+    blockers = latest.withColumn("reason", F.explode("reasons")).drop("reasons")
+    step = F.when(F.col("reason").isin(*untyped), "staging").otherwise("tests")
+    return blockers.withColumn("stops", step)
+
+
 def arrival_lags(bronze: DataFrame, on_time_days: int = 1) -> DataFrame:
     """How long after their sale each load day's documents arrived, and the days they restate."""
     sale_day = period_start(decode_date(F.col("processed_at.$date")), "day").alias("sale_day")

@@ -2,10 +2,12 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from orderlake.audits import collection, lines, loads, places
+from orderlake.audits import collection, lines, loads, places, revenue
 from orderlake.operators import checks
 from orderlake.operators.profiles import profile_columns
-from orderlake.orders.documents import PAID_STATUSES
+from orderlake.operators.versions import upsert_by_key
+from orderlake.orders.documents import PAID_STATUSES, last_sent, read_export_fields
+from orderlake.orders.sales import sales_performance
 from orderlake.orders.staging import SILVER_CHECKS
 from orderlake.sources.datasets import read_table, read_tables
 
@@ -68,6 +70,25 @@ def layer_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     return loads.staging_outcomes(read_table(spark, data_dir, "bronze_orders"))
 
 
+def run_blocking_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The documents that must be mended for the daily job to publish after the export loads."""
+    bronze, exports = read_tables(spark, data_dir, "bronze_orders", "order_exports")
+    sent = last_sent(read_export_fields(exports, "_id")).select(bronze.columns)
+    return loads.blocking_documents(upsert_by_key(bronze, sent, ["_id"]))
+
+
+def mart_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each month's dashboard totals set against the lines: orders counted twice, cents rounded."""
+    items = read_table(spark, data_dir, "staged_items")
+    return revenue.mart_against_lines(sales_performance(items), items)
+
+
+def deleted_order_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each day's reported sales that rest on orders which the source has deleted since."""
+    tables = read_tables(spark, data_dir, "bronze_orders", "order_documents")
+    return revenue.deleted_order_sales(*tables)
+
+
 def late_arrival_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """How late documents reach bronze, and how many past days of the mart each load restates."""
     return loads.arrival_lags(read_table(spark, data_dir, "bronze_orders"))

@@ -8,11 +8,17 @@ from orderlake.orders.sql import (
     EXPORT_LINES,
     GROSS,
     KNOWN_CITIES,
+    NET_TOTAL,
     PAID,
+    TYPING_FAULTS,
     cents,
     clock_time_of,
     decoded_orders,
+    kept_orders,
+    sales_mart,
+    staged_lines,
 )
+from orderlake.plans.sql import BRONZE_AFTER_EXPORTS, GATE_FAULTS
 
 _REQUIRED = ("order_item_id", "transaction_id", "customer_id", "unit_price")
 _LINE_COLUMNS = ("sku", "product_name", "unit_price", "quantity", "discount_applied")
@@ -41,7 +47,8 @@ GATE_REPORT = f"""
         SELECT 'unique' AS test_name, 'order_item_id' AS column_name, count(*) AS failures
         FROM ({REPEATED_KEYS})
         UNION ALL {_NULL_COUNTS}
-        UNION ALL SELECT 'accepted_values', 'payment_status', count(*) FROM ({UNEXPECTED_STATUSES}))"""
+        UNION ALL
+        SELECT 'accepted_values', 'payment_status', count(*) FROM ({UNEXPECTED_STATUSES}))"""
 
 _CONFLICTS = ", ".join(f"if(count(DISTINCT [{c}]) > 1, '{c}', NULL)" for c in ORDER_LEVEL_COLUMNS)
 
@@ -79,8 +86,9 @@ LOAD_COUNTS = f"""
             AS wins
         FROM {EXPORT_LINES}),
     compared AS (
-        SELECT lines.*, coalesce(lag(lines.document) OVER (PARTITION BY _id, wins ORDER BY exported_at),
-                                 bronze_orders.document) AS previous
+        SELECT lines.*,
+               coalesce(lag(lines.document) OVER (PARTITION BY _id, wins ORDER BY exported_at),
+                        bronze_orders.document) AS previous
         FROM lines LEFT JOIN bronze_orders USING (_id))
     SELECT exported_at, count(*) AS lines_read, count(*) - count(_id) AS rejected_lines,
            count(_id) FILTER (NOT wins) AS superseded_lines, count(*) FILTER (wins) AS upserted,
@@ -121,6 +129,45 @@ STAGING_OUTCOMES = f"""
           FROM ({DOCUMENT_VERSIONS}) JOIN bronze_orders USING (_id, ingested_at))
     GROUP BY 1"""
 
+_BLOCKERS = " UNION ALL ".join(
+    f"""SELECT _id, document ->> '$.transaction_id' AS transaction_id, ingested_at,
+               '{reason}' AS reason, '{step}' AS stops
+        FROM kept WHERE {fault}"""
+    for step, faults in {"staging": TYPING_FAULTS, "tests": GATE_FAULTS}.items()
+    for reason, fault in faults.items()
+)
+
+BLOCKING_DOCUMENTS = f"""
+    WITH kept AS MATERIALIZED {kept_orders(f"({BRONZE_AFTER_EXPORTS})")} {_BLOCKERS}"""
+
+MART_AGAINST_LINES = f"""
+    SELECT reported.*, staged.* EXCLUDE (month_start), mart_orders - line_orders AS order_gap,
+           {cents("mart_net_revenue - line_net_revenue")} AS revenue_gap
+    FROM (SELECT CAST(date_trunc('month', sale_date) AS DATE) AS month_start,
+                 CAST(sum(total_orders) AS BIGINT) AS mart_orders,
+                 {cents("coalesce(sum(net_revenue), 0)")} AS mart_net_revenue
+          FROM {sales_mart("staged_items")} GROUP BY 1) reported
+    JOIN (SELECT CAST(date_trunc('month', processed_at) AS DATE) AS month_start,
+                 count(DISTINCT transaction_id) AS line_orders,
+                 {cents(NET_TOTAL)} AS line_net_revenue,
+                 {cents(f"coalesce(sum({GROSS}) FILTER (discount_applied IS NULL), 0)")}
+                     AS gross_without_net
+          FROM staged_items GROUP BY 1) staged
+      ON reported.month_start IS NOT DISTINCT FROM staged.month_start"""
+
+_DELETED_DOCUMENTS = """(
+    FROM bronze_orders ANTI JOIN order_documents USING (_id)
+    WHERE _id > (SELECT min(_id) FROM order_documents))"""
+
+_DELETED_LINES = f"""(
+    SELECT * REPLACE (NULL AS shipping_city, NULL AS shipping_state)
+    FROM {staged_lines(_DELETED_DOCUMENTS)} line
+    ANTI JOIN order_documents kept
+      ON kept.transaction_id IS NOT DISTINCT FROM line.transaction_id)"""
+
+DELETED_ORDER_SALES = f"""
+    SELECT * EXCLUDE (shipping_city, shipping_state) FROM {sales_mart(_DELETED_LINES)}"""
+
 ARRIVAL_LAGS = f"""
     SELECT load_day, count(*) AS document_count, count(*) - count(lag) AS undated,
            count(*) FILTER (lag < 0) AS future_dated, count(*) FILTER (lag IN (0, 1)) AS on_time,
@@ -147,8 +194,8 @@ _CHANGED = ", ".join(
 
 DIFFERENCES_FROM_BRONZE = f"""
     SELECT coalesce(source._id, bronze._id) AS _id,
-           CASE WHEN bronze._id IS NULL THEN 'only_source' WHEN source._id IS NULL THEN 'only_bronze'
-                ELSE 'changed' END AS difference,
+           CASE WHEN bronze._id IS NULL THEN 'only_source'
+                WHEN source._id IS NULL THEN 'only_bronze' ELSE 'changed' END AS difference,
            if(difference = 'changed', concat_ws(',', {_CHANGED}), NULL) AS changed_fields
     FROM (SELECT {_CONTENT} FROM order_documents) source
     FULL JOIN (SELECT {_CONTENT} FROM {decoded_orders("bronze_orders")}) bronze
@@ -198,7 +245,8 @@ CITY_SUGGESTIONS = f"""
            CAST(levenshtein(entered.coded, known.coded) AS INT) AS edit_distance
     FROM (FROM {_one_byte_each(_SPELLINGS)} ANTI JOIN {KNOWN_CITIES} USING (city_key)) entered
     LEFT JOIN {_one_byte_each(KNOWN_CITIES)} known ON levenshtein(entered.coded, known.coded) <= 2
-    QUALIFY row_number() OVER (PARTITION BY entered.city_key ORDER BY edit_distance, known_city) = 1"""
+    QUALIFY row_number() OVER (PARTITION BY entered.city_key
+                               ORDER BY edit_distance, known_city) = 1"""
 
 SPELLING_CLUSTERS = f"""
     WITH spellings AS MATERIALIZED (SELECT *, city_key AS node FROM {_one_byte_each(_SPELLINGS)}),

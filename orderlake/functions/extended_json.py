@@ -19,7 +19,6 @@ from pyspark.sql.types import (
 )
 
 _STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-_END_MARKER = '{"$end":"here"}'
 
 
 def parse_json(text: Column, schema: DataType | str) -> Column:
@@ -39,14 +38,8 @@ def json_path(text: Column, *keys: str) -> Column:
 
 
 def is_json_object(text: Column) -> Column:
-    """True if the text is one complete JSON object and nothing else.
-
-    Spark stops reading at the end of the first value and would overlook whatever follows. So
-    the text is put into an array ahead of an end marker, which is reached only if all is well.
-    """
-    marked = F.concat(F.lit("["), text, F.lit(f",{_END_MARKER}]"))
-    expected = F.expr("array(named_struct('$end', string(null)), named_struct('$end', 'here'))")
-    return parse_json(marked, "array<struct<`$end`:string>>").eqNullSafe(expected)
+    """True if the text is one complete JSON object and nothing else."""
+    return _ends_on_marker(parse_json(_with_marker(text), "array<struct<`$end`:string>>"), text)
 
 
 def parse_json_object(text: Column, schema: StructType) -> Column:
@@ -57,11 +50,11 @@ def parse_json_object(text: Column, schema: StructType) -> Column:
     """
     element = StructType([*schema, StructField("$end", StringType())])
     envelope = StructType().add("values", ArrayType(element)).add("trouble", StringType())
-    marked = F.concat(F.lit('{"values":['), text, F.lit(f",{_END_MARKER}]}}"))
+    marked = F.concat(F.lit('{"values":'), _with_marker(text), F.lit("}"))
     options = {**_STANDARD_JSON, "columnNameOfCorruptRecord": "trouble"}
 
     def if_whole(parsed: Column) -> Column:
-        reached_end = parsed["values"]["$end"].eqNullSafe(F.lit([None, "here"]))
+        reached_end = _ends_on_marker(parsed["values"], text)
         is_whole = F.when(parsed["trouble"].isNull(), reached_end).otherwise(is_json_object(text))
         return F.when(is_whole, F.get(parsed["values"], 0))
 
@@ -69,6 +62,24 @@ def parse_json_object(text: Column, schema: StructType) -> Column:
     return F.get(F.transform(F.array(F.from_json(marked, envelope, options)), if_whole), 0)
 
 
+def _with_marker(text: Column) -> Column:
+    """A JSON array of the text and an end marker.
+
+    Spark stops reading at the end of the first value and would overlook whatever follows. It
+    reaches the marker only if all is well. The marker holds the text's hash, which the text cannot.
+    """
+    return F.concat(F.lit("["), text, F.lit(',{"$end":"'), _hash_text(text), F.lit('"}]'))
+
+
+def _ends_on_marker(values: Column, text: Column) -> Column:
+    after_first = F.slice(values["$end"], 2, 2)
+    return after_first.eqNullSafe(F.array(_hash_text(text))) & text.rlike(r"\A\s*\{")
+
+
+def _hash_text(text: Column) -> Column:
+    return F.xxhash64(text).cast("string")
+
+
 def object_id(value: Column) -> Column:
     """The id in a variant that is ``{"$oid": "..."}`` or a bare string; else null."""
     bare = F.coalesce(F.try_variant_get(value, "$['$oid']", "variant"), value)

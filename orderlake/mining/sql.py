@@ -29,7 +29,7 @@ PRODUCT_BUNDLES = f"""
 
 
 def components(nodes: str, edges: str) -> str:
-    """The least node that each of ``nodes(node)`` reaches along symmetric ``edges(node, other)``."""
+    """The least node that each of the ``nodes`` reaches along the symmetric ``edges``."""
     return f"""(
         WITH RECURSIVE least_reached(node, component) USING KEY (node) AS (
             SELECT node, node FROM {nodes}

@@ -1,5 +1,7 @@
 """Runs of events that follow each other closely."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -8,7 +10,7 @@ from orderlake.operators.running import Fold, greatest, least
 
 
 def sessionize(
-    events: DataFrame, key: str, time: str, gap_minutes: int, **folds: Fold
+    events: DataFrame, key: str, time: str, gap_minutes: int, folds: Mapping[str, Fold]
 ) -> DataFrame:
     """One row for each session of a key, with ``started_at``, ``ended_at`` and the ``folds``.
 

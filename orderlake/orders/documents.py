@@ -1,6 +1,6 @@
 """Order documents in their two forms, typed nested rows and JSON text."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -69,10 +69,13 @@ def is_paid(status: Column) -> Column:
 
 
 def read_collection(
-    spark: SparkSession, path: str | None, source_format: str = "parquet", **options: str
+    spark: SparkSession,
+    path: str | None,
+    source_format: str = "parquet",
+    options: Mapping[str, str] | None = None,
 ) -> DataFrame:
     """The whole typed collection, from files or through any connector that Spark has loaded."""
-    return spark.read.load(path, source_format, COLLECTION, **options)
+    return spark.read.options(**(options or {})).load(path, source_format, COLLECTION)
 
 
 def read_fields(rows: DataFrame, *fields: str) -> DataFrame:

@@ -57,6 +57,6 @@ def group_by_period(
     return with_sale_date(items, grain).groupBy("sale_date", *dimensions).agg(*measures)
 
 
-def sales_performance(items: DataFrame) -> DataFrame:
-    """The sales mart: one row for each day, city and state."""
-    return group_by_period(items, "day", PLACE, sales_measures())
+def sales_performance(items: DataFrame, grain: str = "day") -> DataFrame:
+    """The sales mart: one row for each day, or longer period, and each city and state."""
+    return group_by_period(items, grain, PLACE, sales_measures())

@@ -62,7 +62,8 @@ UNTYPED = f"({' OR '.join(TYPING_FAULTS.values())})"
 EXPORT_LINES = """(
     SELECT *, CASE WHEN json_type(document, '$._id."$oid"') = 'VARCHAR'
                    THEN document ->> '$._id."$oid"'
-                   WHEN json_type(document, '$._id') = 'VARCHAR' THEN document ->> '$._id' END AS _id
+                   WHEN json_type(document, '$._id') = 'VARCHAR' THEN document ->> '$._id'
+              END AS _id
     FROM (SELECT line_id, exported_at,
                  CASE WHEN json_valid(document) AND regexp_matches(document, '^\\s*\\{')
                       THEN document END AS document
@@ -108,7 +109,8 @@ def staged_lines(bronze: str) -> str:
                line ->> '$.product_name' AS product_name,
                abs(TRY_CAST(line ->> '$.financials.unit_price' AS DECIMAL(12,2))) AS unit_price,
                abs(TRY_CAST(line ->> '$.financials.quantity' AS INT)) AS quantity,
-               TRY_CAST(line ->> '$.financials.discount_applied' AS DECIMAL(5,4)) AS discount_applied
+               TRY_CAST(line ->> '$.financials.discount_applied' AS DECIMAL(5,4))
+                   AS discount_applied
         FROM (SELECT document, unnest(cart) AS line, generate_subscripts(cart, 1) AS position
               FROM (SELECT document, json_extract(document, '$.cart[*]') AS cart
                     FROM {kept_orders(bronze)} WHERE NOT {UNTYPED})))"""

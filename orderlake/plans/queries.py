@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from orderlake.orders.documents import read_collection, read_fields
 from orderlake.orders.sales import sales_performance
 from orderlake.plans.daily import run_daily
+from orderlake.plans.dataset_runs import bronze_warehouse, landed_exports, mart_warehouse
 from orderlake.plans.incremental import (
     backfill_mart,
     describe_changes,
@@ -18,12 +19,12 @@ from orderlake.plans.load import load_collection, load_new_exports
 from orderlake.plans.publish import publish_mart
 from orderlake.plans.quarantine import read_quarantine, screen_lines
 from orderlake.plans.run_log import catch_up
-from orderlake.plans.status_history import bronze_sightings, export_sightings, merge_sightings
+from orderlake.plans.status_history import track_statuses
 from orderlake.plans.tables import ORDER_ITEMS, RAW_ORDERS, SALES_MART, STATUS_HISTORY
 from orderlake.plans.transform import rebuild_mart, rebuild_silver, transform
 from orderlake.sources.database import Database
 from orderlake.sources.datasets import read_table, table_path
-from orderlake.sources.exports import land_lines, read_lines
+from orderlake.sources.exports import read_lines
 from orderlake.sources.scratch import scratch_folder
 from orderlake.sources.warehouse import Warehouse
 
@@ -31,28 +32,6 @@ from orderlake.sources.warehouse import Warehouse
 SNAPSHOT_TIME = datetime(2026, 8, 15)
 
 
-def bronze_warehouse(spark: SparkSession, data_dir: str, in_catalog: bool = False) -> Warehouse:
-    """A scratch warehouse whose bronze is the dataset's ``bronze_orders``."""
-    warehouse = Warehouse.scratch(spark, in_catalog)
-    warehouse[RAW_ORDERS].attach(table_path(data_dir, "bronze_orders"))
-    return warehouse
-
-
-def mart_warehouse(spark: SparkSession, data_dir: str) -> Warehouse:
-    """A scratch warehouse whose silver is the dataset's ``staged_items``, with the mart built."""
-    warehouse = Warehouse.scratch(spark)
-    warehouse[ORDER_ITEMS].attach(table_path(data_dir, "staged_items"))
-    rebuild_mart(warehouse)
-    return warehouse
-
-
-def landed_exports(spark: SparkSession, data_dir: str) -> str:
-    """A scratch landing folder that holds the dataset's ``order_exports``."""
-    landing = scratch_folder(spark, "landing")
-    land_lines(read_table(spark, data_dir, "order_exports"), landing)
-    return landing
-
-
 def _collection(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_collection(spark, table_path(data_dir, "order_documents"))
 
@@ -134,7 +113,7 @@ def publish_mart_to_database(
     warehouse = mart_warehouse(spark, data_dir)
     publish_mart(warehouse, database)
     publish_mart(warehouse, database)
-    return database.read(SALES_MART.layer, SALES_MART.name)
+    return database.read(SALES_MART.layer, SALES_MART.name, split_by="sale_date")
 
 
 def quarantine_bad_documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -180,7 +159,6 @@ def backfill_mart_range(
 
 def order_status_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's periods of one payment status, from bronze and all later exports."""
-    warehouse = Warehouse.scratch(spark)
-    merge_sightings(warehouse, bronze_sightings(read_table(spark, data_dir, "bronze_orders")))
-    merge_sightings(warehouse, export_sightings(read_table(spark, data_dir, "order_exports")))
+    warehouse = bronze_warehouse(spark, data_dir)
+    track_statuses(warehouse, read_table(spark, data_dir, "order_exports"))
     return warehouse[STATUS_HISTORY].read().drop("sightings")

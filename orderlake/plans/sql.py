@@ -95,13 +95,13 @@ _FAULTS = {
     **GATE_FAULTS,
     "bad_premium": "(document ->> '$.customer.profile.is_premium') NOT IN ('true', 'false')",
 }
+_REASONS = ", ".join(f"if({fault}, '{name}', NULL)" for name, fault in _FAULTS.items())
 
 QUARANTINE_REASONS = f"""
     SELECT * FROM (
         SELECT line_id,
                unnest(CASE WHEN document IS NULL THEN ['not_json'] WHEN _id IS NULL THEN ['no_id']
-                      ELSE [{", ".join(f"if({test}, '{name}', NULL)" for name, test in _FAULTS.items())}]
-                      END) AS reason,
+                      ELSE [{_REASONS}] END) AS reason,
                exported_at
         FROM {EXPORT_LINES})
     WHERE reason IS NOT NULL"""

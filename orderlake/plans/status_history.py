@@ -9,9 +9,24 @@ from pyspark.sql import functions as F
 
 from orderlake.operators.versions import dedupe_latest
 from orderlake.orders.documents import read_export_fields, read_fields
-from orderlake.plans.tables import STATUS_HISTORY
+from orderlake.plans.progress import loads_taken, noting_loads
+from orderlake.plans.tables import RAW_ORDERS, STATUS_HISTORY
+from orderlake.sources.exports import in_loads, loads_of
 from orderlake.sources.scratch import save
-from orderlake.sources.warehouse import Warehouse
+from orderlake.sources.warehouse import Notes, Table, Warehouse
+
+
+def track_statuses(warehouse: Warehouse, lines: DataFrame) -> None:
+    """Merge into the history the loads of ``lines`` that it has not had yet.
+
+    A new history starts from the statuses that bronze holds. Each load must be complete.
+    """
+    history, bronze = warehouse[STATUS_HISTORY], warehouse[RAW_ORDERS]
+    if bronze.exists and not history.exists:
+        merge_sightings(history, bronze_sightings(bronze.read()))
+    new = lines.where(~in_loads(loads_taken(history)))
+    if loads := loads_of(new):
+        merge_sightings(history, export_sightings(new), noting_loads(history, loads))
 
 
 def bronze_sightings(bronze: DataFrame) -> DataFrame:
@@ -51,12 +66,11 @@ def status_periods(sightings: DataFrame) -> DataFrame:
     return periods.withColumn("valid_to", valid_to).withColumn("is_current", F.isnull("valid_to"))
 
 
-def merge_sightings(warehouse: Warehouse, sightings: DataFrame) -> None:
+def merge_sightings(history: Table, sightings: DataFrame, notes: Notes | None = None) -> None:
     """Close and open the stored periods of the documents that were sighted."""
-    history = warehouse[STATUS_HISTORY]
     if history.exists:
         sightings = save(sightings)
         known = history.read(near=sightings).join(sightings.select("_id").distinct(), "_id", "semi")
         earlier = known.select("_id", "payment_status", F.inline("sightings"))
         sightings = sightings.unionByName(earlier)
-    history.merge(status_periods(sightings), ["_id"])
+    history.merge(status_periods(sightings), ["_id"], notes=notes)

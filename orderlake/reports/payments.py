@@ -73,13 +73,10 @@ def payment_recoveries(documents: DataFrame, within_hours: int = 24) -> DataFram
 
 def checkout_sessions(documents: DataFrame, gap_minutes: int = 30) -> DataFrame:
     """Each customer's runs of attempts with no longer pause than ``gap_minutes``."""
-    sessions = sessionize(
-        _attempts(documents),
-        "customer_id",
-        "processed_at",
-        gap_minutes,
-        attempts=row_count(),
-        failed_attempts=total(F.col("status").eqNullSafe("FAILED").cast("int")),
-        last_order=greatest(F.struct("processed_at", "transaction_id", "status")),
-    )
+    figures = {
+        "attempts": row_count(),
+        "failed_attempts": total(F.col("status").eqNullSafe("FAILED").cast("int")),
+        "last_order": greatest(F.struct("processed_at", "transaction_id", "status")),
+    }
+    sessions = sessionize(_attempts(documents), "customer_id", "processed_at", gap_minutes, figures)
     return sessions.withColumn("final_status", F.col("last_order.status")).drop("last_order")

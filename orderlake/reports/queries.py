@@ -7,19 +7,21 @@ from pyspark.sql import DataFrame, SparkSession
 
 from orderlake.operators.profiles import heavy_hitters
 from orderlake.orders.sales import sales_performance
-from orderlake.plans.queries import mart_warehouse
+from orderlake.plans.dataset_runs import mart_warehouse, silver_warehouse
+from orderlake.plans.marts import rebuild_gold
 from orderlake.plans.tables import SALES_MART
 from orderlake.reports import customers, dashboard, estimates, payments, products, revenue
 from orderlake.sources.datasets import read_table
-from orderlake.sources.warehouse import Warehouse
 
 
 def _items(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "staged_items")
 
 
-def _stored_in_gold(rows: DataFrame, name: str) -> DataFrame:
-    return Warehouse.scratch(rows.sparkSession).materialize(rows, name, "gold")
+def _gold_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    warehouse = silver_warehouse(spark, data_dir)
+    rebuild_gold(warehouse, [name])
+    return warehouse.read_layer("gold", name)
 
 
 def executive_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,6 +57,11 @@ def mart_display_order(spark: SparkSession, data_dir: str) -> DataFrame:
     return dashboard.sort_performance(sales_performance(_items(spark, data_dir)))
 
 
+def weekly_sales_mart(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The gold table of sales by week, whose unique customers cannot be summed from the days."""
+    return _gold_table(spark, data_dir, "weekly_sales")
+
+
 def sales_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Subtotals by month, state and city, with true counts of distinct orders and customers."""
     return revenue.sales_rollup(_items(spark, data_dir))
@@ -87,12 +94,12 @@ def ticket_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def order_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The gold table of orders, each with its totals and its place in the customer's history."""
-    return _stored_in_gold(customers.order_facts(_items(spark, data_dir)), "order_facts")
+    return _gold_table(spark, data_dir, "order_facts")
 
 
 def customer_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
     """The gold table of customers, with their last known profile and lifetime totals."""
-    return _stored_in_gold(customers.customer_dimension(_items(spark, data_dir)), "customers")
+    return _gold_table(spark, data_dir, "customers")
 
 
 def rolling_unique_customers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -117,7 +124,7 @@ def top_products_by_city(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def product_performance_mart(spark: SparkSession, data_dir: str) -> DataFrame:
     """The gold table of products, ranked by revenue, with discounts, refunds and running share."""
-    return _stored_in_gold(products.product_performance(_items(spark, data_dir)), "products")
+    return _gold_table(spark, data_dir, "products")
 
 
 def discount_response(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -142,14 +149,12 @@ def checkout_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_unique_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly and overall customer counts, estimated from stored daily sketches."""
-    sketches = estimates.daily_customer_sketches(_items(spark, data_dir))
-    return estimates.unique_customers(_stored_in_gold(sketches, "daily_customer_sketches"))
+    return estimates.unique_customers(_gold_table(spark, data_dir, "daily_customer_sketches"))
 
 
 def approx_returning_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The customers that any two months share, estimated from stored monthly sketches."""
-    sketches = estimates.monthly_customer_sketches(_items(spark, data_dir))
-    return estimates.returning_customers(_stored_in_gold(sketches, "monthly_customer_sketches"))
+    return estimates.returning_customers(_gold_table(spark, data_dir, "monthly_customer_sketches"))
 
 
 def approx_ticket_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -165,6 +170,5 @@ def approx_heavy_hitters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sampled_revenue_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly revenue estimated from a stored, repeatable 10% sample of whole orders."""
-    items = _items(spark, data_dir)
-    sample = Warehouse.scratch(spark).materialize(estimates.sample_orders(items), "sampled_items")
-    return estimates.revenue_from_sample(sample, items)
+    sample = _gold_table(spark, data_dir, "sampled_items")
+    return estimates.revenue_from_sample(sample, _items(spark, data_dir))

@@ -35,6 +35,8 @@ WEEKLY_REVENUE = f"""
                {cents("sum(gross_revenue)")} AS gross_revenue, {_MART_FIGURES}
         FROM {_MART} GROUP BY 1)"""
 
+WEEKLY_MART = f"SELECT * FROM {sales_mart('staged_items', 'week')}"
+
 CITY_RANKING = f"""
     SELECT *, if(net_revenue IS NULL, NULL, rank() OVER (ORDER BY net_revenue DESC NULLS LAST))
         AS revenue_rank
@@ -51,7 +53,8 @@ FILTERED_PANELS = f"""
 
 NUMBERED_MART = f"""
     SELECT row_number() OVER (ORDER BY sale_date DESC NULLS FIRST, net_revenue DESC NULLS FIRST,
-                              shipping_city NULLS LAST, shipping_state NULLS LAST) AS row_position, *
+                              shipping_city NULLS LAST, shipping_state NULLS LAST) AS row_position,
+           *
     FROM {_MART}"""
 
 SALES_ROLLUP = f"""
@@ -93,7 +96,8 @@ DAILY_TREND = f"""
 
 PEAK_WEEKS = f"""
     WITH weekly AS (
-        SELECT shipping_city, {_WEEK} AS week_start, {NET_TOTAL} AS net FROM staged_items GROUP BY ALL)
+        SELECT shipping_city, {_WEEK} AS week_start, {NET_TOTAL} AS net
+        FROM staged_items GROUP BY ALL)
     SELECT this.shipping_city, this.week_start, {cents("this.net")} AS net_revenue,
            {net_cents_per("sum(past.net)", "8")} AS baseline_revenue,
            this.net * 8 / sum(past.net) AS peak_ratio
@@ -107,7 +111,8 @@ REFUND_SHARES = f"""
     SELECT {_MONTH} AS month_start, shipping_city, {cents(NET_TOTAL)} AS reported_revenue,
            {cents(f"coalesce(sum({NET}) FILTER (payment_status = 'REFUNDED'), 0)")}
                AS refunded_revenue,
-           {cents(f"coalesce(sum({NET}) FILTER (payment_status = 'COMPLETED'), 0)")} AS kept_revenue,
+           {cents(f"coalesce(sum({NET}) FILTER (payment_status = 'COMPLETED'), 0)")}
+               AS kept_revenue,
            count(DISTINCT transaction_id) AS total_orders,
            count(DISTINCT transaction_id) FILTER (payment_status = 'REFUNDED') AS refunded_orders,
            refunded_orders / nullif(total_orders, 0) AS refund_rate
@@ -195,7 +200,8 @@ TOP_PRODUCTS = f"""
 
 PRODUCT_PERFORMANCE = f"""
     SELECT *, row_number() OVER best_first AS revenue_rank,
-           sum(net_revenue) OVER best_first / nullif(sum(net_revenue) OVER (), 0) AS cumulative_share
+           sum(net_revenue) OVER best_first / nullif(sum(net_revenue) OVER (), 0)
+               AS cumulative_share
     FROM (SELECT sku, CAST(coalesce(sum(quantity), 0) AS BIGINT) AS items_sold,
                  CAST(coalesce(sum(quantity) FILTER (payment_status = 'REFUNDED'), 0) AS BIGINT)
                      AS items_refunded,
@@ -218,7 +224,8 @@ PAYMENT_CONVERSION = f"""
            count(*) FILTER (payment.status = 'FAILED') AS failed,
            attempts - completed - refunded - failed AS other_status,
            (completed + refunded) / attempts AS conversion_rate,
-           {cents("coalesce(sum(value) FILTER (payment.status = 'FAILED'), 0)")} AS failed_gross_value
+           {cents("coalesce(sum(value) FILTER (payment.status = 'FAILED'), 0)")}
+               AS failed_gross_value
     FROM {CURRENT_ORDERS} LEFT JOIN (
         SELECT _id, sum(abs({GROSS})) AS value
         FROM (SELECT _id, unnest(cart, recursive := true) FROM order_documents) GROUP BY 1

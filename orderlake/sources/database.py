@@ -3,6 +3,7 @@
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass, field
+from itertools import pairwise
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -33,10 +34,22 @@ class Database:
         )
         return cls(spark, "jdbc:derby:memory:orderlake;create=true")
 
-    def read(self, schema: str, table: str) -> DataFrame:
-        """Scan a table, with timestamps as clock times."""
+    def read(self, schema: str, table: str, split_by: str) -> DataFrame:
+        """Scan a table, with one connection for each range of the time column ``split_by``."""
+        name, column = _quoted(schema, table), _quoted(split_by)
         options = {**self.properties, "preferTimestampNTZ": "true", "fetchsize": "10000"}
-        return self.spark.read.jdbc(self.url, _quoted(schema, table), properties=options)
+        span = f"(SELECT MIN({column}) AS earliest, MAX({column}) AS latest FROM {name}) span"
+        first, last = self.spark.read.jdbc(self.url, span, properties=options).first()
+        if first == last or self.max_connections == 1:
+            return self.spark.read.jdbc(self.url, name, properties=options)
+        step = (last - first) / self.max_connections
+        bounds = [f"'{first + step * number}'" for number in range(1, self.max_connections)]
+        ranges = [
+            f"{column} IS NULL OR {column} < {bounds[0]}",
+            *(f"{column} >= {low} AND {column} < {high}" for low, high in pairwise(bounds)),
+            f"{column} >= {bounds[-1]}",
+        ]
+        return self.spark.read.jdbc(self.url, name, predicates=ranges, properties=options)
 
     def publish(self, rows: DataFrame, schema: str, table: str) -> None:
         """Replace a table's rows so that readers see all the old ones or all the new ones.
@@ -68,8 +81,8 @@ class Database:
                     _execute(connection, f"DROP TABLE {draft}")
 
     def _append(self, rows: DataFrame, table: str) -> None:
-        options = {**self.properties, "numPartitions": str(self.max_connections), "batchsize": "10000"}
-        rows.write.jdbc(self.url, table, mode="append", properties=options)
+        options = {"numPartitions": str(self.max_connections), "batchsize": "10000"}
+        rows.write.jdbc(self.url, table, mode="append", properties={**self.properties, **options})
 
     @contextmanager
     def _transaction(self) -> Iterator:

@@ -152,6 +152,8 @@ class Table:
 
     def unused_folders(self, versions_kept: int) -> list[str]:
         """The data folders that none of the last versions needs, for the operator to expire."""
+        if versions_kept < 1:
+            raise ValueError("The current version must be kept")
         newest = self.version
         kept = [self._load(n) for n in range(max(newest - versions_kept, 0) + 1, newest + 1)]
         used = [folder for each in kept for folder in each.folders + (each.changes or [])]

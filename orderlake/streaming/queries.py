@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from orderlake.plans import tables
-from orderlake.plans.queries import landed_exports
+from orderlake.plans.dataset_runs import landed_exports
 from orderlake.sources.datasets import read_table, stream_table
 from orderlake.sources.exports import LINE_SCHEMA, stream_lines
 from orderlake.sources.warehouse import Warehouse

@@ -5,7 +5,10 @@ import pytest
 from pyspark.sql import SparkSession
 
 from orderlake.session import build_session
+from orderlake.sources import files
 from orderlake.sources.warehouse import Warehouse
+from tests.odd_shop import odd_tables
+from tests.shop import Stopped, write_dataset
 
 pytest.register_assert_rewrite("tests.compare")
 
@@ -34,6 +37,18 @@ def dataset() -> Callable[[str], str]:
     return lambda name: os.path.join(os.environ["TEST_DATA_DIR"], name)
 
 
+@pytest.fixture(scope="session")
+def odd_shop(spark, tmp_path_factory) -> str:
+    """A dataset full of nulls, repeats, hot keys and faulty lines."""
+    return write_dataset(tmp_path_factory.mktemp("odd"), **odd_tables())
+
+
+@pytest.fixture(scope="session")
+def empty_shop(spark, tmp_path_factory) -> str:
+    """A dataset whose tables have no rows."""
+    return write_dataset(tmp_path_factory.mktemp("empty"))
+
+
 @pytest.fixture
 def warehouse(spark, tmp_path) -> Warehouse:
     return Warehouse(spark, str(tmp_path / "warehouse"), schema_prefix=None)
@@ -44,6 +59,27 @@ def landing(tmp_path) -> str:
     return str(tmp_path / "landing")
 
 
+@pytest.fixture
+def fail_commit(monkeypatch) -> Callable[..., None]:
+    """Fail at a table's next commit, or ``after`` some, by default as if the job were killed."""
+    commit = files.publish_text
+
+    def arm(table: str, error: type = Stopped, after: int = 0, committed: bool = False) -> None:
+        passes = iter(range(after))
+
+        def commit_or_fail(spark: SparkSession, path: str, text: str) -> None:
+            if f"/{table}/versions/" in path and next(passes, None) is None:
+                monkeypatch.setattr(files, "publish_text", commit)
+                if committed:
+                    commit(spark, path, text)
+                raise error
+            commit(spark, path, text)
+
+        monkeypatch.setattr(files, "publish_text", commit_or_fail)
+
+    return arm
+
+
 @pytest.fixture
 def configure(spark) -> Iterator[Callable[[str, object], None]]:
     """Change a session setting for one test."""
@@ -63,6 +99,6 @@ def configure(spark) -> Iterator[Callable[[str, object], None]]:
 
 @pytest.fixture
 def as_if_large(configure) -> None:
-    """Plan small inputs like large ones: many partitions, and no broadcast that is not asked for."""
+    """Plan small inputs like large ones: many partitions, and no automatic broadcast."""
     configure("spark.sql.adaptive.coalescePartitions.enabled", False)
     configure("spark.sql.autoBroadcastJoinThreshold", -1)

@@ -1,9 +1,12 @@
 """Every query with an exact result gives the same rows as its statement in SQL."""
 
+import re
+
 import pytest
 
 from orderlake.audits import queries as audits
 from orderlake.audits import sql as audits_sql
+from orderlake.cli import QUERIES
 from orderlake.mining import queries as mining
 from orderlake.mining import sql as mining_sql
 from orderlake.orders import queries as orders
@@ -14,7 +17,7 @@ from orderlake.reports import queries as reports
 from orderlake.reports import sql as reports_sql
 from orderlake.streaming import queries as streaming
 from orderlake.streaming import sql as streaming_sql
-from tests.compare import assert_matches_sql
+from tests.compare import assert_matches_sql, plan_of
 
 STATED_IN_SQL = {
     orders.decode_order_documents: orders_sql.DECODED_ORDERS,
@@ -38,6 +41,7 @@ STATED_IN_SQL = {
     reports.revenue_by_city: reports_sql.CITY_RANKING,
     reports.filtered_dashboard: reports_sql.FILTERED_PANELS,
     reports.mart_display_order: reports_sql.NUMBERED_MART,
+    reports.weekly_sales_mart: reports_sql.WEEKLY_MART,
     reports.sales_rollup: reports_sql.SALES_ROLLUP,
     reports.customer_profile_performance: reports_sql.SALES_BY_PROFILE,
     reports.daily_revenue_trend: reports_sql.DAILY_TREND,
@@ -66,6 +70,9 @@ STATED_IN_SQL = {
     audits.document_schema_drift: audits_sql.SCHEMA_DRIFT,
     audits.rank_document_versions: audits_sql.DOCUMENT_VERSIONS,
     audits.layer_reconciliation: audits_sql.STAGING_OUTCOMES,
+    audits.run_blocking_documents: audits_sql.BLOCKING_DOCUMENTS,
+    audits.mart_reconciliation: audits_sql.MART_AGAINST_LINES,
+    audits.deleted_order_revenue: audits_sql.DELETED_ORDER_SALES,
     audits.late_arrival_profile: audits_sql.ARRIVAL_LAGS,
     audits.source_bronze_reconciliation: audits_sql.DIFFERENCES_FROM_BRONZE,
     audits.duplicate_transaction_audit: audits_sql.DUPLICATE_TRANSACTIONS,
@@ -84,10 +91,28 @@ STATED_IN_SQL = {
     streaming.stream_payment_failure_windows: streaming_sql.PAYMENT_WINDOWS,
 }
 
-each_query = pytest.mark.parametrize("query", STATED_IN_SQL, ids=lambda query: query.__name__)
+
+def each_of(queries):
+    return pytest.mark.parametrize("query", queries, ids=lambda query: query.__name__)
 
 
-@each_query
+@each_of(STATED_IN_SQL)
 def test_on_the_sample_shop(spark, dataset, query):
     data_dir = dataset("sf0.01")
-    assert_matches_sql(query(spark, data_dir), STATED_IN_SQL[query], data_dir)
+    result = query(spark, data_dir)
+    assert_matches_sql(result, STATED_IN_SQL[query], data_dir)
+    assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", plan_of(result))
+
+
+@each_of(STATED_IN_SQL)
+def test_on_odd_rows(spark, odd_shop, query):
+    assert_matches_sql(query(spark, odd_shop), STATED_IN_SQL[query], odd_shop)
+
+
+@each_of(QUERIES.values())
+def test_on_empty_tables(spark, empty_shop, query):
+    result = query(spark, empty_shop)
+    if query in STATED_IN_SQL:
+        assert_matches_sql(result, STATED_IN_SQL[query], empty_shop)
+    else:
+        assert result.collect() == []
