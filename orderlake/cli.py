@@ -18,14 +18,16 @@ from orderlake.audits import queries as audit_queries
 from orderlake.audits.loads import blocking_documents
 from orderlake.learning import queries as learning_queries
 from orderlake.mining import queries as mining_queries
+from orderlake.operators.checks import Check, quality_gate
 from orderlake.orders import queries as order_queries
 from orderlake.orders.documents import read_collection
+from orderlake.orders.staging import SILVER_CHECKS
 from orderlake.plans import daily, incremental, load, marts, status_history, transform
 from orderlake.plans import queries as job_queries
 from orderlake.plans.publish import publish_mart
 from orderlake.plans.quarantine import screen_lines
 from orderlake.plans.run_log import catch_up
-from orderlake.plans.tables import RAW_ORDERS, SALES_MART
+from orderlake.plans.tables import ORDER_ITEMS, RAW_ORDERS, SALES_MART
 from orderlake.reports import dashboard
 from orderlake.reports import queries as report_queries
 from orderlake.session import build_session
@@ -86,7 +88,8 @@ def main(argv: Sequence[str] | None = None) -> int:
 
 def _daily(args: Namespace) -> transform.RunReport:
     """Load the order collection, rebuild silver, test it and rebuild the sales mart."""
-    return daily.run_daily(_warehouse(args), _collection(args), args.time, args.incremental)
+    warehouse, source = _warehouse(args), _collection(args)
+    return daily.run_daily(warehouse, source, args.time, args.incremental, _checks(args))
 
 
 def _load_collection(args: Namespace) -> int:
@@ -118,7 +121,12 @@ def _load_landing(args: Namespace) -> int:
 def _transform(args: Namespace) -> transform.RunReport:
     """Rebuild silver from the stored bronze, test it and rebuild the sales mart."""
     run = incremental.transform_changes if args.incremental else transform.transform
-    return run(_warehouse(args))
+    return run(_warehouse(args), checks=_checks(args))
+
+
+def _test(args: Namespace) -> DataFrame:
+    """Report the data tests of the stored silver."""
+    return quality_gate(_warehouse(args)[ORDER_ITEMS].read(), _checks(args))
 
 
 def _catch_up(args: Namespace) -> DataFrame:
@@ -191,6 +199,12 @@ def _collection(args: Namespace) -> DataFrame:
     return read_collection(build_session(), args.source, args.format, options)
 
 
+def _checks(args: Namespace) -> Sequence[Check]:
+    if not args.checks:
+        return SILVER_CHECKS
+    return [Check(**declared) for declared in json.loads(args.checks.read_text())]
+
+
 def _lines(args: Namespace) -> DataFrame:
     return exports.read_lines(build_session(), args.landing)
 
@@ -229,15 +243,17 @@ def _parser() -> ArgumentParser:
     landing = argument("--landing", "the landing folder", required=True)
     aliases = argument("--aliases", "a Parquet table of city spellings: spelling, city")
     changes_only = argument("--incremental", "restate only what changed", action="store_true")
+    checks = argument("--checks", "a JSON list of tests: kind, column, values", type=Path)
 
     commands = {
-        _daily: [*warehouse, *collection, time, changes_only],
+        _daily: [*warehouse, *collection, time, changes_only, checks],
         _load_collection: [*warehouse, *collection, time],
         _load_export: [*warehouse, export, time],
         _land: [export, landing, time],
         _screen: [landing, argument("--into", "a new folder for the lines", required=True)],
         _load_landing: [*warehouse, landing],
-        _transform: [*warehouse, changes_only],
+        _transform: [*warehouse, changes_only, checks],
+        _test: [*warehouse, checks, *result],
         _catch_up: [*warehouse, landing, *result],
         _blockers: [*warehouse, *result],
         _backfill: [

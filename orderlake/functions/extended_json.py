@@ -72,8 +72,10 @@ def _with_marker(text: Column) -> Column:
 
 
 def _ends_on_marker(values: Column, text: Column) -> Column:
-    after_first = F.slice(values["$end"], 2, 2)
-    return after_first.eqNullSafe(F.array(_hash_text(text))) & text.rlike(r"\A\s*\{")
+    def is_expected(value: Column, index: Column) -> Column:
+        return F.when(index == 0, value.isNotNull()).otherwise(value["$end"] == _hash_text(text))
+
+    return F.transform(values, is_expected).eqNullSafe(F.lit([True, True]))
 
 
 def _hash_text(text: Column) -> Column:

@@ -81,7 +81,9 @@ def running(
     for name, fold in folds.items():
         combine = fold.combine if name in before else F.coalesce
         results.append(combine(F.col(f"_{name}"), over(name, fold.value, piece, order)).alias(name))
-    return join_on(ranged, F.broadcast(carried), piece, "left").select(*rows.columns, *results)
+    # One task for each range. Hashing would now and then give a task several pieces of a hot group.
+    by_range = ranged.repartitionById(len(ranged.inputFiles()) + 1, "_range")
+    return join_on(by_range, F.broadcast(carried), piece, "left").select(*rows.columns, *results)
 
 
 def _groups_across_ranges(ranged: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -3,20 +3,21 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from orderlake.functions.hashing import fingerprint
+
 
 def one_edit_patterns(text: Column) -> Column:
     """The text split around one open character: in place of each of its own, or in each gap.
 
-    Two different texts share a pattern exactly if they are one edit apart.
+    Two different texts share a pattern exactly if they are one edit apart. Patterns come as
+    fingerprints, so that those of a long text do not take the square of its length.
     """
     length = F.length(text)
 
     def splits(skipped: int) -> Column:
         def split_at(at: Column) -> Column:
-            return F.struct(
-                F.substr(text, F.lit(1), at).alias("head"),
-                F.substr(text, at + 1 + skipped).alias("tail"),
-            )
+            head, tail = F.substr(text, F.lit(1), at), F.substr(text, at + 1 + skipped)
+            return fingerprint(F.concat_ws(" ", at, head, tail))
 
         positions = F.filter(F.sequence(F.lit(0), length), lambda at: at + skipped <= length)
         return F.transform(positions, split_at)

@@ -23,7 +23,7 @@ from orderlake.plans.status_history import track_statuses
 from orderlake.plans.tables import ORDER_ITEMS, RAW_ORDERS, SALES_MART, STATUS_HISTORY
 from orderlake.plans.transform import rebuild_mart, rebuild_silver, transform
 from orderlake.sources.database import Database
-from orderlake.sources.datasets import read_table, table_path
+from orderlake.sources.datasets import read_table, spread, table_path
 from orderlake.sources.exports import read_lines
 from orderlake.sources.scratch import scratch_folder
 from orderlake.sources.warehouse import Warehouse
@@ -33,7 +33,8 @@ SNAPSHOT_TIME = datetime(2026, 8, 15)
 
 
 def _collection(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_collection(spark, table_path(data_dir, "order_documents"))
+    path = table_path(data_dir, "order_documents")
+    return spread(read_collection(spark, path), path)
 
 
 def daily_elt_run(

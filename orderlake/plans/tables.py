@@ -33,8 +33,8 @@ STATUS_HISTORY = TableSpec("status_history", partitioning=_BY_DOCUMENT_ID)
 
 SALES_MART = TableSpec("sales_performance", "gold", by_month("sale_date"))
 
-NEW_ORDERS = TableSpec("new_orders", "events")
-REFUNDS = TableSpec("refunds", "events")
+NEW_ORDERS = TableSpec("new_orders", "events", by_month("first_seen_at"))
+REFUNDS = TableSpec("refunds", "events", by_month("refunded_seen_at"))
 
 RUN_LOG = TableSpec("run_log", "ops")
 LOAD_QUALITY = TableSpec("load_quality", "ops")

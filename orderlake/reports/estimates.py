@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from orderlake.functions.money import round_money
 from orderlake.functions.periods import period_start
+from orderlake.operators.sketches import lane
 from orderlake.operators.subtotals import subtotals
 from orderlake.orders.sales import net_total, sale_period
 from orderlake.reports.customers import attributed
@@ -43,8 +44,10 @@ def unique_customers(daily_sketches: DataFrame) -> DataFrame:
 
 def monthly_customer_sketches(items: DataFrame) -> DataFrame:
     """A theta sketch of each month's customers. Unlike HyperLogLog, these can be intersected."""
-    by_month = attributed(items).groupBy(sale_period("month").alias("month_start"))
-    return by_month.agg(F.theta_sketch_agg(_customer(), _SKETCH_BITS).alias("customers"))
+    by_lane = attributed(items).groupBy(sale_period("month").alias("month_start"), lane())
+    lanes = by_lane.agg(F.theta_sketch_agg(_customer(), _SKETCH_BITS).alias("customers"))
+    merged = F.theta_union_agg("customers", _SKETCH_BITS)
+    return lanes.groupBy("month_start").agg(merged.alias("customers"))
 
 
 def returning_customers(monthly_sketches: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from orderlake.operators.profiles import heavy_hitters
+from orderlake.operators.sketches import heavy_hitters
 from orderlake.orders.sales import sales_performance
 from orderlake.plans.dataset_runs import mart_warehouse, silver_warehouse
 from orderlake.plans.marts import rebuild_gold

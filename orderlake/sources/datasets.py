@@ -2,6 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from orderlake.sources import files
+
+# A task is not worth starting for less of a compressed file than this.
+_MIN_BYTES_PER_TASK = 256 * 1024
+
 
 def table_path(data_dir: str, name: str) -> str:
     """Where the table ``name`` lies in a dataset."""
@@ -10,7 +15,8 @@ def table_path(data_dir: str, name: str) -> str:
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Scan one table of a dataset."""
-    return spark.read.parquet(table_path(data_dir, name))
+    path = table_path(data_dir, name)
+    return spread_json(spark.read.parquet(path), path)
 
 
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
@@ -21,4 +27,24 @@ def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFra
 def stream_table(spark: SparkSession, data_dir: str, name: str, schema: str) -> DataFrame:
     """One table of a dataset as a stream of its files."""
     # A file stream takes a folder or a pattern, and the table may be a single file.
-    return spark.readStream.schema(schema).parquet(table_path(data_dir, f"{{{name}}}"))
+    stream = spark.readStream.schema(schema).parquet(table_path(data_dir, f"{{{name}}}"))
+    return spread_json(stream, table_path(data_dir, name))
+
+
+def spread_json(scan: DataFrame, path: str) -> DataFrame:
+    """`spread` a scan if it holds JSON documents. Typed rows are too cheap to repay the shuffle."""
+    return spread(scan, path) if "document" in scan.columns else scan
+
+
+def spread(scan: DataFrame, path: str) -> DataFrame:
+    """Share out the scan of a lone Parquet file that would leave most cores idle.
+
+    A file splits only between its row groups, and some writers put millions of rows in one. Any
+    other file, and any folder, is scanned as it is.
+    """
+    spark = scan.sparkSession
+    size = files.file_size(spark, path)
+    tasks = min(spark.sparkContext.defaultParallelism, size // _MIN_BYTES_PER_TASK)
+    if tasks > 1 and tasks > 2 * files.row_groups(spark, path):
+        return scan.repartition(tasks)
+    return scan

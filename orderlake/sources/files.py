@@ -46,6 +46,23 @@ def count(spark: SparkSession, pattern: str) -> int:
     return len(_matches(spark, pattern))
 
 
+def file_size(spark: SparkSession, path: str) -> int:
+    """The bytes in a file; 0 for a folder or a pattern."""
+    file_system, location = _locate(spark, path)
+    return file_system.getFileStatus(location).getLen() if file_system.isFile(location) else 0
+
+
+def row_groups(spark: SparkSession, path: str) -> int:
+    """The number of row groups in a Parquet file."""
+    file_system, location = _locate(spark, path)
+    readers = getattr(spark._jvm, "org.apache.parquet.hadoop.ParquetFileReader")
+    reader = readers.open(file_system.getConf(), location)
+    try:
+        return reader.getRowGroups().size()
+    finally:
+        reader.close()
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     """The content of a small text file."""
     file_system, location = _locate(spark, path)

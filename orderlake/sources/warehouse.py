@@ -23,6 +23,7 @@ from pyspark.sql.types import StructType
 
 from orderlake.operators.joins import join_on
 from orderlake.sources import files
+from orderlake.sources.datasets import spread_json
 from orderlake.sources.scratch import scratch_folder
 
 DEFAULT_LAYER = "silver"
@@ -250,6 +251,8 @@ class Table:
 
     def _scan(self, folders: list[str], schema: dict[str, Any]) -> DataFrame:
         rows = self._spark.read.schema(StructType.fromJson(schema)).parquet(*folders)
+        if len(folders) == 1:
+            rows = spread_json(rows, folders[0])
         return self._spec.complete(rows) if self._spec.complete else rows
 
     def _version_file(self, number: int) -> str:

@@ -1,8 +1,8 @@
-"""Order events announced exactly once, however often the exports repeat them.
+"""Order events announced once, however often the exports repeat them.
 
-An announcement is final, so a batch must not bring lines older than those of the batch before.
-The state is a streaming aggregation, which reduces an order's copies in each task before they
-are shuffled.
+An event is appended when it is first seen. Should an older line arrive after that and change it,
+its row is corrected, so the tables do not depend on the order in which files arrive. The state is
+a streaming aggregation, which reduces an order's copies in each task before they are shuffled.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -12,7 +12,8 @@ from orderlake.functions.periods import days_between
 from orderlake.orders.cities import clean_cities
 from orderlake.orders.documents import is_paid, read_export_fields
 from orderlake.plans.tables import NEW_ORDERS, REFUNDS
-from orderlake.sources.warehouse import Table, Warehouse
+from orderlake.sources.scratch import cached
+from orderlake.sources.warehouse import Notes, Table, Warehouse
 from orderlake.streaming.runner import batch_time, drain, once_per_batch, only_seen_now
 
 
@@ -23,6 +24,7 @@ def announce_new_orders(
     line = F.struct(
         F.col("exported_at").alias("first_seen_at"),
         "line_id",
+        "seen_in",
         F.col("customer.customer_id").alias("customer_id"),
         F.col("payment.status").alias("payment_status"),
         F.col("customer.shipping_address.city").alias("shipping_city"),
@@ -31,12 +33,12 @@ def announce_new_orders(
         _order_lines(lines, "customer", "payment")
         .groupBy("transaction_id")
         .agg(F.min(line).alias("first_line"), only_seen_now(F.col("seen_in")).alias("is_new"))
-        .where("is_new")
-        .select("transaction_id", "first_line.*")
+        .where(F.col("first_line.seen_in") == batch_time())
+        .select("transaction_id", "first_line.*", "is_new")
     )
     if city_aliases is not None:
         orders = clean_cities(orders, city_aliases)
-    _announce(orders.drop("line_id", "is_mapped"), warehouse[NEW_ORDERS])
+    _announce(orders.drop("line_id", "seen_in", "is_mapped"), warehouse[NEW_ORDERS])
 
 
 def match_refunds(warehouse: Warehouse, lines: DataFrame) -> None:
@@ -47,10 +49,11 @@ def match_refunds(warehouse: Warehouse, lines: DataFrame) -> None:
     orders = paid.groupBy("transaction_id").agg(F.collect_set(sighting).alias("sightings"))
     earlier = F.filter("sightings", lambda seen: seen["seen_in"] != batch_time())
     days = days_between(F.col("now.completed_seen_at"), F.col("now.refunded_seen_at"))
+    is_new = F.isnull("before.refunded_seen_at")
     refunds = (
         orders.withColumns({"now": _refund(F.col("sightings")), "before": _refund(earlier)})
-        .where(F.isnotnull("now.refunded_seen_at") & F.isnull("before.refunded_seen_at"))
-        .select("transaction_id", "now.*", days.alias("days_to_refund"))
+        .where(F.isnotnull("now.refunded_seen_at") & (F.col("now") != F.col("before")))
+        .select("transaction_id", "now.*", days.alias("days_to_refund"), is_new.alias("is_new"))
     )
     _announce(refunds, warehouse[REFUNDS])
 
@@ -70,4 +73,12 @@ def _refund(sightings: Column) -> Column:
 
 
 def _announce(events: DataFrame, table: Table) -> None:
-    drain(events, table, once_per_batch(table, table.append))
+    def write(batch: DataFrame, notes: Notes) -> None:
+        with cached(batch):
+            rows, corrected = batch.drop("is_new"), batch.where("NOT is_new")
+            if table.exists and corrected.count():
+                table.merge(rows, ["transaction_id"], replacing=corrected, notes=notes)
+            else:
+                table.append(rows, notes)
+
+    drain(events, table, once_per_batch(table, write))

@@ -27,6 +27,11 @@ def test_from_the_collection_to_the_dashboard(spark, tmp_path, command):
 
     report = command(f"daily {shop} --format json --option path={tmp_path}/source")
     assert json.loads(report) == {"outcome": "published", "failed_tests": {}, "documents_loaded": 2}
+    assert "false" not in command(f"test {shop}")
+    (tmp_path / "checks.json").write_text('[{"kind": "unique", "column": "customer_id"}]')
+    stricter = f"transform {shop} --incremental --checks {tmp_path}/checks.json"
+    assert json.loads(command(stricter, status=1))["failed_tests"] == {"unique(customer_id)": 1}
+
     command(f"backfill {shop} 2026-07-01 2026-07-02")
     command(f"gold {shop} --table customers")
     assert rows_of(spark.table("daily_gold.customers"), "total_orders") == [(2,)]

@@ -16,6 +16,7 @@ from orderlake.operators.nesting import explode_with_ordinal, nest_children
 from orderlake.operators.pagerank import pagerank
 from orderlake.operators.running import greatest, row_count, running, total
 from orderlake.operators.sessions import sessionize
+from orderlake.operators.sketches import heavy_hitters
 from orderlake.operators.subtotals import distinct_subtotals, subtotals
 from tests.compare import assert_same_rows, rows_of
 from tests.shop import table
@@ -229,7 +230,7 @@ def test_heavy_hitters_stand_out_of_more_values_than_there_are_counters(spark):
     n = F.col("id")
     value = F.when(n % 10 == 0, "hot").when(n % 90 == 1, "").when(n % 9 > 0, n.cast("string"))
     rows = spark.range(90_000).select(value.alias("value"))
-    found = profiles.heavy_hitters(rows, ["value"], share=0.01, error=0.0005)
+    found = heavy_hitters(rows, ["value"], share=0.01, error=0.0005)
     assert rows_of(found, "filled_rows") == [(81_000,)] * 2
     estimates = dict(rows_of(found, "heavy_value", "estimated_lines"))
     assert estimates == pytest.approx({"hot": 9_000, "": 1_000}, abs=0.0005 * 81_000)

@@ -65,7 +65,7 @@ def test_a_hot_group_is_numbered_by_many_tasks(spark, configure, as_if_large):
     configure("spark.sql.shuffle.partitions", 40)
     rows = spark.range(60_000).selectExpr("id", "if(id % 2 = 0, 0, id) AS key")
     numbered = running(rows, ["key"], ["id"], before={"place": row_count()}).where("place >= 0")
-    assert largest_share(numbered, F.spark_partition_id()) < 0.2
+    assert largest_share(numbered, F.spark_partition_id()) < 1.5 / 40
     assert numbered.where("place != if(key = 0, id / 2, 0)").isEmpty()
 
 
