@@ -60,7 +60,7 @@ def schema_drift(lines: DataFrame) -> DataFrame:
 
 def document_versions(bronze: DataFrame) -> DataFrame:
     """Each document's rank among the versions of its order, and the one that staging uses."""
-    documents = read_fields(bronze, "transaction_id", "payment").selectExpr(
+    documents = read_fields(bronze, "transaction_id", "payment.status").selectExpr(
         "_id", "transaction_id", "ingested_at", "payment.status AS payment_status"
     )
     # Ranking reads its input twice, and the JSON should be parsed once.
@@ -70,7 +70,7 @@ def document_versions(bronze: DataFrame) -> DataFrame:
 
 def staging_outcomes(bronze: DataFrame) -> DataFrame:
     """Each load day's documents, split by why they do not reach silver or that they do."""
-    documents = read_fields(bronze, "transaction_id", "cart", "payment").select(
+    documents = read_fields(bronze, "transaction_id", "cart.sku", "payment.status").select(
         "transaction_id",
         *DOCUMENT_RECENCY,
         F.coalesce(is_paid(F.col("payment.status")), F.lit(False)).alias("paid"),

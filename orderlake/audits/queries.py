@@ -10,6 +10,7 @@ from orderlake.orders.documents import PAID_STATUSES, last_sent, read_export_fie
 from orderlake.orders.sales import sales_performance
 from orderlake.orders.staging import SILVER_CHECKS
 from orderlake.sources.datasets import read_table, read_tables
+from orderlake.sources.scratch import save
 
 
 def quality_gate_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -73,7 +74,7 @@ def layer_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_blocking_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The documents that must be mended for the daily job to publish after the export loads."""
     bronze, exports = read_tables(spark, data_dir, "bronze_orders", "order_exports")
-    sent = last_sent(read_export_fields(exports, "_id")).select(bronze.columns)
+    sent = save(last_sent(read_export_fields(exports, "_id")).select(bronze.columns))
     return loads.blocking_documents(upsert_by_key(bronze, sent, ["_id"]))
 
 

@@ -5,7 +5,8 @@ Reading takes two steps. `parse_json` with a `text_schema` keeps every leaf as t
 a quoted ``"3"`` and a faulty ``2.5`` alike into null without a word.
 """
 
-from collections.abc import Callable, Mapping
+from collections import defaultdict
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -99,6 +100,21 @@ def text_schema(data_type: DataType) -> DataType:
     return StringType()
 
 
+def pruned_schema(data_type: DataType, paths: Sequence[str]) -> DataType:
+    """The parts of ``data_type`` that dotted ``paths`` name. Parsing skips the others."""
+    if "" in paths:
+        return data_type
+    if isinstance(data_type, ArrayType):
+        return ArrayType(pruned_schema(data_type.elementType, paths))
+    inner_paths = defaultdict(list)
+    for name, _, rest in (path.partition(".") for path in paths):
+        inner_paths[name].append(rest)
+    pruned = StructType()
+    for name, rests in inner_paths.items():
+        pruned.add(name, pruned_schema(data_type[name].dataType, rests))
+    return pruned
+
+
 def convert_leaves(
     value: Column, data_type: DataType, cast: Callable[[Column, DataType], Column]
 ) -> Column:

@@ -14,6 +14,7 @@ from orderlake.functions.extended_json import (
     object_id,
     parse_json,
     parse_json_object,
+    pruned_schema,
     text_schema,
     to_document,
     wrapped,
@@ -79,10 +80,10 @@ def read_collection(
 
 
 def read_fields(rows: DataFrame, *fields: str) -> DataFrame:
-    """Add top-level fields of the JSON in ``document`` as columns, with text for every leaf.
+    """Add fields of the JSON in ``document`` as columns, with text for every leaf.
 
-    ``_id`` comes as the bare id. With ``cart`` comes ``bad_cart``, the text of a cart that is
-    neither null nor an array.
+    A field such as ``payment.status`` adds ``payment`` with only that part. ``_id`` comes as the
+    bare id. With ``cart`` comes ``bad_cart``, the text of a cart that is neither null nor an array.
     """
     return _read(rows, fields, parse_json).drop("readable")
 
@@ -99,20 +100,21 @@ def _read(
     rows: DataFrame, fields: Sequence[str], parse: Callable[[Column, T.StructType], Column]
 ) -> DataFrame:
     document, parsed = F.col("document"), F.col("_parsed")
-    columns = {"readable": parsed.isNotNull(), **{name: parsed[name] for name in fields}}
-    if "_id" in fields:
+    schema = pruned_schema(_AS_TEXT, fields)
+    columns = {"readable": parsed.isNotNull(), **{name: parsed[name] for name in schema.names}}
+    if "_id" in columns:
         columns["_id"] = object_id(parsed["_id"])
-    if "cart" in fields:
-        columns |= _cart_columns(parsed["cart"], F.when(parsed.isNotNull(), document))
-    schema = T.StructType([_AS_TEXT[name] for name in fields])
+    if "cart" in columns:
+        readable_text = F.when(parsed.isNotNull(), document)
+        columns |= _cart_columns(parsed["cart"], schema["cart"].dataType, readable_text)
     rows = with_column_once(rows, "_parsed", parse(document, schema))
     return rows.withColumns(columns).drop("_parsed")
 
 
-def _cart_columns(cart: Column, document: Column) -> dict[str, Column]:
+def _cart_columns(cart: Column, cart_type: T.DataType, document: Column) -> dict[str, Column]:
     """A cart that parses as null is read again: it may be no array, or hold more than objects."""
     raw = parse_json(document, "cart variant")["cart"]
-    cart = F.coalesce(cart, F.try_variant_get(raw, "$", _AS_TEXT["cart"].dataType.simpleString()))
+    cart = F.coalesce(cart, F.try_variant_get(raw, "$", cart_type.simpleString()))
     return {"cart": cart, "bad_cart": F.when(cart.isNull(), raw.cast("string"))}
 
 

@@ -57,7 +57,8 @@ def load_bronze_from_collection(
     """Bronze after the whole collection is upserted, with a few fields read from each document."""
     warehouse = bronze_warehouse(spark, data_dir, in_catalog=True)
     load_collection(warehouse, _collection(spark, data_dir), loaded_at)
-    return read_fields(warehouse[RAW_ORDERS].read(), "transaction_id", "cart", "payment").select(
+    bronze = warehouse[RAW_ORDERS].read()
+    return read_fields(bronze, "transaction_id", "cart.sku", "payment.status").select(
         "_id",
         "document",
         "ingested_at",

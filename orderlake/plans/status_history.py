@@ -23,25 +23,28 @@ def track_statuses(warehouse: Warehouse, lines: DataFrame) -> None:
     """
     history, bronze = warehouse[STATUS_HISTORY], warehouse[RAW_ORDERS]
     if bronze.exists and not history.exists:
-        merge_sightings(history, bronze_sightings(bronze.read()))
+        history.replace(_opening_periods(bronze.read()))
     new = lines.where(~in_loads(loads_taken(history)))
     if loads := loads_of(new):
         merge_sightings(history, export_sightings(new), noting_loads(history, loads))
 
 
-def bronze_sightings(bronze: DataFrame) -> DataFrame:
-    """Each stored document's status. An export line of the same time takes precedence."""
-    return read_fields(bronze, "payment").selectExpr(
+def _opening_periods(bronze: DataFrame) -> DataFrame:
+    """Each stored document's status. Having no line, it yields to an export of the same time."""
+    return read_fields(bronze, "payment.status").selectExpr(
         "_id",
+        "1 AS version_no",
         "payment.status AS payment_status",
-        "ingested_at AS seen_at",
-        "bigint(NULL) AS line_id",
+        "ingested_at AS valid_from",
+        "array(struct(ingested_at AS seen_at, bigint(NULL) AS line_id)) AS sightings",
+        "CAST(NULL AS timestamp_ntz) AS valid_to",
+        "true AS is_current",
     )
 
 
 def export_sightings(lines: DataFrame) -> DataFrame:
     """The status in each export line that has an id."""
-    accepted = read_export_fields(lines, "_id", "payment").dropna(subset="_id")
+    accepted = read_export_fields(lines, "_id", "payment.status").dropna(subset="_id")
     return accepted.selectExpr(
         "_id", "payment.status AS payment_status", "exported_at AS seen_at", "line_id"
     )

@@ -21,16 +21,19 @@ def announce_new_orders(
     warehouse: Warehouse, lines: DataFrame, city_aliases: DataFrame | None = None
 ) -> None:
     """Append each order to `NEW_ORDERS` as its first line shows it, with the city cleaned."""
+    fields = {
+        "customer_id": "customer.customer_id",
+        "payment_status": "payment.status",
+        "shipping_city": "customer.shipping_address.city",
+    }
     line = F.struct(
         F.col("exported_at").alias("first_seen_at"),
         "line_id",
         "seen_in",
-        F.col("customer.customer_id").alias("customer_id"),
-        F.col("payment.status").alias("payment_status"),
-        F.col("customer.shipping_address.city").alias("shipping_city"),
+        *(F.col(path).alias(name) for name, path in fields.items()),
     )
     orders = (
-        _order_lines(lines, "customer", "payment")
+        _order_lines(lines, *fields.values())
         .groupBy("transaction_id")
         .agg(F.min(line).alias("first_line"), only_seen_now(F.col("seen_in")).alias("is_new"))
         .where(F.col("first_line.seen_in") == batch_time())
@@ -44,7 +47,7 @@ def announce_new_orders(
 def match_refunds(warehouse: Warehouse, lines: DataFrame) -> None:
     """Append to `REFUNDS` each order that is seen refunded in a later load than completed."""
     sighting = F.struct(F.col("payment.status").alias("status"), "exported_at", "seen_in")
-    paid = _order_lines(lines, "payment").where(is_paid(F.col("payment.status")))
+    paid = _order_lines(lines, "payment.status").where(is_paid(F.col("payment.status")))
     # An order has two sightings at most for each load in a batch, however many lines it has.
     orders = paid.groupBy("transaction_id").agg(F.collect_set(sighting).alias("sightings"))
     earlier = F.filter("sightings", lambda seen: seen["seen_in"] != batch_time())

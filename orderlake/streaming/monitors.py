@@ -20,7 +20,8 @@ _WINDOW_KEYS = ["window_start", "payment_method"]
 
 def monitor_quality(warehouse: Warehouse, lines: DataFrame) -> None:
     """Keep each load's counts of the known kinds of dirt current in `LOAD_QUALITY`."""
-    lines = read_export_fields(lines, "transaction_id", "customer", "cart", "payment")
+    figures = "cart.financials.unit_price", "cart.financials.quantity"
+    lines = read_export_fields(lines, "transaction_id", "customer.customer_id", "payment", *figures)
     negative_price = any_line("unit_price", lambda text: _number(text) < 0)
     nonpositive_quantity = any_line("quantity", lambda text: _number(text) <= 0)
     gate_risks = F.count_if(any_of(gate_faults().values()))

@@ -119,6 +119,12 @@ def test_a_json_path_gives_text_or_null():
     )
 
 
+def test_a_schema_is_pruned_through_structs_and_arrays():
+    schema = StructType.fromDDL("a struct<x: int, y: int>, b array<struct<x: int, y: int>>, c int")
+    pruned = extended_json.pruned_schema(schema, ["b.y", "a.x", "a"])
+    assert pruned.simpleString() == "struct<b:array<struct<y:int>>,a:struct<x:int,y:int>>"
+
+
 def test_an_id_is_a_wrapped_or_a_bare_string():
     ids = {'{"$oid": "ab"}': "ab", '"ab"': "ab", '""': ""}
     no_ids = dict.fromkeys(["7", '{"$oid": 7}', '{"$oid": null}', "{}", '["ab"]', "null"])
