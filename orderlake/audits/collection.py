@@ -8,8 +8,15 @@ from orderlake.functions.conditions import names_where
 from orderlake.functions.extended_json import to_document
 from orderlake.functions.hashing import fingerprint
 from orderlake.functions.money import repair_sign, round_money, sum_or_zero
-from orderlake.operators.versions import compare_by_key
-from orderlake.orders.documents import ORDER, ORDER_FIELDS, current_orders, decode_orders, is_paid
+from orderlake.operators.versions import compare_by_key, dedupe_latest, rank_versions
+from orderlake.orders.documents import (
+    ORDER,
+    ORDER_FIELDS,
+    cart_value,
+    current_orders,
+    decode_orders,
+    is_paid,
+)
 
 
 def differences_from_bronze(documents: DataFrame, bronze: DataFrame) -> DataFrame:
@@ -56,6 +63,25 @@ def duplicate_transactions(documents: DataFrame) -> DataFrame:
     return transactions.where("document_count > 1")
 
 
+def collision_losses(documents: DataFrame) -> DataFrame:
+    """The paid orders that a later order of another customer hides by sharing their transaction id.
+
+    Each customer's documents of a transaction are taken as the versions of one order.
+    """
+    attributed = documents.select(
+        "_id",
+        "transaction_id",
+        "customer.customer_id",
+        is_paid(F.col("payment.status")).alias("paid"),
+        round_money(cart_value()).alias("gross_value"),
+    ).dropna(subset=["transaction_id", "customer_id"])
+    orders = dedupe_latest(attributed, ["transaction_id", "customer_id"], ["_id"])
+    hidden = rank_versions(orders, ["transaction_id"], ["_id"]).where("paid AND version_rank > 1")
+    return hidden.selectExpr(
+        "_id", "transaction_id", "customer_id", "gross_value", "latest._id AS hidden_by"
+    )
+
+
 def sign_repairs(documents: DataFrame) -> DataFrame:
     """For each product, the paid lines with a wrong sign and the revenue that their repair adds."""
     paid_cart = F.when(is_paid(F.col("payment.status")), F.col("cart"))

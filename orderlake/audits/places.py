@@ -3,15 +3,40 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from orderlake.functions.money import round_money
+from orderlake.functions.text import spelling_key
 from orderlake.operators.components import linked_groups
 from orderlake.operators.spelling import near_matches, one_edit_patterns
-from orderlake.orders.cities import alias_lookup, city_spellings
+from orderlake.orders.cities import alias_lookup, city_spellings, clean_cities
+from orderlake.orders.sales import net_total, sale_period
 from orderlake.sources.scratch import save
 
 _ZIP_CODE = r"\A([0-9]{5})-?[0-9]{3}\z"
 _LAST_PREFIX = 99_999
 
 
+def cleaning_coverage(items: DataFrame, aliases: DataFrame) -> DataFrame:
+    """Each month's spellings, lines and revenue, by what the alias table makes of the city.
+
+    A city is ``proper`` as it is, ``respelled``, ``unlisted`` in the table, or ``missing``.
+    """
+    by_spelling = items.groupBy(sale_period("month").alias("month_start"), "shipping_city")
+    spellings = by_spelling.agg(F.count("*").alias("lines"), net_total().alias("net"))
+    entered = F.col("entered")
+    state = (
+        F.when(entered.isNull() | (spelling_key(entered) == ""), "missing")
+        .when(~F.col("is_mapped"), "unlisted")
+        .when(entered == F.col("shipping_city"), "proper")
+        .otherwise("respelled")
+    )
+    cleaned = clean_cities(spellings.withColumn("entered", F.col("shipping_city")), aliases)
+    return cleaned.groupBy("month_start", state.alias("city_is")).agg(
+        F.count(entered).alias("spellings"),
+        F.sum("lines").alias("line_count"),
+        round_money(F.sum("net")).alias("net_revenue"),
+    )
+
+
 def city_suggestions(items: DataFrame, aliases: DataFrame, max_edits: int = 2) -> DataFrame:
     """The spellings that the alias table misses, each with the nearest city if one is near."""
     known = alias_lookup(aliases)

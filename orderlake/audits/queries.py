@@ -106,11 +106,21 @@ def duplicate_transaction_audit(spark: SparkSession, data_dir: str) -> DataFrame
     return collection.duplicate_transactions(read_table(spark, data_dir, "order_documents"))
 
 
+def order_collision_losses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The paid orders that deduplication drops as versions of another customer's order."""
+    return collection.collision_losses(read_table(spark, data_dir, "order_documents"))
+
+
 def sign_repair_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each product's lines with a negative price or quantity, and what their repair is worth."""
     return collection.sign_repairs(read_table(spark, data_dir, "order_documents"))
 
 
+def city_cleaning_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each month's revenue the alias table would move, and how much it cannot place."""
+    return places.cleaning_coverage(*read_tables(spark, data_dir, "staged_items", "city_aliases"))
+
+
 def unmapped_city_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The city spellings that the alias table misses, with the closest known city."""
     return places.city_suggestions(*read_tables(spark, data_dir, "staged_items", "city_aliases"))

@@ -211,6 +211,18 @@ DUPLICATE_TRANSACTIONS = """
            max(_id) AS surviving_id
     FROM order_documents WHERE transaction_id IS NOT NULL GROUP BY 1 HAVING count(*) > 1"""
 
+_CART_VALUE = """list_sum([
+    abs(CAST(line.financials.unit_price AS DECIMAL(22,2)) * line.financials.quantity)
+    FOR line IN cart])"""
+
+COLLISION_LOSSES = f"""
+    SELECT _id, transaction_id, customer.customer_id,
+           if(cart IS NULL, NULL, {cents(f"coalesce({_CART_VALUE}, 0)")}) AS gross_value,
+           max(_id) OVER (PARTITION BY transaction_id) AS hidden_by
+    FROM order_documents WHERE transaction_id IS NOT NULL AND customer.customer_id IS NOT NULL
+    QUALIFY _id < hidden_by AND payment.status IN {PAID}
+        AND _id = max(_id) OVER (PARTITION BY transaction_id, customer.customer_id)"""
+
 SIGN_REPAIRS = f"""
     SELECT sku, count(*) AS line_count, count(*) FILTER (unit_price < 0) AS negative_prices,
            count(*) FILTER (quantity < 0) AS negative_quantities,
@@ -222,6 +234,16 @@ SIGN_REPAIRS = f"""
           WHERE payment.status IN {PAID})
     GROUP BY 1"""
 
+CLEANING_COVERAGE = f"""
+    SELECT CAST(date_trunc('month', processed_at) AS DATE) AS month_start,
+           CASE WHEN coalesce(trim(shipping_city, ' '), '') = '' THEN 'missing'
+                WHEN known_city IS NULL THEN 'unlisted'
+                WHEN known_city = shipping_city THEN 'proper' ELSE 'respelled' END AS city_is,
+           count(DISTINCT shipping_city) AS spellings, count(*) AS line_count,
+           {cents(NET_TOTAL)} AS net_revenue
+    FROM staged_items LEFT JOIN {KNOWN_CITIES} ON city_key = upper(trim(shipping_city, ' '))
+    GROUP BY 1, 2"""
+
 _SPELLINGS = """(
     SELECT upper(trim(shipping_city, ' ')) AS city_key, count(*) AS line_count
     FROM staged_items WHERE trim(shipping_city, ' ') <> '' GROUP BY 1)"""

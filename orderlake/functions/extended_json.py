@@ -47,7 +47,7 @@ def parse_json_object(text: Column, schema: StructType) -> Column:
     """`parse_json` for a text that `is_json_object`, and null for any other.
 
     One pass does both, unless it meets trouble. Spark reads on after a field of the wrong shape
-    and after bad syntax within a field alike, so only then a second pass has to tell them apart.
+    and after bad syntax within a field alike, so only then further passes tell them apart.
     """
     element = StructType([*schema, StructField("$end", StringType())])
     envelope = StructType().add("values", ArrayType(element)).add("trouble", StringType())
@@ -55,9 +55,9 @@ def parse_json_object(text: Column, schema: StructType) -> Column:
     options = {**_STANDARD_JSON, "columnNameOfCorruptRecord": "trouble"}
 
     def if_whole(parsed: Column) -> Column:
-        reached_end = _ends_on_marker(parsed["values"], text)
-        is_whole = F.when(parsed["trouble"].isNull(), reached_end).otherwise(is_json_object(text))
-        return F.when(is_whole, F.get(parsed["values"], 0))
+        at_once = F.when(_ends_on_marker(parsed["values"], text), F.get(parsed["values"], 0))
+        step_by_step = F.when(is_json_object(text), parse_json(text, element))
+        return F.when(parsed["trouble"].isNull(), at_once).otherwise(step_by_step)
 
     # As the argument of a lambda, the parse runs once however often it is referred to.
     return F.get(F.transform(F.array(F.from_json(marked, envelope, options)), if_whole), 0)

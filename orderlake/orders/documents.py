@@ -111,11 +111,19 @@ def _read(
     return rows.withColumns(columns).drop("_parsed")
 
 
-def _cart_columns(cart: Column, cart_type: T.DataType, document: Column) -> dict[str, Column]:
+def _cart_columns(cart: Column, cart_type: T.ArrayType, document: Column) -> dict[str, Column]:
     """A cart that parses as null is read again: it may be no array, or hold more than objects."""
-    raw = parse_json(document, "cart variant")["cart"]
-    cart = F.coalesce(cart, F.try_variant_get(raw, "$", cart_type.simpleString()))
-    return {"cart": cart, "bad_cart": F.when(cart.isNull(), raw.cast("string"))}
+
+    def read_as(data_type: str) -> Column:
+        return parse_json(document, f"cart {data_type}")["cart"]
+
+    cart = F.coalesce(
+        cart,
+        F.try_variant_get(read_as("variant"), "$", cart_type.simpleString()),
+        # A variant cannot hold an object that repeats a key.
+        F.transform(read_as("array<string>"), lambda text: parse_json(text, cart_type.elementType)),
+    )
+    return {"cart": cart, "bad_cart": F.when(cart.isNull(), read_as("string"))}
 
 
 def checked_cart() -> Column:

@@ -12,7 +12,7 @@ from orderlake.orders.documents import read_export_fields, read_fields
 from orderlake.plans.progress import loads_taken, noting_loads
 from orderlake.plans.tables import RAW_ORDERS, STATUS_HISTORY
 from orderlake.sources.exports import in_loads, loads_of
-from orderlake.sources.scratch import save
+from orderlake.sources.scratch import saved
 from orderlake.sources.warehouse import Notes, Table, Warehouse
 
 
@@ -71,9 +71,8 @@ def status_periods(sightings: DataFrame) -> DataFrame:
 
 def merge_sightings(history: Table, sightings: DataFrame, notes: Notes | None = None) -> None:
     """Close and open the stored periods of the documents that were sighted."""
-    if history.exists:
-        sightings = save(sightings)
-        known = history.read(near=sightings).join(sightings.select("_id").distinct(), "_id", "semi")
-        earlier = known.select("_id", "payment_status", F.inline("sightings"))
-        sightings = sightings.unionByName(earlier)
-    history.merge(status_periods(sightings), ["_id"], notes=notes)
+    with saved(sightings) as seen:
+        if history.exists:
+            known = history.read(near=seen).join(seen.select("_id").distinct(), "_id", "semi")
+            seen = seen.unionByName(known.select("_id", "payment_status", F.inline("sightings")))
+        history.merge(status_periods(seen), ["_id"], notes=notes)

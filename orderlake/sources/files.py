@@ -22,13 +22,18 @@ def make_folder(spark: SparkSession, path: str) -> None:
     file_system.mkdirs(location)
 
 
-def make_temporary_folder(spark: SparkSession, parent: str, prefix: str) -> str:
-    """Create a folder under a new name. It is removed when the application ends."""
-    path = f"{parent}/{prefix}-{uuid4().hex}"
-    file_system, location = _locate(spark, path)
-    file_system.mkdirs(location)
-    file_system.deleteOnExit(location)
-    return path
+class TemporaryFolder:
+    """A folder created under a new name. It is removed when the application ends, or sooner."""
+
+    def __init__(self, spark: SparkSession, parent: str, prefix: str):
+        self.path = f"{parent}/{prefix}-{uuid4().hex}"
+        self._file_system, self._created = _locate(spark, self.path)
+        self._file_system.mkdirs(self._created)
+        self._file_system.deleteOnExit(self._created)
+
+    def remove(self) -> None:
+        self._file_system.delete(self._created, True)
+        self._file_system.cancelDeleteOnExit(self._created)
 
 
 def _matches(spark: SparkSession, pattern: str):

@@ -6,34 +6,31 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from orderlake.sources import files
+from orderlake.sources.files import TemporaryFolder
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A new folder under ``spark.checkpoint.dir`` that lasts as long as the application."""
-    return files.make_temporary_folder(spark, _shared_folder(spark), f"orderlake-{purpose}")
-
-
-def _shared_folder(spark: SparkSession) -> str:
-    context = spark.sparkContext
-    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if folder:
-        return folder
-    if not context.master.startswith("local"):
-        raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="orderlake-"))
-    return context.getCheckpointDir()
+    return _new_folder(spark, purpose).path
 
 
 def save(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once, as a table in the shared folder, and go on from that table.
+    """Compute ``rows`` once, as a table in a scratch folder, and go on from that table.
 
     This cuts the lineage. It also tells Spark the true size of the rows, so a later join
     broadcasts them only if they are small and otherwise shuffles them and splits hot keys.
     """
-    path = f"{scratch_folder(rows.sparkSession, 'saved')}/rows"
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return _written(rows, scratch_folder(rows.sparkSession, "saved"))
+
+
+@contextmanager
+def saved(rows: DataFrame) -> Iterator[DataFrame]:
+    """`save` rows for the actions in a block, and give their space back after it."""
+    folder = _new_folder(rows.sparkSession, "saved")
+    try:
+        yield _written(rows, folder.path)
+    finally:
+        folder.remove()
 
 
 @contextmanager
@@ -44,3 +41,23 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         yield rows
     finally:
         rows.unpersist()
+
+
+def _written(rows: DataFrame, folder: str) -> DataFrame:
+    rows.write.parquet(f"{folder}/rows")
+    return rows.sparkSession.read.schema(rows.schema).parquet(f"{folder}/rows")
+
+
+def _new_folder(spark: SparkSession, purpose: str) -> TemporaryFolder:
+    return TemporaryFolder(spark, _shared_folder(spark), f"orderlake-{purpose}")
+
+
+def _shared_folder(spark: SparkSession) -> str:
+    context = spark.sparkContext
+    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if folder:
+        return folder
+    if not context.master.startswith("local"):
+        raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share")
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="orderlake-"))
+    return context.getCheckpointDir()

@@ -24,7 +24,7 @@ from pyspark.sql.types import StructType
 from orderlake.operators.joins import join_on
 from orderlake.sources import files
 from orderlake.sources.datasets import spread_json
-from orderlake.sources.scratch import save, scratch_folder
+from orderlake.sources.scratch import saved, scratch_folder
 
 DEFAULT_LAYER = "silver"
 
@@ -225,12 +225,12 @@ class Table:
         self, folders: list[str], version: _Version, outdated: DataFrame
     ) -> tuple[list[str], list[str]]:
         """Rewrite folders in one pass as the rows that stay and the rows with outdated keys."""
-        # Saved, the keys have a known size, and a few of them spare the stored rows a shuffle.
-        marks = save(outdated.distinct()).withColumn("outdated", F.lit(True))
-        marked = join_on(self._scan(folders, version.schema), marks, outdated.columns, "left")
-        marked = marked.fillna({"outdated": False})
-        gather = None in map(_partition_of, folders)
-        written = self._write(marked, self._spec.partitioning, ["outdated"], gather)
+        stored, gather = self._scan(folders, version.schema), None in map(_partition_of, folders)
+        # Saved, the keys have a known size, and if they are few the stored rows are not shuffled.
+        with saved(outdated.distinct()) as keys:
+            marks = keys.withColumn("outdated", F.lit(True))
+            marked = join_on(stored, marks, keys.columns, "left").fillna({"outdated": False})
+            written = self._write(marked, self._spec.partitioning, ["outdated"], gather)
         removed = [folder for folder in written if "/outdated=true" in folder]
         return [folder for folder in written if folder not in removed], removed
 

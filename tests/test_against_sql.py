@@ -76,7 +76,9 @@ STATED_IN_SQL = {
     audits.late_arrival_profile: audits_sql.ARRIVAL_LAGS,
     audits.source_bronze_reconciliation: audits_sql.DIFFERENCES_FROM_BRONZE,
     audits.duplicate_transaction_audit: audits_sql.DUPLICATE_TRANSACTIONS,
+    audits.order_collision_losses: audits_sql.COLLISION_LOSSES,
     audits.sign_repair_impact: audits_sql.SIGN_REPAIRS,
+    audits.city_cleaning_coverage: audits_sql.CLEANING_COVERAGE,
     audits.unmapped_city_suggestions: audits_sql.CITY_SUGGESTIONS,
     audits.city_spelling_clusters: audits_sql.SPELLING_CLUSTERS,
     audits.postal_geography_check: audits_sql.POSTAL_VERDICTS,

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from orderlake.sources import files
-from orderlake.sources.scratch import save
+from orderlake.sources.scratch import saved
 from orderlake.sources.warehouse import TableSpec, Warehouse, by_month
 from tests.compare import rows_of
 from tests.shop import Stopped, table
@@ -126,7 +126,10 @@ def test_layers_are_schemas_for_sql_users(spark, tmp_path):
     assert rows_of(warehouse.read_layer("gold", "sales")) == [*ROWS[:3], ("c", JUNE, 9)]
 
 
-def test_intermediate_results_go_to_the_shared_folder(spark):
-    saved_files = save(sales(*ROWS)).inputFiles()
-    assert saved_files
-    assert all(spark.conf.get("spark.checkpoint.dir") in file for file in saved_files)
+def test_intermediate_results_go_to_the_shared_folder_and_leave_it_as_it_was(spark):
+    shared = spark.conf.get("spark.checkpoint.dir")
+    names = set(os.listdir(shared))
+    with saved(sales(*ROWS)) as rows:
+        assert rows_of(rows) == ROWS
+        assert all(shared in file for file in rows.inputFiles())
+    assert set(os.listdir(shared)) == names
