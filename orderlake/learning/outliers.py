@@ -12,8 +12,7 @@ from orderlake.orders.sales import line_gross, line_net
 from orderlake.sources.scratch import save
 
 _ORDER_KEYS = ["_id", "transaction_id"]
-# The histogram bin of a missing value, beyond the bins of all numbers that a document can hold.
-_NO_VALUE = 1000
+_BUYER_DETAILS = ["customer_id", "age", "city", "state", "zip_code"]
 
 
 def unusual_orders(documents: DataFrame) -> DataFrame:
@@ -22,6 +21,7 @@ def unusual_orders(documents: DataFrame) -> DataFrame:
     Each aspect of an order is a number, and gets a histogram with bins that double in width. A
     bin's surprise is the logarithm of how much rarer it is than the fullest one, and the score
     adds up an order's surprises (histogram-based outlier scoring, Goldstein and Dengel, 2012).
+    What is missing counts once, as an aspect of its own, and not in each aspect that needs it.
     An order is its transaction's last document; a document without a transaction stands alone.
     """
     orders = save(_aspects(save(_latest_orders(documents))))
@@ -59,7 +59,8 @@ def _aspects(orders: DataFrame) -> DataFrame:
         "years_from_usual_age": F.abs(F.col("age").cast("long") - F.coalesce("usual_age", "age")),
         "state_not_the_citys": F.col("state") != F.coalesce("usual_state", "state"),
         "zip_code_malformed": ~F.col("zip_code").rlike(FULL_ZIP_CODE),
-        "cart_lines": F.array_size("cart"),
+        "missing_buyer_details": sum(F.isnull(name).cast("int") for name in _BUYER_DETAILS),
+        "cart_lines": F.coalesce(F.array_size("cart"), F.lit(0)),
     }
     usual_price = F.abs(F.coalesce("usual_unit_price", "unit_price")).cast("double")
     price_percent = F.try_divide("unit_price", usual_price) * 100
@@ -70,7 +71,7 @@ def _aspects(orders: DataFrame) -> DataFrame:
         "highest_quantity": F.max("quantity"),
         "lowest_discount_percent": F.min("discount_applied") * 100,
         "highest_discount_percent": F.max("discount_applied") * 100,
-        "incomplete_lines": F.count_if(line_net().isNull()),
+        "incomplete_lines": F.count_if(line_net().isNull() & (F.col("cart_lines") > 0)),
         "cart_value": F.sum(F.abs(line_gross())),
     }
 
@@ -102,17 +103,17 @@ def _surprises(orders: DataFrame, aspects: Sequence[str]) -> list[Column]:
     bins = [_bin(F.col(aspect)) for aspect in aspects]
     binned = orders.select(F.posexplode(F.array(*bins)).alias("aspect", "bin"))
     histograms: list[dict[int, int]] = [{} for _ in aspects]
-    for aspect, number, count in binned.groupBy("aspect", "bin").count().collect():
+    for aspect, number, count in binned.dropna().groupBy("aspect", "bin").count().collect():
         histograms[aspect][number] = count
 
     def surprise(number: Column, histogram: dict[int, int]) -> Column:
         fullest = max(histogram.values(), default=1)
         pairs = ", ".join(f"{at}, {math.log(fullest / count)}D" for at, count in histogram.items())
-        return F.try_element_at(F.expr(f"map({pairs})").cast("map<bigint,double>"), number)
+        by_bin = F.expr(f"map({pairs})").cast("map<bigint,double>")
+        return F.coalesce(F.try_element_at(by_bin, number), F.lit(0.0))
 
     return list(map(surprise, bins, histograms))
 
 
 def _bin(number: Column) -> Column:
-    doublings = F.ceil(F.log2(F.abs(number) + 1))
-    return F.coalesce(F.when(number < 0, -doublings).otherwise(doublings), F.lit(_NO_VALUE))
+    return F.signum(number).cast("long") * F.ceil(F.log2(F.abs(number) + 1))

@@ -4,19 +4,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderlake.functions.text import spelling_key
+from orderlake.sources.scratch import save
 
 
 def alias_lookup(aliases: DataFrame) -> DataFrame:
     """One ``known_city`` for each ``city_key``; of conflicting entries, the first by code point."""
     complete = aliases.dropna(subset=["spelling", "city"])
     by_key = complete.groupBy(spelling_key(F.col("spelling")).alias("city_key"))
-    return by_key.agg(F.min("city").alias("known_city"))
+    return save(by_key.agg(F.min("city").alias("known_city")))
 
 
 def clean_cities(rows: DataFrame, aliases: DataFrame) -> DataFrame:
     """Replace each listed ``shipping_city`` by its proper name, and say so in ``is_mapped``.
 
-    Spark broadcasts the lookup while its files are small and shuffles it beyond that.
+    Spark broadcasts the saved lookup while it is small, and beyond that splits hot cities.
     """
     matches = spelling_key(F.col("shipping_city")) == F.col("city_key")
     cleaned = {

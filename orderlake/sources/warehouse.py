@@ -152,14 +152,23 @@ class Table:
         return self._scan(folders, versions[-1].schema)
 
     def unused_folders(self, versions_kept: int) -> list[str]:
-        """The data folders that none of the last versions needs, for the operator to expire."""
+        """The data folders that none of the last versions needs, for the operator to expire.
+
+        A table that is refreshed from this one needs all versions since its last refresh.
+        """
         if versions_kept < 1:
             raise ValueError("The current version must be kept")
         newest = self.version
         kept = [self._load(n) for n in range(max(newest - versions_kept, 0) + 1, newest + 1)]
-        used = [folder for each in kept for folder in each.folders + (each.changes or [])]
-        writes = files.find(self._spark, f"{self.home}/data/*")
-        return [write for write in writes if not any(folder.startswith(write) for folder in used)]
+        used = {folder for each in kept for folder in each.folders + (each.changes or [])}
+        unused, pending = [], files.find(self._spark, f"{self.home}/data/*")
+        while pending:
+            folder = pending.pop()
+            if any(inner.startswith(f"{folder}/") for inner in used):
+                pending += files.find(self._spark, f"{folder}/*=*")
+            elif folder not in used:
+                unused.append(folder)
+        return sorted(unused)
 
     def attach(self, path: str) -> None:
         """Make existing Parquet files the table's content, without copying or changing them."""

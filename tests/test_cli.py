@@ -1,6 +1,7 @@
 """The commands, in the order in which a team would use them."""
 
 import json
+from pathlib import Path
 
 import pytest
 
@@ -67,6 +68,11 @@ def test_from_a_faulty_export_to_a_mart_of_its_sound_lines(spark, tmp_path, land
         assert spark.table(f"screened_{name}").count() == 1
 
 
+def test_every_named_query_is_documented():
+    catalogue = (Path(__file__).parents[1] / "docs" / "queries.md").read_text()
+    assert [name for name in QUERIES if f"| `{name}` |" not in catalogue] == []
+
+
 def test_named_queries_are_listed_and_run(odd_shop, command):
     assert [entry.split(":")[0] for entry in command("queries").splitlines()] == list(QUERIES)
     assert "FAILED" in command(f"query check_accepted_values {odd_shop}")

@@ -187,6 +187,12 @@ def test_planted_faults_are_the_most_unusual_orders(spark):
     assert {row.transaction_id: row.main_aspect for row in ranked[:3]} == dict(zip(faults, faults))
 
 
+def test_an_empty_cart_is_one_surprise_and_not_one_for_each_missing_figure(spark):
+    orders = bronze(*(document(n, f"T{n}") for n in range(50)), document(50, "empty", cart=[]))
+    unusual = outliers.unusual_orders(decode_orders(orders)).where("unusual_score > 0")
+    assert rows_of(unusual.drop("_id")) == [("empty", round(np.log(50), 6), "cart_lines", 0)]
+
+
 def test_every_odd_order_gets_a_score(spark, odd_shop, odd_orders):
     scores = frame(queries.unusual_order_scores(spark, odd_shop))
     assert len(scores) == odd_orders.select(F.coalesce("transaction_id", "_id")).distinct().count()

@@ -108,8 +108,11 @@ def test_unused_folders_are_those_of_older_versions(stored):
     stored.replace(sales(*ROWS))
     stored.merge(sales(("a", MAY, 9)), ["key"])
     assert stored.unused_folders(versions_kept=3) == []
-    (unused,) = stored.unused_folders(versions_kept=1)
-    assert all(Path(unused).name in file for file in first_files)
+    first_write, replaced_month = sorted(stored.unused_folders(versions_kept=1), key=len)
+    assert all(Path(first_write).name in file for file in first_files)
+    assert replaced_month.endswith("part=202605")
+    in_use = "\n".join(stored.read().inputFiles())
+    assert replaced_month.partition("/data/")[2] not in in_use
     with pytest.raises(ValueError, match="current version"):
         stored.unused_folders(versions_kept=0)
 
