@@ -26,17 +26,14 @@ def unusual_orders(documents: DataFrame) -> DataFrame:
     """
     orders = save(_aspects(save(_latest_orders(documents))))
     aspects = [column for column in orders.columns if column not in _ORDER_KEYS]
-    findings = [
-        F.struct(amount.alias("surprise"), F.lit(name).alias("aspect"), F.col(name).alias("value"))
-        for name, amount in zip(aspects, _surprises(orders, aspects))
-    ]
-    score = F.aggregate("findings.surprise", F.lit(0.0), lambda total, one: total + one)
-    main = F.when(score > 0, F.array_max("findings"))
-    return orders.withColumn("findings", F.array(*findings)).select(
+    score = F.aggregate("surprises", F.lit(0.0), lambda total, one: total + one)
+    largest = F.array_max("surprises")
+    main = F.when(largest > 0, F.array_position("surprises", largest).cast("int") - 1)
+    return orders.withColumn("surprises", F.array(*_surprises(orders, aspects))).select(
         *_ORDER_KEYS,
         F.round(score, 6).alias("unusual_score"),
-        main["aspect"].alias("main_aspect"),
-        main["value"].alias("main_value"),
+        F.get(F.lit(aspects), main).alias("main_aspect"),
+        F.get(F.array(*aspects), main).alias("main_value"),
     )
 
 

@@ -31,7 +31,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     while not edges.isEmpty():
         leaders = save(_leaders(edges))
         passes.append(leaders)
-        edges = save(_both_ways(_contract(edges, leaders)))
+        edges = save(_both_ways(_between_leaders(edges, leaders)))
 
     components = passes.pop() if passes else edges.withColumnRenamed("other", "leader")
     for leaders in reversed(passes):
@@ -58,7 +58,7 @@ def _leaders(edges: DataFrame) -> DataFrame:
     return edges.join(degrees, "other").groupBy("node").agg(best["id"].alias("leader"))
 
 
-def _contract(edges: DataFrame, leaders: DataFrame) -> DataFrame:
+def _between_leaders(edges: DataFrame, leaders: DataFrame) -> DataFrame:
     return (
         edges.where("node < other")
         .join(leaders, "node")

@@ -8,11 +8,6 @@ from pyspark.sql import functions as F
 from orderlake.sources.scratch import save
 
 
-def item_counts(members: DataFrame) -> DataFrame:
-    """The number of ``baskets`` that hold each item."""
-    return members.groupBy("item").agg(F.count("*").alias("baskets"))
-
-
 def cooccurrence_counts(members: DataFrame, block_size: int = 64) -> DataFrame:
     """The number of ``baskets`` shared by ``item_a`` and a greater ``item_b``, where there is any.
 
@@ -60,7 +55,7 @@ def frequent_itemsets(members: DataFrame, min_baskets: int) -> DataFrame:
     Sets grow by one item in each pass, and only frequent ones grow on. A basket is reduced to its
     frequent items, of which there are at most the number of members divided by ``min_baskets``.
     """
-    frequent_items = save(item_counts(members).where(F.col("baskets") >= min_baskets))
+    frequent_items = save(members.groupBy("item").count().where(F.col("count") >= min_baskets))
     contents = members.join(frequent_items, "item", "semi").groupBy("basket")
     distinct_baskets = (
         contents.agg(F.sort_array(F.collect_list("item")).alias("rest"))

@@ -1,16 +1,25 @@
 """PageRank of an undirected, weighted graph."""
 
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from orderlake.sources.scratch import save
 
 
-def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-9) -> DataFrame:
+def pagerank(
+    edges: DataFrame,
+    clique: DataFrame | None = None,
+    damping: float = 0.85,
+    tolerance: float = 1e-9,
+) -> DataFrame:
     """Each ``node`` with its number of ``neighbours`` and its ``score``. Scores sum to 1.
 
     ``edges`` holds each pair of different nodes once, as ``node``, ``other`` and a positive
-    ``weight``. No score is off by more than ``tolerance`` of itself.
+    ``weight``. Any two of the nodes in ``clique`` are joined by a further weight of 1, without
+    those edges ever being made. No score is off by more than ``tolerance`` of itself.
 
     The scores solve ``score - damping * inflow(score) = (1 - damping) / nodes``. In an undirected
     graph that system is symmetric when each node is weighed by one over its strength. So conjugate
@@ -19,18 +28,55 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-9) -
     """
     reverse = F.struct(F.col("other").alias("node"), F.col("node").alias("other"))
     arcs = save(edges.select(F.inline(F.array(F.struct("node", "other"), reverse)), "weight"))
-    totals = F.count("*").alias("neighbours"), F.sum("weight").alias("strength")
-    nodes = save(arcs.groupBy("node").agg(*totals))
-    node_count = nodes.count()
+    nodes = save(_nodes(arcs, clique))
     state = nodes.withColumns(dict.fromkeys(["score", "direction", "direction_image"], F.lit(0.0)))
-    if node_count:
+    if node_count := nodes.count():
         jump = (1 - damping) / node_count
-        state = _solve(state.withColumn("residual", F.lit(jump)), arcs, damping, tolerance * jump)
+        system = partial(_with_image, arcs=arcs, has_clique=clique is not None, damping=damping)
+        state = _solve(state.withColumn("residual", F.lit(jump)), system, tolerance * jump)
     return state.select("node", "neighbours", "score")
 
 
-def _solve(state: DataFrame, arcs: DataFrame, damping: float, max_residual: float) -> DataFrame:
-    state, sums = _apply_to_residual(state, arcs, damping)
+def _nodes(arcs: DataFrame, clique: DataFrame | None) -> DataFrame:
+    links = arcs.withColumns({"neighbours": F.lit(1), "in_clique": F.lit(False)})
+    if clique is not None:
+        mates = clique.count() - 1
+        marked = links.join(clique.selectExpr("node", "true AS starts"), "node", "left")
+        marked = marked.join(clique.selectExpr("node AS other", "true AS ends"), "other", "left")
+        unless_mates = F.when(F.col("starts") & F.col("ends"), 0).otherwise(1)
+        to_mates = {"neighbours": F.lit(mates), "weight": F.lit(mates), "in_clique": F.lit(True)}
+        links = marked.withColumn("neighbours", unless_mates)
+        links = links.unionByName(clique.withColumns(to_mates), allowMissingColumns=True)
+    nodes = links.groupBy("node").agg(
+        F.sum("neighbours").alias("neighbours"),
+        F.sum("weight").alias("strength"),
+        F.bool_or("in_clique").alias("in_clique"),
+    )
+    return nodes.where("neighbours > 0")
+
+
+def _with_image(state: DataFrame, arcs: DataFrame, has_clique: bool, damping: float) -> DataFrame:
+    """Add ``residual_image``, the system's left side applied to ``residual``.
+
+    Spark knows the size of the saved state, and broadcasts it to the arcs only while it is small.
+    """
+    outflow, inflow = F.col("residual") / F.col("strength"), F.coalesce("inflow", F.lit(0.0))
+    along_arcs = (
+        arcs.join(state.select("node", outflow.alias("outflow")), "node")
+        .groupBy(F.col("other").alias("node"))
+        .agg(F.sum(F.col("weight") * F.col("outflow")).alias("inflow"))
+    )
+    if has_clique:
+        from_clique = state.where("in_clique").agg(F.sum(outflow)).scalar()
+        inflow += F.when(F.col("in_clique"), from_clique - outflow).otherwise(0)
+    image = F.col("residual") - damping * inflow
+    return state.join(along_arcs, "node", "left").withColumn("residual_image", image).drop("inflow")
+
+
+def _solve(
+    state: DataFrame, with_image: Callable[[DataFrame], DataFrame], max_residual: float
+) -> DataFrame:
+    state, sums = _save_and_sum(with_image(state))
     stride, momentum = sums["norm"] / sums["curvature"], 0.0
     while True:
         direction = F.col("residual") + momentum * F.col("direction")
@@ -42,32 +88,19 @@ def _solve(state: DataFrame, arcs: DataFrame, damping: float, max_residual: floa
             "direction_image": direction_image,
         }
         norm_before = sums["norm"]
-        state, sums = _apply_to_residual(state.withColumns(step), arcs, damping)
+        state, sums = _save_and_sum(with_image(state.withColumns(step)))
         if sums["largest"] <= max_residual:
             return state
         momentum = sums["norm"] / norm_before
         stride = sums["norm"] / (sums["curvature"] - momentum * sums["norm"] / stride)
 
 
-def _apply_to_residual(
-    state: DataFrame, arcs: DataFrame, damping: float
-) -> tuple[DataFrame, dict[str, float]]:
-    """Save the state with the system's left side applied to ``residual``, and sum as it is written.
-
-    Spark knows the size of the saved state, and broadcasts it to the arcs only while it is small.
-    """
-    residual, strength = F.col("residual"), F.col("strength")
-    inflows = (
-        arcs.join(state.select("node", (residual / strength).alias("outflow")), "node")
-        .groupBy(F.col("other").alias("node"))
-        .agg(F.sum(F.col("weight") * F.col("outflow")).alias("inflow"))
-    )
-    image = residual - damping * F.col("inflow")
-    sums = Observation()
-    applied = state.join(inflows, "node").observe(
+def _save_and_sum(state: DataFrame) -> tuple[DataFrame, dict[str, float]]:
+    weighed, sums = F.col("residual") / F.col("strength"), Observation()
+    observed = state.observe(
         sums,
-        F.sum(residual * residual / strength).alias("norm"),
-        F.sum(residual * image / strength).alias("curvature"),
-        F.max(F.abs(residual)).alias("largest"),
+        F.sum(weighed * F.col("residual")).alias("norm"),
+        F.sum(weighed * F.col("residual_image")).alias("curvature"),
+        F.max(F.abs("residual")).alias("largest"),
     )
-    return save(applied.withColumn("residual_image", image).drop("inflow")), sums.get
+    return save(observed), sums.get

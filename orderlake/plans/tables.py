@@ -24,7 +24,7 @@ def as_bronze(rows: DataFrame) -> DataFrame:
     return rows.select("_id", "document", "ingested_at", "transaction_id", "line_id")
 
 
-RAW_ORDERS = TableSpec("orders", "bronze", _BY_DOCUMENT_ID, complete=as_bronze)
+RAW_ORDERS = TableSpec("orders", "bronze", _BY_DOCUMENT_ID, as_bronze, untracked=("document",))
 REJECTED_LINES = TableSpec("rejected_lines", "bronze", by_month("exported_at"))
 
 ORDER_ITEMS = TableSpec("order_items", partitioning=by_month("processed_at"))

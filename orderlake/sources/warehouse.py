@@ -63,6 +63,8 @@ class TableSpec:
     partitioning: Partitioning | None = None
     # Adds the columns that the table keeps and that attached files may lack.
     complete: Callable[[DataFrame], DataFrame] | None = None
+    # Large columns that the record of removed rows does without.
+    untracked: Sequence[str] = ()
 
 
 @dataclass(frozen=True)
@@ -149,7 +151,7 @@ class Table:
         if any(later.changes is None for later in versions[1:]):
             return None
         folders = [folder for later in versions[1:] for folder in later.changes]
-        return self._scan(folders, versions[-1].schema)
+        return self._scan(folders, versions[-1].schema).drop(*self._spec.untracked)
 
     def unused_folders(self, versions_kept: int) -> list[str]:
         """The data folders that none of the last versions needs, for the operator to expire.
@@ -239,6 +241,8 @@ class Table:
         with saved(outdated.distinct()) as keys:
             marks = keys.withColumn("outdated", F.lit(True))
             marked = join_on(stored, marks, keys.columns, "left").fillna({"outdated": False})
+            for column in self._spec.untracked:
+                marked = marked.withColumn(column, F.when(~F.col("outdated"), F.col(column)))
             written = self._write(marked, self._spec.partitioning, ["outdated"], gather)
         removed = [folder for folder in written if "/outdated=true" in folder]
         return [folder for folder in written if folder not in removed], removed

@@ -1,28 +1,53 @@
-"""Product centrality against the exact solution, on odd rows."""
+"""Basket mining on odd rows, with and without a giant basket that is not paired."""
 
 import numpy as np
 import pandas as pd
 import pytest
 
-from orderlake.mining import baskets, queries
-from tests.compare import assert_same_rows, rows_of
+from orderlake.mining import baskets, queries, sql
+from orderlake.sources.datasets import read_table
+from tests.compare import assert_matches_sql, assert_same_rows, rows_of
 from tests.shop import item, items
 
 
-def test_scores_solve_the_network_of_shared_carts(spark, odd_shop):
-    lines = pd.read_parquet(f"{odd_shop}/staged_items.parquet")
+def assert_exact_centrality(result, lines: pd.DataFrame) -> None:
     holds = pd.crosstab(lines.transaction_id, lines.sku).clip(upper=1)
-    shared = holds.to_numpy().T @ holds.to_numpy()
+    shared = holds.to_numpy(float).T @ holds.to_numpy(float)
     np.fill_diagonal(shared, 0)
-    count = len(shared)
+    linked = shared.any(axis=0)
+    shared, count = shared[linked][:, linked], linked.sum()
     walk = np.eye(count) - 0.85 * shared / shared.sum(axis=0)
 
-    skus, neighbours, scores = zip(*rows_of(queries.product_copurchase_rank(spark, odd_shop)))
-    assert list(skus) == list(holds.columns)
+    skus, neighbours, scores = zip(*rows_of(result))
+    assert list(skus) == list(holds.columns[linked])
     assert list(neighbours) == list(np.count_nonzero(shared, axis=0))
     assert scores == pytest.approx(np.linalg.solve(walk, np.full(count, 0.15 / count)), rel=1e-8)
 
 
+def test_scores_solve_the_network_of_shared_carts(spark, odd_shop):
+    lines = pd.read_parquet(f"{odd_shop}/staged_items.parquet")
+    assert_exact_centrality(queries.product_copurchase_rank(spark, odd_shop), lines)
+
+
+def test_taking_the_largest_basket_for_a_giant_changes_no_result(spark, dataset):
+    shop = dataset("sf0.001")
+    lines = read_table(spark, shop, "staged_items")
+    assert_matches_sql(baskets.product_affinities(lines, 2), sql.PRODUCT_AFFINITIES, shop)
+    assert_exact_centrality(baskets.product_centrality(lines, 2), lines.toArrow().to_pandas())
+
+
+def test_a_basket_with_billions_of_pairs(spark):
+    size = 100_000
+    giant = spark.range(size).selectExpr("'unknown' AS transaction_id", "string(id) AS sku")
+    lines = items(item("A", sku="1"), item("A", sku="2")).unionByName(giant, True)
+    assert rows_of(baskets.product_affinities(lines)) == [("1", "2", 2, 2, 2, 1.0)]
+    assert baskets.product_bundles(lines, min_orders=2).first().skus == ["1", "2"]
+    ranked = baskets.product_centrality(lines).toArrow().to_pandas()
+    assert len(ranked) == size and (ranked.neighbours == size - 1).all()
+    assert ranked.score.sum() == pytest.approx(1)
+    assert set(ranked.nlargest(2, "score").sku) == {"1", "2"}
+
+
 def test_a_product_that_is_only_bought_alone_has_no_score(spark):
     lines = items(item("A", sku="x"), item("A", sku="y"), item("B", sku="z"), item("B", sku="z"))
     assert_same_rows(baskets.product_centrality(lines), [("x", 1, 0.5), ("y", 1, 0.5)])

@@ -3,6 +3,7 @@
 import re
 from datetime import date
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -61,6 +62,16 @@ def test_other_loads_of_a_landing_folder_are_not_opened(spark, odd_shop):
     assert re.search(r"PartitionFilters: .*exported_at", plan_of(lines))
 
 
+@pytest.mark.parametrize("rows_per_group, shuffled", [(1_000_000, True), (1_000, False)])
+def test_only_a_file_that_cannot_be_split_is_spread(
+    spark, dataset, tmp_path, monkeypatch, rows_per_group, shuffled
+):
+    monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 8)
+    documents = pq.read_table(f"{dataset('sf0.1')}/bronze_orders.parquet")
+    pq.write_table(documents, tmp_path / "lone.parquet", row_group_size=rows_per_group)
+    assert ("Exchange" in plan_of(read_table(spark, str(tmp_path), "lone"))) == shuffled
+
+
 def test_a_hot_group_is_numbered_by_many_tasks(spark, configure, as_if_large):
     configure("spark.sql.shuffle.partitions", 40)
     rows = spark.range(60_000).selectExpr("id", "if(id % 2 = 0, 0, id) AS key")
