@@ -43,12 +43,13 @@ def _matches(spark: SparkSession, pattern: str):
 
 def find(spark: SparkSession, pattern: str) -> list[str]:
     """The full paths that match a glob pattern, in order."""
-    return sorted(match.getPath().toString() for match in _matches(spark, pattern))
+    return [match.getPath().toString() for match in _matches(spark, pattern)]
 
 
-def count(spark: SparkSession, pattern: str) -> int:
-    """How many paths match a glob pattern."""
-    return len(_matches(spark, pattern))
+def last_name(spark: SparkSession, pattern: str) -> str | None:
+    """The name of the last path that `find` would give, without fetching the others."""
+    matches = _matches(spark, pattern)
+    return matches[-1].getPath().getName() if matches else None
 
 
 def file_size(spark: SparkSession, path: str) -> int:

@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from orderlake.operators.joins import join_on
+from orderlake.operators.joins import having_keys, join_on
 from orderlake.sources import files
 from orderlake.sources.datasets import spread_json
 from orderlake.sources.scratch import saved, scratch_folder
@@ -121,7 +121,8 @@ class Table:
     @property
     def version(self) -> int:
         """How many changes have been committed; 0 for a table that does not exist."""
-        return files.count(self._spark, f"{self.home}/versions/*.json")
+        newest = files.last_name(self._spark, f"{self.home}/versions/*.json")
+        return int(newest.removesuffix(".json")) if newest else 0
 
     @property
     def exists(self) -> bool:
@@ -229,7 +230,7 @@ class Table:
     def _folders_holding(self, version: _Version, keys: DataFrame) -> list[str]:
         partitioning = self._spec.partitioning
         if version.folders and partitioning and partitioning.column not in keys.columns:
-            keys = join_on(self._scan(version.folders, version.schema), keys, keys.columns, "semi")
+            keys = having_keys(self._scan(version.folders, version.schema), keys)
         return self._folders_near(version, keys)
 
     def _sift(

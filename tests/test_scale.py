@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderlake.audits import queries as audits
+from orderlake.operators import joins
 from orderlake.operators.running import row_count, running
 from orderlake.orders.sales import sales_performance
 from orderlake.orders.staging import order_items
@@ -18,7 +19,7 @@ from orderlake.reports.dashboard import filter_mart
 from orderlake.sources.datasets import read_table
 from orderlake.sources.exports import in_loads, read_lines
 from orderlake.sources.warehouse import TableSpec, by_month
-from tests.compare import plan_of
+from tests.compare import assert_same_rows, plan_of
 from tests.shop import july
 
 
@@ -72,6 +73,14 @@ def test_only_a_file_that_cannot_be_split_is_spread(
     assert ("Exchange" in plan_of(read_table(spark, str(tmp_path), "lone"))) == shuffled
 
 
+def test_looking_up_many_keys_shuffles_little_but_their_rows(spark, monkeypatch, as_if_large):
+    rows = spark.range(200_000).selectExpr("id", "nullif(string(id), '0') AS key")
+    wanted = rows.where("id % 100 = 0")
+    assert_same_rows(joins.having_keys(rows, wanted.select("key"), few=10), wanted)
+    monkeypatch.setattr(joins, "join_on", lambda to_be_shuffled, *_: to_be_shuffled)
+    assert joins.having_keys(rows, wanted.select("key"), few=10).count() < 4_000
+
+
 def test_a_hot_group_is_numbered_by_many_tasks(spark, configure, as_if_large):
     configure("spark.sql.shuffle.partitions", 40)
     rows = spark.range(60_000).selectExpr("id", "if(id % 2 = 0, 0, id) AS key")

@@ -41,6 +41,13 @@ def test_a_table_can_be_replaced_with_a_query_on_itself(stored):
     assert rows_of(before) == ROWS
 
 
+def test_the_newest_version_counts_even_if_older_ones_are_gone(stored):
+    for step in range(2, 13):
+        stored.append(sales(), {"step": step})
+    Path(stored.home.removeprefix("file:"), "versions", "0000000001.json").unlink()
+    assert (stored.version, stored.notes) == (12, {"step": 12})
+
+
 def test_a_failed_write_changes_nothing(stored):
     broken = stored.read().withColumn("amount", F.raise_error("no luck").cast("int"))
     with pytest.raises(Exception, match="no luck"):
