@@ -1,9 +1,11 @@
 """Groups of nodes that are joined by chains of shared keys."""
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderlake.sources.scratch import save
+from orderlake.sources.scratch import Scratch, save
 
 
 def linked_groups(links: DataFrame) -> DataFrame:
@@ -12,56 +14,59 @@ def linked_groups(links: DataFrame) -> DataFrame:
     Each node is joined only to the first node of its key. That connects the same nodes as all
     pairs would, with one edge for each link.
     """
-    links = save(links.select("node", "key").dropna().distinct())
-    shared = links.groupBy("key").agg(F.min("node").alias("other"), F.count("*").alias("nodes"))
-    hubs = save(shared.where("nodes > 1").drop("nodes"))
-    return connected_components(links.join(hubs, "key"))
+    with Scratch() as scratch:
+        links = scratch.save(links.select("node", "key").dropna().distinct())
+        shared = links.groupBy("key").agg(F.min("node").alias("other"), F.count("*").alias("nodes"))
+        hubs = scratch.save(shared.where("nodes > 1").drop("nodes"))
+        return connected_components(links.join(hubs, "key"))
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
+def connected_components(
+    edges: DataFrame, keep: Callable[[DataFrame], DataFrame] = save
+) -> DataFrame:
     """The ``component``, named by one of its nodes, of each node that has an edge to another.
 
-    ``edges`` has the columns ``node`` and ``other``. In each pass every node joins the best
-    connected among itself and its neighbours, and the groups are the nodes of the next pass. A
-    star of any size collapses at once and a chain shrinks by a third, so passes are few and each
-    is smaller than the last. No task ever holds a component or a node's neighbours.
+    ``edges`` has the columns ``node`` and ``other``. In each pass every node joins the first
+    among itself and its neighbours, and the groups are the nodes of the next pass. A pass leaves
+    three quarters of the nodes at most, on average. No task ever holds a component or a node's
+    neighbours. Only the result stays stored, by ``keep``.
     """
-    edges = save(_both_ways(edges))
-    passes = []
-    while not edges.isEmpty():
-        leaders = save(_leaders(edges))
-        passes.append(leaders)
-        edges = save(_both_ways(_between_leaders(edges, leaders)))
+    with Scratch() as scratch:
+        edges = scratch.save(edges.select("node", "other").where("node != other"))
+        passes = []
+        while not edges.isEmpty():
+            passes.append(scratch.save(_leaders(edges, len(passes))))
+            used, edges = edges, scratch.save(_between_leaders(edges, passes[-1]))
+            scratch.free(used)
 
-    components = passes.pop() if passes else edges.withColumnRenamed("other", "leader")
-    for leaders in reversed(passes):
-        followed = leaders.join(components.toDF("leader", "final"), "leader", "left")
-        components = followed.select("node", F.coalesce("final", "leader").alias("leader"))
-    return components.withColumnRenamed("leader", "component")
+        components = passes.pop() if passes else edges.withColumnRenamed("other", "leader")
+        for leaders in reversed(passes):
+            followed = leaders.join(components.toDF("leader", "final"), "leader", "left")
+            components = followed.select("node", F.coalesce("final", "leader").alias("leader"))
+        return keep(components.withColumnRenamed("leader", "component"))
 
 
-def _both_ways(edges: DataFrame) -> DataFrame:
-    reverse = F.struct(F.col("other").alias("node"), F.col("node").alias("other"))
-    ways = F.array(F.struct("node", "other"), reverse)
-    return edges.where("node != other").select(F.inline(ways)).distinct()
+def _leaders(edges: DataFrame, pass_number: int) -> DataFrame:
+    """The first pass goes by name, which collapses a star around its least node at once.
 
+    Later ones draw lots, so that a chain of sorted names does not move in step.
+    """
 
-def _leaders(edges: DataFrame) -> DataFrame:
-    def standing(degree: Column, node: str) -> Column:
-        # Breaking ties by hash, not by name, keeps a chain of sorted names from moving in step.
-        lot = F.xxhash64(node).alias("lot")
-        return F.struct(degree.alias("degree"), lot, F.col(node).alias("id"))
+    def standing(node: str):
+        lot = F.xxhash64(node, F.lit(pass_number)) if pass_number else F.lit(0)
+        return F.struct(lot.alias("lot"), F.col(node).alias("id"))
 
-    degrees = save(edges.groupBy("other").agg(F.count("*").alias("degree")))
-    best_neighbour = F.max(standing(F.col("degree"), "other"))
-    best = F.greatest(best_neighbour, standing(F.count("*"), "node"))
-    return edges.join(degrees, "other").groupBy("node").agg(best["id"].alias("leader"))
+    reverse = F.struct(F.col("other").alias("node"), F.col("node").alias("other"))
+    both_ways = edges.select(F.inline(F.array(F.struct("node", "other"), reverse)))
+    first = F.least(F.min(standing("other")), standing("node"))
+    return both_ways.groupBy("node").agg(first["id"].alias("leader"))
 
 
 def _between_leaders(edges: DataFrame, leaders: DataFrame) -> DataFrame:
     return (
-        edges.where("node < other")
-        .join(leaders, "node")
-        .join(leaders.toDF("other", "other_leader"), "other")
-        .selectExpr("leader AS node", "other_leader AS other")
+        edges.join(leaders, "node")
+        .join(leaders.toDF("other", "rival"), "other")
+        .where("leader != rival")
+        .selectExpr("least(leader, rival) AS node", "greatest(leader, rival) AS other")
+        .distinct()
     )

@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from orderlake.sources.files import TemporaryFolder
 
+_DROP_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A new folder under ``spark.checkpoint.dir`` that lasts as long as the application."""
@@ -19,18 +21,45 @@ def save(rows: DataFrame) -> DataFrame:
 
     This cuts the lineage. It also tells Spark the true size of the rows, so a later join
     broadcasts them only if they are small and otherwise shuffles them and splits hot keys.
+    The table lasts as long as the application; steps on the way to it belong in a `Scratch`.
     """
     return _written(rows, scratch_folder(rows.sparkSession, "saved"))
 
 
+class Scratch:
+    """Saved tables that give their space back at the end of a ``with`` block, or sooner."""
+
+    def __init__(self):
+        self._folders: dict[DataFrame, TemporaryFolder] = {}
+
+    def __enter__(self) -> "Scratch":
+        return self
+
+    def __exit__(self, *_) -> None:
+        self.free(*self._folders)
+
+    def save(self, rows: DataFrame) -> DataFrame:
+        """`save` rows until they are freed."""
+        folder = _new_folder(rows.sparkSession, "saved")
+        try:
+            table = _written(rows, folder.path)
+        except BaseException:
+            folder.remove()
+            raise
+        self._folders[table] = folder
+        return table
+
+    def free(self, *tables: DataFrame) -> None:
+        """Remove tables that were saved here and are used up."""
+        for table in tables:
+            self._folders.pop(table).remove()
+
+
 @contextmanager
 def saved(rows: DataFrame) -> Iterator[DataFrame]:
     """`save` rows for the actions in a block, and give their space back after it."""
-    folder = _new_folder(rows.sparkSession, "saved")
-    try:
-        yield _written(rows, folder.path)
-    finally:
-        folder.remove()
+    with Scratch() as scratch:
+        yield scratch.save(rows)
 
 
 @contextmanager
@@ -44,8 +73,15 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
 
 
 def _written(rows: DataFrame, folder: str) -> DataFrame:
-    rows.write.parquet(f"{folder}/rows")
-    return rows.sparkSession.read.schema(rows.schema).parquet(f"{folder}/rows")
+    """Store rows. Nothing needs their shuffle files afterwards, so these are dropped at once."""
+    spark = rows.sparkSession
+    before = spark.conf.get(_DROP_SHUFFLE_FILES)
+    spark.conf.set(_DROP_SHUFFLE_FILES, "true")
+    try:
+        rows.write.parquet(f"{folder}/rows")
+    finally:
+        spark.conf.set(_DROP_SHUFFLE_FILES, before)
+    return spark.read.schema(rows.schema).parquet(f"{folder}/rows")
 
 
 def _new_folder(spark: SparkSession, purpose: str) -> TemporaryFolder:
@@ -57,7 +93,7 @@ def _shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if folder:
         return folder
-    if not context.master.startswith("local"):
+    if context.master.partition("[")[0] != "local":
         raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="orderlake-"))
     return context.getCheckpointDir()
