@@ -184,6 +184,9 @@ def _runs(excerpts: pa.RecordBatch, length: int, slack: int) -> pa.RecordBatch:
 
     window_ends = np.maximum(bounds[1:] - length + 1, bounds[:-1])
     cuts = np.unique(np.concatenate([np.flatnonzero(run_starts(anchors)), bounds, window_ends]))
+    # Where an anchor leaves the window and is still in it, a run may repeat itself: cut it in two.
+    again = np.setdiff1d(np.flatnonzero(hashes[: len(anchors)] == anchors) + 1, cuts)
+    cuts = np.union1d(cuts, again[run_starts(np.searchsorted(cuts, again))])
     owners = np.searchsorted(bounds, cuts[:-1], "right") - 1
     # One anchor lasts longer than its slack only in periodic text. There the run is cut in parts.
     parts = np.where(cuts[:-1] < window_ends[owners], -(-np.diff(cuts) // (slack + 1)), 0)
