@@ -44,9 +44,10 @@ def scan_licenses(
 ) -> DataFrame:
     """Add each ``text``'s sorted ``licenses`` and the ``matches`` behind them, without a shuffle.
 
-    A match is a template's best occurrence, the first among equals: its license, containment and
-    byte range. Case and punctuation do not matter. A match gives way to a better one that overlaps
-    it. Null and empty texts get empty arrays; the new columns replace those of the same names.
+    A match is a template's fullest occurrence, the shortest among equals: its license,
+    containment and byte range. Case and punctuation do not matter. A match gives way to a better
+    one that overlaps it. Null and empty texts get empty arrays; the new columns replace those of
+    the same names.
     """
     index = TemplateIndex(templates, containment, miss_rate)
 
@@ -138,8 +139,8 @@ class TemplateIndex:
                 if not held[found[left]]:
                     del held[found[left]]
                 left += 1
-            if len(held) / len(wanted) > best[0]:
-                best = len(held) / len(wanted), places[left], place
+            stretch = len(held) / len(wanted), places[left], place
+            best = max(best, stretch, key=lambda each: (each[0], each[1] - each[2]))
         return best if best[0] >= self.containment else None
 
     def _window_keys(self, stream: np.ndarray, band: np.ndarray):
