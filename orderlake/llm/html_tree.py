@@ -14,7 +14,7 @@ LABEL = "data-main-text"
 
 # Elements that start a new block of text.
 _BLOCKS = frozenset(HEADINGS).union(
-    """address article aside blockquote body button caption center dd details dialog div dl dt
+    """address article aside blockquote button caption center dd details dialog div dl dt
     fieldset figcaption figure footer form header hgroup label legend li main menu nav ol p pre
     search section summary table tbody td tfoot th thead tr ul""".split()
 )
@@ -92,7 +92,7 @@ class _Open:
 
 class _TreeBuilder:
     def __init__(self):
-        self.nodes = [Node(-1, 0, "html")]
+        self.nodes = [Node(-1, 0, "body")]
         self._stack = [_Open("", 0, 0)]
         self._levels = defaultdict(list)
         self._texts, self._linked_chars = [], 0
@@ -114,6 +114,9 @@ class _TreeBuilder:
             self._close(self._stack[-1].level)
 
         attributes = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(markup)}
+        if tag in ("html", "body"):
+            self.nodes[0] = Node(-1, 0, "body", is_labelled_main=attributes.get(LABEL) == "yes")
+            return
         outer = self._stack[-1]
         is_link = outer.is_link or (tag == "a" and "href" in attributes)
         is_hidden = outer.is_hidden or tag in _UNSEEN or _hides(attributes)

@@ -13,7 +13,7 @@ from orderlake.llm.tree_model import Forest
 # Tags that play alike. All others are plain boxes.
 _TAG_GROUPS = {
     "text": [TEXT],
-    "page": ["html", "body"],
+    "page": ["body"],
     "article": ["article"],
     "main": ["main"],
     "aside": ["nav", "menu", "aside", "footer", "dialog", "search"],
@@ -44,6 +44,8 @@ PART_NAMES = {
 _FURNITURE_NAMES = {
     name for part, names in PART_NAMES.items() if part not in ("article", "header") for name in names
 }
+# A class such as "has-sidebar" or "tag-social" does not say what the element is.
+_MODIFIER = re.compile(r"\b(?:has|with|no|tag|category)[-_]\S*", re.IGNORECASE)
 _NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+")
 
 
@@ -87,8 +89,9 @@ def forest_of(pages: Sequence[list[Node]]) -> Forest:
     holds_title = in_subtree(is_title) > 0
     is_landmark = is_a["article"] | is_a["main"]
     holds_landmark = in_subtree(is_landmark) > is_landmark
-    # A wrapper of the whole page may bear a name such as "with-sidebar".
-    is_furniture = is_a["aside"] | (named_furniture & ~holds_title & ~is_a["page"])
+    # A wrapper of the whole page may bear a name such as "sidebar-left".
+    wraps_article = holds_title & (holds_landmark | (in_subtree(named_main) > 0) | is_landmark)
+    is_furniture = is_a["aside"] | (named_furniture & ~wraps_article)
     in_furniture = in_ancestors(is_furniture)
     is_free = ~is_furniture & ~in_furniture
     is_running = is_a["text"] | is_a["paragraph"] | is_a["heading"]
@@ -96,6 +99,7 @@ def forest_of(pages: Sequence[list[Node]]) -> Forest:
     richest = np.maximum(np.maximum.reduceat(running, bounds[:-1]), 1)[owners_of(bounds)]
     free_prose = in_subtree(own_prose * is_free)
     is_marked = (is_landmark | named_main) & is_free & (prose > 0)
+    in_marked, marked_within = in_ancestors(is_marked), in_subtree(is_marked)
     is_header = is_a["header"] | named_header
 
     features = [
@@ -122,7 +126,11 @@ def forest_of(pages: Sequence[list[Node]]) -> Forest:
         earlier_in_page(is_title) > 0,
         earlier_in_page(own_prose * is_free) / np.maximum(free_prose[roots], 1),
         holds_landmark,
-        (in_subtree(is_marked)[roots] > 0) & ~is_marked & ~in_ancestors(is_marked),
+        marked_within > is_marked,
+        (marked_within[roots] > 0) & ~is_marked & ~in_marked,
+        is_header & ~in_marked,
+        is_header & (blocks > 1),
+        is_a["page"] * running / np.maximum(free_prose, 1),
         in_children(is_a["control"]) > 0,
         in_children(is_furniture) > 0,
         blocks <= 1,
@@ -133,6 +141,6 @@ def forest_of(pages: Sequence[list[Node]]) -> Forest:
 
 
 def _hints(names: str) -> tuple[bool, bool, bool]:
-    words = {word.lower() for word in _NAME_WORD.findall(names)}
+    words = {word.lower() for word in _NAME_WORD.findall(_MODIFIER.sub("", names))}
     kinds = PART_NAMES["article"], PART_NAMES["header"], _FURNITURE_NAMES
     return tuple(not words.isdisjoint(kind) for kind in kinds)

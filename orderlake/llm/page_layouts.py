@@ -21,7 +21,7 @@ _PART_TAGS = {
     "sidebar": ["aside"],
     "form": ["form"],
 }
-_WRAPPER_NAMES = ["page", "container", "row", "content", "main", "with-sidebar", "no-ads"]
+_WRAPPER_NAMES = ["page", "container", "row", "content", "main", "with-sidebar"]
 
 
 def labelled_page(blocks: Sequence[str], seed: int) -> str:
@@ -35,21 +35,26 @@ class _Layout:
         self.marking = random.choice(["tags", "tags", "names", "names", "none"])
 
     def page(self) -> str:
-        if self.chance(0.06):
+        if self.chance(0.1):
             bare = self.some(0.3, self.menu) + self.story() + self.some(0.3, self.footer)
             return f'<body {LABEL}="yes">{bare}</body>'
-        has_article = self.marking == "none" or self.chance(0.94)
+        if self.marking != "none" and self.chance(0.06):
+            return self.body(self.some(0.4, self.menu, self.advert, self.sidebar, self.footer))
+        has_article = self.marking == "none" or self.chance(0.96)
         column = self.part("article", self.story(), "yes") if has_article else ""
         column = self.wrapped(column + self.some(0.35, self.sharing, self.comments, self.form))
         columns = [column, self.some(0.5, self.sidebar)]
         self.random.shuffle(columns)
         top = self.some(0.55, self.notice, self.header, self.menu, self.advert)
         bottom = self.some(0.25, self.advert, self.notice) + self.some(0.85, self.footer)
-        body = self.wrapped(top + self.wrapped("".join(columns)) + bottom)
-        return f"<body><form>{body}</form></body>" if self.chance(0.04) else f"<body>{body}</body>"
+        return self.body(self.wrapped(top + self.wrapped("".join(columns)) + bottom))
+
+    def body(self, inner: str) -> str:
+        return f"<body><form>{inner}</form></body>" if self.chance(0.04) else f"<body>{inner}</body>"
 
     def story(self) -> str:
-        title = f"<h1>{self.text(1, 10)}</h1>" if self.chance(0.85) else ""
+        tag = "h1" if self.chance(0.85) else "h2"
+        title = f"<{tag}>{self.text(1, 10)}</{tag}>" if self.chance(0.85) else ""
         if title and self.chance(0.2):
             title = self.part("header", title, "yes")
         fewest = 2 if self.marking == "none" else 1
@@ -86,9 +91,10 @@ class _Layout:
         return self.part("sharing", self.links())
 
     def header(self) -> str:
-        tag = self.random.choice(["h1", "div", "p"])
+        tag = self.random.choice(["h1", "h1", "div", "p"])
         name = self.link() if self.marking == "none" or self.chance(0.5) else self.text(1, 4)
-        return self.part("header", f"<{tag}>{name}</{tag}>{self.some(0.5, self.menu)}")
+        motto = f"<p>{self.text(2, 9)}</p>" if self.marking != "none" and self.chance(0.3) else ""
+        return self.part("header", f"<{tag}>{name}</{tag}>{motto}{self.some(0.5, self.menu)}")
 
     def footer(self) -> str:
         line = self.random.choice(["&copy; ", ""]) + self.text(2, 25)
@@ -145,6 +151,8 @@ class _Layout:
         if self.marking == "tags" and "<main" not in inner and self.chance(0.4):
             return f"<main>{inner}</main>"
         name = "x1" if self.marking == "none" else self.random.choice(_WRAPPER_NAMES)
+        if self.marking != "none" and f'{LABEL}="yes"><h1>' in inner and self.chance(0.1):
+            name = "sidebar-left"
         return f'<div class="{name}">{inner}</div>'
 
     def item(self, inner: str) -> str:
