@@ -4,6 +4,8 @@ Each stage takes ``(spark, docs, sf_dir)``, where ``docs`` is all that the stage
 but the last return the columns of ``documents``.
 """
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,8 +14,9 @@ from orderlake.llm.language import keep_known_languages, train_languages
 from orderlake.llm.linking import Similarity
 from orderlake.llm.queries import sequence_layout
 from orderlake.llm.repeats import remove_repeats
+from orderlake.session import build_session
 from orderlake.sources.datasets import read_table
-from orderlake.sources.scratch import Scratch, save
+from orderlake.sources.scratch import scratch_folder
 
 # Fifty words hardly ever take fewer bytes, while stock phrases and single lines mostly do.
 PASSAGE_BYTES = 200
@@ -50,13 +53,23 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to a dataset's documents, storing each result as Parquet for the next."""
-    *cleaning, (_, last) = STAGES
-    with Scratch() as scratch:
-        docs = source = read_table(spark, sf_dir, "documents")
-        for _, stage in cleaning:
-            used, docs = docs, scratch.save(stage(spark, docs, sf_dir))
-            if used is not source:
-                scratch.free(used)
-        return save(last(spark, docs, sf_dir))
+def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
+    """Apply the stages to a dataset's documents, and return the last one's result.
+
+    Each stage is written as Parquet to a new folder of its name in ``output``, by default a scratch
+    folder, and read again by the next. The texts that the layout refers to are the third's.
+    """
+    output = output or scratch_folder(spark, "corpus")
+    docs = read_table(spark, sf_dir, "documents")
+    for name, stage in STAGES:
+        stage(spark, docs, sf_dir).write.parquet(f"{output}/{name}")
+        docs = spark.read.parquet(f"{output}/{name}")
+    return docs
+
+
+if __name__ == "__main__":
+    parser = ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("dataset", help="a folder that holds documents.parquet")
+    parser.add_argument("output", help="a new folder for the result of each stage")
+    arguments = parser.parse_args()
+    run(build_session(), arguments.dataset, arguments.output)
