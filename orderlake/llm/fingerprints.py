@@ -76,21 +76,22 @@ def minhash_classes(
         for chunk in chunks(batches, _PORTION_BYTES):
             shingles, bounds = shingle_sets(chunk["text"], words)
             keys = _band_keys(signatures(shingles, bounds, size), rows_per_band)
-            chunk = chunk.drop_columns("text").append_column("n_shingles", pa.array(np.diff(bounds)))
-            yield chunk.append_column("bands", matrix_column(keys.view(np.int64)))
+            added = {"n_shingles": np.diff(bounds), "bands": matrix_column(keys.view(np.int64))}
+            yield pa.record_batch({name: chunk[name] for name in ("doc_id", "text_key")} | added)
 
     schema = "doc_id long, text_key binary, n_shingles long, bands array<long>"
     bucket = F.explode("bands").alias("bucket")
     with Scratch() as scratch:
-        rows = scratch.save(docs.select("doc_id", text_key(), "text").mapInArrow(sign_bands, schema))
+        keyed = docs.select("doc_id", text_key(), "text")
+        rows = scratch.save(keyed.mapInArrow(sign_bands, schema))
         banded = rows.where("n_shingles > 0").select("text_key", bucket)
         is_mixed = F.min(F.xxhash64("text_key")) != F.max(F.xxhash64("text_key"))
         mixed = scratch.save(banded.groupBy("bucket").agg(is_mixed.alias("mixed")).where("mixed"))
         collisions = banded.join(mixed, "bucket", "semi").groupBy("text_key")
         wanted = scratch.save(collisions.agg(F.collect_set("bucket").alias("bands")))
         texts = scratch.save(numbered_texts(docs, wanted))
-        components = linked_texts(texts, texts.select(bucket, "node", "weight"), similarity, scratch)
-        return name_classes(rows.drop("bands"), components)
+        buckets = texts.select(bucket, "node", "weight")
+        return name_classes(rows.drop("bands"), linked_texts(texts, buckets, similarity, scratch))
 
 
 def signatures(shingles: np.ndarray, bounds: np.ndarray, size: int) -> np.ndarray:

@@ -68,7 +68,7 @@ def parse_page(html: str | None) -> list[Node]:
     styles, comments and hidden elements give no text. A line break ends a block.
     """
     tree = _TreeBuilder()
-    for text, _, closing, tag, attributes in _TOKEN.findall((html or "").removeprefix("﻿")):
+    for text, _, closing, tag, attributes in _TOKEN.findall((html or "").removeprefix("\ufeff")):
         if text:
             tree.add_text(text)
         elif closing:
@@ -123,7 +123,7 @@ class _TreeBuilder:
         opened = _Open(tag, outer.node, outer.level, is_link, is_hidden)
         if is_block:
             opened.node, opened.level = len(self.nodes), len(self._stack)
-            names = " ".join([attributes[key] for key in ("class", "id", "role") if key in attributes])
+            names = " ".join(filter(None, map(attributes.get, ("class", "id", "role"))))
             self._add_node(tag, names, label=attributes.get(LABEL))
         self._levels[tag].append(len(self._stack))
         self._stack.append(opened)
@@ -169,4 +169,4 @@ def _decoded(text: str) -> str:
     if "&" not in text:
         return text
     # Python refuses to read a number of thousands of digits, and none so long names a character.
-    return unescape(re.sub(r"&#[0-9]{100,};?", "�", text))
+    return unescape(re.sub(r"&#[0-9]{100,};?", "\ufffd", text))

@@ -52,7 +52,8 @@ def jaccard_classes(docs: DataFrame, similarity: Similarity = Similarity()) -> D
     with Scratch() as scratch:
         rows = scratch.save(_with_lone_shingles(docs, similarity.words))
         may_link = f"n_shingles > 0 AND (n_shingles - n_lone) * {below} >= n_shingles * {above}"
-        texts = scratch.save(numbered_texts(docs, rows.where(may_link).select("text_key").distinct()))
+        hopeful = rows.where(may_link).select("text_key").distinct()
+        texts = scratch.save(numbered_texts(docs, hopeful))
         buckets = scratch.save(_rarest_shingles(texts, similarity, scratch))
         return name_classes(rows.drop("n_lone"), linked_texts(texts, buckets, similarity, scratch))
 
@@ -138,7 +139,8 @@ def _rarest_shingles(texts: DataFrame, similarity: Similarity, scratch: Scratch)
 
     schema = "node long, weight int, shingles array<long>"
     sets = texts.select("node", "weight", "text").mapInArrow(list_shingles, schema)
-    held = sets.selectExpr("node", "weight", "size(shingles) AS size", "explode(shingles) AS bucket")
+    size, bucket = F.size("shingles").alias("size"), F.explode("shingles").alias("bucket")
+    held = sets.select("node", "weight", size, bucket)
     shared = scratch.save(held.groupBy("bucket").count().where("count > 1"))
     rank = F.row_number().over(Window.partitionBy("node").orderBy(F.desc("count"), "bucket"))
     ranked = held.join(shared, "bucket").withColumn("rank", rank)

@@ -20,7 +20,7 @@ _SEPARATOR = 0xFF
 
 
 class PieceTrie:
-    """The pieces that text can match, by their bytes, and the pieces that stand for single bytes."""
+    """The pieces that text can match, by their bytes, and those that stand for single bytes."""
 
     def __init__(self, pieces: dict[bytes, int], byte_ids: Sequence[int], scores: Sequence[float]):
         nodes, steps = {b"": 0}, []
@@ -34,7 +34,7 @@ class PieceTrie:
         self.node_ids = np.array([pieces.get(prefix, -1) for prefix in nodes], np.int32)
         self.byte_ids = np.array(byte_ids, np.int32)
         # The last score is that of id -1, which is no piece.
-        self.scores = np.append(np.rint(np.divide(scores, SCORE_UNIT)).astype(np.int64), _IMPOSSIBLE)
+        self.scores = np.array([*(round(score / SCORE_UNIT) for score in scores), _IMPOSSIBLE])
 
     def edges(self, content: np.ndarray) -> np.ndarray:
         """The id of the piece, or -1, by the position of its last byte and its length less one.

@@ -53,8 +53,8 @@ def scan_licenses(
 
     @F.arrow_udf("array<struct<license string, containment double, start long, end long>>")
     def find_notices(texts: pa.Array) -> pa.Array:
-        found = [each for rows in portions(texts, _PORTION_BYTES) for each in index.scan(texts[rows])]
-        return pa.array(found, pa.list_(_MATCH))
+        parts = (index.scan(texts[rows]) for rows in portions(texts, _PORTION_BYTES))
+        return pa.array([matches for part in parts for matches in part], pa.list_(_MATCH))
 
     scanned = docs.withColumn("matches", find_notices("text"))
     return scanned.withColumn("licenses", F.sort_array(F.array_distinct("matches.license")))
@@ -63,7 +63,9 @@ def scan_licenses(
 class TemplateIndex:
     """The templates' shingles, and the band keys of their fragments."""
 
-    def __init__(self, templates: Mapping[str, Sequence[str]], containment: float, miss_rate: float):
+    def __init__(
+        self, templates: Mapping[str, Sequence[str]], containment: float, miss_rate: float
+    ):
         self.containment = containment
         self.licenses = [name for name, texts in templates.items() for _ in texts]
         texts = pa.array([text for texts in templates.values() for text in texts], pa.string())

@@ -146,7 +146,7 @@ def _with_all_strays(members: DataFrame, similarity: Similarity, scratch: Scratc
 
 
 def _verified(members: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """Links between labels, from the texts of each ``tile`` together with each that it ``meets``."""
+    """Links between labels, from the texts of each ``tile`` and of each that it ``meets``."""
     words, ratio = similarity.words, similarity.ratio
 
     def traverse(tiles: pa.Table) -> pa.Table:

@@ -2,8 +2,8 @@
 
 A rotation, learned by iterative quantisation, turns each vector into a binary code. The code is
 split into ``m`` substrings, each with a hash table of its own. Two codes within ``r`` bits of each
-other differ by ``r // m`` bits at most in some substring, so probing the tables that far finds every
-code within the radius. The rows that are found are ranked again by their exact cosine.
+other differ by ``r // m`` bits at most in some substring, so probing the tables that far finds
+every code within the radius. The rows that are found are ranked again by their exact cosine.
 
 The index is cut into shards by the hash of the id, which spreads copies of one vector evenly. Every
 block of queries visits every shard.

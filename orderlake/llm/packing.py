@@ -62,7 +62,7 @@ def pack(pieces: DataFrame, capacity: int, evolution: Evolution = Evolution()) -
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:
-    """One row for each sequence of packed pieces: its ``ids``, ``doc_ids`` and their ``offsets``."""
+    """One row for each sequence of packed pieces: ``ids``, ``doc_ids`` and their ``offsets``."""
     in_order = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "ids"))).alias("pieces")
     return packed.groupBy("sequence_id").agg(in_order).select(
         "sequence_id",

@@ -42,7 +42,7 @@ PART_NAMES = {
     "comments": "comment comments reply replies respond responses discussion disqus".split(),
 }
 _FURNITURE_NAMES = {
-    name for part, names in PART_NAMES.items() if part not in ("article", "header") for name in names
+    name for part in PART_NAMES.keys() - {"article", "header"} for name in PART_NAMES[part]
 }
 # A class such as "has-sidebar" or "tag-social" does not say what the element is.
 _MODIFIER = re.compile(r"\b(?:has|with|no|tag|category)[-_]\S*", re.IGNORECASE)

@@ -50,7 +50,7 @@ class _Layout:
         return self.body(self.wrapped(top + self.wrapped("".join(columns)) + bottom))
 
     def body(self, inner: str) -> str:
-        return f"<body><form>{inner}</form></body>" if self.chance(0.04) else f"<body>{inner}</body>"
+        return f"<body><form>{inner}</form>" if self.chance(0.04) else f"<body>{inner}</body>"
 
     def story(self) -> str:
         tag = "h1" if self.chance(0.85) else "h2"
@@ -76,7 +76,8 @@ class _Layout:
             lambda: f"{self.text(1, 60)}<br>",
         ]
         block = self.paragraph() if self.chance(0.6) else self.random.choice(choices)()
-        return self.inset(0.04, self.advert, self.sidebar, self.form, self.notice, self.menu) + block
+        insets = self.inset(0.04, self.advert, self.sidebar, self.form, self.notice, self.menu)
+        return insets + block
 
     def paragraph(self) -> str:
         fewest, most = self.random.choice([(1, 4), (5, 30), (30, 120)])

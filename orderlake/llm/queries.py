@@ -37,7 +37,7 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     pages = read_table(spark, data_dir, "pages")
     weights = extraction.train_extractor(extraction.label_by_layout(pages))
     extracted = extraction.extract_main_text(pages, weights)
-    return extracted.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+    return extracted.selectExpr("page_id", "url", "text", "bigint(length(text)) AS n_chars")
 
 
 def embedding_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,9 +2,9 @@
 
 A *window* is a string of the wanted length, and its *anchor* is the least hash of the shorter
 strings within it. Equal windows have equal anchors, and neighbouring windows mostly share one. So
-texts are cut into *runs* of windows with one anchor. A run whose anchor occurs nowhere else holds no
-repeat. The others go to shards, all runs of an anchor to the same one, and each shard's suffix array
-tells which windows repeat.
+texts are cut into *runs* of windows with one anchor. A run whose anchor occurs nowhere else holds
+no repeat. The others go to shards, all runs of an anchor to the same one, and each shard's suffix
+array tells which windows repeat.
 
 An anchor can have too many runs for a shard. Its equal runs are then merged, as they repeat each
 other whole, and the distinct ones are cut again by longer anchors. At the last, an anchor is the
@@ -51,17 +51,18 @@ _EXCERPT_BYTES = 8 << 10
 def mark_repeats(docs: DataFrame, min_bytes: int = 400, shard_runs: int = 2048) -> DataFrame:
     """Add ``spans``: the maximal byte ranges of each ``text`` that repeated strings cover.
 
-    A string of ``min_bytes`` bytes of UTF-8 is repeated if it also starts anywhere else, in the same
-    text or another; it never crosses texts. All its occurrences are marked. Every row is a document
-    whatever its ``doc_id``, so repeated rows repeat each other. A null or short text has no spans.
-    A column ``spans`` is replaced. ``shard_runs`` bounds the memory of a task and changes no result.
+    A string of ``min_bytes`` bytes of UTF-8 is repeated if it also starts anywhere else, in the
+    same text or another; it never crosses texts. All its occurrences are marked. Every row is a
+    document whatever its ``doc_id``, so repeated rows repeat each other. A null or short text has
+    no spans. A column ``spans`` is replaced. ``shard_runs`` bounds the memory of a task and changes
+    no result.
     """
     keys = [F.xxhash64("doc_id").alias("id_hash"), F.xxhash64("text").alias("text_hash")]
     whole = [F.lit(0).cast("long").alias("origin"), F.col("text").cast("binary")]
     with Scratch() as scratch:
         covered = _covered_ranges(docs.select(*keys, *whole), min_bytes, shard_runs, scratch)
-        found = covered.groupBy(*_DOCUMENT).agg(F.collect_set(F.struct("start", "end")).alias("all"))
-        spans = save(found.select(*_DOCUMENT, _united(F.col("all")).alias("spans")))
+        united = _united(F.collect_set(F.struct("start", "end")))
+        spans = save(covered.groupBy(*_DOCUMENT).agg(united.alias("spans")))
     rows = docs.drop("spans").select(F.struct("*").alias("row"), *keys)
     marked = rows.join(spans, _DOCUMENT, "left")
     return marked.select("row.*", F.coalesce("spans", F.array()).alias("spans"))
@@ -128,7 +129,9 @@ def repeated_windows(excerpts: list[bytes], length: int) -> tuple[np.ndarray, ..
     return owners, edges[::2] - bounds[owners], edges[1::2] - bounds[owners] + length - 1
 
 
-def _covered_ranges(excerpts: DataFrame, length: int, shard_runs: int, scratch: Scratch) -> DataFrame:
+def _covered_ranges(
+    excerpts: DataFrame, length: int, shard_runs: int, scratch: Scratch
+) -> DataFrame:
     """Rows of a document and a range, from ``start`` to ``end``, that repeated windows cover."""
     sharded, covered, slack = [], [], 2 * length // 3
     while True:

@@ -72,7 +72,8 @@ class SignatureTree:
             bitmap = children[0].bitmap | children[1].bitmap
         else:
             children, bitmap = (), np.bitwise_or.reduce(self.bitmaps[members])
-        return _Node(members, bitmap, self.sizes[members].min(), self.shared[members].max(), children)
+        smallest, largest = self.sizes[members].min(), self.shared[members].max()
+        return _Node(members, bitmap, smallest, largest, children)
 
     def _suffices(self, overlap, total_size):
         return overlap * self.below >= (total_size - overlap) * self.above

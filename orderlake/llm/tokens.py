@@ -114,5 +114,6 @@ def _require_byte_level(definition: dict) -> None:
         " " in token["content"] or token["lstrip"] or token["rstrip"]
         for token in definition["added_tokens"]
     )
-    if not is_standard or splitter["add_prefix_space"] or definition["normalizer"] or has_spaced_token:
+    changes_text = splitter.get("add_prefix_space") or definition["normalizer"]
+    if not is_standard or changes_text or has_spaced_token:
         raise ValueError("A byte-level tokenizer that leaves the text as it is is needed")

@@ -127,7 +127,8 @@ def train_url_model(labelled: DataFrame, word_costs: Mapping[str, float]) -> Url
     the others. Each listed term is one more example, which makes an empty table a valid input.
     """
     name = F.regexp_replace(_name_of(F.col("url")), "[0-9]+", "0").alias("name")
-    with saved(labelled.dropna(subset=["url", "blocked"]).select(name, "blocked").distinct()) as rows:
+    labelled = labelled.dropna(subset=["url", "blocked"])
+    with saved(labelled.select(name, "blocked").distinct()) as rows:
         examples = dict(rows.groupBy("blocked").count().collect())
         words = rows.select("blocked", F.explode(words_in(F.col("name"), word_costs)).alias("word"))
         common, _ = _common_words(words.groupBy("word", "blocked"))
@@ -145,7 +146,8 @@ def train_url_model(labelled: DataFrame, word_costs: Mapping[str, float]) -> Url
         if_blocked = (counts[True].get(word, 0) / totals[True] + if_allowed) / 2
         return math.log(if_blocked / if_allowed)
 
-    return UrlModel(word_costs, prior, {word: weight(word) for word in counts[True] | counts[False]})
+    weights = {word: weight(word) for word in counts[True] | counts[False]}
+    return UrlModel(word_costs, prior, weights)
 
 
 def judge_urls(pages: DataFrame, model: UrlModel, rules: Iterable[Rule] = ()) -> DataFrame:

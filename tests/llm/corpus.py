@@ -26,7 +26,8 @@ CLASHING = """
 
 def prose(random: Random, words: int, language: str = "aa") -> str:
     syllables = SYLLABLES[language]
-    return " ".join("".join(random.choices(syllables, k=random.randint(2, 5))) for _ in range(words))
+    sizes = (random.randint(2, 5) for _ in range(words))
+    return " ".join("".join(random.choices(syllables, k=size)) for size in sizes)
 
 
 def edited(text: str, random: Random, edits: int) -> str:

@@ -19,14 +19,16 @@ from tests.shop import table
 
 ONE, TWO, THREE, OTHER = (prose(Random(seed), 45) for seed in range(4))
 STORY = f"<h1>Title</h1><p>{ONE}</p><p>{TWO}</p><p>Yes.</p><p>{THREE}</p>"
-LINKS = '<ul><li><a href="/a">Home</a><li><a href="/b">About us</a><li><a href="/c">Contact</a></ul>'
+LINKS = "<ul><li><a href=/a>Home</a><li><a href=/b>About us</a><li><a href=/c>Contact</a></ul>"
 LAYOUTS = {
-    "landmarks": f"""<header><h1>Site</h1><nav>{LINKS}</nav></header><main><article>{STORY}</article>
+    "landmarks": f"""<header><h1>Site</h1><nav>{LINKS}</nav></header>
+        <main><article>{STORY}</article>
         <section id="comments"><article><p>{OTHER * 9}</p></article></section></main>
         <aside><p>{OTHER}</p></aside><footer>Imprint</footer>""",
     "class names": f"""<div class="cookie-bar">{OTHER}<button>OK</button></div>
         <div id="page" class="has-sidebar"><div class="postBody">{STORY}
-        <div class="share-buttons">Share this</div></div><div class="sidebar">{OTHER}</div></div>""",
+        <div class="share-buttons">Share this</div></div>
+        <div class="sidebar">{OTHER}</div></div>""",
     "no marks": f"<div>{LINKS}</div><div><div>{STORY}</div><div>{LINKS}</div></div><div>© Us</div>",
     "insets": f"""<article><header><h1>Title</h1></header><p>{ONE}<div class="ad-slot">{OTHER}</div>
         <blockquote>{TWO}</blockquote><form><p>Subscribe now<button>Go</button></form>
@@ -74,7 +76,8 @@ def test_messages_give_the_marginals_of_all_labellings():
     states = np.array(list(product((0, 1), repeat=len(nodes))))
     above = np.where(forest.parents >= 0, states[:, forest.parents], 0)
     mass = np.exp(potentials[nodes, above, states].sum(axis=1))
-    assert tree_model.content_marginals(forest, weights) == pytest.approx(mass @ states / mass.sum())
+    marginals = tree_model.content_marginals(forest, weights)
+    assert marginals == pytest.approx(mass @ states / mass.sum())
 
     loss, gradient = tree_model.log_loss(forest, states[300], weights)
     assert loss == pytest.approx(-np.log(mass[300] / mass.sum()))
@@ -100,7 +103,8 @@ def test_layouts_written_by_hand(weights, layout):
 def test_odd_rows_and_empty_tables(weights):
     long, deep = f"<article>{f'<p>{ONE}' * 3000}", "<article><h1>Title</h1>" + "<div>" * 3000
     odd = with_clashing_columns(pages(None, "", f"<nav>{LINKS}</nav>", long, long, deep))
-    texts = [text for _, text in rows_of(extraction.extract_main_text(odd, weights), "page_id", "text")]
+    extracted = extraction.extract_main_text(odd, weights)
+    texts = [text for _, text in rows_of(extracted, "page_id", "text")]
     assert texts == ["", "", "", *["\n".join([ONE] * 3000)] * 2, "Title"]
     untrained = extraction.train_extractor(extraction.label_by_layout(pages()))
     assert extraction.extract_main_text(pages(), untrained).collect() == []

@@ -53,7 +53,7 @@ def test_the_whole_text_counts_and_one_without_letters_is_undetermined(model):
     mixed = f"{prose(random, 3000, 'aa')} {prose(random, 30_000, 'bb')}"
     texts = [None, "", "12 ?! 😀", mixed, prose(random, 20, "cc").upper()]
     found = language.identify_languages(with_clashing_columns(documents(enumerate(texts))), model)
-    verdicts = [(name, round(score)) for _, name, score in rows_of(found, "doc_id", "lang_pred", "score")]
+    verdicts = [(row.lang_pred, round(row.score)) for row in found.orderBy("doc_id").collect()]
     assert verdicts == [("und", 0)] * 3 + [("bb", 1), ("cc", 1)]
 
 

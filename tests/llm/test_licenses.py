@@ -27,7 +27,10 @@ def test_the_bands_meet_the_miss_rate():
 def test_every_template_is_found_at_every_alignment():
     random = Random(4)
     planted = [(name, text) for name, texts in TEMPLATES.items() for text in texts] * 17
-    texts = [f"{prose(random, n % 17)} {text}. {prose(random, n % 3)}" for n, (_, text) in enumerate(planted)]
+    texts = [
+        f"{prose(random, number % 17)} {text}. {prose(random, number % 3)}"
+        for number, (_, text) in enumerate(planted)
+    ]
     for (name, _), matches in zip(planted, INDEX.scan(pa.array(texts))):
         assert [match[:2] for match in matches] == [(name, 1.0)]
 
@@ -70,7 +73,8 @@ def test_odd_rows_and_empty_tables(spark):
 
 
 def test_the_sample_notices_are_all_found(spark, dataset):
-    noticed = "SELECT doc_id FROM documents WHERE regexp_matches(text, '(?i)all rights reserved|the MIT Lic')"
+    pattern = "(?i)all rights reserved|the MIT License"
+    noticed = f"SELECT doc_id FROM documents WHERE regexp_matches(text, '{pattern}')"
     found = queries.document_licenses(spark, dataset("sf0.01"))
     found = found.where("arrays_overlap(licenses, array('MIT', 'All-Rights-Reserved'))")
     assert rows_of(found, "doc_id") == rows_of(run_sql(noticed, dataset("sf0.01"))[1]) != []

@@ -23,7 +23,8 @@ def test_probing_equals_a_scan_of_all_codes(substrings, wanted):
     stored, asking = codes[:500], codes[490:]
     distances = np.bitwise_count(asking[:, None] ^ stored).sum(axis=2)
     radii = np.sort(distances)[:, min(wanted, 500) - 1]
-    assert (neighbours.MultiIndex(stored).search(asking, wanted) == (distances <= radii[:, None])).all()
+    found = neighbours.MultiIndex(stored).search(asking, wanted)
+    assert (found == (distances <= radii[:, None])).all()
 
 
 def test_recall_and_scores_on_the_sample(spark, dataset):
@@ -32,7 +33,8 @@ def test_recall_and_scores_on_the_sample(spark, dataset):
     vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
     cosines = vectors @ vectors.T - 9 * np.eye(len(vectors))
     found = rows_of(queries.embedding_neighbours(spark, dataset("sf0.1")))
-    assert [row[:2] for row in found] == [(q, r) for q in range(0, len(vectors), 50) for r in range(1, 6)]
+    places = [(query, rank) for query in range(0, len(vectors), 50) for rank in range(1, 6)]
+    assert [row[:2] for row in found] == places
     assert [row[3] for row in found] == pytest.approx([cosines[q, v] for q, _, v, _ in found])
     assert np.mean([v in np.argsort(-cosines[q])[:5] for q, _, v, _ in found]) >= 0.95
 
@@ -40,7 +42,8 @@ def test_recall_and_scores_on_the_sample(spark, dataset):
 def test_many_shards_and_blocks(spark):
     index = index_of(enumerate(np.random.default_rng(1).normal(size=(900, 12)).tolist()))
     asking = index.where("vec_id % 20 = 0")
-    found = neighbours.nearest_neighbours(asking, index, shortlist=10, shard_rows=300, block_rows=20)
+    sizes = {"shortlist": 10, "shard_rows": 300, "block_rows": 20}
+    found = neighbours.nearest_neighbours(asking, index, **sizes)
     assert neighbours.recall(found, neighbours.exact_neighbours(asking, index)) >= 0.95
 
 

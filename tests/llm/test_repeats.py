@@ -16,7 +16,7 @@ from tests.llm.corpus import documents, edited, odd_rows, prose, with_clashing_c
 
 def spans_by_brute_force(rows: list[tuple], length: int):
     contents = [(text or "").encode() for _, text in rows]
-    windows = [[each[at : at + length] for at in range(len(each) - length + 1)] for each in contents]
+    windows = [[each[n : n + length] for n in range(len(each) - length + 1)] for each in contents]
     counts = Counter(window for each in windows for window in each)
     for (doc_id, _), own in zip(rows, windows):
         spans = []
@@ -28,10 +28,12 @@ def spans_by_brute_force(rows: list[tuple], length: int):
 
 def tricky_rows(length: int) -> list[tuple]:
     random = Random(length)
-    passage, exact, short, halves = (prose(random, length)[:n] for n in (3 * length, length, length - 1, length))
+    sizes = 3 * length, length, length - 1, length
+    passage, exact, short, halves = (prose(random, length)[:size] for size in sizes)
     texts = [f"{prose(random, n % 9)} {passage} {prose(random, n % 4)}" for n in range(25)]
     texts += [edited(passage, random, 1) for _ in range(10)]
-    texts += [f"<{exact}>", f"[{exact}]", f"<{short}>", f"[{short}]", halves[:9], halves[9:], halves]
+    texts += [f"<{exact}>", f"[{exact}]", f"<{short}>", f"[{short}]"]
+    texts += [halves[:9], halves[9:], halves]
     # Periodic texts repeat themselves, some by a single window.
     for period in (1, 2, 7, length // 2, length - 1):
         for extra in (period - 1, period, 3 * length):

@@ -35,7 +35,7 @@ def best_scores(model: PieceModel, text: str, n: int) -> list[float]:
         steps = {end: [piece] for end, piece in heads.items() if piece is not None}
         steps.setdefault(1, [model.byte_ids[byte] for byte in rest[0].encode()])
         scores = {end: model.scores[ids].sum() for end, ids in steps.items()}
-        return nlargest(n, (score + tail for end, score in scores.items() for tail in of(rest[end:])))
+        return nlargest(n, (scores[end] + tail for end in scores for tail in of(rest[end:])))
 
     return of(text and f" {text}")
 

@@ -13,7 +13,7 @@ from orderlake.llm.jaccard import drop_near_duplicates, jaccard_classes
 from orderlake.llm.linking import Similarity
 from orderlake.llm.shingles import shingle_sets
 from orderlake.llm.signature_tree import SignatureTree
-from tests.compare import assert_matches_sql, assert_same_rows, rows_of
+from tests.compare import assert_matches_sql, assert_same_rows
 from tests.llm.corpus import (
     classes_by_brute_force,
     documents,
@@ -45,12 +45,14 @@ def tree_of(texts: list[str], width: int, percent: int) -> SignatureTree:
 
 @pytest.mark.parametrize("width", [1, 3, 5])
 def test_hashed_shingles_overlap_as_the_words_do(width):
-    texts = [*odd_texts(), "a b", "b a", "ab", "a\x0bb", "É", "é", "x" * 33, "x" * 32, "x" * 32 + "\0"]
+    texts = [*odd_texts(), "a b", "b a", "ab", "a\x0bb", "É", "é"]
+    texts += ["x" * 33, "x" * 32, "x" * 32 + "\0"]
     shingles, bounds = shingle_sets(pa.array(texts), width)
     hashed = [set(each.tolist()) for each in np.split(shingles, bounds[1:-1])]
     plain = [shingle_set(text, width) for text in texts]
     assert np.diff(bounds).tolist() == list(map(len, plain))
-    assert [len(a & b) for a in hashed for b in hashed] == [len(a & b) for a in plain for b in plain]
+    for own_hashes, own_words in zip(hashed, plain):
+        assert [len(own_hashes & s) for s in hashed] == [len(own_words & s) for s in plain]
 
 
 @pytest.mark.parametrize("percent", [50, 80, 90, 100])

@@ -46,12 +46,17 @@ def test_the_split_is_the_cheapest_of_all():
 def test_names_fall_into_words_but_unknown_words_stay_whole(lexicon):
     assert urls.segment("bestonlinecasino", lexicon) == ["best", "online", "casino"]
     assert urls.segment("zorgpoker", lexicon) == ["zorg", "poker"]
-    assert [urls.segment(name, lexicon) for name in ("alphabet", "roads")] == [["alphabet"], ["roads"]]
+    assert all(urls.segment(name, lexicon) == [name] for name in ("alphabet", "roads"))
 
 
 def test_the_longest_rule_that_fits_decides(untrained):
     cases = {
-        "http://WWW.Example.COM/en/1?x#y": ("www.example.com", "/en/1", "www.example.com/en/", "allow"),
+        "http://WWW.Example.COM/en/1?x#y": (
+            "www.example.com",
+            "/en/1",
+            "www.example.com/en/",
+            "allow",
+        ),
         "http://a.b.example.com/en/": ("a.b.example.com", "/en/", "example.com/en/", "block"),
         "http://badexample.com/en/": ("badexample.com", "/en/", "com/", "allow"),
         "http://casino.example.com/EN/": ("casino.example.com", "/EN/", "com/", "allow"),
@@ -63,7 +68,8 @@ def test_the_longest_rule_that_fits_decides(untrained):
         "": ("", "", None, "allow"),
         None: ("", "", None, "allow"),
     }
-    found = judged(untrained, [*cases] * 2, "host", "path", "rule", "verdict", rules=queries.URL_RULES)
+    columns = "host", "path", "rule", "verdict"
+    found = judged(untrained, [*cases] * 2, *columns, rules=queries.URL_RULES)
     assert found == [*cases.values()] * 2
     assert judged(untrained, []) == []
 
@@ -72,14 +78,15 @@ def test_words_learned_from_labels_judge_unseen_urls(lexicon):
     random = Random(2)
     words = {True: "lucky spins bonus free".split(), False: "garden recipes history free".split()}
     named = {
-        f"http://{''.join(random.choices(words[blocked], k=3))}.example/{words[blocked][n % 3]}": blocked
+        f"http://{''.join(random.choices(own, k=3))}.example/{own[n % 3]}": blocked
         for n in range(90)
-        for blocked in words
+        for blocked, own in words.items()
     }
     examples = [*named.items(), (None, True), ("http://x.example", None)]
     model = urls.train_url_model(table("url string, blocked boolean", examples[40:]), lexicon)
     addresses, labels = zip(*examples[:40])
-    assert [verdict == "block" for (verdict,) in judged(model, addresses, "verdict")] == list(labels)
+    verdicts = judged(model, addresses, "verdict")
+    assert [verdict == "block" for (verdict,) in verdicts] == list(labels)
 
 
 def test_the_sample_is_scored_by_its_hosts(spark, dataset):
