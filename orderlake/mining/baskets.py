@@ -1,76 +1,60 @@
 """Products that share carts. A basket is the set of products of one transaction.
 
-A placeholder id may gather the whole catalog into one *giant* basket. It counts like any other,
-but is never paired in full.
+A placeholder id may gather the whole catalog into one basket. Every basket counts in full, but no
+product is paired within its own largest one.
 """
 
-from dataclasses import dataclass
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderlake.operators.itemsets import cooccurrence_counts, frequent_itemsets
+from orderlake.operators.itemsets import frequent_itemsets, pairs_and_homes
 from orderlake.operators.pagerank import pagerank
-from orderlake.sources.scratch import save
-
-# The largest basket is a giant if it has this many products. Results do not depend on it.
-GIANT_SIZE = 1000
-
-
-@dataclass(frozen=True)
-class _Baskets:
-    members: DataFrame
-    count: int
-    giant: str | None
+from orderlake.sources.scratch import Scratch, save, saved
 
-    @classmethod
-    def of(cls, items: DataFrame, giant_size: int = GIANT_SIZE) -> "_Baskets":
-        lines = items.selectExpr("transaction_id AS basket", "sku AS item")
-        members = save(lines.dropna().distinct())
-        giant = F.max_by("basket", F.when(F.col("count") >= giant_size, F.col("count")))
-        return cls(members, *members.groupBy("basket").count().agg(F.count("*"), giant).first())
 
-    def in_giant(self) -> Column:
-        return F.col("basket").eqNullSafe(self.giant)
-
-
-def product_affinities(items: DataFrame, giant_size: int = GIANT_SIZE) -> DataFrame:
+def product_affinities(items: DataFrame) -> DataFrame:
     """The products that share two baskets or more, and how much more often than by chance."""
-    baskets = _Baskets.of(items, giant_size)
-    by_product = baskets.members.groupBy("item")
-    counts = by_product.agg(F.count("*").alias("n"), F.bool_or(baskets.in_giant()).alias("giant"))
-    products = save(counts.where("n > 1"))
-    # Of two shared baskets only one can be the giant, so the others bring up every such pair.
-    others = baskets.members.where(~baskets.in_giant()).join(products, "item", "semi")
-    together = F.col("elsewhere") + (F.col("giant_a") & F.col("giant_b")).cast("long")
-    by_chance = F.col("orders_a").cast("double") * F.col("orders_b") / baskets.count
-    return (
-        cooccurrence_counts(others)
-        .toDF("sku_a", "sku_b", "elsewhere")
-        .join(products.toDF("sku_a", "orders_a", "giant_a"), "sku_a")
-        .join(products.toDF("sku_b", "orders_b", "giant_b"), "sku_b")
-        .select("sku_a", "sku_b", together.alias("orders_together"), "orders_a", "orders_b")
-        .where("orders_together > 1")
-        .withColumn("lift", F.col("orders_together") / by_chance)
-    )
-
-
-def product_centrality(items: DataFrame, giant_size: int = GIANT_SIZE) -> DataFrame:
+    with Scratch() as scratch:
+        members = scratch.save(_members(items))
+        products = scratch.save(members.groupBy("item").count())
+        pairs, _ = pairs_and_homes(members, scratch)
+        together = (F.col("baskets") + F.col("share_home").cast("long")).alias("orders_together")
+        by_chance = F.col("orders_a").cast("double") * F.col("orders_b") / _basket_count(members)
+        return save(
+            pairs.withColumnsRenamed({"item_a": "sku_a", "item_b": "sku_b"})
+            .join(products.toDF("sku_a", "orders_a"), "sku_a")
+            .join(products.toDF("sku_b", "orders_b"), "sku_b")
+            .select("sku_a", "sku_b", together, "orders_a", "orders_b")
+            .where("orders_together > 1")
+            .withColumn("lift", F.col("orders_together") / by_chance)
+        )
+
+
+def product_centrality(items: DataFrame) -> DataFrame:
     """Each product's PageRank in the network where shared baskets weigh the links."""
-    baskets = _Baskets.of(items, giant_size)
-    members, in_giant = baskets.members, baskets.in_giant()
-    edges = cooccurrence_counts(members.where(~in_giant)).toDF("node", "other", "weight")
-    clique = None if baskets.giant is None else members.where(in_giant).selectExpr("item AS node")
-    return pagerank(edges, clique).withColumnRenamed("node", "sku")
+    with Scratch() as scratch:
+        pairs, homes = pairs_and_homes(scratch.save(_members(items)), scratch)
+        edges = pairs.toDF("node", "other", "weight", "in_group")
+        ranked = pagerank(edges, groups=homes.toDF("group", "node", "is_host"))
+    return ranked.withColumnRenamed("node", "sku")
 
 
 def product_bundles(items: DataFrame, one_in: int = 1000, min_orders: int = 3) -> DataFrame:
     """All sets of products that one basket in ``one_in`` holds, and ``min_orders`` at least."""
-    baskets = _Baskets.of(items)
-    needed = max(min_orders, -(-baskets.count // one_in))
-    return frequent_itemsets(baskets.members, needed).select(
+    with saved(_members(items)) as members:
+        count = _basket_count(members)
+        bundles = frequent_itemsets(members, max(min_orders, -(-count // one_in)))
+    return bundles.select(
         F.col("items").alias("skus"),
         F.array_size("items").alias("set_size"),
         F.col("baskets").alias("order_count"),
-        (F.col("baskets") / baskets.count).alias("support"),
+        (F.col("baskets") / count).alias("support"),
     )
+
+
+def _members(items: DataFrame) -> DataFrame:
+    return items.selectExpr("transaction_id AS basket", "sku AS item").dropna().distinct()
+
+
+def _basket_count(members: DataFrame) -> int:
+    return members.select("basket").distinct().count()

@@ -1,21 +1,56 @@
 """Items that occur together in baskets. The input is one row for each ``basket`` and ``item``."""
 
+from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orderlake.sources.scratch import save
+from orderlake.sources.scratch import Scratch, save
 
 
-def cooccurrence_counts(members: DataFrame, block_size: int = 64) -> DataFrame:
+def pairs_and_homes(members: DataFrame, scratch: Scratch) -> tuple[DataFrame, DataFrame]:
+    """Which items share baskets, without pairing an item within its *home*, its largest basket.
+
+    The pairs are the `cooccurrence_counts` of the items away from home. Two items can share only
+    one further basket, the home of one of them, and ``share_home`` says if they do. So the pairs
+    include all that share two baskets, and large baskets cost only as much as they overlap.
+
+    The second table lists every ``item`` of each ``basket`` that is a home, and if it ``is_home``.
+    """
+    sizes = scratch.save(members.groupBy("basket").count().where("count > 1"))
+    members = members.join(sizes, "basket")
+    largest = F.max(F.struct("count", "basket")).alias("home")
+    homes = scratch.save(members.groupBy("item").agg(largest))
+    is_home = (F.col("basket") == F.col("home.basket")).alias("is_home")
+    members = scratch.save(members.join(homes, "item").select("basket", "item", is_home))
+    in_homes = scratch.save(members.join(homes.select("home.basket"), "basket", "semi"))
+
+    # If one item lies in the other's home, that is the smaller of the two homes.
+    guest = F.when(F.col("home_a") < F.col("home_b"), F.col("item_b")).otherwise(F.col("item_a"))
+    pairs = (
+        cooccurrence_counts(members.where("NOT is_home"), keep=scratch.save)
+        .join(homes.toDF("item_a", "home_a"), "item_a")
+        .join(homes.toDF("item_b", "home_b"), "item_b")
+        .withColumns({"basket": F.least("home_a", "home_b")["basket"], "item": guest})
+        .join(in_homes, ["basket", "item"], "left")
+        .select("item_a", "item_b", "baskets", F.isnotnull("is_home").alias("share_home"))
+    )
+    return pairs, in_homes
+
+
+def cooccurrence_counts(
+    members: DataFrame, block_size: int = 64, keep: Callable[[DataFrame], DataFrame] = save
+) -> DataFrame:
     """The number of ``baskets`` shared by ``item_a`` and a greater ``item_b``, where there is any.
 
     Baskets of every size count. A large one is cut into blocks of about ``block_size`` items,
     and its work into tiles of two blocks that spread over the cluster. Equal tiles are counted
     once, and a task sums its tiles as it goes, so only counts are shuffled.
     """
-    tiles = _tiles(members, block_size).groupBy("left", "right").agg(F.count("*").alias("baskets"))
+    block_count = F.ceil(F.count("*") / block_size).alias("blocks")
+    large = keep(members.groupBy("basket").agg(block_count).where("blocks > 1"))
+    tiles = _tiles(members, large).groupBy("left", "right").agg(F.count("*").alias("baskets"))
     partners = F.coalesce("right", _after(F.col("left"), F.col("position")))
     lesser, greater = F.least("one", "another"), F.greatest("one", "another")
     return (
@@ -26,10 +61,8 @@ def cooccurrence_counts(members: DataFrame, block_size: int = 64) -> DataFrame:
     )
 
 
-def _tiles(members: DataFrame, block_size: int) -> DataFrame:
+def _tiles(members: DataFrame, large: DataFrame) -> DataFrame:
     """A tile is a ``left`` and a ``right`` block of one basket, or a block alone."""
-    block_count = F.ceil(F.count("*") / block_size).alias("blocks")
-    large = save(members.groupBy("basket").agg(block_count).where("blocks > 1"))
     blocks = F.coalesce("blocks", F.lit(1))
     placed = members.join(large, "basket", "left").select(
         "basket",
@@ -55,22 +88,25 @@ def frequent_itemsets(members: DataFrame, min_baskets: int) -> DataFrame:
     Sets grow by one item in each pass, and only frequent ones grow on. A basket is reduced to its
     frequent items, of which there are at most the number of members divided by ``min_baskets``.
     """
-    frequent_items = save(members.groupBy("item").count().where(F.col("count") >= min_baskets))
-    contents = members.join(frequent_items, "item", "semi").groupBy("basket")
-    distinct_baskets = (
-        contents.agg(F.sort_array(F.collect_list("item")).alias("rest"))
-        .where(F.array_size("rest") > 1)
-        .groupBy("rest")
-        .agg(F.count("*").alias("baskets"))
-    )
-    growing = _extend(save(distinct_baskets).withColumn("items", F.array()))
-    found = []
-    while not found or not found[-1].isEmpty():
-        candidates = _extend(growing)
-        counts = candidates.groupBy("items").agg(F.sum("baskets").alias("baskets"))
-        found.append(save(counts.where(F.col("baskets") >= min_baskets)))
-        growing = candidates.join(found[-1].select("items"), "items", "semi")
-    return reduce(DataFrame.union, found)
+    with Scratch() as scratch:
+        frequent = scratch.save(members.groupBy("item").count().where(f"count >= {min_baskets}"))
+        contents = members.join(frequent, "item", "semi").groupBy("basket")
+        stored = scratch.save(
+            contents.agg(F.sort_array(F.collect_list("item")).alias("rest"))
+            .where(F.array_size("rest") > 1)
+            .groupBy("rest")
+            .agg(F.count("*").alias("baskets"))
+        )
+        candidates, found = _extend(_extend(stored.withColumn("items", F.array()))), []
+        while not found or not found[-1].isEmpty():
+            if found:
+                growing = candidates.where("size(rest) > 0").join(found[-1], "items", "semi")
+                used, stored = stored, scratch.save(growing)
+                scratch.free(used)
+                candidates = _extend(stored)
+            counts = candidates.groupBy("items").agg(F.sum("baskets").alias("baskets"))
+            found.append(scratch.save(counts.where(F.col("baskets") >= min_baskets)))
+        return save(reduce(DataFrame.union, found))
 
 
 def _extend(sets: DataFrame) -> DataFrame:

@@ -1,25 +1,31 @@
 """PageRank of an undirected, weighted graph."""
 
+import math
 from collections.abc import Callable
 from functools import partial
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
-from orderlake.sources.scratch import save
+from orderlake.sources.scratch import Scratch, save
 
 
 def pagerank(
     edges: DataFrame,
-    clique: DataFrame | None = None,
+    groups: DataFrame | None = None,
     damping: float = 0.85,
     tolerance: float = 1e-9,
+    patience: int = 25,
 ) -> DataFrame:
     """Each ``node`` with its number of ``neighbours`` and its ``score``. Scores sum to 1.
 
     ``edges`` holds each pair of different nodes once, as ``node``, ``other`` and a positive
-    ``weight``. Any two of the nodes in ``clique`` are joined by a further weight of 1, without
-    those edges ever being made. No score is off by more than ``tolerance`` of itself.
+    ``weight``. ``groups`` adds links that are never made into rows: a ``node`` that ``is_host`` of
+    a ``group`` is joined to every other member by a weight of 1. No pair may be linked by two
+    groups, and the edges then say with ``in_group`` whether one links them too.
+
+    No score is off by more than ``tolerance`` of itself. If the residual is not finite, or reaches
+    no new low in ``patience`` steps, this raises `ArithmeticError` instead of returning scores.
 
     The scores solve ``score - damping * inflow(score) = (1 - damping) / nodes``. In an undirected
     graph that system is symmetric when each node is weighed by one over its strength. So conjugate
@@ -27,58 +33,64 @@ def pagerank(
     Chronopoulos and Gear (1989), which takes one pass over the edges for each step.
     """
     reverse = F.struct(F.col("other").alias("node"), F.col("node").alias("other"))
-    arcs = save(edges.select(F.inline(F.array(F.struct("node", "other"), reverse)), "weight"))
-    nodes = save(_nodes(arcs, clique))
-    state = nodes.withColumns(dict.fromkeys(["score", "direction", "direction_image"], F.lit(0.0)))
-    if node_count := nodes.count():
-        jump = (1 - damping) / node_count
-        system = partial(_with_image, arcs=arcs, has_clique=clique is not None, damping=damping)
-        state = _solve(state.withColumn("residual", F.lit(jump)), system, tolerance * jump)
-    return state.select("node", "neighbours", "score")
-
-
-def _nodes(arcs: DataFrame, clique: DataFrame | None) -> DataFrame:
-    links = arcs.withColumns({"neighbours": F.lit(1), "in_clique": F.lit(False)})
-    if clique is not None:
-        mates = clique.count() - 1
-        marked = links.join(clique.selectExpr("node", "true AS starts"), "node", "left")
-        marked = marked.join(clique.selectExpr("node AS other", "true AS ends"), "other", "left")
-        unless_mates = F.when(F.col("starts") & F.col("ends"), 0).otherwise(1)
-        to_mates = {"neighbours": F.lit(mates), "weight": F.lit(mates), "in_clique": F.lit(True)}
-        links = marked.withColumn("neighbours", unless_mates)
-        links = links.unionByName(clique.withColumns(to_mates), allowMissingColumns=True)
-    nodes = links.groupBy("node").agg(
-        F.sum("neighbours").alias("neighbours"),
-        F.sum("weight").alias("strength"),
-        F.bool_or("in_clique").alias("in_clique"),
-    )
-    return nodes.where("neighbours > 0")
-
-
-def _with_image(state: DataFrame, arcs: DataFrame, has_clique: bool, damping: float) -> DataFrame:
+    both_ways = F.inline(F.array(F.struct("node", "other"), reverse))
+    is_new = F.lit(True) if groups is None else ~F.col("in_group")
+    with Scratch() as scratch:
+        neighbours = is_new.cast("int").alias("neighbours")
+        arcs = scratch.save(edges.select(both_ways, "weight", neighbours))
+        nodes = scratch.save(_nodes(arcs, groups))
+        zeros = dict.fromkeys(["score", "direction", "direction_image"], F.lit(0.0))
+        state = nodes.withColumns(zeros)
+        if node_count := nodes.count():
+            jump = (1 - damping) / node_count
+            system = partial(_with_image, arcs=arcs, groups=groups, damping=damping)
+            state = state.withColumn("residual", F.lit(jump))
+            state = _solve(state, system, tolerance * jump, patience, scratch)
+        return save(state.select("node", "neighbours", "score"))
+
+
+def _nodes(arcs: DataFrame, groups: DataFrame | None) -> DataFrame:
+    links = arcs.select("node", "weight", "neighbours")
+    if groups is not None:
+        links = links.union(_from_mates(groups, F.lit(1)).select("node", "inflow", "inflow"))
+    totals = F.sum("neighbours").alias("neighbours"), F.sum("weight").alias("strength")
+    return links.groupBy("node").agg(*totals).where("neighbours > 0")
+
+
+def _from_mates(members: DataFrame, value: Column) -> DataFrame:
+    """For each member of a group, ``inflow``: the sum of ``value`` over those it is linked to."""
+    of_hosts = F.sum(F.when(F.col("is_host"), value).otherwise(0)).alias("of_hosts")
+    sums = members.groupBy("group").agg(F.sum(value).alias("of_all"), of_hosts)
+    inflow = F.when(F.col("is_host"), F.col("of_all") - value).otherwise(F.col("of_hosts"))
+    return members.join(sums, "group").select("node", inflow.alias("inflow"))
+
+
+def _with_image(
+    state: DataFrame, arcs: DataFrame, groups: DataFrame | None, damping: float
+) -> DataFrame:
     """Add ``residual_image``, the system's left side applied to ``residual``.
 
     Spark knows the size of the saved state, and broadcasts it to the arcs only while it is small.
     """
-    outflow, inflow = F.col("residual") / F.col("strength"), F.coalesce("inflow", F.lit(0.0))
-    along_arcs = (
-        arcs.join(state.select("node", outflow.alias("outflow")), "node")
-        .groupBy(F.col("other").alias("node"))
-        .agg(F.sum(F.col("weight") * F.col("outflow")).alias("inflow"))
-    )
-    if has_clique:
-        from_clique = state.where("in_clique").agg(F.sum(outflow)).scalar()
-        inflow += F.when(F.col("in_clique"), from_clique - outflow).otherwise(0)
-    image = F.col("residual") - damping * inflow
-    return state.join(along_arcs, "node", "left").withColumn("residual_image", image).drop("inflow")
+    outflows = state.select("node", (F.col("residual") / F.col("strength")).alias("outflow"))
+    flows = arcs.join(outflows, "node").selectExpr("other AS node", "weight * outflow AS inflow")
+    if groups is not None:
+        flows = flows.union(_from_mates(groups.join(outflows, "node"), F.col("outflow")))
+    inflows = flows.groupBy("node").agg(F.sum("inflow").alias("inflow"))
+    image = F.col("residual") - damping * F.col("inflow")
+    return state.join(inflows, "node").withColumn("residual_image", image).drop("inflow")
 
 
 def _solve(
-    state: DataFrame, with_image: Callable[[DataFrame], DataFrame], max_residual: float
+    state: DataFrame,
+    with_image: Callable[[DataFrame], DataFrame],
+    max_residual: float,
+    patience: int,
+    scratch: Scratch,
 ) -> DataFrame:
-    state, sums = _save_and_sum(with_image(state))
-    stride, momentum = sums["norm"] / sums["curvature"], 0.0
-    while True:
+    state, sums = _save_and_sum(with_image(state), scratch)
+    stride, momentum, norms = sums["norm"] / sums["curvature"], 0.0, [sums["norm"]]
+    while math.isfinite(norms[-1]) and len(norms) - norms.index(min(norms)) <= patience:
         direction = F.col("residual") + momentum * F.col("direction")
         direction_image = F.col("residual_image") + momentum * F.col("direction_image")
         step = {
@@ -87,15 +99,17 @@ def _solve(
             "direction": direction,
             "direction_image": direction_image,
         }
-        norm_before = sums["norm"]
-        state, sums = _save_and_sum(with_image(state.withColumns(step)))
+        used, (state, sums) = state, _save_and_sum(with_image(state.withColumns(step)), scratch)
+        scratch.free(used)
         if sums["largest"] <= max_residual:
             return state
-        momentum = sums["norm"] / norm_before
+        momentum = sums["norm"] / norms[-1]
         stride = sums["norm"] / (sums["curvature"] - momentum * sums["norm"] / stride)
+        norms.append(sums["norm"])
+    raise ArithmeticError(f"PageRank does not converge: its residual is {sums['largest']}")
 
 
-def _save_and_sum(state: DataFrame) -> tuple[DataFrame, dict[str, float]]:
+def _save_and_sum(state: DataFrame, scratch: Scratch) -> tuple[DataFrame, dict[str, float]]:
     weighed, sums = F.col("residual") / F.col("strength"), Observation()
     observed = state.observe(
         sums,
@@ -103,4 +117,4 @@ def _save_and_sum(state: DataFrame) -> tuple[DataFrame, dict[str, float]]:
         F.sum(weighed * F.col("residual_image")).alias("curvature"),
         F.max(F.abs("residual")).alias("largest"),
     )
-    return save(observed), sums.get
+    return scratch.save(observed), sums.get

@@ -2,7 +2,7 @@ import os
 from collections.abc import Callable, Iterator
 
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrameWriter, SparkSession
 
 from orderlake.session import build_session
 from orderlake.sources import files
@@ -102,3 +102,24 @@ def as_if_large(configure) -> None:
     """Plan small inputs like large ones: many partitions, and no automatic broadcast."""
     configure("spark.sql.adaptive.coalescePartitions.enabled", False)
     configure("spark.sql.autoBroadcastJoinThreshold", -1)
+
+
+@pytest.fixture
+def written(monkeypatch) -> list[str]:
+    """The physical plans of all that is stored as Parquet during a test."""
+    plans, write = [], DataFrameWriter.parquet
+
+    def note_and_write(writer: DataFrameWriter, *arguments, **options) -> None:
+        plans.append(writer._df._jdf.queryExecution().sparkPlan().toString())
+        write(writer, *arguments, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", note_and_write)
+    return plans
+
+
+@pytest.fixture
+def left_in_scratch(spark) -> Callable[[], int]:
+    """Counts the scratch folders that were made during a test and are still there."""
+    shared = spark.conf.get("spark.checkpoint.dir")
+    before = set(os.listdir(shared))
+    return lambda: len(set(os.listdir(shared)) - before)

@@ -1,4 +1,6 @@
-"""Basket mining on odd rows, with and without a giant basket that is not paired."""
+"""Basket mining on odd rows, and on large baskets that are not paired."""
+
+from itertools import combinations
 
 import numpy as np
 import pandas as pd
@@ -29,11 +31,11 @@ def test_scores_solve_the_network_of_shared_carts(spark, odd_shop):
     assert_exact_centrality(queries.product_copurchase_rank(spark, odd_shop), lines)
 
 
-def test_taking_the_largest_basket_for_a_giant_changes_no_result(spark, dataset):
+def test_leaving_home_baskets_unpaired_changes_no_result(spark, dataset):
     shop = dataset("sf0.001")
     lines = read_table(spark, shop, "staged_items")
-    assert_matches_sql(baskets.product_affinities(lines, 2), sql.PRODUCT_AFFINITIES, shop)
-    assert_exact_centrality(baskets.product_centrality(lines, 2), lines.toArrow().to_pandas())
+    assert_matches_sql(baskets.product_affinities(lines), sql.PRODUCT_AFFINITIES, shop)
+    assert_exact_centrality(baskets.product_centrality(lines), lines.toArrow().to_pandas())
 
 
 def test_a_basket_with_billions_of_pairs(spark):
@@ -48,6 +50,18 @@ def test_a_basket_with_billions_of_pairs(spark):
     assert set(ranked.nlargest(2, "score").sku) == {"1", "2"}
 
 
+def test_two_baskets_with_billions_of_pairs_cost_only_their_overlap(spark, left_in_scratch):
+    first = spark.range(60_000).selectExpr("'unknown' AS transaction_id", "string(id) AS sku")
+    second = spark.range(59_997, 130_000).selectExpr("'?' AS transaction_id", "string(id) AS sku")
+    lines, shared = first.union(second), ["59997", "59998", "59999"]
+    together = rows_of(baskets.product_affinities(lines), "sku_a", "sku_b", "orders_together")
+    assert together == [(*pair, 2) for pair in combinations(shared, 2)]
+    ranked = baskets.product_centrality(lines).toArrow().to_pandas()
+    assert dict(ranked.neighbours.value_counts()) == {59_999: 59_997, 70_002: 70_000, 129_999: 3}
+    assert sorted(ranked.nlargest(3, "score").sku) == shared
+    assert ranked.score.sum() == pytest.approx(1) and left_in_scratch() == 2
+
+
 def test_a_product_that_is_only_bought_alone_has_no_score(spark):
     lines = items(item("A", sku="x"), item("A", sku="y"), item("B", sku="z"), item("B", sku="z"))
     assert_same_rows(baskets.product_centrality(lines), [("x", 1, 0.5), ("y", 1, 0.5)])
