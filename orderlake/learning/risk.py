@@ -13,12 +13,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderlake.functions.periods import clock_time
+from orderlake.operators.joins import join_on
 from orderlake.orders.documents import cart_value, current_orders, is_paid
 from orderlake.orders.sales import line_gross
 from orderlake.sources.scratch import save
 
-# The most used payment methods get a weight each. Rare, missing and unseen ones share one.
-_NAMED_METHODS = 12
+# A payment method's record is mixed with this many average orders, so that a rare one says little.
+_PRIOR_ORDERS = 20
 
 
 def refund_risks(items: DataFrame, cutoff: date) -> DataFrame:
@@ -57,14 +58,21 @@ def failure_risks(documents: DataFrame, cutoff: date) -> DataFrame:
 def _score(orders: DataFrame, outcome: str, probability: str, cutoff: date) -> DataFrame:
     orders = save(orders)
     is_earlier = F.col("processed_at") < clock_time(cutoff)
-    history = orders.where(is_earlier)
-    uses = history.dropna(subset="method").groupBy("method").count()
-    methods = [row.method for row in uses.orderBy(F.desc("count"), "method").take(_NAMED_METHODS)]
-    estimate = _fit_logistic(history, _checkout_features(methods), F.col(outcome))
+    method_risks = save(_method_risks(orders.where(is_earlier), outcome))
+    orders = join_on(orders, method_risks, ["method"], "left")
+    estimate = _fit_logistic(orders.where(is_earlier), _checkout_features(), F.col(outcome))
     return orders.where(~is_earlier).select("transaction_id", outcome, estimate.alias(probability))
 
 
-def _checkout_features(methods: Sequence[str]) -> list[Column]:
+def _method_risks(history: DataFrame, outcome: str) -> DataFrame:
+    """For every method, the missing one included: how far its log odds lie above those of all."""
+    share = history.agg((F.count_if(outcome) + 1) / (F.count("*") + 2)).first()[0]
+    events = F.count_if(outcome) + _PRIOR_ORDERS * share
+    odds = events / (F.count("*") + _PRIOR_ORDERS - events)
+    return history.groupBy("method").agg(F.log(odds * (1 - share) / share).alias("method_risk"))
+
+
+def _checkout_features() -> list[Column]:
     """Numbers move in coarse steps within a sane range, so that no absurd order bends the fit."""
 
     def steps(number: Column, most: int) -> Column:
@@ -77,7 +85,7 @@ def _checkout_features(methods: Sequence[str]) -> list[Column]:
         steps(F.log2("value") * 2, 40),
         *(F.isnull(name) for name in ("age", "top_discount", "value")),
         F.col("is_premium").eqNullSafe(True),
-        *(F.col("method").eqNullSafe(method) for method in methods),
+        F.round(F.coalesce("method_risk", F.lit(0)) * 20),
         *(F.floor(F.hour("processed_at") / 6).eqNullSafe(quarter) for quarter in range(4)),
     ]
     return [feature.cast("double") for feature in features]

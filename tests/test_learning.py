@@ -51,6 +51,17 @@ def test_risk_scores_rank_orders_and_match_the_true_share(spark, shop, query):
     assert scored.probability.between(0, 1).all() and scored.order.is_unique
 
 
+def test_every_payment_method_has_a_risk_of_its_own(spark):
+    def order(number: int, day: int) -> dict:
+        status = "REFUNDED" if number % 2 else "COMPLETED"
+        sold = {"processed_at": datetime(2026, 7, day), "payment_status": status}
+        return item(f"{day} {number}", payment_method=f"method {number % 30}", **sold)
+
+    orders = items(*(order(n, 1) for n in range(600)), *(order(n, 2) for n in range(30)))
+    scored = frame(risk.refund_risks(orders, date(2026, 7, 2)))
+    assert len(scored) == 30 and ((scored.refund_probability > 0.5) == scored.refunded).all()
+
+
 def test_refund_risks_ignore_the_statuses_of_scored_orders(odd_items):
     # An order that starts before the cut-off day is learned from with all its lines.
     one_day = F.concat("transaction_id", F.col("processed_at").cast("date").cast("string"))
