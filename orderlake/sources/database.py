@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 # The session setting that names the database to publish to.
 URL_SETTING = "spark.orderlake.database.url"
+_DRIVER_REGISTRY = "org.apache.spark.sql.execution.datasources.jdbc.DriverRegistry"
 
 
 @dataclass(frozen=True)
@@ -90,6 +91,9 @@ class Database:
         properties = java.util.Properties()
         for name, value in self.properties.items():
             properties.setProperty(name, value)
+        if driver := self.properties.get("driver"):
+            # Spark's registry also reaches a driver that came with --jars.
+            getattr(self.spark._jvm, _DRIVER_REGISTRY).register(driver)
         connection = java.sql.DriverManager.getConnection(self.url, properties)
         try:
             connection.setAutoCommit(False)

@@ -54,3 +54,11 @@ def test_rows_that_a_retried_task_wrote_twice_are_not_published(database, monkey
     with pytest.raises(RuntimeError, match="has 2 rows, not 1"):
         database.publish(sales(ROWS[:1]), "reports", "sales")
     assert published(database) == ROWS
+
+
+def test_a_named_driver_is_loaded_before_connecting(spark, database):
+    named = Database(spark, database.url, {"driver": "org.apache.derby.jdbc.EmbeddedDriver"})
+    named.publish(sales(ROWS[:1]), "reports", "sales")
+    assert rows_of(named.read("reports", "sales", "day")) == ROWS[:1]
+    with pytest.raises(Exception, match="no.such.Driver"):
+        Database(spark, "jdbc:other:", {"driver": "no.such.Driver"}).publish(sales([]), "a", "b")
