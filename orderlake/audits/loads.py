@@ -12,7 +12,7 @@ from orderlake.functions.periods import period_start
 from orderlake.operators.profiles import count_json_paths
 from orderlake.operators.versions import dedupe_latest, rank_versions
 from orderlake.orders.documents import ORDER_FIELDS, is_paid, read_export_fields, read_fields
-from orderlake.orders.faults import gate_faults, typing_faults
+from orderlake.orders.faults import gate_faults, staging_faults
 from orderlake.orders.staging import DOCUMENT_RECENCY
 from orderlake.sources.scratch import save
 
@@ -97,7 +97,7 @@ def blocking_documents(bronze: DataFrame) -> DataFrame:
     A failed run names only the first faulty value, and a blocked run only counts lines. ``stops``
     is the step that the document would fail, ``staging`` or ``tests``.
     """
-    untyped = typing_faults()
+    untyped = staging_faults()
     reasons = F.when(is_paid(F.col("payment.status")), names_where(untyped | gate_faults()))
     judged = read_fields(bronze, *ORDER_FIELDS).select(
         "_id", "transaction_id", "ingested_at", reasons.alias("reasons")

@@ -131,7 +131,7 @@ def _test(args: Namespace) -> DataFrame:
 
 def _catch_up(args: Namespace) -> DataFrame:
     """Do the daily job for each load of a landing folder that is not in the run log."""
-    return catch_up(_warehouse(args), _lines(args))
+    return catch_up(_warehouse(args), _lines(args), _checks(args))
 
 
 def _blockers(args: Namespace) -> DataFrame:
@@ -169,13 +169,13 @@ def _publish(args: Namespace) -> None:
 
 def _dashboard(args: Namespace) -> DataFrame:
     """Compute the headline, weekly and city panels from the stored mart."""
-    mart = _warehouse(args)[SALES_MART].read()
+    mart = _warehouse(args)[SALES_MART].read_days(args.start, args.end)
     chosen = dashboard.filter_mart(mart, args.start, args.end, args.city, args.state)
     return dashboard.panels(chosen)
 
 
 def _unused(args: Namespace) -> str:
-    """List the data folders that a table's last versions do not need."""
+    """List the data folders and files that a table's last versions do not need."""
     table = _warehouse(args)[TableSpec(args.table, args.layer)]
     return "\n".join(table.unused_folders(args.keep))
 
@@ -254,7 +254,7 @@ def _parser() -> ArgumentParser:
         _load_landing: [*warehouse, landing],
         _transform: [*warehouse, changes_only, checks],
         _test: [*warehouse, checks, *result],
-        _catch_up: [*warehouse, landing, *result],
+        _catch_up: [*warehouse, landing, checks, *result],
         _blockers: [*warehouse, *result],
         _backfill: [
             *warehouse,

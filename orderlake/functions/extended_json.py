@@ -19,7 +19,10 @@ from pyspark.sql.types import (
     TimestampNTZType,
 )
 
+from orderlake.functions.casts import conversion_error
+
 _STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_NOTING_TROUBLE = {**_STANDARD_JSON, "columnNameOfCorruptRecord": "trouble"}
 
 
 def parse_json(text: Column, schema: DataType | str) -> Column:
@@ -52,15 +55,29 @@ def parse_json_object(text: Column, schema: StructType) -> Column:
     element = StructType([*schema, StructField("$end", StringType())])
     envelope = StructType().add("values", ArrayType(element)).add("trouble", StringType())
     marked = F.concat(F.lit('{"values":'), _with_marker(text), F.lit("}"))
-    options = {**_STANDARD_JSON, "columnNameOfCorruptRecord": "trouble"}
 
     def if_whole(parsed: Column) -> Column:
         at_once = F.when(_ends_on_marker(parsed["values"], text), F.get(parsed["values"], 0))
         step_by_step = F.when(is_json_object(text), parse_json(text, element))
         return F.when(parsed["trouble"].isNull(), at_once).otherwise(step_by_step)
 
-    # As the argument of a lambda, the parse runs once however often it is referred to.
-    return F.get(F.transform(F.array(F.from_json(marked, envelope, options)), if_whole), 0)
+    return _once(F.from_json(marked, envelope, _NOTING_TROUBLE), if_whole)
+
+
+def parse_json_strictly(text: Column, schema: StructType) -> Column:
+    """`parse_json`, except that bad syntax or a field of the wrong shape fails the query."""
+
+    def unless_troubled(parsed: Column) -> Column:
+        failure = conversion_error(F.left(text, F.lit(200)), "the expected objects and arrays")
+        return F.when(parsed["trouble"].isNull(), parsed).otherwise(failure)
+
+    with_trouble = StructType([*schema, StructField("trouble", StringType())])
+    return _once(F.from_json(text, with_trouble, _NOTING_TROUBLE), unless_troubled)
+
+
+def _once(costly: Column, use: Callable[[Column], Column]) -> Column:
+    """As the argument of a lambda, a value is computed once however often it is referred to."""
+    return F.get(F.transform(F.array(costly), use), 0)
 
 
 def _with_marker(text: Column) -> Column:

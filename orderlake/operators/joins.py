@@ -1,15 +1,10 @@
 """Joins on keys that may be null."""
 
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# A Bloom filter has this many words of 64 bits at most, and is of no use for more keys than these.
-_MAX_WORDS = 2**23
-_MAX_KEYS = 32 * _MAX_WORDS
-
 
 def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     """Like ``left.join(right, keys, how)``, except that null matches null, as it does in groups."""
@@ -19,27 +14,3 @@ def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) ->
     if how in ("right", "full"):
         joined = joined.withColumns({key: F.coalesce(key, twin) for key, twin in twins.items()})
     return joined.drop(*twins.values())
-
-
-def having_keys(rows: DataFrame, keys: DataFrame, few: int = 500_000) -> DataFrame:
-    """The rows of a large table that have one of the ``keys``, which should be stored.
-
-    Spark broadcasts a ``few`` keys by itself. For more it would shuffle the whole table, so a
-    Bloom filter of bounded size first drops most of the rows that cannot match.
-    """
-    key_count = keys.count()
-    if few < key_count <= _MAX_KEYS:
-        rows = _bloom_filtered(rows, keys, min(key_count // 4 + 1, _MAX_WORDS))
-    return join_on(rows, keys, keys.columns, "semi")
-
-
-def _bloom_filtered(rows: DataFrame, keys: DataFrame, words: int) -> DataFrame:
-    """A key's hash picks one word of the filter, and four bits within it."""
-    hashed = F.xxhash64(*keys.columns)
-    word = F.pmod(hashed, F.lit(words))
-    places = (F.shiftright(hashed, at).bitwiseAND(63).cast("int") for at in (40, 46, 52, 58))
-    singles = (F.call_function("shiftleft", F.lit(1).cast("long"), place) for place in places)
-    bits = reduce(lambda some, another: some.bitwiseOR(another), singles)
-    bloom = keys.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
-    may_match = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bits) == bits)
-    return rows.join(F.broadcast(bloom), may_match, "semi")

@@ -1,6 +1,7 @@
 """Order documents in their two forms, typed nested rows and JSON text."""
 
 from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -14,6 +15,7 @@ from orderlake.functions.extended_json import (
     object_id,
     parse_json,
     parse_json_object,
+    parse_json_strictly,
     pruned_schema,
     text_schema,
     to_document,
@@ -38,6 +40,14 @@ PRICE = T.DecimalType(12, 2)
 DISCOUNT = T.DecimalType(5, 4)
 
 
+@dataclass(frozen=True)
+class Precision:
+    """The types of staged prices and discounts. Finer values are rounded, larger ones faults."""
+
+    price: T.DecimalType = PRICE
+    discount: T.DecimalType = DISCOUNT
+
+
 def _struct(**fields: T.DataType) -> T.StructType:
     return T.StructType([T.StructField(name, data_type) for name, data_type in fields.items()])
 
@@ -135,11 +145,10 @@ def checked_cart() -> Column:
 def decode_orders(bronze: DataFrame, strict: bool = True) -> DataFrame:
     """Typed nested orders from ``_id`` and ``document``; nothing is cleaned or left out.
 
-    A value that does not convert fails the query, or becomes null if not ``strict``.
+    A value that does not convert, or that is no object or array where one belongs, fails the
+    query. It becomes null if not ``strict``.
     """
-    orders = read_fields(bronze, *ORDER_FIELDS)
-    if strict:
-        orders = orders.withColumn("cart", checked_cart())
+    orders = _read(bronze, ORDER_FIELDS, parse_json_strictly if strict else parse_json)
     cast = strict_cast if strict else lenient_cast
     return orders.select(
         "_id", *(convert_leaves(F.col(f.name), f.dataType, cast).alias(f.name) for f in ORDER)

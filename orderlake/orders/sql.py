@@ -56,7 +56,10 @@ TYPING_FAULTS = {
     "bad_price": any_line("unit_price", no_value_of("DECIMAL(12,2)", "figure")),
     "bad_discount": any_line("discount_applied", no_value_of("DECIMAL(5,4)", "figure")),
 }
-UNTYPED = f"({' OR '.join(TYPING_FAULTS.values())})"
+STAGING_FAULTS = TYPING_FAULTS | {
+    "quantity_overflow": any_line("quantity", r"regexp_full_match(figure, '\s*-0*2147483648\s*')")
+}
+UNTYPED = f"({' OR '.join(STAGING_FAULTS.values())})"
 
 # Export lines with their verbatim text, ``document`` only if it is a JSON object, and the id.
 EXPORT_LINES = """(

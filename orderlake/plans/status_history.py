@@ -9,24 +9,24 @@ from pyspark.sql import functions as F
 
 from orderlake.operators.versions import dedupe_latest
 from orderlake.orders.documents import read_export_fields, read_fields
-from orderlake.plans.progress import loads_taken, noting_loads
+from orderlake.plans.progress import loads_waiting, noting_loads
 from orderlake.plans.tables import RAW_ORDERS, STATUS_HISTORY
-from orderlake.sources.exports import in_loads, loads_of
+from orderlake.sources.exports import in_loads
 from orderlake.sources.scratch import saved
 from orderlake.sources.warehouse import Notes, Table, Warehouse
 
 
 def track_statuses(warehouse: Warehouse, lines: DataFrame) -> None:
-    """Merge into the history the loads of ``lines`` that it has not had yet.
+    """Merge into the history the loads of ``lines`` that are new to it or have grown.
 
-    A new history starts from the statuses that bronze holds. Each load must be complete.
+    A new history starts from the statuses that bronze holds.
     """
     history, bronze = warehouse[STATUS_HISTORY], warehouse[RAW_ORDERS]
     if bronze.exists and not history.exists:
         history.replace(_opening_periods(bronze.read()))
-    new = lines.where(~in_loads(loads_taken(history)))
-    if loads := loads_of(new):
-        merge_sightings(history, export_sightings(new), noting_loads(history, loads))
+    if waiting := loads_waiting(history, lines):
+        sightings = export_sightings(lines.where(in_loads(waiting)))
+        merge_sightings(history, sightings, noting_loads(history, waiting))
 
 
 def _opening_periods(bronze: DataFrame) -> DataFrame:

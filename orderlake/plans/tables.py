@@ -4,11 +4,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderlake.functions.extended_json import json_path
-from orderlake.sources.warehouse import TableSpec, by_month, by_prefix
+from orderlake.sources.warehouse import TableSpec, by_day, by_month, by_prefix
 
-# A document id opens with its time of insertion, and three hex digits of that span twelve days.
+# A document id opens with its time of insertion, and four hex digits of that span 18 hours.
 # A load brings mostly recent documents and so leaves the partitions of older ones alone.
-_BY_DOCUMENT_ID = by_prefix("_id", length=3, partitions=256)
+_BY_DOCUMENT_ID = by_prefix("_id", length=4, partitions=4096)
 
 
 def as_bronze(rows: DataFrame) -> DataFrame:
@@ -27,7 +27,7 @@ def as_bronze(rows: DataFrame) -> DataFrame:
 RAW_ORDERS = TableSpec("orders", "bronze", _BY_DOCUMENT_ID, as_bronze, untracked=("document",))
 REJECTED_LINES = TableSpec("rejected_lines", "bronze", by_month("exported_at"))
 
-ORDER_ITEMS = TableSpec("order_items", partitioning=by_month("processed_at"))
+ORDER_ITEMS = TableSpec("order_items", partitioning=by_day("processed_at"))
 UNTYPED_ORDERS = TableSpec("untyped_orders", partitioning=by_month("ingested_at"))
 STATUS_HISTORY = TableSpec("status_history", partitioning=_BY_DOCUMENT_ID)
 

@@ -48,7 +48,7 @@ def filtered_dashboard(
     states: Sequence[str] | None = ("KV", "ZN"),
 ) -> DataFrame:
     """All three dashboard panels from the stored mart, for some days, cities and states."""
-    mart = mart_warehouse(spark, data_dir).read_layer(SALES_MART.layer, SALES_MART.name)
+    mart = mart_warehouse(spark, data_dir)[SALES_MART].read_days(start, end)
     return dashboard.panels(dashboard.filter_mart(mart, start, end, cities, states))
 
 

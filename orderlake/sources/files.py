@@ -52,21 +52,13 @@ def last_name(spark: SparkSession, pattern: str) -> str | None:
     return matches[-1].getPath().getName() if matches else None
 
 
-def file_size(spark: SparkSession, path: str) -> int:
-    """The bytes in a file; 0 for a folder or a pattern."""
-    file_system, location = _locate(spark, path)
-    return file_system.getFileStatus(location).getLen() if file_system.isFile(location) else 0
-
-
-def row_groups(spark: SparkSession, path: str) -> int:
-    """The number of row groups in a Parquet file."""
-    file_system, location = _locate(spark, path)
-    readers = getattr(spark._jvm, "org.apache.parquet.hadoop.ParquetFileReader")
-    reader = readers.open(file_system.getConf(), location)
-    try:
-        return reader.getRowGroups().size()
-    finally:
-        reader.close()
+def data_files(spark: SparkSession, folder: str) -> list[str]:
+    """The files that Spark would scan in a folder and its partitions; none if it is a file."""
+    found = []
+    for match in _matches(spark, f"{folder}/[^_.]*"):
+        path = match.getPath().toString()
+        found += data_files(spark, path) if match.isDirectory() else [path]
+    return found
 
 
 def read_text(spark: SparkSession, path: str) -> str:

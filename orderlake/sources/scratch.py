@@ -6,6 +6,7 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from orderlake.session import setting
 from orderlake.sources.files import TemporaryFolder
 
 _DROP_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
@@ -75,12 +76,8 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
 def _written(rows: DataFrame, folder: str) -> DataFrame:
     """Store rows. Nothing needs their shuffle files afterwards, so these are dropped at once."""
     spark = rows.sparkSession
-    before = spark.conf.get(_DROP_SHUFFLE_FILES)
-    spark.conf.set(_DROP_SHUFFLE_FILES, "true")
-    try:
+    with setting(spark, _DROP_SHUFFLE_FILES, "true"):
         rows.write.parquet(f"{folder}/rows")
-    finally:
-        spark.conf.set(_DROP_SHUFFLE_FILES, before)
     return spark.read.schema(rows.schema).parquet(f"{folder}/rows")
 
 

@@ -2,35 +2,38 @@
 
 Spark cannot overwrite a Parquet table that it is reading, and an overwrite that fails leaves
 the table empty. So rows always go to a new folder, and a change takes effect with one small
-version file that lists the folders now making up the table::
+version file that lists the folders and files now making up the table::
 
     <root>/<layer>/<table>/data/<write>/.../part=<partition>/*.parquet
     <root>/<layer>/<table>/versions/0000000007.json
 
-A run that stops before that file exists has changed nothing. A merge rewrites only partitions
-that it touches. A table takes one writer at a time, and nothing is ever deleted here.
+A run that stops before that file exists has changed nothing. A merge rewrites only the files that
+hold a replaced row. A table takes one writer at a time, and nothing is ever deleted here.
 """
 
 import json
-from collections.abc import Callable, Mapping, Sequence
+import re
+from collections.abc import Callable, Container, Mapping, Sequence
 from dataclasses import asdict, dataclass, field
+from datetime import date, timedelta
+from functools import reduce
+from os.path import commonprefix
+from pathlib import PurePosixPath
 from typing import Any
+from urllib.parse import unquote
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from orderlake.operators.joins import having_keys, join_on
+from orderlake.operators.joins import join_on
+from orderlake.session import setting
 from orderlake.sources import files
-from orderlake.sources.datasets import spread_json
 from orderlake.sources.scratch import saved, scratch_folder
 
 DEFAULT_LAYER = "silver"
 
-# How many tasks may share the writing of one partition, before Spark splits them further by size.
-_WRITERS_PER_PARTITION = 32
-
 # A little JSON, such as a job's progress. It is committed together with a table's rows and so can
 # never be ahead of them or behind.
 Notes = Mapping[str, Any]
@@ -42,16 +45,44 @@ class Partitioning:
 
     column: str
     number: Callable[[Column], Column]
+    # Names the folders. Those of another name were laid out otherwise and may hold any row.
+    name: str
+    # The number of a date's partition, where these grow with time.
+    of_date: Callable[[date], int] | None = None
+    # How many tasks share the writing of a partition, before Spark splits them further by size.
+    writers: int = 1
+
+    def of_path(self, path: str) -> int | None:
+        """The partition that a folder or file belongs to, if any."""
+        found = re.search(rf"/{self.name}=(-?\d+)(/[^/]+)?$", path)
+        return int(found[1]) if found else None
 
 
 def by_month(column: str) -> Partitioning:
     """One partition for each month, such as 202511, and partition 0 for rows without a time."""
-    return Partitioning(column, lambda at: F.coalesce(F.year(at) * 100 + F.month(at), F.lit(0)))
+
+    def number(at: Column) -> Column:
+        return F.coalesce(F.year(at) * 100 + F.month(at), F.lit(0))
+
+    return Partitioning(column, number, "part", lambda day: int(f"{day:%Y%m}"), writers=32)
+
+
+def by_day(column: str) -> Partitioning:
+    """One partition for each day, such as 20251103, and partition 0 for rows without a time."""
+
+    def number(at: Column) -> Column:
+        return F.coalesce((F.year(at).cast("long") * 100 + F.month(at)) * 100 + F.day(at), F.lit(0))
+
+    return Partitioning(column, number, "part_day", lambda day: int(f"{day:%Y%m%d}"))
 
 
 def by_prefix(column: str, length: int, partitions: int) -> Partitioning:
     """Keys that start alike share a partition. It suits keys that grow with time."""
-    return Partitioning(column, lambda key: F.crc32(F.substring(key, 1, length)) % partitions)
+
+    def number(key: Column) -> Column:
+        return F.crc32(F.substring(key, 1, length)) % partitions
+
+    return Partitioning(column, number, f"part_{length}_of_{partitions}")
 
 
 @dataclass(frozen=True)
@@ -61,7 +92,7 @@ class TableSpec:
     name: str
     layer: str = DEFAULT_LAYER
     partitioning: Partitioning | None = None
-    # Adds the columns that the table keeps and that attached files may lack.
+    # Adds the columns that the table keeps and that new rows or attached files may lack.
     complete: Callable[[DataFrame], DataFrame] | None = None
     # Large columns that the record of removed rows does without.
     untracked: Sequence[str] = ()
@@ -71,10 +102,13 @@ class TableSpec:
 class _Version:
     number: int = 0
     schema: dict[str, Any] | None = None
+    # Whole folders, or the remaining files of those from which a merge took some.
     folders: list[str] = field(default_factory=list)
     # The folders of the rows that this version added or removed; None if it replaced all rows.
     changes: list[str] | None = None
     notes: dict[str, Any] = field(default_factory=dict)
+    # The ``root`` and ``schema`` of files that were attached.
+    attached: dict[str, Any] | None = None
 
 
 class Warehouse:
@@ -132,17 +166,27 @@ class Table:
     def notes(self) -> Notes:
         return self._load(self.version).notes
 
+    @property
+    def schema(self) -> StructType:
+        return StructType.fromJson(self._current().schema)
+
     def read(self, near: DataFrame | None = None) -> DataFrame:
         """The rows as they are now; later changes do not affect the result.
 
         ``near`` holds values of the partitioning column. Partitions that cannot hold any of them
         are not opened; the rows of the others are returned unfiltered.
         """
-        current = self._load(self.version)
-        if not current.number:
-            raise FileNotFoundError(f"There is no table at {self.home}")
-        folders = current.folders if near is None else self._folders_near(current, near)
-        return self._scan(folders, current.schema)
+        current = self._current()
+        return self._scan(current.folders if near is None else self._near(current, near), current)
+
+    def read_days(self, start: date | None, end: date | None) -> DataFrame:
+        """`read` the partitions that reach into the days from ``start`` to just before ``end``."""
+        if start is None and end is None:
+            return self.read()
+        current, number_of = self._current(), self._spec.partitioning.of_date
+        last_day = end - timedelta(days=1) if end else date.max
+        wanted = range(number_of(start or date.min), number_of(last_day) + 1)
+        return self._scan(self._in_partitions(current, wanted), current)
 
     def changes_since(self, version: int) -> DataFrame | None:
         """All rows added or removed after ``version``; None if only a full read can tell."""
@@ -152,10 +196,10 @@ class Table:
         if any(later.changes is None for later in versions[1:]):
             return None
         folders = [folder for later in versions[1:] for folder in later.changes]
-        return self._scan(folders, versions[-1].schema).drop(*self._spec.untracked)
+        return self._scan(folders, versions[-1]).drop(*self._spec.untracked)
 
     def unused_folders(self, versions_kept: int) -> list[str]:
-        """The data folders that none of the last versions needs, for the operator to expire.
+        """The data folders and files that none of the last versions needs, to be expired.
 
         A table that is refreshed from this one needs all versions since its last refresh.
         """
@@ -163,37 +207,35 @@ class Table:
             raise ValueError("The current version must be kept")
         newest = self.version
         kept = [self._load(n) for n in range(max(newest - versions_kept, 0) + 1, newest + 1)]
-        used = {folder for each in kept for folder in each.folders + (each.changes or [])}
+        used = {_bare(path) for each in kept for path in each.folders + (each.changes or [])}
+        partly_used = {folder for path in used for folder in path.parents}
         unused, pending = [], files.find(self._spark, f"{self.home}/data/*")
         while pending:
-            folder = pending.pop()
-            if any(inner.startswith(f"{folder}/") for inner in used):
-                pending += files.find(self._spark, f"{folder}/*=*")
-            elif folder not in used:
-                unused.append(folder)
+            path = pending.pop()
+            if _bare(path) in used:
+                continue
+            if _bare(path) in partly_used:
+                pending += files.find(self._spark, f"{path}/[^_.]*")
+            else:
+                unused.append(path)
         return sorted(unused)
 
     def attach(self, path: str) -> None:
         """Make existing Parquet files the table's content, without copying or changing them."""
-        schema = self._spark.read.parquet(path).schema.jsonValue()
-        self._commit(_Version(self.version + 1, schema, [files.qualified(self._spark, path)]))
-
-    def replace(
-        self, rows: DataFrame, notes: Notes | None = None, partitioned: bool = True
-    ) -> None:
-        """Replace all rows and all notes.
-
-        Partitions cost a shuffle and pay off only in merges. Rows that are not ``partitioned``
-        now will be by the first merge.
-        """
-        number = self.version + 1
-        folders = self._write(rows, self._spec.partitioning if partitioned else None)
+        root = files.qualified(self._spark, path)
+        attached = {"root": root, "schema": self._spark.read.parquet(root).schema.jsonValue()}
+        self._commit(_Version(self.version + 1, attached["schema"], [root], attached=attached))
+
+    def replace(self, rows: DataFrame, notes: Notes | None = None) -> None:
+        """Replace all rows and all notes."""
+        rows = self._completed(rows)
+        number, folders = self.version + 1, self._write(rows)
         self._commit(_Version(number, rows.schema.jsonValue(), folders, None, dict(notes or {})))
 
     def append(self, rows: DataFrame, notes: Notes | None = None) -> None:
         """Add rows."""
-        current = self._load(self.version)
-        added = self._write(rows, self._spec.partitioning)
+        rows = self._completed(rows)
+        current, added = self._load(self.version), self._write(rows)
         self._advance(current, rows, current.folders + added, added, notes)
 
     def merge(
@@ -208,68 +250,118 @@ class Table:
         By default the keys of ``rows`` are replaced, which makes this an upsert. Null keys match
         each other. ``rows`` is computed once; the result scans the rows that were added.
         """
-        current = self._load(self.version)
-        added = self._write(rows, self._spec.partitioning)
-        added_rows = self._scan(added, rows.schema.jsonValue())
-        outdated = (added_rows if replacing is None else replacing).select(*keys)
-        touched = self._folders_holding(current, outdated) if added or replacing is not None else []
-        kept, removed = self._sift(touched, current, outdated) if touched else ([], [])
-        untouched = [folder for folder in current.folders if folder not in touched]
-        self._advance(current, rows, untouched + kept + added, added + removed, notes)
+        rows = self._completed(rows)
+        current, added = self._load(self.version), self._write(rows)
+        added_rows = self._scan(added, _Version(schema=rows.schema.jsonValue()))
+        kept, removed = current.folders, []
+        if kept and (added or replacing is not None):
+            outdated = (added_rows if replacing is None else replacing).select(*keys).distinct()
+            # Saved, the keys have a known size, and if they are few nothing stored is shuffled.
+            with saved(outdated) as outdated:
+                if touched := self._files_holding(current, outdated):
+                    rewritten, removed = self._sift(touched, current, outdated)
+                    kept = self._without(kept, touched) + rewritten
+        self._advance(current, rows, kept + added, added + removed, notes)
         return added_rows
 
-    def _folders_near(self, version: _Version, rows: DataFrame) -> list[str]:
+    def _current(self) -> _Version:
+        current = self._load(self.version)
+        if not current.number:
+            raise FileNotFoundError(f"There is no table at {self.home}")
+        return current
+
+    def _is_own(self, path: str) -> bool:
+        return _bare(path).is_relative_to(_bare(self.home))
+
+    def _partition_of(self, path: str) -> int | None:
         partitioning = self._spec.partitioning
-        stored = {folder: _partition_of(folder) for folder in version.folders}
-        if not partitioning or not stored or None in stored.values():
-            return version.folders
-        numbers = rows.select(partitioning.number(F.col(partitioning.column))).distinct()
-        wanted = {number for (number,) in numbers.collect()}
-        return [folder for folder, number in stored.items() if number in wanted]
+        return partitioning.of_path(path) if partitioning and self._is_own(path) else None
+
+    def _in_partitions(self, version: _Version, wanted: Container[int]) -> list[str]:
+        stored = ((path, self._partition_of(path)) for path in version.folders)
+        return [path for path, number in stored if number is None or number in wanted]
 
-    def _folders_holding(self, version: _Version, keys: DataFrame) -> list[str]:
+    def _near(self, version: _Version, rows: DataFrame) -> list[str]:
         partitioning = self._spec.partitioning
-        if version.folders and partitioning and partitioning.column not in keys.columns:
-            keys = having_keys(self._scan(version.folders, version.schema), keys)
-        return self._folders_near(version, keys)
+        if self._in_partitions(version, ()) == version.folders:
+            return version.folders
+        if partitioning.column not in rows.columns:
+            return version.folders
+        numbers = rows.select(partitioning.number(F.col(partitioning.column))).distinct()
+        return self._in_partitions(version, {number for (number,) in numbers.collect()})
+
+    def _files_holding(self, version: _Version, keys: DataFrame) -> list[str]:
+        """Only the key columns are read to find them."""
+        scans = self._scans(self._near(version, keys), version)
+        stored = (scan.select(*keys.columns, "_metadata.file_path") for scan in scans)
+        holding = join_on(reduce(DataFrame.union, stored), keys, keys.columns, "semi")
+        return [unquote(path) for (path,) in holding.select("file_path").distinct().collect()]
+
+    def _without(self, paths: list[str], dropped: list[str]) -> list[str]:
+        """Folders and files less some files. A folder that loses one gives way to its others."""
+        gone = set(map(_bare, dropped))
+        affected, kept = gone.union(*(path.parents for path in gone)), []
+        for path in paths:
+            remaining = files.data_files(self._spark, path) if _bare(path) in affected else [path]
+            kept += [each for each in remaining if _bare(each) not in gone]
+        return kept
 
     def _sift(
-        self, folders: list[str], version: _Version, outdated: DataFrame
+        self, paths: list[str], version: _Version, keys: DataFrame
     ) -> tuple[list[str], list[str]]:
-        """Rewrite folders in one pass as the rows that stay and the rows with outdated keys."""
-        stored, gather = self._scan(folders, version.schema), None in map(_partition_of, folders)
-        # Saved, the keys have a known size, and if they are few the stored rows are not shuffled.
-        with saved(outdated.distinct()) as keys:
-            marks = keys.withColumn("outdated", F.lit(True))
-            marked = join_on(stored, marks, keys.columns, "left").fillna({"outdated": False})
-            for column in self._spec.untracked:
-                marked = marked.withColumn(column, F.when(~F.col("outdated"), F.col(column)))
-            written = self._write(marked, self._spec.partitioning, ["outdated"], gather)
+        """Rewrite files in one pass as the rows that stay and the rows with one of the keys."""
+        marks = keys.withColumn("outdated", F.lit(True))
+        marked = join_on(self._scan(paths, version), marks, keys.columns, "left")
+        marked = marked.fillna({"outdated": False})
+        for column in self._spec.untracked:
+            marked = marked.withColumn(column, F.when(~F.col("outdated"), F.col(column)))
+        written = self._write(marked, set_apart="outdated")
         removed = [folder for folder in written if "/outdated=true" in folder]
         return [folder for folder in written if folder not in removed], removed
 
-    def _write(
-        self,
-        rows: DataFrame,
-        partitioning: Partitioning | None,
-        split_by: Sequence[str] = (),
-        gather: bool = True,
-    ) -> list[str]:
-        """Write rows under a new folder, and list the folders that hold their files."""
-        if partitioning:
-            rows = rows.withColumn("part", partitioning.number(F.col(partitioning.column)))
-            rows = _gathered(rows, partitioning.column) if gather else rows
-            split_by = [*split_by, "part"]
+    def _write(self, rows: DataFrame, set_apart: str | None = None) -> list[str]:
+        """Write rows under a new folder, and list the folders that hold their files.
+
+        Rows for which the column ``set_apart`` is true share one folder of their own.
+        """
+        split_by = [set_apart] if set_apart else []
+        if partitioning := self._spec.partitioning:
+            rows = _gathered(rows, partitioning)
+            if set_apart:
+                number = F.when(F.col(set_apart), 0).otherwise(F.col(partitioning.name))
+                rows = rows.withColumn(partitioning.name, number)
+            split_by.append(partitioning.name)
         target = f"{self.home}/data/{uuid4().hex}"
-        rows.write.parquet(target, partitionBy=list(split_by))
+        rows.write.parquet(target, partitionBy=split_by)
         return files.find(self._spark, "/".join([target, *(f"{name}=*" for name in split_by)]))
 
-    def _scan(self, folders: list[str], schema: dict[str, Any]) -> DataFrame:
-        rows = self._spark.read.schema(StructType.fromJson(schema)).parquet(*folders)
-        if len(folders) == 1:
-            rows = spread_json(rows, folders[0])
+    def _scan(self, paths: list[str], version: _Version) -> DataFrame:
+        return reduce(DataFrame.unionByName, self._scans(paths, version))
+
+    def _scans(self, paths: list[str], version: _Version) -> list[DataFrame]:
+        """One scan of the table's own files, and one of attached ones, which may lack columns."""
+        own, attached = self._by_origin(paths, version)
+        scans = [self._parquet(own, version.schema)] if own or not attached else []
+        if attached:
+            root = version.attached["root"]
+            options = {} if attached == [root] else {"basePath": root}
+            scans.append(self._parquet(attached, version.attached["schema"], **options))
+        return list(map(self._completed, scans))
+
+    def _parquet(self, paths: list[str], schema: dict[str, Any], **options: str) -> DataFrame:
+        # A job to list a few months of daily folders takes longer than listing them directly.
+        with setting(self._spark, "spark.sql.sources.parallelPartitionDiscovery.threshold", "512"):
+            return self._spark.read.load(paths, "parquet", StructType.fromJson(schema), **options)
+
+    def _completed(self, rows: DataFrame) -> DataFrame:
         return self._spec.complete(rows) if self._spec.complete else rows
 
+    def _by_origin(self, paths: list[str], version: _Version) -> tuple[list[str], list[str]]:
+        own, attached = [], []
+        for path in paths:
+            (attached if version.attached and not self._is_own(path) else own).append(path)
+        return own, attached
+
     def _version_file(self, number: int) -> str:
         return f"{self.home}/versions/{number:010d}.json"
 
@@ -288,7 +380,8 @@ class Table:
     ) -> None:
         schema = rows.schema.jsonValue() if changes or not current.number else current.schema
         notes = {**current.notes, **(notes or {})}
-        self._commit(_Version(current.number + 1, schema, folders, changes, notes))
+        number = current.number + 1
+        self._commit(_Version(number, schema, folders, changes, notes, current.attached))
 
     def _commit(self, version: _Version) -> None:
         text = json.dumps(asdict(version))
@@ -297,15 +390,13 @@ class Table:
             self._show_in_catalog(version)
 
     def _show_in_catalog(self, version: _Version) -> None:
-        if len(version.folders) > 1:
-            choices = ",".join(folder.removeprefix(f"{self.home}/") for folder in version.folders)
-            query = f"SELECT * FROM parquet.`{self.home}/{{{choices}}}`"
-        elif version.folders:
-            query = f"SELECT * FROM parquet.`{version.folders[0]}`"
-        else:
-            row_type = StructType.fromJson(version.schema).simpleString()
-            query = f"SELECT inline(CAST(array() AS array<{row_type}>))"
-        layer = self._spec.layer
+        own, attached = self._by_origin(version.folders, version)
+        row_type = StructType.fromJson(version.attached["schema"] if attached else version.schema)
+        columns = ", ".join(f"`{name}`" for name in row_type.names)
+        sources = [_glob(paths) for paths in (own, attached) if paths]
+        scans = (f"SELECT {columns} FROM parquet.`{source}`" for source in sources)
+        no_rows = f"SELECT inline(CAST(array() AS array<{row_type.simpleString()}>))"
+        query, layer = " UNION ALL ".join(scans) or no_rows, self._spec.layer
         schema = f"`{self._warehouse.schema_prefix}{layer}`"
         self._spark.sql(
             f"CREATE SCHEMA IF NOT EXISTS {schema} LOCATION '{self._warehouse.root}/{layer}'"
@@ -313,12 +404,22 @@ class Table:
         self._spark.sql(f"CREATE OR REPLACE VIEW {schema}.`{self._spec.name}` AS {query}")
 
 
-def _gathered(rows: DataFrame, column: str) -> DataFrame:
-    """Bring each partition into few files, yet keep a large one from falling to one task."""
-    writer = F.pmod(F.xxhash64(column), F.lit(_WRITERS_PER_PARTITION))
-    return rows.withColumn("_writer", writer).hint("rebalance", "part", "_writer").drop("_writer")
+def _gathered(rows: DataFrame, partitioning: Partitioning) -> DataFrame:
+    """Number the partitions and bring each into few files, yet a large one not to one task."""
+    column = F.col(partitioning.column)
+    writer = F.pmod(F.xxhash64(column), F.lit(partitioning.writers))
+    rows = rows.withColumns({partitioning.name: partitioning.number(column), "_writer": writer})
+    return rows.hint("rebalance", partitioning.name, "_writer").drop("_writer")
+
+
+def _bare(path: str) -> PurePosixPath:
+    """A path without its scheme and host, which Spark and Hadoop spell differently."""
+    return PurePosixPath(re.sub(r"^[\w+.-]+:(//[^/]*)?", "", path))
 
 
-def _partition_of(folder: str) -> int | None:
-    name = folder.rpartition("/")[2]
-    return int(name.removeprefix("part=")) if name.startswith("part=") else None
+def _glob(paths: list[str]) -> str:
+    """A pattern that matches just the given paths."""
+    if len(paths) == 1:
+        return paths[0]
+    folder = commonprefix(paths).rpartition("/")[0] + "/"
+    return f"{folder}{{{','.join(path.removeprefix(folder) for path in paths)}}}"

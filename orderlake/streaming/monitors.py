@@ -11,7 +11,7 @@ from orderlake.operators.nesting import with_column_once
 from orderlake.orders.documents import read_export_fields
 from orderlake.orders.faults import any_line, gate_faults
 from orderlake.plans.tables import LOAD_QUALITY, PAYMENT_WINDOWS
-from orderlake.sources.scratch import save
+from orderlake.sources.scratch import saved
 from orderlake.sources.warehouse import Notes, Warehouse
 from orderlake.streaming.runner import batch_time, drain, once_per_batch, only_seen_now
 
@@ -69,13 +69,12 @@ def track_payment_failures(
     table = warehouse[PAYMENT_WINDOWS]
 
     def add_to_windows(batch: DataFrame, notes: Notes) -> None:
-        changed = _window_totals(batch.where("attempts + failed > 0"))
-        if table.exists:
-            added = save(changed)
-            stored = table.read(near=added)
-            before = join_on(stored, added.select(_WINDOW_KEYS), _WINDOW_KEYS, "semi")
-            changed = _window_totals(added.unionByName(before))
-        table.merge(changed, _WINDOW_KEYS, notes=notes)
+        with saved(_window_totals(batch.where("attempts + failed > 0"))) as changed:
+            if table.exists:
+                keys = changed.select(_WINDOW_KEYS)
+                before = join_on(table.read(near=keys), keys, _WINDOW_KEYS, "semi")
+                changed = _window_totals(changed.unionByName(before))
+            table.merge(changed, _WINDOW_KEYS, notes=notes)
 
     drain(news, table, once_per_batch(table, add_to_windows))
 

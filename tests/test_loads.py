@@ -9,7 +9,7 @@ from orderlake.plans.quarantine import read_quarantine, screen_lines
 from orderlake.plans.status_history import export_sightings, merge_sightings, track_statuses
 from orderlake.plans.tables import RAW_ORDERS, REJECTED_LINES, STATUS_HISTORY
 from orderlake.sources.datasets import read_table
-from orderlake.sources.exports import in_loads, land_export, land_lines, loads_of, read_lines
+from orderlake.sources.exports import in_loads, land_export, land_lines, load_marks, read_lines
 from tests.compare import assert_same_rows, rows_of
 from tests.shop import Stopped, bronze, document, july, load, object_id, table
 
@@ -67,7 +67,7 @@ def test_only_new_loads_are_taken_from_a_landing_folder(spark, warehouse, landin
 def test_a_load_keeps_a_time_that_the_sessions_clocks_skip(spark, landing):
     skipped = datetime(2025, 9, 7, 0, 30, 0, 123_456)
     land_lines(table("order_exports", [(1, skipped, FIRST), (2, july(1), OTHER)]), landing)
-    assert loads_of(read_lines(spark, landing).where(in_loads([skipped]))) == [skipped]
+    assert list(load_marks(read_lines(spark, landing).where(in_loads([skipped])))) == [skipped]
 
 
 def test_a_plain_export_needs_each_id_once(warehouse):

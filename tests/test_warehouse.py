@@ -83,6 +83,37 @@ def test_a_merge_moves_rows_and_leaves_other_partitions_alone(stored):
     assert len(may_files) == 1 and may_files < set(stored.read().inputFiles())
 
 
+def test_a_merge_rewrites_only_the_files_that_hold_a_replaced_key(stored):
+    first_files = set(stored.read().inputFiles())
+    stored.merge(sales(("d", JUNE, 4), ("e", JUNE, 5)), ["key"])
+    stored.merge(sales(("d", JUNE, 6)), ["key"])
+    assert rows_of(stored.read()) == [*ROWS, ("d", JUNE, 6), ("e", JUNE, 5)]
+    assert first_files < set(stored.read().inputFiles())
+
+
+def test_a_folder_keeps_its_other_files(spark, tmp_path, configure):
+    configure("spark.sql.files.maxRecordsPerFile", 1)
+    stored = Warehouse(spark, f"{tmp_path}/odd name 100%", schema_prefix=None)[SALES]
+    stored.replace(sales(*ROWS))
+    before = set(stored.read().inputFiles())
+    stored.merge(sales(("c", JUNE, 9)), ["key"])
+    assert rows_of(stored.read_days(JUNE, None)) == [ROWS[2], ("c", JUNE, 9)]
+    (rewritten,) = before - set(stored.read().inputFiles())
+    assert [Path(path).name for path in stored.unused_folders(1)] == [Path(rewritten).name]
+
+
+def test_attached_files_stay_until_one_of_their_keys_is_replaced(spark, tmp_path):
+    folder = str(tmp_path / "theirs")
+    sales(*ROWS).write.option("maxRecordsPerFile", 1).parquet(folder)
+    spec = TableSpec("sales", "gold", by_month("day"), lambda rows: rows.withColumn("n", F.lit(1)))
+    stored = Warehouse(spark, str(tmp_path / "ours"), schema_prefix="mixed_")[spec]
+    stored.attach(folder)
+    stored.merge(sales(("c", JUNE, 9)).withColumn("n", F.lit(1)), ["key"])
+    assert sum("/theirs/" in file for file in stored.read().inputFiles()) == 3
+    assert rows_of(stored.read(), "n") == [(1,)] * 4
+    assert rows_of(spark.table("mixed_gold.sales")) == [*ROWS[:3], ("c", JUNE, 9)]
+
+
 def test_a_merge_can_empty_a_table(stored):
     stored.merge(sales(), ["key"], replacing=sales(*ROWS))
     assert stored.read().collect() == []
@@ -101,7 +132,7 @@ def test_changes_are_the_rows_added_and_removed(stored):
 
 def test_attached_files_are_never_changed(warehouse, tmp_path):
     folder = str(tmp_path / "theirs")
-    sales(*ROWS).write.parquet(folder)
+    sales(*ROWS).coalesce(1).write.parquet(folder)
     names = os.listdir(folder)
     warehouse[SALES].attach(folder)
     warehouse[SALES].merge(sales(("c", JUNE, 9)), ["key"])
