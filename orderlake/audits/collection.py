@@ -17,6 +17,7 @@ from orderlake.orders.documents import (
     decode_orders,
     is_paid,
 )
+from orderlake.sources.scratch import saved
 
 
 def differences_from_bronze(documents: DataFrame, bronze: DataFrame) -> DataFrame:
@@ -75,8 +76,9 @@ def collision_losses(documents: DataFrame) -> DataFrame:
         is_paid(F.col("payment.status")).alias("paid"),
         round_money(cart_value()).alias("gross_value"),
     ).dropna(subset=["transaction_id", "customer_id"])
-    orders = dedupe_latest(attributed, ["transaction_id", "customer_id"], ["_id"])
-    hidden = rank_versions(orders, ["transaction_id"], ["_id"]).where("paid AND version_rank > 1")
+    with saved(dedupe_latest(attributed, ["transaction_id", "customer_id"], ["_id"])) as orders:
+        ranked = rank_versions(orders, ["transaction_id"], ["_id"])
+    hidden = ranked.where("paid AND version_rank > 1")
     return hidden.selectExpr(
         "_id", "transaction_id", "customer_id", "gross_value", "latest._id AS hidden_by"
     )

@@ -6,9 +6,9 @@ a group that lies in one range, and a summary of the group's other pieces makes
 """
 
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from orderlake.operators.joins import join_on
@@ -22,6 +22,8 @@ class Fold:
     value: Column
     aggregate: Callable[[Column], Column]
     combine: Callable[[Column, Column], Column]
+    # Gives the fold of the rows ahead within one piece, where ``aggregate`` over them would not.
+    within: Callable[[WindowSpec], Column] | None = None
 
 
 def total(value: Column) -> Fold:
@@ -34,6 +36,11 @@ def row_count() -> Fold:
     return total(F.lit(1))
 
 
+def rows_strictly_ahead() -> Fold:
+    """The number of rows ahead that do not tie with the row. Ties always share a range."""
+    return replace(row_count(), within=lambda frame: F.rank().over(frame) - 1)
+
+
 def greatest(value: Column) -> Fold:
     """The greatest non-null value."""
     return Fold(value, F.max, F.greatest)
@@ -55,6 +62,7 @@ def running(
 
     The folds in ``before`` cover the rows ahead of the row in ``order``, not the row itself, and
     those in ``overall`` cover the whole group. ``order`` should leave no ties that matter.
+    ``rows`` is read twice before this returns, and not again; if it is costly, save it for that.
     """
     folds = {**before, **(overall or {})}
     piece = ["_range", *keys]
@@ -80,7 +88,11 @@ def running(
     results = []
     for name, fold in folds.items():
         combine = fold.combine if name in before else F.coalesce
-        results.append(combine(F.col(f"_{name}"), over(name, fold.value, piece, order)).alias(name))
+        if fold.within:
+            in_piece = fold.within(Window.partitionBy(*piece).orderBy(*order))
+        else:
+            in_piece = over(name, fold.value, piece, order)
+        results.append(combine(F.col(f"_{name}"), in_piece).alias(name))
     # One task for each range. Hashing would now and then give a task several pieces of a hot group.
     by_range = ranged.repartitionById(len(ranged.inputFiles()) + 1, "_range")
     return join_on(by_range, F.broadcast(carried), piece, "left").select(*rows.columns, *results)

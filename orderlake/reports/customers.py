@@ -11,7 +11,7 @@ from orderlake.functions.money import round_money, sum_or_zero
 from orderlake.operators.running import greatest, row_count, running, value_ranks
 from orderlake.operators.series import rolling_distinct
 from orderlake.orders.sales import line_gross, net_total, sale_period
-from orderlake.sources.scratch import save
+from orderlake.sources.scratch import save, saved
 
 
 def attributed(items: DataFrame) -> DataFrame:
@@ -30,12 +30,13 @@ def order_facts(items: DataFrame) -> DataFrame:
         round_money(sum_or_zero(line_gross())).alias("gross_value"),
         round_money(net_total()).alias("net_value"),
     )
-    placed = running(
-        orders,
-        ["customer_id"],
-        [F.asc_nulls_last("processed_at"), "transaction_id"],
-        before={"earlier_orders": row_count(), "previous_day": greatest(sale_period("day"))},
-    )
+    with saved(orders) as orders:
+        placed = running(
+            orders,
+            ["customer_id"],
+            [F.asc_nulls_last("processed_at"), "transaction_id"],
+            before={"earlier_orders": row_count(), "previous_day": greatest(sale_period("day"))},
+        )
     has_place = F.isnotnull("customer_id") & F.isnotnull("processed_at")
     pause = F.datediff(sale_period("day"), "previous_day")
     return placed.select(

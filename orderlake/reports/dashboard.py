@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 
 from orderlake.functions.money import money_per, round_money, sum_or_zero
 from orderlake.functions.periods import clock_time, truncate_time
-from orderlake.operators.running import row_count, running, value_ranks
+from orderlake.operators.running import row_count, rows_strictly_ahead, running
 from orderlake.orders.sales import PLACE
-from orderlake.sources.scratch import save
+from orderlake.sources.scratch import saved
 
 
 def _figures() -> list[Column]:
@@ -59,27 +59,22 @@ def weekly_revenue(mart: DataFrame) -> DataFrame:
 
 def revenue_by_city(mart: DataFrame) -> DataFrame:
     """Each city's figures over all states, as the state is unreliable. Ties share a rank."""
-    cities = save(mart.groupBy("shipping_city").agg(*_figures()))
-    ranks = value_ranks(cities, [], "net_revenue").selectExpr(
-        "net_revenue", "1 + rows_total - rows_below - rows_equal AS revenue_rank"
-    )
-    return cities.join(ranks, "net_revenue", "left").select(*cities.columns, "revenue_rank")
+    with saved(mart.groupBy("shipping_city").agg(*_figures())) as cities:
+        ranked = running(cities, [], [F.desc("net_revenue")], {"ahead": rows_strictly_ahead()})
+    rank = F.when(F.isnotnull("net_revenue"), F.col("ahead") + 1)
+    return ranked.select(*cities.columns, rank.alias("revenue_rank"))
 
 
 def panels(mart: DataFrame) -> DataFrame:
-    """The headline, weekly and city figures in one result, told apart by ``panel``."""
-
-    def panel(name: str, *keys: Column | str) -> DataFrame:
-        return mart.groupBy(*keys).agg(F.lit(name).alias("panel"), *_figures())
-
-    stacked = (
-        panel("kpi")
-        .unionByName(panel("week", _week_start()), allowMissingColumns=True)
-        .unionByName(panel("city", "shipping_city"), allowMissingColumns=True)
-    )
-    return stacked.select(
-        "panel", "week_start", "shipping_city", "net_revenue", "total_orders", "average_ticket"
-    )
+    """The headline, weekly and city figures from one pass, told apart by ``panel``."""
+    panel = F.col("panel")
+    rows = mart.withColumn("panel", F.explode(F.lit(["kpi", "week", "city"])))
+    # A row without figures keeps the headline when nothing is selected.
+    headline = mart.sparkSession.range(1, numPartitions=1).select(F.lit("kpi").alias("panel"))
+    week = F.when(panel == "week", _week_start()).alias("week_start")
+    city = F.when(panel == "city", F.col("shipping_city")).alias("shipping_city")
+    rows = rows.unionByName(headline, allowMissingColumns=True)
+    return rows.groupBy(panel, week, city).agg(*_figures())
 
 
 def sort_performance(mart: DataFrame) -> DataFrame:

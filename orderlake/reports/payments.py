@@ -9,6 +9,7 @@ from orderlake.operators.running import greatest, least, row_count, running, tot
 from orderlake.operators.sessions import sessionize
 from orderlake.orders.documents import cart_value, current_orders, is_paid
 from orderlake.orders.sales import sale_period
+from orderlake.sources.scratch import saved
 
 
 def payment_conversion(documents: DataFrame) -> DataFrame:
@@ -52,13 +53,14 @@ def payment_recoveries(documents: DataFrame, within_hours: int = 24) -> DataFram
         .withColumn("sku", F.explode_outer(F.array_distinct("sku")))
         .where(failed | (paid & F.isnotnull("sku")))
     )
-    walked = running(
-        by_product,
-        ["customer_id", "sku"],
-        # At equal times the failure comes first, so it sees only strictly later orders.
-        [F.desc("processed_at"), failed.desc()],
-        before={"next_paid": least(F.when(paid, F.struct("processed_at", "transaction_id")))},
-    )
+    with saved(by_product) as by_product:
+        walked = running(
+            by_product,
+            ["customer_id", "sku"],
+            # At equal times the failure comes first, so it sees only strictly later orders.
+            [F.desc("processed_at"), failed.desc()],
+            before={"next_paid": least(F.when(paid, F.struct("processed_at", "transaction_id")))},
+        )
     in_time = F.col("next_paid.processed_at") <= F.col("processed_at") + minutes(60 * within_hours)
     recovery = F.min(F.when(in_time, F.col("next_paid")))
     return (

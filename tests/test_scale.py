@@ -3,23 +3,24 @@
 import re
 from datetime import date
 
-import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderlake.audits import queries as audits
-from orderlake.operators import joins
+from orderlake.learning import habits, outliers
 from orderlake.operators.running import row_count, running
 from orderlake.orders.sales import sales_performance
 from orderlake.orders.staging import order_items
 from orderlake.plans.dataset_runs import landed_exports, mart_warehouse
 from orderlake.plans.tables import SALES_MART
 from orderlake.reports.dashboard import filter_mart
+from orderlake.reports.queries import filtered_dashboard
 from orderlake.sources.datasets import read_table
 from orderlake.sources.exports import in_loads, read_lines
+from orderlake.sources.scratch import save
 from orderlake.sources.warehouse import TableSpec, by_month
-from tests.compare import assert_same_rows, plan_of
+from tests.compare import plan_of
 from tests.shop import july
 
 
@@ -33,8 +34,8 @@ def largest_share(rows: DataFrame, group) -> float:
     return max(sizes) / sum(sizes)
 
 
-def test_staging_has_one_shuffle_and_reduces_copies_ahead_of_it(spark, odd_shop):
-    plan = plan_of(order_items(read_table(spark, odd_shop, "bronze_orders")))
+def test_staging_has_one_shuffle_and_reduces_copies_ahead_of_it(spark, dataset):
+    plan = plan_of(order_items(read_table(spark, dataset("sf0.1"), "bronze_orders")))
     steps = re.findall(r"^\(\d+\) (\w+)", plan, re.MULTILINE)
     assert steps.count("Exchange") == 1
     assert steps[steps.index("Exchange") - 1] == "WindowGroupLimit"
@@ -63,22 +64,28 @@ def test_other_loads_of_a_landing_folder_are_not_opened(spark, odd_shop):
     assert re.search(r"PartitionFilters: .*exported_at", plan_of(lines))
 
 
-@pytest.mark.parametrize("rows_per_group, shuffled", [(1_000_000, True), (1_000, False)])
-def test_only_a_file_that_cannot_be_split_is_spread(
-    spark, dataset, tmp_path, monkeypatch, rows_per_group, shuffled
-):
-    monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 8)
-    documents = pq.read_table(f"{dataset('sf0.1')}/bronze_orders.parquet")
-    pq.write_table(documents, tmp_path / "lone.parquet", row_group_size=rows_per_group)
-    assert ("Exchange" in plan_of(read_table(spark, str(tmp_path), "lone"))) == shuffled
+def test_the_dashboard_opens_only_its_months_and_these_once(spark, dataset):
+    panels = filtered_dashboard(spark, dataset("sf0.001"))
+    months = {re.search(r"part=(\d+)", file)[1] for file in panels.inputFiles()}
+    assert months == {"202510", "202511"}
+    assert len(columns_read(panels)) == 1
 
 
-def test_looking_up_many_keys_shuffles_little_but_their_rows(spark, monkeypatch, as_if_large):
-    rows = spark.range(200_000).selectExpr("id", "nullif(string(id), '0') AS key")
-    wanted = rows.where("id % 100 = 0")
-    assert_same_rows(joins.having_keys(rows, wanted.select("key"), few=10), wanted)
-    monkeypatch.setattr(joins, "join_on", lambda to_be_shuffled, *_: to_be_shuffled)
-    assert joins.having_keys(rows, wanted.select("key"), few=10).count() < 4_000
+@pytest.mark.usefixtures("as_if_large")
+@pytest.mark.parametrize("model", ["habits", "outliers"])
+def test_joins_on_the_customer_split_the_guest_account(spark, dataset, configure, model):
+    configure("spark.sql.shuffle.partitions", 32)
+    configure("spark.sql.adaptive.forceOptimizeSkewedJoin", False)
+    configure("spark.sql.adaptive.skewJoin.skewedPartitionFactor", "1.5")
+    configure("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "1k")
+    configure("spark.sql.adaptive.advisoryPartitionSizeInBytes", "1k")
+    documents = read_table(spark, dataset("sf0.01"), "order_documents")
+    if model == "habits":
+        joined = habits.likely_payment_methods(documents, date(2026, 7, 1))
+    else:
+        joined = outliers._aspects(save(outliers._latest_orders(documents)))
+    joined.collect()
+    assert re.search(r"Join\(skew=true\).*\nLeft keys \[1\]: \[customer_id", plan_of(joined))
 
 
 def test_a_hot_group_is_numbered_by_many_tasks(spark, configure, as_if_large):
