@@ -1,14 +1,11 @@
 """Descriptions of what a table or a set of JSON documents holds."""
 
-import json
-import sys
-from collections import Counter
-from collections.abc import Iterator
-
-import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from orderlake.session import setting
+from orderlake.sources.scratch import save
+
 
 def profile_columns(rows: DataFrame) -> DataFrame:
     """Exact counts of nulls, distinct values and the most frequent value, for every column."""
@@ -35,51 +32,52 @@ def profile_columns(rows: DataFrame) -> DataFrame:
 def count_json_paths(rows: DataFrame, document: str, by: str) -> DataFrame:
     """How many documents hold each ``json_path`` with each ``json_type``, for each value of ``by``.
 
-    The documents must be JSON objects. No built-in function descends to an unknown depth, so
-    each task reduces its documents to their shapes in Python, walks each distinct shape once, and
-    hands on only its counts.
+    The documents must be JSON objects. Of a repeated key the last value counts. Each document is
+    walked within its own row, so only counts are shuffled.
     """
+    with setting(rows.sparkSession, "spark.sql.variant.allowDuplicateKeys", "true"):
+        paths = rows.select(by, F.inline(_json_paths(F.col(document))))
+        counts = paths.groupBy(by, "json_path", "json_type").agg(F.count("*").alias("documents"))
+        return save(counts)
+
+
+def _json_paths(text: Column) -> Column:
+    """The distinct paths and types in a JSON object, found level by level until none is left."""
+
+    def descend(walk: Column, _: Column) -> Column:
+        found = F.array_union(walk["found"], F.transform(walk["level"], _path_and_type))
+        below = F.flatten(F.transform(walk["level"], _children))
+        deeper = F.struct(found.alias("found"), below.alias("level"))
+        return F.when(F.size(walk["level"]) > 0, deeper).otherwise(walk)
+
+    nothing = F.array().cast("array<struct<json_path string, json_type string>>")
+    top = _members(F.lit(""), F.parse_json(text).cast("map<string, variant>"))
+    # No document has more levels than opening brackets.
+    levels = F.array_repeat(F.lit(0), F.regexp_count(text, F.lit(r"[\[{]")))
+    walk = F.aggregate(levels, F.struct(nothing.alias("found"), top.alias("level")), descend)
+    return walk["found"]
+
+
+def _node(path: Column, value: Column) -> Column:
+    members = F.try_variant_get(value, "$", "map<string, variant>").alias("members")
+    elements = F.try_variant_get(value, "$", "array<variant>").alias("elements")
+    return F.struct(path.alias("path"), value.alias("value"), members, elements)
+
+
+def _members(prefix: Column, members: Column) -> Column:
+    entries = F.map_entries(members)
+    return F.transform(entries, lambda entry: _node(F.concat(prefix, entry["key"]), entry["value"]))
+
+
+def _children(node: Column) -> Column:
+    element_path = F.concat(node["path"], F.lit("[]"))
+    elements = F.transform(node["elements"], lambda element: _node(element_path, element))
+    members = _members(F.concat(node["path"], F.lit(".")), node["members"])
+    return F.coalesce(members, elements, F.array())
+
 
-    # Defined in here, and using no other code of this package, so that it reaches any worker.
-    def count_paths(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        leaves = {str: "string", float: "number", bool: "boolean", type(None): "null"}
-        # Spark accepts documents that are nested a thousand levels deep.
-        sys.setrecursionlimit(max(sys.getrecursionlimit(), 5000))
-
-        def shape_of(value):
-            if type(value) is list:
-                return frozenset(map(shape_of, value))
-            return leaves.get(type(value), value)
-
-        def object_shape(members: dict) -> tuple:
-            return tuple(zip(members, map(shape_of, members.values())))
-
-        def paths_in(shape: tuple) -> set[tuple[str, str]]:
-            found, pending = set(), list(shape)
-            while pending:
-                path, inner = pending.pop()
-                found.add((path, {tuple: "object", frozenset: "array"}.get(type(inner), inner)))
-                if type(inner) is tuple:
-                    pending.extend((f"{path}.{key}", child) for key, child in inner)
-                elif type(inner) is frozenset:
-                    pending.extend((f"{path}[]", child) for child in inner)
-            return found
-
-        read_shape = json.JSONDecoder(object_hook=object_shape, parse_int=float).decode
-        for batch in batches:
-            groups = batch[by].dictionary_encode(null_encoding="encode")
-            shapes = zip(groups.indices.to_pylist(), map(read_shape, batch[document].to_pylist()))
-            counts = Counter()
-            for (group, shape), documents in Counter(shapes).items():
-                counts.update({(group, *found): documents for found in paths_in(shape)})
-            if counts:
-                group, path, kind = zip(*counts)
-                # An escape may leave half a surrogate pair in a key, which UTF-8 cannot hold.
-                path = [text.encode(errors="replace").decode() for text in path]
-                columns = [groups.dictionary.take(list(group)), path, kind, list(counts.values())]
-                yield pa.record_batch(columns, names=[by, "json_path", "json_type", "documents"])
-
-    by_type = rows.schema[by].dataType.simpleString()
-    schema = f"{by} {by_type}, json_path string, json_type string, documents bigint"
-    counts = rows.select(by, document).mapInArrow(count_paths, schema)
-    return counts.groupBy(by, "json_path", "json_type").agg(F.sum("documents").alias("documents"))
+def _path_and_type(node: Column) -> Column:
+    names = F.expr("map('STRING', 'string', 'BOOLEAN', 'boolean', 'VOID', 'null')")
+    leaf = F.coalesce(F.try_element_at(names, F.schema_of_variant(node["value"])), F.lit("number"))
+    kind = F.when(node["members"].isNotNull(), "object").when(node["elements"].isNotNull(), "array")
+    return F.struct(node["path"].alias("json_path"), kind.otherwise(leaf).alias("json_type"))

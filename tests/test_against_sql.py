@@ -99,11 +99,12 @@ def each_of(queries):
 
 
 @each_of(STATED_IN_SQL)
-def test_on_the_sample_shop(spark, dataset, query):
+def test_on_the_sample_shop(spark, dataset, written, query):
     data_dir = dataset("sf0.01")
     result = query(spark, data_dir)
     assert_matches_sql(result, STATED_IN_SQL[query], data_dir)
-    assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", plan_of(result))
+    for plan in (*written, plan_of(result)):
+        assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython|MapInArrow", plan)
 
 
 @each_of(STATED_IN_SQL)

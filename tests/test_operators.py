@@ -149,7 +149,7 @@ def test_missing_days_are_filled_with_zero():
     assert [value for _, _, value in rows_of(filled)] == [1, 0, 0, 4]
 
 
-def test_components_follow_long_chains_and_large_stars(random):
+def test_components_follow_long_chains_and_large_stars(random, left_in_scratch):
     edges = [(n, n + 1) for n in range(60)] + [(100, n) for n in range(100, 300)]
     edges += [(random.randrange(400, 460), random.randrange(400, 460)) for _ in range(35)]
     groups = {node: {node} for edge in edges for node in edge}
@@ -162,6 +162,7 @@ def test_components_follow_long_chains_and_large_stars(random):
     expected = {frozenset(group) for group in groups.values() if len(group) > 1}
     assert set(map(frozenset, found.values())) == expected
     assert all(name in nodes for name, nodes in found.items())
+    assert left_in_scratch() == 1
 
 
 def test_pagerank_solves_its_equations(random):
@@ -176,6 +177,12 @@ def test_pagerank_solves_its_equations(random):
     assert scores == pytest.approx(exact, rel=1e-8)
 
 
+def test_pagerank_raises_instead_of_returning_unconverged_scores(left_in_scratch):
+    with pytest.raises(ArithmeticError, match="does not converge"):
+        pagerank(table("node int, other int, weight double", [(1, 2, 1.0), (2, 3, np.nan)]))
+    assert left_in_scratch() == 0
+
+
 @pytest.fixture
 def baskets(random) -> list[list[int]]:
     small = [random.sample(range(9), random.randint(1, 6)) for _ in range(60)]
@@ -250,3 +257,15 @@ def test_json_paths_count_once_for_each_document():
         ("a[].b", "null", 1),
         ("a[][]", "boolean", 1),
     ]
+
+
+def test_json_paths_have_no_limit_of_depth_and_a_repeated_key_counts_once():
+    texts = ['{"a":' * 300 + "1" + "}" * 300, '{"b": 1, "b": "last", "c.d": 1, "c": {"d": 2}}']
+    rows = table("batch int, text string", enumerate(texts))
+    paths = rows_of(profiles.count_json_paths(rows, "text", by="batch"))
+    assert paths[299:] == [
+        (0, ".".join("a" * 300), "number", 1),
+        (1, "b", "string", 1),
+        (1, "c", "object", 1),
+        (1, "c.d", "number", 1),
+    ]
