@@ -7,8 +7,9 @@ from orderlake.operators import checks
 from orderlake.operators.profiles import profile_columns
 from orderlake.operators.versions import upsert_by_key
 from orderlake.orders.documents import PAID_STATUSES, last_sent, read_export_fields
-from orderlake.orders.sales import sales_performance
 from orderlake.orders.staging import SILVER_CHECKS
+from orderlake.plans.dataset_runs import mart_warehouse
+from orderlake.plans.tables import ORDER_ITEMS, SALES_MART
 from orderlake.sources.datasets import read_table, read_tables
 from orderlake.sources.scratch import save
 
@@ -79,13 +80,13 @@ def run_blocking_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def mart_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each month's dashboard totals set against the lines: orders counted twice, cents rounded."""
-    items = read_table(spark, data_dir, "staged_items")
-    return revenue.mart_against_lines(sales_performance(items), items)
+    """The stored mart's totals against the lines, by month and overall: orders counted twice."""
+    warehouse = mart_warehouse(spark, data_dir)
+    return revenue.mart_against_lines(warehouse[SALES_MART].read(), warehouse[ORDER_ITEMS].read())
 
 
 def deleted_order_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each day's reported sales that rest on orders which the source has deleted since."""
+    """Each day's reported sales that rest on orders which the source no longer has."""
     tables = read_tables(spark, data_dir, "bronze_orders", "order_documents")
     return revenue.deleted_order_sales(*tables)
 

@@ -1,6 +1,6 @@
 """Audits of the revenue that the mart reports."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderlake.functions.money import round_money, sum_or_zero
@@ -13,21 +13,31 @@ from orderlake.orders.sales import (
     sale_period,
     sales_measures,
 )
-from orderlake.orders.staging import order_items
+from orderlake.orders.staging import cart_lines, kept_orders
 
 
 def mart_against_lines(mart: DataFrame, items: DataFrame) -> DataFrame:
-    """Each month's totals as the dashboard adds them up from the mart, and as the lines have them.
+    """Totals as the dashboard adds them up from the mart, and as the lines have them.
 
-    A current mart differs only by orders that span several of its rows and by the cents that it
-    rounds. ``gross_without_net`` is the value of lines that a missing discount keeps out of both.
+    There is a row for each month and one, ``is_total``, for all; only that one shows the orders
+    that span months. A current mart differs only by orders in several of its rows and by the cents
+    that it rounds. ``gross_without_net`` is the value of lines that a missing discount keeps out.
     """
-    reported = mart.groupBy(period_start(F.col("sale_date"), "month").alias("month_start")).agg(
+
+    def by_month_and_overall(rows: DataFrame, month: Column, *figures: Column) -> DataFrame:
+        is_total = (F.grouping("month_start") == 1).alias("is_total")
+        return rows.withColumn("month_start", month).rollup("month_start").agg(is_total, *figures)
+
+    reported = by_month_and_overall(
+        mart,
+        period_start(F.col("sale_date"), "month"),
         F.sum("total_orders").alias("mart_orders"),
         round_money(F.sum("net_revenue")).alias("mart_net_revenue"),
     )
     undiscounted = F.when(F.isnull("discount_applied"), line_gross())
-    staged = items.groupBy(sale_period("month").alias("month_start")).agg(
+    staged = by_month_and_overall(
+        items,
+        sale_period("month"),
         F.count_distinct("transaction_id").alias("line_orders"),
         round_money(net_total()).alias("line_net_revenue"),
         round_money(sum_or_zero(undiscounted)).alias("gross_without_net"),
@@ -36,18 +46,20 @@ def mart_against_lines(mart: DataFrame, items: DataFrame) -> DataFrame:
         "order_gap": F.col("mart_orders") - F.col("line_orders"),
         "revenue_gap": round_money(F.col("mart_net_revenue") - F.col("line_net_revenue")),
     }
-    return join_on(reported, staged, ["month_start"], "full").fillna(0).withColumns(gaps)
+    both = join_on(reported, staged, ["month_start", "is_total"], "full")
+    return both.fillna(0).withColumns(gaps)
 
 
 def deleted_order_sales(bronze: DataFrame, documents: DataFrame) -> DataFrame:
-    """Each day's sales that still count although the source has deleted their orders.
+    """Each day's sales that still count although the source no longer has their orders.
 
-    The collection ``documents`` reaches back only so far, and ids grow with time. So a stored
-    document was deleted if the collection lacks it but has an older one, and an order if the
-    collection has no other version of it.
+    An order is gone if the collection ``documents`` has neither the document that silver uses nor
+    another of its transaction. Ids grow with time, and an order that is ``older_than_source``,
+    with an id below all in the collection, may have aged out instead of being deleted.
     """
-    oldest = documents.agg(F.min("_id")).scalar()
-    deleted = bronze.where(F.col("_id") > oldest).join(documents.select("_id"), "_id", "anti")
-    remaining = documents.select("transaction_id").distinct()
-    lines = join_on(order_items(deleted), remaining, ["transaction_id"], "anti")
-    return group_by_period(lines, "day", [], sales_measures())
+    gone = kept_orders(bronze).join(documents.select("_id"), "_id", "anti")
+    gone = join_on(gone, documents.select("transaction_id").distinct(), ["transaction_id"], "anti")
+    is_older = F.coalesce(F.col("_id") < documents.agg(F.min("_id")).scalar(), F.lit(False))
+    labelled = gone.withColumn("older_than_source", is_older)
+    lines = cart_lines(labelled, carried=["older_than_source"])
+    return group_by_period(lines, "day", ["older_than_source"], sales_measures())

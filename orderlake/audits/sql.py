@@ -10,7 +10,7 @@ from orderlake.orders.sql import (
     KNOWN_CITIES,
     NET_TOTAL,
     PAID,
-    TYPING_FAULTS,
+    STAGING_FAULTS,
     cents,
     clock_time_of,
     decoded_orders,
@@ -133,7 +133,7 @@ _BLOCKERS = " UNION ALL ".join(
     f"""SELECT _id, document ->> '$.transaction_id' AS transaction_id, ingested_at,
                '{reason}' AS reason, '{step}' AS stops
         FROM kept WHERE {fault}"""
-    for step, faults in {"staging": TYPING_FAULTS, "tests": GATE_FAULTS}.items()
+    for step, faults in {"staging": STAGING_FAULTS, "tests": GATE_FAULTS}.items()
     for reason, fault in faults.items()
 )
 
@@ -141,32 +141,44 @@ BLOCKING_DOCUMENTS = f"""
     WITH kept AS MATERIALIZED {kept_orders(f"({BRONZE_AFTER_EXPORTS})")} {_BLOCKERS}"""
 
 MART_AGAINST_LINES = f"""
-    SELECT reported.*, staged.* EXCLUDE (month_start), mart_orders - line_orders AS order_gap,
+    SELECT reported.*, staged.* EXCLUDE (month_start, is_total),
+           mart_orders - line_orders AS order_gap,
            {cents("mart_net_revenue - line_net_revenue")} AS revenue_gap
-    FROM (SELECT CAST(date_trunc('month', sale_date) AS DATE) AS month_start,
+    FROM (SELECT month_start, grouping(month_start) = 1 AS is_total,
                  CAST(sum(total_orders) AS BIGINT) AS mart_orders,
                  {cents("coalesce(sum(net_revenue), 0)")} AS mart_net_revenue
-          FROM {sales_mart("staged_items")} GROUP BY 1) reported
-    JOIN (SELECT CAST(date_trunc('month', processed_at) AS DATE) AS month_start,
+          FROM (SELECT *, CAST(date_trunc('month', sale_date) AS DATE) AS month_start
+                FROM {sales_mart("staged_items")})
+          GROUP BY ROLLUP (month_start) HAVING count(*) > 0) reported
+    JOIN (SELECT month_start, grouping(month_start) = 1 AS is_total,
                  count(DISTINCT transaction_id) AS line_orders,
                  {cents(NET_TOTAL)} AS line_net_revenue,
                  {cents(f"coalesce(sum({GROSS}) FILTER (discount_applied IS NULL), 0)")}
                      AS gross_without_net
-          FROM staged_items GROUP BY 1) staged
-      ON reported.month_start IS NOT DISTINCT FROM staged.month_start"""
+          FROM (SELECT *, CAST(date_trunc('month', processed_at) AS DATE) AS month_start
+                FROM staged_items)
+          GROUP BY ROLLUP (month_start)) staged
+      ON reported.month_start IS NOT DISTINCT FROM staged.month_start
+     AND reported.is_total = staged.is_total"""
 
-_DELETED_DOCUMENTS = """(
-    FROM bronze_orders ANTI JOIN order_documents USING (_id)
-    WHERE _id > (SELECT min(_id) FROM order_documents))"""
 
-_DELETED_LINES = f"""(
-    SELECT * REPLACE (NULL AS shipping_city, NULL AS shipping_state)
-    FROM {staged_lines(_DELETED_DOCUMENTS)} line
-    ANTI JOIN order_documents kept
-      ON kept.transaction_id IS NOT DISTINCT FROM line.transaction_id)"""
+def _sales_of_gone_orders(older_than_source: bool) -> str:
+    lines = f"""(
+        SELECT * REPLACE (NULL AS shipping_city, NULL AS shipping_state)
+        FROM {staged_lines(f"(FROM gone WHERE is_older = {older_than_source})")})"""
+    return f"""
+        SELECT sale_date, {older_than_source} AS older_than_source,
+               * EXCLUDE (sale_date, shipping_city, shipping_state)
+        FROM {sales_mart(lines)}"""
+
 
 DELETED_ORDER_SALES = f"""
-    SELECT * EXCLUDE (shipping_city, shipping_state) FROM {sales_mart(_DELETED_LINES)}"""
+    WITH gone AS MATERIALIZED (
+        SELECT *, coalesce(_id < (SELECT min(_id) FROM order_documents), false) AS is_older
+        FROM (FROM {kept_orders("bronze_orders")} ANTI JOIN order_documents USING (_id)) kept
+        ANTI JOIN order_documents source
+          ON source.transaction_id IS NOT DISTINCT FROM (kept.document ->> '$.transaction_id'))
+    {_sales_of_gone_orders(True)} UNION ALL {_sales_of_gone_orders(False)}"""
 
 ARRIVAL_LAGS = f"""
     SELECT load_day, count(*) AS document_count, count(*) - count(lag) AS undated,
