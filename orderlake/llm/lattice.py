@@ -15,6 +15,9 @@ from orderlake.llm.arrays import flat_bytes
 
 SCORE_UNIT = 1e-6
 _IMPOSSIBLE = -(1 << 60)
+_NO_PATHS = (2 * _IMPOSSIBLE, 1), (_IMPOSSIBLE, 1)
+# Array operations repay their overhead only on this many words or more.
+_FEW_WORDS = 8
 # No UTF-8 text holds this byte.
 _SEPARATOR = 0xFF
 
@@ -82,10 +85,14 @@ class Lattice:
         self.last_length = np.zeros(len(content), np.int64)
         self.lead = np.full(len(content), -_IMPOSSIBLE)
 
-        longest_first = self.starts[np.argsort(-lengths, kind="stable")]
+        longest_first = np.argsort(-lengths, kind="stable")
+        starts = self.starts[longest_first]
         still_open = len(lengths) - np.cumsum(np.bincount(lengths))[:-1]
-        for offset, n_words in enumerate(still_open.tolist(), 1):
-            self._advance(longest_first[:n_words] + offset, min(offset, self.edges.shape[1]))
+        side_by_side = still_open[still_open >= _FEW_WORDS].tolist()
+        for offset, n_words in enumerate(side_by_side, 1):
+            self._advance(starts[:n_words] + offset, min(offset, self.edges.shape[1]))
+        for word in longest_first[:_FEW_WORDS]:
+            self._finish(range(self.starts[word] + len(side_by_side) + 1, self.ends[word] + 1))
 
     def _advance(self, positions: np.ndarray, longest: int) -> None:
         """One Viterbi step for many words. Among equal paths the longer last piece wins."""
@@ -99,6 +106,19 @@ class Lattice:
         earlier_lead = self.lead[positions - lengths[choice]]
         self.lead[positions] = np.minimum(best - totals.max(axis=1), earlier_lead)
 
+    def _finish(self, positions: range) -> None:
+        """The same steps for the rest of one word."""
+        forward, lead, scores = map(memoryview, (self.forward, self.lead, self.scores))
+        for position in positions:
+            totals = [
+                (forward[position - length] + scores[piece], length)
+                for length, piece in enumerate(self.edges[position].tolist(), 1)
+                if piece >= 0
+            ]
+            (second, _), (best, length) = sorted([*totals, *_NO_PATHS])[-2:]
+            forward[position], self.last_length[position] = best, length
+            lead[position] = min(best - second, lead[position - length])
+
     def best_paths(self) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all words' best spellings, and how many each word has."""
         is_on_path, positions = np.zeros(len(self.forward), bool), self.ends
