@@ -38,7 +38,7 @@ _TOKEN = re.compile(
     r"""(?P<text>[^<]+|<(?![a-z/!?]))
     | <!--(?:-?>|.*?(?:--!?>|\Z))
     | <(?P<raw>script|style|title|textarea|noscript|iframe)(?=[\s/>])
-      (?:[^>]*/>|.*?(?:</(?P=raw)(?=[\s/>])[^>]*>|\Z))
+      (?:[^>]*/>|.*?(?:</(?P=raw)(?=[\s/>])[^>]*>?|\Z))
     | <(?P<closing>/?)(?P<tag>[a-z][^\s/>]*+)
       (?P<attributes>(?:[^>=]++|=\s*+"[^"]*+"|=\s*+'[^']*+'|=)*+)>?
     | <[^>]*>?""",
