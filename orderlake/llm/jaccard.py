@@ -26,13 +26,14 @@ from orderlake.llm.arrays import (
 from orderlake.llm.linking import (
     Similarity,
     keep_first_of_classes,
+    linked_pairs,
     linked_texts,
     name_classes,
     numbered_texts,
     text_key,
 )
 from orderlake.llm.shingles import shingle_sets
-from orderlake.sources.scratch import Scratch
+from orderlake.sources.scratch import Scratch, save
 
 # A chunk of this size has 2**15 rows at most, so 16 bits number them and leave room for a mark.
 _CHUNK_BYTES = 4 << 20
@@ -47,15 +48,23 @@ def jaccard_classes(docs: DataFrame, similarity: Similarity = Similarity()) -> D
     ``class_id`` is the least id that a document reaches by links, its own included. Every row is a
     document, even if its id is null or repeated. Only ``doc_id`` and ``text`` are read.
     """
-    docs = docs.selectExpr("CAST(doc_id AS long)", "text")
-    above, below = similarity.ratio.as_integer_ratio()
     with Scratch() as scratch:
-        rows = scratch.save(_with_lone_shingles(docs, similarity.words))
-        may_link = f"n_shingles > 0 AND (n_shingles - n_lone) * {below} >= n_shingles * {above}"
-        hopeful = rows.where(may_link).select("text_key").distinct()
-        texts = scratch.save(numbered_texts(docs, hopeful))
-        buckets = scratch.save(_rarest_shingles(texts, similarity, scratch))
-        return name_classes(rows.drop("n_lone"), linked_texts(texts, buckets, similarity, scratch))
+        rows, texts, buckets = _candidates(docs, similarity, scratch)
+        return name_classes(rows, linked_texts(texts, buckets, similarity, scratch))
+
+
+def jaccard_pairs(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
+    """``text_key``, ``other_key`` and ``similarity`` of every two different texts that link.
+
+    `jaccard_classes` says which documents have a key. A large family of near copies has very many
+    pairs; if only its extent matters, the classes are far cheaper.
+    """
+    with Scratch() as scratch:
+        _, texts, buckets = _candidates(docs, similarity, scratch)
+        keys = texts.select("node", "text_key")
+        pairs = linked_pairs(texts, buckets, similarity, scratch)
+        named = pairs.join(keys, "node").join(keys.toDF("other", "other_key"), "other")
+        return save(named.select("text_key", "other_key", "similarity"))
 
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
@@ -66,6 +75,18 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     return keep_first_of_classes(docs, jaccard_classes(docs, similarity))
 
 
+def _candidates(
+    docs: DataFrame, similarity: Similarity, scratch: Scratch
+) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """All documents without their texts, the distinct texts that may link, and their buckets."""
+    docs = docs.selectExpr("CAST(doc_id AS long)", "text")
+    above, below = similarity.ratio.as_integer_ratio()
+    rows = scratch.save(_with_lone_shingles(docs, similarity.words))
+    may_link = f"n_shingles > 0 AND (n_shingles - n_lone) * {below} >= n_shingles * {above}"
+    texts = scratch.save(numbered_texts(docs, rows.where(may_link).select("text_key").distinct()))
+    return rows.drop("n_lone"), texts, scratch.save(_rarest_shingles(texts, similarity, scratch))
+
+
 def _with_lone_shingles(docs: DataFrame, words: int) -> DataFrame:
     """Every document with ``n_lone``, a number of its shingles that surely no other one has.
 

@@ -2,16 +2,17 @@
 
 Equal texts are one *node*. Buckets with the same least node are merged into a *block*, so a family
 of near copies is compared in a few places, not once for every bucket that it shares. A large block
-is cut into *tiles*, and a task holds two tiles at most. Tasks return only the links that merge
-classes, never all pairs.
+is cut into *tiles*, and a task holds two tiles at most. To find classes, tasks return only the
+links that merge them, never all pairs.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from orderlake.llm.shingles import shingle_sets
@@ -67,12 +68,7 @@ def linked_texts(
 
     ``buckets`` has the columns ``bucket``, ``node`` and ``weight``. No link within one is lost.
     """
-    firsts = buckets.groupBy("bucket").agg(F.min("node").alias("block"), F.count("*").alias("n"))
-    firsts = scratch.save(firsts.where("n > 1").drop("n"))
-    members = scratch.save(buckets.join(firsts, "bucket").drop("bucket").distinct())
-    tiles = _tiles_for(F.sum("weight"), similarity).alias("tiles")
-    blocks = scratch.save(members.groupBy("block").agg(tiles))
-
+    members, blocks = _blocks_of(buckets, similarity, scratch)
     links = _verified(_with_next_tiles(members.join(blocks, "block")), texts, similarity)
     components = connected_components(links, scratch.save)
 
@@ -87,6 +83,27 @@ def linked_texts(
     return texts.select("node", "text_key").join(components, "node").drop("node")
 
 
+def linked_pairs(
+    texts: DataFrame, buckets: DataFrame, similarity: Similarity, scratch: Scratch
+) -> DataFrame:
+    """``node``, a greater ``other`` and ``similarity`` of every link within ``buckets``."""
+    words, ratio = similarity.words, similarity.ratio
+
+    def traverse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        tiles = pa.Table.from_batches(batches)
+        nodes = tiles["label"].to_numpy()
+        tree = SignatureTree(*shingle_sets(tiles["text"], words), ratio)
+        for some, others, share in tree.pairs():
+            lesser, greater = np.sort([nodes[some], nodes[others]], axis=0)
+            yield pa.record_batch({"node": lesser, "other": greater, "similarity": share})
+
+    members, blocks = _blocks_of(buckets, similarity, scratch)
+    tiles = F.col("tiles")
+    places = {"label": F.col("node"), "tile": _tile_among(tiles), "meets": _tiles_below(tiles)}
+    meetings = _meetings(members.join(blocks, "block").withColumns(places), texts)
+    return meetings.applyInArrow(traverse, "node long, other long, similarity double").distinct()
+
+
 def name_classes(rows: DataFrame, components: DataFrame) -> DataFrame:
     """Add ``class_id`` and ``class_key``, the id and text key of the first document of the class.
 
@@ -115,6 +132,22 @@ def keep_first_of_classes(docs: DataFrame, classes: DataFrame) -> DataFrame:
     return kept.union(docs.where(~has_words))
 
 
+def _blocks_of(
+    buckets: DataFrame, similarity: Similarity, scratch: Scratch
+) -> tuple[DataFrame, DataFrame]:
+    """The members of each block, and its number of ``tiles``. A text fills one tile at most."""
+    firsts = buckets.groupBy("bucket").agg(F.min("node").alias("block"), F.count("*").alias("n"))
+    buckets = buckets.join(scratch.save(firsts.where("n > 1").drop("n")), "bucket")
+    weight = F.least("weight", F.lit(similarity.tile_bytes)).alias("weight")
+    members = scratch.save(buckets.select("block", "node", weight).distinct())
+    tiles = _tiles_for(F.sum("weight"), similarity).alias("tiles")
+    return members, scratch.save(members.groupBy("block").agg(tiles))
+
+
+def _tiles_below(count: Column) -> Column:
+    return F.sequence(F.lit(0), count - 1)
+
+
 def _tiles_for(weight: Column, similarity: Similarity) -> Column:
     return F.ceil(weight / similarity.tile_bytes)
 
@@ -141,12 +174,12 @@ def _with_all_strays(members: DataFrame, similarity: Similarity, scratch: Scratc
     members = members.join(scratch.save(blocks.where("stray_tiles > 0")), "block")
     is_stray, strays, mains = F.expr("label != main"), F.col("stray_tiles"), F.col("main_tiles")
     tile = F.when(is_stray, _tile_among(strays)).otherwise(strays + _tile_among(mains))
-    meets = F.sequence(F.lit(0), F.when(is_stray, strays + mains).otherwise(strays) - 1)
+    meets = _tiles_below(F.when(is_stray, strays + mains).otherwise(strays))
     return members.withColumns({"tile": tile, "meets": meets})
 
 
 def _verified(members: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """Links between labels, from the texts of each ``tile`` and of each that it ``meets``."""
+    """The links between labels that the members' meetings bring up."""
     words, ratio = similarity.words, similarity.ratio
 
     def traverse(tiles: pa.Table) -> pa.Table:
@@ -155,8 +188,13 @@ def _verified(members: DataFrame, texts: DataFrame, similarity: Similarity) -> D
         changed = np.flatnonzero(merged != labels)
         return pa.table({"node": labels[changed], "other": merged[changed]})
 
+    return _meetings(members, texts).applyInArrow(traverse, "node long, other long")
+
+
+def _meetings(members: DataFrame, texts: DataFrame) -> GroupedData:
+    """The labels and texts of each ``tile`` together with those of each tile that it ``meets``."""
     members = members.join(texts.select("node", "text"), "node")
     meetings = members.withColumn("met", F.explode("meets")).selectExpr(
         "block", "least(tile, met) AS low", "greatest(tile, met) AS high", "label", "text"
     )
-    return meetings.groupBy("block", "low", "high").applyInArrow(traverse, "node long, other long")
+    return meetings.groupBy("block", "low", "high")

@@ -5,6 +5,7 @@ bitmaps and the range of their sizes, which bound the overlap of any two sets be
 At the leaves the bitmaps give exact intersections.
 """
 
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from fractions import Fraction
 
@@ -46,25 +47,40 @@ class SignatureTree:
         Nodes whose sets all have one label are not compared, so a group of near copies takes a
         number of comparisons that grows with its size, not with its square.
         """
-        labels, pending = labels.copy(), [(self.root, self.root)] if self.root else []
-        while pending:
-            one, other = pending.pop()
+        labels = labels.copy()
+
+        def are_merged(one: _Node, other: _Node) -> bool:
             label = labels[one.members[0]]
-            if all((labels[node.members] == label).all() for node in (one, other)):
+            return all((labels[node.members] == label).all() for node in (one, other))
+
+        for some, others, _ in self._links(are_merged):
+            while len(apart := np.flatnonzero(labels[some] != labels[others])):
+                kept, merged = sorted((labels[some[apart[0]]], labels[others[apart[0]]]))
+                labels[labels == merged] = kept
+        return labels
+
+    def pairs(self) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """Every two similar sets once, with their similarity, some pairs at a time."""
+        for some, others, overlaps in self._links(lambda *_: False):
+            yield some, others, overlaps / (self.sizes[some] + self.sizes[others] - overlaps)
+
+    def _links(self, is_settled: Callable[[_Node, _Node], bool]) -> Iterator[tuple]:
+        """The dual traversal: the similar sets and their overlaps, by pair of leaves."""
+        pending = [(self.root, self.root)] if self.root else []
+        while pending:
+            one, other = sorted(pending.pop(), key=lambda node: -len(node.members))
+            if is_settled(one, other):
                 continue
             overlap = min(one.largest, other.largest, _bits_in(one.bitmap & other.bitmap))
             if not self._suffices(overlap, one.smallest + other.smallest):
                 continue
-            if len(one.members) < len(other.members):
-                one, other = other, one
             if not one.children:
-                self._compare(one.members, other.members, labels)
+                yield self._compare(one.members, other.members)
             elif one is other:
                 left, right = one.children
                 pending += [(left, right), (right, right), (left, left)]
             else:
                 pending += [(child, other) for child in one.children]
-        return labels
 
     def _build(self, members: np.ndarray) -> _Node:
         if len(members) > _LEAF_SETS:
@@ -78,13 +94,12 @@ class SignatureTree:
     def _suffices(self, overlap, total_size):
         return overlap * self.below >= (total_size - overlap) * self.above
 
-    def _compare(self, some: np.ndarray, others: np.ndarray, labels: np.ndarray) -> None:
+    def _compare(self, some: np.ndarray, others: np.ndarray) -> tuple:
         self.leaf_visits += 1
         overlaps = _bits_in(self.bitmaps[some, None] & self.bitmaps[others])
         links = self._suffices(overlaps, self.sizes[some, None] + self.sizes[others])
-        while len(apart := np.argwhere(links & (labels[some, None] != labels[others]))):
-            kept, merged = sorted((labels[some[apart[0, 0]]], labels[others[apart[0, 1]]]))
-            labels[labels == merged] = kept
+        rows, columns = np.nonzero(np.triu(links, 1) if some is others else links)
+        return some[rows], others[columns], overlaps[rows, columns]
 
 
 def _bitmaps(tokens: np.ndarray, bounds: np.ndarray) -> np.ndarray:

@@ -1,6 +1,7 @@
 """Shingles, signature trees, the Jaccard join and MinHash against brute force."""
 
 from fractions import Fraction
+from hashlib import md5
 from random import Random
 
 import numpy as np
@@ -9,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from orderlake.llm import fingerprints, queries, sql
-from orderlake.llm.jaccard import drop_near_duplicates, jaccard_classes
+from orderlake.llm.jaccard import drop_near_duplicates, jaccard_classes, jaccard_pairs
 from orderlake.llm.linking import Similarity
 from orderlake.llm.shingles import shingle_sets
 from orderlake.llm.signature_tree import SignatureTree
@@ -81,6 +82,15 @@ def test_the_join_is_exact_when_blocks_are_cut_into_many_tiles(spark):
     assert_same_rows(classes.select(CLASS_COLUMNS), classes_by_brute_force(rows, 3, 90))
 
 
+def test_the_pairs_are_all_links_between_different_texts(spark):
+    texts = families(Random(9))[::2]
+    sets = {md5(text.encode()).digest(): shingle_set(text, 5) for text in texts}
+    shares = ((a, b, len(sets[a] & sets[b]) / len(sets[a] | sets[b])) for a in sets for b in sets)
+    pairs = jaccard_pairs(documents(enumerate([*texts, None])), Similarity(tile_bytes=5000))
+    found = [(*sorted(map(bytes, keys)), share) for *keys, share in pairs.collect()]
+    assert_same_rows(found, [(a, b, share) for a, b, share in shares if a < b and share >= 0.8])
+
+
 def test_the_join_on_the_sample(spark, dataset):
     found = queries.similar_documents(spark, dataset("sf0.01"))
     assert_matches_sql(found, sql.SHINGLE_COMPONENTS, dataset("sf0.01"))
