@@ -5,6 +5,7 @@ article. Parts are marked by their tag, by their class or not at all, so a model
 them learns to read both markup and text.
 """
 
+import re
 from collections.abc import Sequence
 from html import escape
 from random import Random
@@ -26,7 +27,9 @@ _WRAPPER_NAMES = ["page", "container", "row", "content", "main", "with-sidebar"]
 
 def labelled_page(blocks: Sequence[str], seed: int) -> str:
     """A labelled page made of the words of ``blocks``. The same seed gives the same layout."""
-    return _Layout(" ".join(blocks).split() or ["text"], Random(seed)).page()
+    # Long runs without a space count as several words, which bounds the size of the page.
+    words = re.findall(r"\S{1,24}", " ".join(blocks))
+    return _Layout(words or ["text"], Random(seed)).page()
 
 
 class _Layout:
@@ -36,8 +39,8 @@ class _Layout:
 
     def page(self) -> str:
         if self.chance(0.1):
-            bare = self.some(0.3, self.menu) + self.story() + self.some(0.3, self.footer)
-            return f'<body {LABEL}="yes">{bare}</body>'
+            top, bottom = self.some(0.3, self.header, self.menu), self.some(0.3, self.footer)
+            return f'<body {LABEL}="yes">{top}{self.story()}{bottom}</body>'
         if self.marking != "none" and self.chance(0.06):
             return self.body(self.some(0.4, self.menu, self.advert, self.sidebar, self.footer))
         has_article = self.marking == "none" or self.chance(0.96)
@@ -172,7 +175,8 @@ class _Layout:
         return f"<p>{text}</p>" if self.chance(0.5) else text
 
     def text(self, fewest: int, most: int) -> str:
-        start, count = self.random.randrange(len(self.words)), self.random.randint(fewest, most)
+        start = int(self.random.random() * len(self.words))
+        count = self.random.randint(fewest, most)
         return escape(" ".join(self.words[(start + at) % len(self.words)] for at in range(count)))
 
     def several(self, make) -> str:
