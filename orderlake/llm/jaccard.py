@@ -39,7 +39,7 @@ from orderlake.sources.scratch import Scratch, save
 _CHUNK_BYTES = 4 << 20
 _SEVERAL_OWNERS = 0xFFFF
 _DOCUMENT = "doc_id long, text_key binary, n_shingles long"
-_ANSWER = f"chunk binary, owners binary, roster array<struct<{_DOCUMENT}>>"
+_ANSWER = f"source long, chunk binary, owners binary, roster array<struct<{_DOCUMENT}>>"
 
 
 def jaccard_classes(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
@@ -91,24 +91,30 @@ def _with_lone_shingles(docs: DataFrame, words: int) -> DataFrame:
     """Every document with ``n_lone``, a number of its shingles that surely no other one has.
 
     A chunk of texts sends its distinct shingles to the slots that count them, six bytes each, and
-    hears back whose were alone. A frequent shingle thus travels once for each chunk. A clash of
-    short hashes, or a repeated task that cuts its chunks otherwise, can only lower the number.
+    hears back whose were alone. A frequent shingle thus travels once for each chunk.
+
+    A clash of short hashes can only lower the number. So can a task that is run again and cuts its
+    chunks otherwise: the rosters of one ``source`` partition stay together through both shuffles,
+    so they all come from one attempt, and answers to the chunks of another attempt are ignored.
     """
     slots = (docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // _CHUNK_BYTES + 1
 
     def send_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        source = TaskContext.get().partitionId()
         for number, chunk in enumerate(chunks(batches, _CHUNK_BYTES)):
-            place = TaskContext.get().partitionId() << 32 | number
-            name = xxhash.xxh3_128_digest(flat_bytes(chunk["text_key"])[0], seed=place)
-            yield _parcels(chunk, name, words, slots)
+            name = xxhash.xxh3_128_digest(flat_bytes(chunk["text_key"])[0], seed=number)
+            yield _parcels(chunk, source, name, words, slots)
 
     keyed = docs.select("doc_id", text_key(), "text")
     parcels = keyed.mapInArrow(send_shingles, f"slot long, shingles binary, {_ANSWER}")
     answers = parcels.groupBy("slot").applyInArrow(_owners_of_lone_shingles, _ANSWER)
-    return answers.groupBy("chunk").applyInArrow(_count_by_owner, f"{_DOCUMENT}, n_lone long")
+    by_chunk = answers.repartition("source").groupBy("source", "chunk")
+    return by_chunk.applyInArrow(_count_by_owner, f"{_DOCUMENT}, n_lone long")
 
 
-def _parcels(chunk: pa.RecordBatch, name: bytes, words: int, slots: int) -> pa.RecordBatch:
+def _parcels(
+    chunk: pa.RecordBatch, source: int, name: bytes, words: int, slots: int
+) -> pa.RecordBatch:
     """One row for each slot that gets shingles, and a last one that lists the documents."""
     shingles, bounds = shingle_sets(chunk["text"], words)
     tagged = np.sort(shingles >> 16 << 16 | owners_of(bounds).astype(np.uint64))
@@ -121,8 +127,9 @@ def _parcels(chunk: pa.RecordBatch, name: bytes, words: int, slots: int) -> pa.R
     parcel_bounds = np.append(cuts, [len(targets)] * 2)
     documents = chunk.drop_columns("text").append_column("n_shingles", pa.array(np.diff(bounds)))
     columns = {
-        "slot": np.append(targets[cuts], int.from_bytes(name) % slots),
+        "slot": np.append(targets[cuts], source % slots),
         "shingles": binary_column((tagged >> 16).astype(np.uint32), parcel_bounds),
+        "source": [source] * (len(cuts) + 1),
         "chunk": [name] * (len(cuts) + 1),
         "owners": binary_column(owners, parcel_bounds),
         "roster": list_column(documents.to_struct_array(), [0] * (len(cuts) + 1) + [len(chunk)]),
@@ -139,7 +146,7 @@ def _owners_of_lone_shingles(parcels: pa.Table) -> pa.Table:
     is_lone[tagged[firsts[np.diff(firsts, append=len(tagged)) == 1]].astype(np.uint32)] = True
     lone = np.flatnonzero(is_lone & (owners != _SEVERAL_OWNERS))
     answers = binary_column(owners[lone], np.searchsorted(lone, bounds))
-    return pa.table({"chunk": parcels["chunk"], "owners": answers, "roster": parcels["roster"]})
+    return parcels.drop_columns(["slot", "shingles", "owners"]).add_column(2, "owners", answers)
 
 
 def _count_by_owner(answers: pa.Table) -> pa.Table:
