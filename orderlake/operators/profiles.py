@@ -36,26 +36,28 @@ def count_json_paths(rows: DataFrame, document: str, by: str) -> DataFrame:
     walked within its own row, so only counts are shuffled.
     """
     with setting(rows.sparkSession, "spark.sql.variant.allowDuplicateKeys", "true"):
-        paths = rows.select(by, F.inline(_json_paths(F.col(document))))
-        counts = paths.groupBy(by, "json_path", "json_type").agg(F.count("*").alias("documents"))
-        return save(counts)
+        paths = rows.select(by, F.explode(_typed_paths(F.col(document))).alias("typed"))
+        counts = save(paths.groupBy(by, "typed").agg(F.count("*").alias("documents")))
+    parts = F.split("typed", " ", 2)
+    return counts.select(by, parts[1].alias("json_path"), parts[0].alias("json_type"), "documents")
 
 
-def _json_paths(text: Column) -> Column:
-    """The distinct paths and types in a JSON object, found level by level until none is left."""
+def _typed_paths(text: Column) -> Column:
+    """Each distinct ``type path`` in a JSON object, found level by level until none is left."""
 
     def descend(walk: Column, _: Column) -> Column:
-        found = F.array_union(walk["found"], F.transform(walk["level"], _path_and_type))
-        below = F.flatten(F.transform(walk["level"], _children))
+        found = F.concat(walk["found"], F.transform(walk["level"], _typed_path))
+        below = F.flatten(F.transform(F.filter(walk["level"], _is_nested), _children))
         deeper = F.struct(found.alias("found"), below.alias("level"))
         return F.when(F.size(walk["level"]) > 0, deeper).otherwise(walk)
 
-    nothing = F.array().cast("array<struct<json_path string, json_type string>>")
+    nothing = F.array().cast("array<string>")
     top = _members(F.lit(""), F.parse_json(text).cast("map<string, variant>"))
     # No document has more levels than opening brackets.
-    levels = F.array_repeat(F.lit(0), F.regexp_count(text, F.lit(r"[\[{]")))
+    brackets = (F.octet_length(text) - F.octet_length(F.replace(text, F.lit(b))) for b in "[{")
+    levels = F.array_repeat(F.lit(0), sum(brackets))
     walk = F.aggregate(levels, F.struct(nothing.alias("found"), top.alias("level")), descend)
-    return walk["found"]
+    return F.array_distinct(walk["found"])
 
 
 def _node(path: Column, value: Column) -> Column:
@@ -64,6 +66,10 @@ def _node(path: Column, value: Column) -> Column:
     return F.struct(path.alias("path"), value.alias("value"), members, elements)
 
 
+def _is_nested(node: Column) -> Column:
+    return node["members"].isNotNull() | node["elements"].isNotNull()
+
+
 def _members(prefix: Column, members: Column) -> Column:
     entries = F.map_entries(members)
     return F.transform(entries, lambda entry: _node(F.concat(prefix, entry["key"]), entry["value"]))
@@ -72,12 +78,11 @@ def _members(prefix: Column, members: Column) -> Column:
 def _children(node: Column) -> Column:
     element_path = F.concat(node["path"], F.lit("[]"))
     elements = F.transform(node["elements"], lambda element: _node(element_path, element))
-    members = _members(F.concat(node["path"], F.lit(".")), node["members"])
-    return F.coalesce(members, elements, F.array())
+    return F.coalesce(_members(F.concat(node["path"], F.lit(".")), node["members"]), elements)
 
 
-def _path_and_type(node: Column) -> Column:
+def _typed_path(node: Column) -> Column:
     names = F.expr("map('STRING', 'string', 'BOOLEAN', 'boolean', 'VOID', 'null')")
     leaf = F.coalesce(F.try_element_at(names, F.schema_of_variant(node["value"])), F.lit("number"))
     kind = F.when(node["members"].isNotNull(), "object").when(node["elements"].isNotNull(), "array")
-    return F.struct(node["path"].alias("json_path"), kind.otherwise(leaf).alias("json_type"))
+    return F.concat_ws(" ", kind.otherwise(leaf), node["path"])
