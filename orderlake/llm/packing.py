@@ -52,7 +52,7 @@ def pack(pieces: DataFrame, capacity: int, evolution: Evolution = Evolution()) -
     shards = rows.count() // evolution.shard_pieces + 1
     rows = rows.withColumn("shard", F.pmod(F.xxhash64("serial"), F.lit(shards)))
 
-    bins = _best_packings(rows, capacity, evolution).select("shard", F.posexplode("bins"))
+    bins = _best_packings(rows, shards, capacity, evolution).select("shard", F.posexplode("bins"))
     longest_first = Window.partitionBy("shard").orderBy(F.desc("length"), "serial")
     ranked = rows.withColumn("pos", F.row_number().over(longest_first) - 1)
     placed = ranked.join(bins, ["shard", "pos"])
@@ -141,7 +141,7 @@ class Island:
         return np.bincount(packing + 1, self.lengths)[1:].astype(np.int64)
 
 
-def _best_packings(rows: DataFrame, capacity: int, evolution: Evolution) -> DataFrame:
+def _best_packings(rows: DataFrame, shards: int, capacity: int, evolution: Evolution) -> DataFrame:
     """The ``bins`` of each ``shard``. Islands are seeded, so a repeated task gives the same."""
 
     def epoch(number: int):
@@ -169,7 +169,11 @@ def _best_packings(rows: DataFrame, capacity: int, evolution: Evolution) -> Data
     islands = F.explode(F.sequence(F.lit(0), F.lit(evolution.islands - 1))).alias("island")
     no_packing = F.lit(None).cast("array<int>").alias("bins")
     packings = rows.groupBy("shard").agg(lengths).select("shard", islands, "lengths", no_packing)
+    # Islands are small but slow. Going by their size, Spark would give many to one task.
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = min(shards * evolution.islands, partitions)
     for number in range(evolution.epochs):
-        packings = packings.groupBy("shard", "island").applyInArrow(epoch(number), _PACKINGS)
+        by_island = packings.repartition(tasks, "shard", "island").groupBy("shard", "island")
+        packings = by_island.applyInArrow(epoch(number), _PACKINGS)
     best = F.min(F.struct("n_bins", "fill", "bins"))
     return packings.groupBy("shard").agg(best["bins"].alias("bins"))
