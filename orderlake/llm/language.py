@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlake.llm.arrays import bounds_of, flat_bytes, owners_of, portions, ranges, spaced
+from orderlake.llm.sampling import may_be_drawn
 from orderlake.llm.shingles import folding
 from orderlake.operators.topk import top_k
 
@@ -52,12 +53,16 @@ def train_languages(
     on the order of the rows nor on copies. Rows without a language or a letter are left out.
     """
     labelled = labelled.where(F.col("lang").isNotNull() & _has_letter(F.col("text")))
-    counts = labelled.groupBy("lang").count().orderBy(F.desc("count"), "lang")
-    languages = [row.lang for row in counts.take(_MAX_LANGUAGES + 1)]
+    lot = F.xxhash64("text")
+    counts = labelled.groupBy("lang").agg(F.approx_count_distinct(lot).alias("texts"))
+    languages = dict(counts.orderBy(F.desc("texts"), "lang").take(_MAX_LANGUAGES + 1))
     if len(languages) > _MAX_LANGUAGES:
         raise ValueError(f"A model holds {_MAX_LANGUAGES} languages at most")
+    if not languages:
+        return model_of({})
 
-    lot = F.xxhash64("text")
+    texts = F.map_from_arrays(F.lit(list(languages)), F.lit(list(languages.values())))
+    labelled = labelled.where(may_be_drawn(lot, sample_rows, texts[F.col("lang")]))
     start = F.pmod(lot, F.greatest(F.length("text") - excerpt_chars, F.lit(0)) + 1) + 1
     excerpt = F.substring("text", start.cast("int"), excerpt_chars)
     excerpts = labelled.select("lang", lot.alias("lot"), excerpt.alias("excerpt")).distinct()
