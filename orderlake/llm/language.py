@@ -131,9 +131,12 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
 
 def keep_known_languages(
-    docs: DataFrame, model: LanguageModel, min_score: float = 0.3, min_match_length: float = 2.0
+    docs: DataFrame, model: LanguageModel, min_score: float = 0.3, min_match_length: float = 1.3
 ) -> DataFrame:
-    """The rows whose ``text`` is in one of the model's languages, unchanged."""
+    """The rows whose ``text`` is in one of the model's languages, unchanged.
+
+    Null texts and texts without a letter go, and all rows go if no language was learned.
+    """
 
     def is_known(found: Column) -> Column:
         is_clear = (found["score"] >= min_score) & (found["match_length"] >= min_match_length)

@@ -63,6 +63,11 @@ def test_the_filter_keeps_known_languages_unchanged(model):
     assert rows_of(language.keep_known_languages(docs, model)) == rows_of(docs)[:2]
 
 
+def test_one_short_example_is_enough_to_keep_a_language(spark):
+    docs = documents([(1, prose(Random(1), 4, "bb"), "bb"), (2, prose(Random(2), 200, "bb"))])
+    assert language.keep_known_languages(docs, language.train_languages(docs)).count() == 2
+
+
 def test_without_labels_nothing_is_determined(spark, model):
     untrained = language.train_languages(documents([]))
     found = language.identify_languages(documents([(1, "some words")]), untrained)
