@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderlake.llm.arrays import as_matrix, bounds_of, matrix_column, ranges
+from orderlake.llm.sampling import sample_distinct
 from orderlake.operators.topk import top_k
 
 SUBSTRING_BITS = 12
@@ -60,8 +61,8 @@ def learn_rotation(vectors: DataFrame, substrings: int = 24, sample_rows: int =
 
     The rotation is for the length that most of these have.
     """
-    distinct = usable_vectors(vectors).select("embedding").distinct()
-    sample = [row.embedding for row in distinct.orderBy(F.xxhash64("embedding")).take(sample_rows)]
+    drawn = sample_distinct(usable_vectors(vectors), "embedding", sample_rows)
+    sample = [row.embedding for row in drawn.collect()]
     bits = substrings * SUBSTRING_BITS
     if not sample:
         return Rotation(np.zeros(0), np.zeros((0, bits)))
