@@ -11,7 +11,9 @@ from orderlake.llm.arrays import portions
 from orderlake.llm.html_tree import parse_page
 from orderlake.llm.page_features import forest_of
 from orderlake.llm.page_layouts import labelled_page
+from orderlake.llm.sampling import sample_distinct
 from orderlake.llm.tree_model import content_marginals, fit_weights
+from orderlake.sources.scratch import save
 
 _PORTION_BYTES = 1 << 20
 
@@ -30,7 +32,8 @@ def label_by_layout(pages: DataFrame, sample_pages: int = 32, layouts: int = 512
             made = [labelled_page(texts[seed % len(texts)], seed) for seed in range(layouts)]
             yield pa.record_batch({"html": made})
 
-    return _sample(pages, sample_pages).coalesce(1).mapInArrow(compose, "html string")
+    drawn = sample_distinct(pages, "html", sample_pages)
+    return save(drawn.coalesce(1).mapInArrow(compose, "html string"))
 
 
 def train_extractor(labelled: DataFrame, sample_pages: int = 512) -> np.ndarray:
@@ -39,8 +42,8 @@ def train_extractor(labelled: DataFrame, sample_pages: int = 512) -> np.ndarray:
     In their ``html``, ``data-main-text="yes"`` marks the article's element, and ``"no"`` what does
     not belong to it within. Null pages are left out.
     """
-    sample = [parse_page(row.html) for row in _sample(labelled, sample_pages).collect()]
-    sample = sample or [parse_page("")]
+    drawn = sample_distinct(labelled, "html", sample_pages)
+    sample = [parse_page(row.html) for row in drawn.collect()] or [parse_page("")]
     labels = np.array([node.is_labelled_main for page in sample for node in page], int)
     return fit_weights(forest_of(sample), labels)
 
@@ -66,7 +69,3 @@ def main_texts(htmls: list[str | None], weights: np.ndarray) -> list[str]:
     is_main = iter((content_marginals(forest_of(pages), weights) > 0.5).tolist())
     judged = (zip(page, islice(is_main, len(page))) for page in pages)
     return ["\n".join(node.text for node, kept in page if kept and node.text) for page in judged]
-
-
-def _sample(pages: DataFrame, size: int) -> DataFrame:
-    return pages.select("html").dropna().orderBy(F.xxhash64("html")).limit(size)
