@@ -26,6 +26,7 @@ from orderlake.llm.arrays import (
 from orderlake.llm.linking import (
     Similarity,
     keep_first_of_classes,
+    link_counts,
     linked_pairs,
     linked_texts,
     name_classes,
@@ -53,6 +54,25 @@ def jaccard_classes(docs: DataFrame, similarity: Similarity = Similarity()) -> D
         return name_classes(rows, linked_texts(texts, buckets, similarity, scratch))
 
 
+def jaccard_link_counts(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
+    """The `jaccard_classes`, with ``n_links``, the number of other rows that a row links with.
+
+    Exact copies link with each other and cost nothing to count. A row without words has no links.
+    No pair is listed, but all different texts of a class are compared, which the classes spare.
+    """
+    with Scratch() as scratch:
+        rows, texts, buckets = _candidates(docs, similarity, scratch)
+        components = scratch.save(linked_texts(texts, buckets, similarity, scratch))
+        by_text = rows.where("n_shingles > 0").groupBy("text_key")
+        copies = scratch.save(by_text.agg(F.count("*").alias("copies")))
+        near = link_counts(texts, components.join(copies, "text_key"), similarity, scratch)
+        exact = copies.where("copies > 1").selectExpr("text_key", "copies - 1 AS n_links")
+        links = save(near.union(exact).groupBy("text_key").agg(F.sum("n_links").alias("n_links")))
+        classes = name_classes(rows, components)
+    counted = classes.join(links, "text_key", "left").fillna({"n_links": 0})
+    return counted.select(*classes.columns, "n_links")
+
+
 def jaccard_pairs(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """``text_key``, ``other_key`` and ``similarity`` of every two different texts that link.
 

@@ -135,8 +135,11 @@ def keep_known_languages(
 ) -> DataFrame:
     """The rows whose ``text`` is in one of the model's languages, unchanged.
 
-    Null texts and texts without a letter go, and all rows go if no language was learned.
+    Null texts and texts without a letter go. A model that learned no language has no ground to
+    reject any other text, so a corpus without labels is not emptied.
     """
+    if not model.languages:
+        return docs.where(_has_letter(F.col("text")))
 
     def is_known(found: Column) -> Column:
         is_clear = (found["score"] >= min_score) & (found["match_length"] >= min_match_length)

@@ -98,12 +98,39 @@ def linked_pairs(
             yield pa.record_batch({"node": lesser, "other": greater, "similarity": share})
 
     members, blocks = _blocks_of(buckets, similarity, scratch)
-    tiles = F.col("tiles")
-    places = {"label": F.col("node"), "tile": _tile_among(tiles), "meets": _tiles_below(tiles)}
-    meetings = _meetings(members.join(blocks, "block").withColumns(places), texts)
+    members = _with_all_tiles(members.join(blocks, "block")).withColumn("label", F.col("node"))
+    meetings = _meetings(members, texts)
     return meetings.applyInArrow(traverse, "node long, other long, similarity double").distinct()
 
 
+def link_counts(
+    texts: DataFrame, families: DataFrame, similarity: Similarity, scratch: Scratch
+) -> DataFrame:
+    """The ``text_key`` of each linked text, and ``n_links``, the copies of all that it links with.
+
+    ``families`` holds the `linked_texts`, each with its number of ``copies``. Every two tiles of a
+    component meet once, and a task returns one count for each text, not its pairs.
+    """
+    words, ratio = similarity.words, similarity.ratio
+
+    def traverse(tiles: pa.Table) -> pa.Table:
+        keys, copies, sides = tiles["label"].flatten()
+        copies, sides = copies.to_numpy(), sides.to_numpy()
+        is_one_tile, counts = tiles["low"][0] == tiles["high"][0], np.zeros(len(tiles), np.int64)
+        for some, others, _ in SignatureTree(*shingle_sets(tiles["text"], words), ratio).pairs():
+            ends = np.stack([some, others])[:, (sides[some] != sides[others]) | is_one_tile]
+            np.add.at(counts, ends, copies[ends[::-1]])
+        return pa.table({"text_key": keys, "n_links": counts})
+
+    families = scratch.save(families.join(texts.select("text_key", "node", "weight"), "text_key"))
+    buckets = families.selectExpr("component AS bucket", "node", "weight")
+    members, blocks = _blocks_of(buckets, similarity, scratch)
+    members = _with_all_tiles(members.join(blocks, "block")).join(families.drop("weight"), "node")
+    labelled = members.withColumn("label", F.struct("text_key", "copies", "tile"))
+    counts = _meetings(labelled, texts).applyInArrow(traverse, "text_key binary, n_links long")
+    return counts.groupBy("text_key").agg(F.sum("n_links").alias("n_links"))
+
+
 def name_classes(rows: DataFrame, components: DataFrame) -> DataFrame:
     """Add ``class_id`` and ``class_key``, the id and text key of the first document of the class.
 
@@ -156,6 +183,12 @@ def _tile_among(tiles: Column) -> Column:
     return F.pmod(F.xxhash64("block", "node"), tiles)
 
 
+def _with_all_tiles(members: DataFrame) -> DataFrame:
+    """Have each of a block's tiles meet every other, and itself."""
+    tiles = F.col("tiles")
+    return members.withColumns({"tile": _tile_among(tiles), "meets": _tiles_below(tiles)})
+
+
 def _with_next_tiles(members: DataFrame) -> DataFrame:
     """Set a block's tiles in a ring, each to meet its neighbours. That connects near copies."""
     tile = _tile_among(F.col("tiles"))

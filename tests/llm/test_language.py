@@ -73,3 +73,9 @@ def test_without_labels_nothing_is_determined(spark, model):
     found = language.identify_languages(documents([(1, "some words")]), untrained)
     assert rows_of(found, "lang_pred", "score") == [("und", 0.0)]
     assert language.identify_languages(documents([]), model).collect() == []
+
+
+def test_a_corpus_without_labels_loses_only_its_texts_without_letters(spark):
+    docs = documents([(1, "some words"), (2, None), (3, "12 ?!")])
+    kept = language.keep_known_languages(docs, language.train_languages(docs))
+    assert rows_of(kept, "doc_id") == [(1,)]

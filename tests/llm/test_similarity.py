@@ -10,7 +10,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from orderlake.llm import fingerprints, queries, sql
-from orderlake.llm.jaccard import drop_near_duplicates, jaccard_classes, jaccard_pairs
+from orderlake.llm.jaccard import (
+    drop_near_duplicates,
+    jaccard_classes,
+    jaccard_link_counts,
+    jaccard_pairs,
+)
 from orderlake.llm.linking import Similarity
 from orderlake.llm.shingles import shingle_sets
 from orderlake.llm.signature_tree import SignatureTree
@@ -91,6 +96,17 @@ def test_the_pairs_are_all_links_between_different_texts(spark):
     assert_same_rows(found, [(a, b, share) for a, b, share in shares if a < b and share >= 0.8])
 
 
+def test_every_link_is_counted_once_across_tiles_and_copies(spark):
+    texts = families(Random(10))[::2]
+    rows = [*odd_rows(), *enumerate(texts + texts[::5] * 2, 100)]
+    sets = [shingle_set(text, 5) for _, text in rows]
+    links = [sum(5 * len(a & b) >= 4 * len(a | b) for b in sets) - 1 if a else 0 for a in sets]
+    docs = with_clashing_columns(documents(rows))
+    counted = jaccard_link_counts(docs, Similarity(tile_bytes=5000))
+    expected = [(*row, n) for row, n in zip(classes_by_brute_force(rows, 5, 80), links)]
+    assert_same_rows(counted.select(*CLASS_COLUMNS, "n_links"), expected)
+
+
 def test_the_join_on_the_sample(spark, dataset):
     found = queries.similar_documents(spark, dataset("sf0.01"))
     assert_matches_sql(found, sql.SHINGLE_COMPONENTS, dataset("sf0.01"))
@@ -111,7 +127,9 @@ def test_bands_find_the_classes_and_no_false_links(spark):
     assert_same_rows(classes.select(CLASS_COLUMNS), classes_by_brute_force(rows, 5, 80))
 
 
-@pytest.mark.parametrize("classes_of", [jaccard_classes, fingerprints.minhash_classes])
+@pytest.mark.parametrize(
+    "classes_of", [jaccard_classes, jaccard_link_counts, fingerprints.minhash_classes]
+)
 def test_empty_tables_have_no_classes(spark, classes_of):
     assert classes_of(documents([])).collect() == []
 
