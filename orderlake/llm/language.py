@@ -87,7 +87,9 @@ def model_of(references: dict[str, str]) -> LanguageModel:
     for table, start, stop in zip(moves, bounds, bounds[1:]):
         parser = _restarting(_suffix_automaton(alphabet[content[start:stop]].tolist(), symbols))
         table[: len(parser)] = parser
-    return LanguageModel(list(references), alphabet.tobytes(), moves, np.log2(np.diff(bounds)))
+    # A phrase costs at least a byte spelled out, or a reference of a few letters would always win.
+    phrase_bits = np.log2(np.maximum(np.diff(bounds), len(alphabet)))
+    return LanguageModel(list(references), alphabet.tobytes(), moves, phrase_bits)
 
 
 def language_of(spark: SparkSession, model: LanguageModel, text: Column) -> Column:

@@ -68,6 +68,15 @@ def test_one_short_example_is_enough_to_keep_a_language(spark):
     assert language.keep_known_languages(docs, language.train_languages(docs)).count() == 2
 
 
+def test_a_stray_label_with_hardly_any_text_wins_no_other_text(spark):
+    random = Random(3)
+    clean = [(n, prose(random, 60, name), name) for n, name in enumerate([*SYLLABLES] * 20)]
+    strays = [(100, "a", "xx"), (101, "ok", "yy"), (102, "1" * 100_000 + "z", "zz")]
+    model = language.train_languages(documents(clean + strays))
+    kept = language.keep_known_languages(documents(clean), model)
+    assert rows_of(language.identify_languages(kept, model), "doc_id", "text", "lang_pred") == clean
+
+
 def test_without_labels_nothing_is_determined(spark, model):
     untrained = language.train_languages(documents([]))
     found = language.identify_languages(documents([(1, "some words")]), untrained)
