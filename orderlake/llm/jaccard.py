@@ -157,16 +157,36 @@ def _parcels(
     return pa.record_batch(columns)
 
 
-def _owners_of_lone_shingles(parcels: pa.Table) -> pa.Table:
+def _owners_of_lone_shingles(parcels: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Sift a slot's parcels as they come, so it holds a shingle once, however many bring it."""
+    held, shared = [next(parcels)], np.zeros(0, np.uint32)
+    for batch in parcels:
+        if sum(map(len, held)) >= 2 * len(held[0]):
+            lone, shared = _sifted(pa.concat_batches(held), shared)
+            held = [lone]
+        held.append(batch)
+    lone, _ = _sifted(pa.concat_batches(held), shared)
+    yield lone.drop_columns(["slot", "shingles"])
+
+
+def _sifted(parcels: pa.RecordBatch, shared: np.ndarray) -> tuple[pa.RecordBatch, np.ndarray]:
+    """Move the shingles with several owners to ``shared``, and drop the parcels left empty."""
     shingles, bounds = flat_bytes(parcels["shingles"], np.uint32)
     owners, _ = flat_bytes(parcels["owners"], np.uint16)
+    shingles = np.append(shingles, shared)
+    owners = np.pad(owners, (0, len(shared)), constant_values=_SEVERAL_OWNERS)
     tagged = np.sort(shingles.astype(np.uint64) << 32 | np.arange(len(shingles), dtype=np.uint64))
-    firsts = np.flatnonzero(run_starts(tagged >> 32))
-    is_lone = np.zeros(len(shingles), bool)
-    is_lone[tagged[firsts[np.diff(firsts, append=len(tagged)) == 1]].astype(np.uint32)] = True
-    lone = np.flatnonzero(is_lone & (owners != _SEVERAL_OWNERS))
-    answers = binary_column(owners[lone], np.searchsorted(lone, bounds))
-    return parcels.drop_columns(["slot", "shingles", "owners"]).add_column(2, "owners", answers)
+    starts = np.flatnonzero(run_starts(tagged >> 32))
+    firsts = tagged[starts].astype(np.uint32)
+    is_lone = (np.diff(starts, append=len(tagged)) == 1) & (owners[firsts] != _SEVERAL_OWNERS)
+
+    lone = np.sort(firsts[is_lone])
+    bounds = np.searchsorted(lone, bounds)
+    columns = dict(zip(parcels.column_names, parcels.columns))
+    columns["shingles"] = binary_column(shingles[lone], bounds)
+    columns["owners"] = binary_column(owners[lone], bounds)
+    is_filled = np.diff(bounds) + parcels["roster"].value_lengths().to_numpy() > 0
+    return pa.record_batch(columns).filter(is_filled), shingles[firsts[~is_lone]]
 
 
 def _count_by_owner(answers: pa.Table) -> pa.Table:

@@ -87,6 +87,15 @@ def test_the_join_is_exact_when_blocks_are_cut_into_many_tiles(spark):
     assert_same_rows(classes.select(CLASS_COLUMNS), classes_by_brute_force(rows, 3, 90))
 
 
+def test_the_join_is_exact_when_shingles_are_counted_in_many_batches(configure):
+    configure("spark.sql.execution.arrow.maxRecordsPerBatch", 2)
+    random = Random(11)
+    texts = [prose(random, 30)] * 40 + families(random)[::2] + [prose(random, 30) for _ in range(9)]
+    rows = [*enumerate(texts, 100), *odd_rows()]
+    classes = jaccard_classes(documents(rows))
+    assert_same_rows(classes.select(CLASS_COLUMNS), classes_by_brute_force(rows, 5, 80))
+
+
 def test_the_pairs_are_all_links_between_different_texts(spark):
     texts = families(Random(9))[::2]
     sets = {md5(text.encode()).digest(): shingle_set(text, 5) for text in texts}
