@@ -52,12 +52,13 @@ def pack(pieces: DataFrame, capacity: int, evolution: Evolution = Evolution()) -
     shards = rows.count() // evolution.shard_pieces + 1
     rows = rows.withColumn("shard", F.pmod(F.xxhash64("serial"), F.lit(shards)))
 
-    bins = _best_packings(rows, shards, capacity, evolution).select("shard", F.posexplode("bins"))
+    # Every step goes by shard, so the pieces and all that they carry are shuffled only once.
     longest_first = Window.partitionBy("shard").orderBy(F.desc("length"), "serial")
     ranked = rows.withColumn("pos", F.row_number().over(longest_first) - 1)
-    placed = ranked.join(bins, ["shard", "pos"])
-    placed = placed.withColumn("sequence_id", F.col("col").cast("long") * shards + F.col("shard"))
-    filled = F.sum("length").over(Window.partitionBy("sequence_id").orderBy("pos"))
+    placed = ranked.join(_best_packings(rows, shards, capacity, evolution), "shard")
+    sequence_id = F.get("bins", "pos").cast("long") * shards + F.col("shard")
+    placed = placed.withColumn("sequence_id", sequence_id)
+    filled = F.sum("length").over(Window.partitionBy("shard", "sequence_id").orderBy("pos"))
     return placed.select("piece.*", "sequence_id", (filled - F.col("length")).alias("offset"))
 
 

@@ -86,6 +86,18 @@ def test_sequences_hold_their_pieces_in_order(spark):
     ]
 
 
+def test_what_the_pieces_carry_is_shuffled_once(as_if_large, configure):
+    def shuffles(node) -> int:
+        own = node.nodeName() == "Exchange" and "ids:binary" in node.schema().catalogString()
+        return own + sum(shuffles(node.children().apply(n)) for n in range(node.children().size()))
+
+    configure("spark.sql.adaptive.enabled", False)
+    pieces = table("length bigint, ids binary", [(n % 7 + 1, b"ids") for n in range(60)])
+    packed = pack(pieces, 10, Evolution(shard_pieces=20, epochs=1))
+    assert shuffles(packed._jdf.queryExecution().executedPlan()) == 1
+    assert assert_gapless(packed, 10) < 30
+
+
 @pytest.mark.parametrize("length", [None, 0, 11])
 def test_a_piece_must_fit(spark, length):
     with pytest.raises(PySparkException, match="between 1 and 10"):
