@@ -16,7 +16,7 @@ import re
 from collections.abc import Callable, Container, Mapping, Sequence
 from dataclasses import asdict, dataclass, field
 from datetime import date, timedelta
-from functools import reduce
+from functools import lru_cache, partial, reduce
 from os.path import commonprefix
 from pathlib import PurePosixPath
 from typing import Any
@@ -122,6 +122,8 @@ class Warehouse:
         self.spark = spark
         self.root = files.qualified(spark, root)
         self.schema_prefix = schema_prefix
+        # A version file never changes, and a run consults the last few again and again.
+        self.read_version_file = lru_cache(maxsize=32)(partial(files.read_text, spark))
 
     @classmethod
     def scratch(cls, spark: SparkSession, in_catalog: bool = False) -> "Warehouse":
@@ -368,7 +370,7 @@ class Table:
     def _load(self, number: int) -> _Version:
         if not number:
             return _Version()
-        return _Version(**json.loads(files.read_text(self._spark, self._version_file(number))))
+        return _Version(**json.loads(self._warehouse.read_version_file(self._version_file(number))))
 
     def _advance(
         self,

@@ -174,3 +174,10 @@ def test_intermediate_results_go_to_the_shared_folder_and_leave_it_as_it_was(spa
         assert rows_of(rows) == ROWS
         assert all(shared in file for file in rows.inputFiles())
     assert set(os.listdir(shared)) == names
+
+
+def test_a_reader_sees_what_another_job_commits_later(spark, warehouse):
+    reader = Warehouse(spark, warehouse.root, schema_prefix=None)
+    for count in (1, 2):
+        warehouse.materialize(spark.range(count), "numbers")
+        assert reader.read_layer("silver", "numbers").count() == count
