@@ -5,6 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# About how many parents and children one task sorts and nests.
+_ROWS_PER_TASK = 400_000
+
 
 def with_column_once(rows: DataFrame, name: str, costly: Column) -> DataFrame:
     """Add a column that is computed once for each row, whatever is done with it later.
@@ -21,18 +24,30 @@ def explode_with_ordinal(rows: DataFrame, array: Column) -> DataFrame:
 
 
 def nest_children(
-    parents: DataFrame, children: DataFrame, key: str, order: Sequence[str], into: str
+    parents: DataFrame,
+    children: DataFrame,
+    key: str,
+    order: Sequence[str],
+    into: str,
+    input_rows: int | None = None,
 ) -> DataFrame:
     """Give each parent the array ``into`` of its children, ascending by ``order``, nulls last.
 
     A parent without children gets an empty array, and children without a parent are left out.
+    The number of tasks follows ``input_rows``, the rows of both sides, so that a task's memory
+    does not grow with them. It changes no result, and they are counted if it is not given.
     """
+    if input_rows is None:
+        input_rows = parents.count() + children.count()
+    cores = parents.sparkSession.sparkContext.defaultParallelism
+    tasks = max(cores, -(-input_rows // _ROWS_PER_TASK))
+    parents = parents.repartition(tasks, key)
     fields = [column for column in children.columns if column != key]
     # Structs sort field by field and put nulls first, so a flag goes ahead of each sort column.
     sort_fields = [part for c in order for part in (F.isnull(c).alias(f"_no_{c}"), F.col(c))]
     sortable = F.struct(*sort_fields, *(column for column in fields if column not in order))
     # Orphans go before the arrays are built: a placeholder key may hold a great many of them.
-    adopted = children.join(parents.select(key), key, "semi")
+    adopted = children.join(parents.select(key), key, "semi").repartition(tasks, key)
     nested = adopted.groupBy(key).agg(F.sort_array(F.collect_list(sortable)).alias(into))
     plain = F.transform(into, lambda child: F.struct(*(child[c].alias(c) for c in fields)))
     return parents.join(nested, key, "left").withColumn(into, F.coalesce(plain, F.array()))

@@ -37,7 +37,9 @@ def assemble_orders(orders: DataFrame, lines: DataFrame, parts: DataFrame) -> Da
             financials.alias("financials"),
         )
 
-    nested = nest_children(headers, priced, "order_key", cart_order, "cart")
+    # Counting the priced lines would run their join twice.
+    input_rows = orders.count() + lines.count()
+    nested = nest_children(headers, priced, "order_key", cart_order, "cart", input_rows)
     return nested.withColumn("cart", F.transform("cart", cart_line))
 
 

@@ -18,7 +18,7 @@ from orderlake.operators.running import greatest, row_count, running, total
 from orderlake.operators.sessions import sessionize
 from orderlake.operators.sketches import heavy_hitters
 from orderlake.operators.subtotals import distinct_subtotals, subtotals
-from tests.compare import assert_same_rows, rows_of
+from tests.compare import assert_same_rows, plan_of, rows_of
 from tests.shop import table
 
 pytestmark = pytest.mark.usefixtures("spark", "as_if_large")
@@ -78,6 +78,19 @@ def test_exploding_undoes_nesting():
     assert rows_of(flat, "item_index", "item.place") == [(1, 3), (2, 3), (3, 7), (4, None)]
 
 
+def test_nesting_takes_more_tasks_for_more_rows(spark, configure):
+    configure("spark.sql.shuffle.partitions", 1)
+    parents = spark.range(100_000).toDF("key")
+    children = spark.range(900_000).selectExpr("id % 100000 AS key", "id AS place")
+    nested = nest_children(parents, children, "key", ["place"], "children")
+    by_task = nested.groupBy(F.spark_partition_id()).agg(F.sum(F.size("children")))
+    held = [count for _, count in by_task.collect()]
+    assert sum(held) == 900_000 and max(held) <= 400_000
+
+    announced = nest_children(parents, children, "key", ["place"], "children", 400_000_000)
+    assert ", 1000), REPARTITION_BY_NUM" in plan_of(announced)
+
+
 def test_every_check_runs_and_nulls_fail_only_their_own():
     rows = table("value string", [("a",), ("a",), ("A",), ("",), (None,), (None,), (None,)])
     declared = [
