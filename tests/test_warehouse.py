@@ -7,7 +7,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from orderlake.sources import files
+from orderlake.sources import files, skipping
 from orderlake.sources.scratch import saved
 from orderlake.sources.warehouse import TableSpec, Warehouse, by_month
 from tests.compare import rows_of
@@ -181,3 +181,64 @@ def test_a_reader_sees_what_another_job_commits_later(spark, warehouse):
     for count in (1, 2):
         warehouse.materialize(spark.range(count), "numbers")
         assert reader.read_layer("silver", "numbers").count() == count
+
+
+def many_sales(spark, count: int = 3000):
+    return spark.range(count, numPartitions=1).selectExpr(
+        "string(id) AS key", "if(id % 2 = 0, DATE '2026-05-01', NULL) AS day", "0 AS amount"
+    )
+
+
+@pytest.mark.parametrize("folder", ["plain", "odd name 100%"])
+def test_scattered_revisions_rewrite_no_file(spark, tmp_path, folder):
+    warehouse = Warehouse(spark, f"{tmp_path}/{folder}", schema_prefix=None)
+    stored = warehouse[SALES]
+    stored.replace(many_sales(spark))
+    before = stored.read()
+    stored.merge(sales(("2", MAY, 1), ("2999", JUNE, 1), ("7", None, 1)), ["key"])
+    stored.merge(sales(("2", MAY, 2), ("4", MAY, 2)), ["key"])
+
+    assert set(before.inputFiles()) < set(stored.read().inputFiles())
+    revised = [("2", MAY, 2), ("2999", JUNE, 1), ("4", MAY, 2), ("7", None, 1)]
+    expected = before.where("key NOT IN ('2', '4', '7', '2999')").union(sales(*revised))
+    assert rows_of(warehouse.read_layer("gold", "sales")) == rows_of(expected)
+    changes = rows_of(stored.changes_since(2), "key", "amount")
+    assert changes == [("2", 1), ("2", 2), ("4", 0), ("4", 2)]
+    assert before.count() == 3000
+    assert stored.unused_folders(versions_kept=2) == []
+
+
+def test_sql_users_do_not_see_skipped_rows(spark, tmp_path):
+    stored = Warehouse(spark, str(tmp_path), schema_prefix="revised_")[SALES]
+    stored.replace(many_sales(spark))
+    stored.merge(sales(("2", JUNE, 1)), ["key"])
+    stored.append(sales(("new", MAY, 1)))
+    expected = many_sales(spark).where("key != '2'").union(sales(("2", JUNE, 1), ("new", MAY, 1)))
+    assert rows_of(spark.table("revised_gold.sales")) == rows_of(expected)
+
+
+def test_a_file_is_rewritten_once_half_of_it_is_replaced(spark, warehouse):
+    stored = warehouse[SALES]
+    stored.replace(many_sales(spark, 20))
+    first_files = set(stored.read().inputFiles())
+    for gone, files_left in [(8, first_files), (10, set())]:
+        stored.merge(sales(), ["key"], replacing=many_sales(spark, gone))
+        assert first_files & set(stored.read().inputFiles()) == files_left
+        assert rows_of(stored.read()) == rows_of(many_sales(spark, 20).where(f"int(key) >= {gone}"))
+
+
+def test_files_are_rewritten_if_the_skip_list_has_no_room(spark, warehouse, monkeypatch):
+    stored = warehouse[SALES]
+    stored.replace(many_sales(spark, 20))
+    first_files = set(stored.read().inputFiles())
+    stored.merge(sales(), ["key"], replacing=many_sales(spark, 1))
+    monkeypatch.setattr(skipping, "_LIST_BYTES", 0)
+    stored.merge(sales(), ["key"], replacing=many_sales(spark, 2))
+    assert not first_files & set(stored.read().inputFiles())
+    assert rows_of(stored.read()) == rows_of(many_sales(spark, 20).where("int(key) >= 2"))
+
+
+def test_several_small_files_of_a_partition_are_joined():
+    small = {name: skipping.Wear(10, 1) for name in ("a1", "a2", "a3", "a4", "a5", "b1")}
+    large = {name: skipping.Wear(1000, 1) for name in ("a0", "b0")}
+    assert set(skipping.worth_keeping(small | large, lambda name: name[0])) == {"a0", "b0", "b1"}
